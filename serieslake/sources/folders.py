@@ -1,0 +1,43 @@
+"""Folders on whichever file system Spark reads and writes. Nothing here deletes anything."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Folder:
+    """A folder, which need not exist yet. `uri` is its path with the file system spelled out."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        # PySpark has no file system API of its own, so this asks Hadoop's.
+        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._spark = spark
+        self._files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(hadoop_path)
+        self.uri: str = self._path.toString()
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self._spark, f"{self.uri}/{name}")
+
+    def names(self) -> list[str]:
+        """The sorted names of what the folder holds."""
+        if not self._files.exists(self._path):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add the rows as Parquet files, and then mark the folder as complete."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self.uri, mode="append", partitionBy=list(partition_by))
+
+    def is_complete(self) -> bool:
+        """Whether a write into this folder has run to its end."""
+        return self._files.exists(self._path.suffix("/_SUCCESS"))
+
+    def move_to(self, target: Folder) -> None:
+        """Give the folder a new place that nothing occupies yet."""
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.uri} to {target.uri}")
