@@ -2,44 +2,34 @@
 
 Records stay JSON text, one per element, so a mistyped member spoils neither its record nor its
 document. Elements that are not objects are null, which keeps the positions of the others.
-
-Spark stops reading after a document's first value and ignores whatever follows. To refuse such
-text, the document is parsed inside an array whose second and last element is the document's own
-digest: the parser can only get there if the document is exactly one value.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# Found in every document that has a string beginning with a brace.
+# A brace right after a quote. In valid JSON it can only lie inside a string.
 _QUOTED_BRACE = r'"(?:\{|\\u007[bB])'
 
 
-def parse(document: Column, schema: StructType | str) -> Column:
+def parse(document: Column, schema: str) -> Column:
     """`from_json` without the extensions to JSON that Spark accepts by default."""
     return F.from_json(document, schema, _STRICT)
 
 
 def array_records(document: Column) -> Column:
     """The elements of a JSON array, or null if the whole document is not one."""
-    sealed = F.concat(F.lit("["), document, F.lit(',["'), F.md5(document), F.lit('"]]'))
-    elements = _first_if_sealed(
-        parse(sealed, "array<array<string>>"), F.array(F.md5(document))
-    )
-    return _only_objects(elements, document, parse(document, "array<variant>"))
+    return _records(document, '["%s"]', lambda text: parse(text, "array<array<string>>"))
 
 
 def envelope_records(document: Column) -> Column:
     """The elements of `data`, or null unless the whole document is an object with that array."""
-    sealed = F.concat(F.lit("["), document, F.lit(',{"data":["'), F.md5(document), F.lit('"]}]'))
-    elements = _first_if_sealed(
-        parse(sealed, "array<struct<data: array<string>>>")["data"], F.array(F.md5(document))
-    )
-    return _only_objects(elements, document, parse(document, "data array<variant>")["data"])
+    schema = "array<struct<data: array<string>>>"
+    return _records(document, '{"data":["%s"]}', lambda text: parse(text, schema)["data"])
 
 
 def envelope_data(document: Column) -> Column:
@@ -63,17 +53,22 @@ def is_integer(variant: Column, data_type: str) -> Column:
     return F.schema_of_variant(variant).eqNullSafe("BIGINT") & in_range
 
 
-def _first_if_sealed(values: Column, seal: Column) -> Column:
-    sealed = F.filter(F.array(values), lambda pair: (F.size(pair) == 2) & (F.get(pair, 1) == seal))
-    return F.get(F.get(sealed, 0), 0)
-
-
-def _only_objects(elements: Column, document: Column, variants: Column) -> Column:
-    # Read as text, a string that holds an object looks like that object. Telling them apart takes
-    # a second parse, which is left to the rare documents that may have such a string.
-    checked = F.coalesce(F.when(document.rlike(_QUOTED_BRACE), variants), F.array())
+def _records(document: Column, template: str, read_all: Callable[[Column], Column]) -> Column:
+    """`read_all` finds the elements of each in an array of documents shaped like `template`."""
+    # Spark stops after a document's first value and ignores whatever follows. So the document is
+    # put in an array before a second one that holds its digest. The parser arrives there, and
+    # ends there, only if the document is exactly one value.
+    digest = F.md5(document)
+    sealed = F.concat(F.lit("["), document, F.format_string(f",{template}]", digest))
+    intact = F.filter(
+        F.array(read_all(sealed)), lambda both: F.slice(both, 2, 2) == F.array(F.array(digest))
+    )
+    # Read as text, a string that holds an object looks like that object. The rare documents that
+    # may have one are read again with such braces masked.
+    masked = F.concat(F.lit("["), F.regexp_replace(document, _QUOTED_BRACE, '"_'), F.lit("]"))
+    unambiguous = F.when(document.rlike(_QUOTED_BRACE), F.get(read_all(masked), 0))
     return F.zip_with(
-        elements,
-        checked,
-        lambda element, variant: F.when(element.startswith("{") & ~is_string(variant), element),
+        F.get(F.get(intact, 0), 0),
+        F.coalesce(unambiguous, F.array()),
+        lambda element, twin: F.when(F.coalesce(twin, element).startswith("{"), element),
     )

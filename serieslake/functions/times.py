@@ -1,4 +1,8 @@
-"""Arithmetic on UTC times stored without a zone. None of it depends on the session's zone."""
+"""Arithmetic on UTC times stored without a zone.
+
+Spark's `date_trunc` and `timestamp_diff` pass such times through the session's zone and go wrong
+when its clocks change. Nothing here depends on that zone.
+"""
 
 from __future__ import annotations
 
@@ -6,17 +10,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def slot_number(time: Column | str, minutes: int) -> Column:
+def seconds_between(start: Column, end: Column) -> Column:
+    """The whole seconds from a time to a later one."""
+    return (end - start).cast("bigint")
+
+
+def slot_number(time: str, minutes: int) -> Column:
     """The number of the slot that holds the time, when time is cut into slots of equal length."""
-    return F.floor(F.timestamp_diff("MINUTE", _origin(), time) / minutes)
+    return F.floor(seconds_between(_origin(), F.col(time)) / (60 * minutes))
 
 
-def hour_start(time: Column | str) -> Column:
+def hour_start(time: str) -> Column:
     """The start of the clock hour that holds the time."""
-    return _origin() + F.timestamp_diff("HOUR", _origin(), time) * F.expr("INTERVAL 1 HOUR")
+    return _origin() + slot_number(time, 60) * F.expr("INTERVAL 1 HOUR")
 
 
-def quarter_end(time: Column | str) -> Column:
+def quarter_end(time: str) -> Column:
     """The last day of the calendar quarter that holds the time."""
     return F.last_day(F.add_months(F.trunc(F.to_date(time), "quarter"), 2))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.functions import events
+from serieslake.functions import events, times
 from serieslake.operators.timelines import gaps, with_next_time, with_previous
 from serieslake.sources.objects import OBJECT_KEY
 
@@ -34,7 +34,7 @@ def refresh_delays(sites: DataFrame, object_events: DataFrame) -> DataFrame:
             "site_id",
             F.col("event_time").alias("written_at"),
             "refreshed_at",
-            F.timestamp_diff("SECOND", "event_time", "refreshed_at").alias("wait_seconds"),
+            times.seconds_between(F.col("event_time"), F.col("refreshed_at")).alias("wait_seconds"),
         )
     )
 

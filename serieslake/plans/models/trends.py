@@ -40,7 +40,7 @@ def fill_population_gaps(
     """
     nation = ["site_id", "id_nation"]
     known = (
-        figures(read_snapshots(sites, objects))
+        figures(read_snapshots(sites, objects), integer_nations=False)
         .withColumn("year", cells.four_digit_year("year"))
         .dropna(subset=["id_nation", "year", "population"])
         .groupBy(*nation, "year")

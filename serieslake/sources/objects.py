@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable
+from datetime import datetime, timezone
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,9 +140,10 @@ class ObjectStore:
 
 
 def _creation_events(objects: DataFrame, put_id: str) -> DataFrame:
+    now = datetime.now(timezone.utc)
     return objects.select(
         F.xxhash64(F.lit(put_id), *OBJECT_KEY).alias("event_id"),
-        F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("event_time"),
+        F.lit(now.replace(tzinfo=None).isoformat()).cast("timestamp_ntz").alias("event_time"),
         F.lit(f"{events.CREATED}Put").alias("event_name"),
         *OBJECT_KEY,
         *digest(),

@@ -72,23 +72,23 @@ def typed_record(record: Column) -> Column:
     return documents.parse(record, _RECORD_SCHEMA).cast(f"struct<{columns}>")
 
 
-def figures(rows: DataFrame) -> DataFrame:
+def figures(rows: DataFrame, integer_nations: bool = True) -> DataFrame:
     """Turn the array `records` into one row per record: `pos`, `id_nation`, `year`, `population`.
 
-    The nation and the year identify a figure, so they are null unless they are strings or
-    integers. A row without records is kept once, with nulls in all four columns.
+    The nation and the year identify a figure, so they are null unless they are strings, or
+    integers taken as text. A row without records is kept once, with nulls in all four columns.
     """
     kept = [name for name in rows.columns if name != "records"]
     record, typed = F.col("record"), F.col("typed")
 
-    def identifier(member: str, column: str) -> Column:
-        is_integer = typed[column].rlike(r"\A-?[0-9]++\z")
+    def identifier(member: str, column: str, integers: bool) -> Column:
+        is_integer = F.lit(integers) & typed[column].rlike(r"\A-?[0-9]++\z")
         is_string = documents.is_string(documents.members(record, member)[member])
-        return F.when(is_integer | is_string, typed[column])
+        return F.when(is_integer | is_string, typed[column]).alias(column)
 
     figure = F.struct(
-        identifier("ID Nation", "id_nation").alias("id_nation"),
-        identifier("Year", "year").alias("year"),
+        identifier("ID Nation", "id_nation", integer_nations),
+        identifier("Year", "year", integers=True),
         typed["population"].alias("population"),
     )
     return (

@@ -1,0 +1,20 @@
+"""The Spark session that tests run in."""
+
+from pyspark.sql import SparkSession
+
+from serieslake.session import build_session
+
+
+def local_session() -> SparkSession:
+    """A local session in a zone with daylight saving time, which no result may depend on."""
+    spark = build_session(
+        "serieslake-tests",
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+        },
+    )
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
