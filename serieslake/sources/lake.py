@@ -53,6 +53,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_sites(spark: SparkSession, path: str) -> DataFrame:
+    """The sites' settings, from Parquet or from a `.json` file with an array of objects."""
+    reader = spark.read.schema(SCHEMAS["sites"])
+    if path.endswith(".json"):
+        return reader.json(path, multiLine=True, mode="FAILFAST")
+    return reader.parquet(path)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, in micro-batches sized to the cluster."""
     # As a pattern the path matches a single file too; a plain path would have to be a folder.

@@ -1,30 +1,17 @@
 """Every query with an exact result equals its SQL statement or its brute-force version."""
 
-import inspect
-
 import pytest
 
-from serieslake.plans.audits import queries as audit_queries
+from serieslake.catalog import QUERIES
 from serieslake.plans.audits import sql as audit_sql
-from serieslake.plans.ingest import queries as ingest_queries
 from serieslake.plans.ingest import sql as ingest_sql
-from serieslake.plans.loading import queries as loading_queries
 from serieslake.plans.loading import sql as loading_sql
-from serieslake.plans.models import queries as model_queries
 from serieslake.plans.models import sql as model_sql
-from serieslake.plans.reports import queries as report_queries
 from serieslake.plans.reports import sql as report_sql
-from serieslake.streaming import queries as stream_queries
 from serieslake.streaming import sql as stream_sql
 from tests.brute_force import ingest, listings, loading, reports
 from tests.support.compare import assert_matches_sql, assert_rows
 
-QUERIES = {
-    name: query
-    for module in (audit_queries, ingest_queries, loading_queries, model_queries, report_queries, stream_queries)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
 STATEMENTS = {
     name: getattr(module, name.upper())
     for module in (audit_sql, ingest_sql, loading_sql, model_sql, report_sql, stream_sql)
