@@ -19,6 +19,16 @@ def text(cell: Column | str) -> Column:
     return F.nullif(F.trim(cell), F.lit(""))
 
 
+def is_filled(cell: Column | str) -> Column:
+    """Whether `text` finds anything in the cell. Never null."""
+    return F.isnotnull(cell) & (F.trim(cell) != "")
+
+
+def is_number(cell: Column | str) -> Column:
+    """Whether `number` finds one in the cell. Never null."""
+    return F.isnotnull(cell) & F.trim(cell).rlike(_DECIMAL)
+
+
 def number(cell: Column | str) -> Column:
     """A plain signed decimal as a double. Markers such as `-`, `NaN` or `1,204.5` give null."""
     return _cast_if_matches(cell, _DECIMAL, "double")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A brace right after a quote. In valid JSON it can only lie inside a string.
 _QUOTED_BRACE = r'"(?:\{|\\u007[bB])'
+# How a value that is no string can look when it is read as text.
+_LIKE_OTHER_JSON = r'\A(?:["\[{]|(?:true|false|[-+.0-9eE]++)\z)'
 
 
 def parse(document: Column, schema: str) -> Column:
@@ -47,6 +49,11 @@ def is_string(variant: Column) -> Column:
     return F.schema_of_variant(variant).eqNullSafe("STRING")
 
 
+def was_string(record: Column, name: str, text: Column) -> Column:
+    """Whether the member that was read as `text` is a string. Only doubt costs a second parse."""
+    return ~text.rlike(_LIKE_OTHER_JSON) | is_string(members(record, name)[name])
+
+
 def is_integer(variant: Column, data_type: str) -> Column:
     """Whether the value is a JSON number without fraction or exponent that fits the type."""
     in_range = F.try_variant_get(variant, "$", data_type).isNotNull()

@@ -25,9 +25,14 @@ def hour_start(time: str) -> Column:
     return _origin() + slot_number(time, 60) * F.expr("INTERVAL 1 HOUR")
 
 
+def quarter_start(time: str) -> Column:
+    """The first day of the calendar quarter that holds the time."""
+    return F.trunc(F.to_date(time), "quarter")
+
+
 def quarter_end(time: str) -> Column:
     """The last day of the calendar quarter that holds the time."""
-    return F.last_day(F.add_months(F.trunc(F.to_date(time), "quarter"), 2))
+    return F.last_day(F.add_months(quarter_start(time), 2))
 
 
 def _origin() -> Column:

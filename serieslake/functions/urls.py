@@ -17,6 +17,12 @@ def last_segment(url: Column | str) -> Column:
     return F.substring_index(url, "/", -1)
 
 
+def host(url: Column | str) -> Column:
+    """The host and port of an absolute URL in lower case, or null if it has none."""
+    authority = F.substr(F.regexp_extract(url, _PARTS, 2), F.lit(len("//") + 1))
+    return F.nullif(F.lower(F.substring_index(authority, "@", -1)), F.lit(""))
+
+
 def resolve(base: Column, link: Column) -> Column:
     """The absolute URL that a link on the page at `base` leads to (RFC 3986, section 5.2)."""
     base_scheme, base_authority, base_path, base_query, _ = _parts(base)

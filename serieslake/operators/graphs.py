@@ -1,8 +1,8 @@
-"""Reachability and connected components over tables of edges.
+"""Reachability and connected components over tables.
 
-Edges have the columns `source` and `target`. `scope` names further columns that say which graph
-an edge belongs to; all graphs are worked on together. Every pass is staged on shared storage, so
-plans stay short and a lost executor costs at most the pass at hand.
+`scope` names the columns that say which graph a row belongs to; all graphs are worked on together.
+Every pass is staged on shared storage, so plans stay short and a lost executor costs at most the
+pass at hand.
 """
 
 from __future__ import annotations
@@ -13,38 +13,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from serieslake.folders import Folder, scratch_folder
 from serieslake.operators.joins import with_group_total
-from serieslake.operators.staging import scratch_folder, stage
+from serieslake.operators.staging import stage, stage_in
 
 
-def breadth_first(starts: DataFrame, edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Every `node` reachable from those in `starts`, with the fewest edges to it as `depth`.
+def breadth_first(starts: DataFrame, nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Every `node` reachable from those in `starts`, with the fewest steps to it as `depth`.
 
-    `edges` are read once per level, so they should be staged.
+    `nodes` has at most one row per node, with the array of `targets` that it leads to. A pass is
+    one aggregation in which the arrivals meet the nodes that still wait. A node stops waiting when
+    it is first reached, so passes shrink and cycles end.
     """
-    spark = starts.sparkSession
-    folder = scratch_folder(spark, "levels")
-    frontier = starts.select(*scope, "node")
-    levels = spark.read.schema(frontier.schema)
+    spark, keys = starts.sparkSession, [*scope, "node"]
+    folder = Folder(spark, scratch_folder(spark, "levels"))
+    is_reached = F.col("depth").isNotNull()
+    waiting, arrivals = nodes.select(*keys, "targets"), starts.select(keys)
     for depth in itertools.count():
-        frontier.write.parquet(f"{folder}/depth={depth}")
-        level, reached = levels.parquet(f"{folder}/depth={depth}"), levels.parquet(folder)
-        if level.isEmpty():
-            return reached
-        frontier = (
-            edges.join(level.withColumnRenamed("node", "source"), [*scope, "source"], "left_semi")
-            .select(*scope, F.col("target").alias("node"))
-            .distinct()
-            .join(reached, [*scope, "node"], "left_anti")
+        met = (
+            arrivals.withColumn("depth", F.lit(depth))
+            .unionByName(waiting, allowMissingColumns=True)
+            .groupBy(keys)
+            .agg(F.max("targets").alias("targets"), F.max("depth").alias("depth"))
         )
+        level = stage_in(met, folder / str(depth))
+        waiting = level.where(~is_reached)
+        arrivals = level.where(is_reached).select(*scope, F.explode("targets").alias("node"))
+        if arrivals.isEmpty():
+            levels = spark.read.schema(level.schema).parquet(folder.uri, recursiveFileLookup=True)
+            return levels.where(is_reached).groupBy(keys).agg(F.min("depth").alias("depth"))
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Map each `node` to the least node of its `component`. That least node itself has no row.
 
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014). The number of edges never grows, and a long chain needs
-    about the logarithm of its length in passes.
+    Edges join a `source` and a `target`. This alternates the large-star and small-star steps of
+    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges
+    never grows, and a long chain needs about the logarithm of its length in passes.
     """
     links = edges.where(F.col("source") != F.col("target")).select(
         *scope,
@@ -60,15 +65,19 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def _large_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Link each node's greater neighbours to the least among it and its neighbours."""
-    both_ways = _with_least_neighbour(_both_ways(links, scope), scope)
-    return both_ways.where(F.col("neighbour") > F.col("node")).select(
-        *scope, F.col("neighbour").alias("node"), F.least("node", "least").alias("neighbour")
-    ).distinct()
+    neighbour = F.col("neighbour")
+    return (
+        _with_least_neighbour(_both_ways(links, scope), scope)
+        .where(neighbour > F.col("node"))
+        .select(*scope, neighbour.alias("node"), F.least("node", "least").alias("neighbour"))
+        .distinct()
+    )
 
 
 def _small_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    moved = F.when(F.col("neighbour") == F.col("least"), F.col("node")).otherwise(F.col("neighbour"))
+    neighbour = F.col("neighbour")
+    moved = F.when(neighbour == F.col("least"), F.col("node")).otherwise(neighbour)
     return (
         _with_least_neighbour(links, scope)
         .select(*scope, moved.alias("node"), F.col("least").alias("neighbour"))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from serieslake.operators.staging import task_count
+from serieslake.operators.tasks import shuffle_task_count
 
 # About 16 MB of lookup rows that hold a few numbers each.
 MAX_BROADCAST_ROWS = 500_000
@@ -27,7 +27,7 @@ def lookup_join(
     """
     if lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return rows.join(F.broadcast(lookup), list(keys), "left")
-    salts = task_count(rows.sparkSession)
+    salts = shuffle_task_count(rows.sparkSession)
     # The partition number parts identical rows, and a task that is retried gets the same salts.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
@@ -47,7 +47,7 @@ def with_group_total(
     A window would move each group into one task. Here a group is salted into parts, and only the
     parts' totals meet. Keys must not be null. `rows` are read twice and should mostly be distinct.
     """
-    salts = task_count(rows.sparkSession)
+    salts = shuffle_task_count(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
     totals = (
         salted.groupBy(*keys, "_salt")

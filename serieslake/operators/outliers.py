@@ -1,4 +1,9 @@
-"""Sigma clipping: dropping the values far from their group's mean until none is left to drop."""
+"""Sigma clipping: dropping the values far from their group's mean until none is left to drop.
+
+A pass drops every `value` more than `sigmas` sample standard deviations from the mean of those
+that remain. Values must not be null. The result has one row per group: the counts `kept` and
+`dropped`, and as `top` the greatest kept row, a struct of `value` and then the other columns.
+"""
 
 from __future__ import annotations
 
@@ -17,70 +22,81 @@ MAX_VALUES_IN_MEMORY = 100_000
 _TOLERANCE = 1 + 1e-12
 
 
-def clipped_ranges(
-    rows: DataFrame,
-    keys: Sequence[str],
-    sigmas: float,
-    max_values_in_memory: int = MAX_VALUES_IN_MEMORY,
-) -> DataFrame:
-    """For each group, the range `low` to `high` of the non-null `value`s that survive clipping.
+def clip(rows: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
+    """Clip groups of any size: in memory if they all prove small, and otherwise in passes."""
+    rows = stage(rows, "values")
+    all_small = rows.groupBy(*keys).count().where(F.col("count") > MAX_VALUES_IN_MEMORY).isEmpty()
+    return (clip_in_memory if all_small else clip_in_passes)(rows, keys, sigmas)
 
-    A pass drops every value more than `sigmas` sample standard deviations from the mean of those
-    that remain. Only the ends are ever dropped, so a range describes the survivors. Ordinary
-    groups go through all their passes in memory after one shuffle; a larger one stays spread over
-    the cluster and costs an aggregation per pass. `rows` are read repeatedly, so stage them.
-    """
-    if sigmas < 1:
-        raise ValueError("Clipping at less than one standard deviation could drop every value.")
-    keys, reach = list(keys), sigmas * _TOLERANCE
-    sizes = rows.groupBy(*keys).count()
-    large = stage(sizes.where(F.col("count") > max_values_in_memory).select(*keys), "large-groups")
-    ranges = (
-        rows.join(large, keys, "left_anti")
-        .groupBy(*keys)
-        .agg(_clip_arrays(F.sort_array(F.collect_list("value")), reach).alias("range"))
-        .select(*keys, "range.low", "range.high")
+
+def clip_in_memory(rows: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
+    """Clip groups that are known to fit into a task. All their passes share one shuffle."""
+    start, end = F.col("range.start"), F.col("range.end")
+    return (
+        rows.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(_entry(rows, keys))).alias("entries"))
+        .withColumn("range", _surviving_range(F.col("entries.value"), _reach(sigmas)))
+        .select(
+            *keys,
+            (end - start).alias("kept"),
+            (F.size("entries") - (end - start)).alias("dropped"),
+            F.get("entries", (end - 1).cast("int")).alias("top"),
+        )
     )
-    if large.isEmpty():
-        return ranges
-    return ranges.unionByName(_clip_in_passes(rows, large, keys, reach))
 
 
-def _clip_arrays(sorted_values: Column, reach: float) -> Column:
-    @F.arrow_udf("struct<low: double, high: double>")
-    def clip(groups: pa.Array) -> pa.Array:
+def clip_in_passes(rows: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
+    """Clip groups that stay spread over the cluster. Each pass aggregates the staged `rows`."""
+    keys = list(keys)
+    least, greatest = F.min("value"), F.max("value")
+    limit = F.when(least < greatest, F.nanvl(F.stddev_samp("value") * _reach(sigmas), F.lit(None)))
+    low, high = F.greatest(least, F.avg("value") - limit), F.least(greatest, F.avg("value") + limit)
+    narrowed = (low > least) | (high < greatest)
+    is_kept = F.col("value").between(F.col("low"), F.col("high"))
+    remaining = rows
+    while True:
+        bounds = [low.alias("low"), high.alias("high"), narrowed.alias("narrowed")]
+        ranges = stage(remaining.groupBy(keys).agg(*bounds), "ranges")
+        if ranges.where("narrowed").isEmpty():
+            break
+        remaining = rows.join(ranges, keys).where(is_kept)
+    return (
+        rows.join(ranges, keys)
+        .groupBy(keys)
+        .agg(
+            F.count_if(is_kept).alias("kept"),
+            F.count_if(~is_kept).alias("dropped"),
+            F.max(F.when(is_kept, _entry(rows, keys))).alias("top"),
+        )
+    )
+
+
+def _surviving_range(sorted_values: Column, reach: float) -> Column:
+    """Only the ends of a sorted array are ever dropped, so the survivors are a slice of it."""
+
+    @F.arrow_udf("struct<start: bigint, end: bigint>")
+    def surviving_range(groups: pa.Array) -> pa.Array:
         values = groups.flatten().to_numpy()
         group = np.repeat(np.arange(len(groups)), groups.value_lengths().to_numpy())
+        start = np.zeros(len(groups), np.int64)
         while True:
             size = np.bincount(group)
             deviation = values - (np.bincount(group, values) / size)[group]
             variance = np.bincount(group, deviation**2) / np.maximum(size - 1, 1)
             too_far = np.abs(deviation) > reach * np.sqrt(variance)[group]
             if not too_far.any():
-                end = np.cumsum(size)
-                ends = [values[end - size], values[end - 1]]
-                return pa.StructArray.from_arrays(ends, ["low", "high"])
+                return pa.StructArray.from_arrays([start, start + size], ["start", "end"])
+            start += np.bincount(group[too_far & (deviation < 0)], minlength=len(groups))
             values, group = values[~too_far], group[~too_far]
 
-    return clip(sorted_values)
+    return surviving_range(sorted_values)
 
 
-def _clip_in_passes(rows: DataFrame, groups: DataFrame, keys: list[str], reach: float) -> DataFrame:
-    rows = stage(rows.join(groups, keys, "left_semi").select(*keys, "value"), "large-group-values")
-    ranges = groups.withColumns({"low": F.lit(float("-inf")), "high": F.lit(float("inf"))})
-    least, greatest = F.min("value"), F.max("value")
-    limit = F.when(least < greatest, F.nanvl(F.stddev_samp("value") * reach, F.lit(None)))
-    low = F.greatest(least, F.avg("value") - limit)
-    high = F.least(greatest, F.avg("value") + limit)
-    while True:
-        remaining = rows.join(ranges, keys).where(F.col("value").between(F.col("low"), F.col("high")))
-        ranges = stage(
-            remaining.groupBy(*keys).agg(
-                low.alias("low"),
-                high.alias("high"),
-                ((low > least) | (high < greatest)).alias("narrowed"),
-            ),
-            "ranges",
-        )
-        if ranges.where("narrowed").isEmpty():
-            return ranges.drop("narrowed")
+def _entry(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.struct("value", *(name for name in rows.columns if name not in {*keys, "value"}))
+
+
+def _reach(sigmas: float) -> float:
+    if sigmas < 1:
+        raise ValueError("Clipping at less than one standard deviation could drop every value.")
+    return sigmas * _TOLERANCE

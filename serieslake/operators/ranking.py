@@ -1,43 +1,29 @@
-"""Picking the top rows of each group."""
+"""Picking the top rows of each group.
+
+The filter on the rank stands right above its window, so Spark also applies it ahead of the
+shuffle (`WindowGroupLimit` in the plan). A task sends on only its own top rows of a group,
+however large the group is.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def greatest_row(rows: DataFrame, keys: Sequence[str], by: Sequence[Column | str]) -> DataFrame:
-    """The row of each group that is greatest in `by`, where null is less than any value.
-
-    This is an aggregation, so a task sends at most one row per group into the shuffle.
-    """
-    return _pick_row(rows, keys, by, F.max_by)
-
-
-def least_row(rows: DataFrame, keys: Sequence[str], by: Sequence[Column | str]) -> DataFrame:
-    """The row of each group that is least in `by`, where null is less than any value."""
-    return _pick_row(rows, keys, by, F.min_by)
-
-
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
-    """The first `n` rows of each group in `order`, numbered from 1 as `place`.
-
-    The filter stands right above the window, so Spark also applies it ahead of the shuffle.
-    """
+    """The first `n` rows of each group in `order`, numbered from 1 as `place`."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
-def _pick_row(
-    rows: DataFrame,
-    keys: Sequence[str],
-    by: Sequence[Column | str],
-    pick: Callable[[str, Column], Column],
-) -> DataFrame:
-    # With one aggregate per column, the columns that nobody reads are pruned down to the scan.
-    rank = F.struct(*by)
-    return rows.groupBy(*keys).agg(
-        *(pick(name, rank).alias(name) for name in rows.columns if name not in keys)
-    )
+def top_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each group in `order`."""
+    return top_rows(rows, keys, order, 1).drop("place")
+
+
+def latest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each group that is greatest in the columns `order`, such as a time and an id."""
+    return top_row(rows, keys, [F.desc(name) for name in order])

@@ -1,18 +1,13 @@
-"""Intermediate results on shared storage, and the number of tasks that work on them."""
+"""Intermediate results on shared storage."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-_CHECKPOINT_DIR = "spark.checkpoint.dir"
-
-
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A path that no other run uses, in the shared folder named by `spark.checkpoint.dir`."""
-    return f"{_shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+from serieslake.folders import Folder, scratch_folder
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
@@ -21,31 +16,17 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     Unlike a cache this outlives lost executors, so requests are not sent again and a decision
     stays as it was made. It also cuts the lineage and shows Spark the true size of the rows.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, name)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks it takes to keep the cluster busy."""
-    return spark.sparkContext.defaultParallelism
-
-
-def spread(scan: DataFrame, *by: Column | str) -> DataFrame:
-    """Share out a file scan that is too small to occupy half of the cores. Larger ones stay put."""
-    tasks = task_count(scan.sparkSession)
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() >= tasks:
-        return scan
-    return scan.repartition(tasks, *by)
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {_CHECKPOINT_DIR} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="serieslake-"))
-    return context.getCheckpointDir()
+    return stage_in(rows, Folder(rows.sparkSession, scratch_folder(rows.sparkSession, name)))
+
+
+@contextmanager
+def staged(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """`stage` for rows that are needed only inside the block, so that no files are left behind."""
+    with Folder.temporary(rows.sparkSession, name) as folder:
+        yield stage_in(rows, folder)
+
+
+def stage_in(rows: DataFrame, folder: Folder) -> DataFrame:
+    """`stage` into an empty folder of the caller's choice."""
+    folder.write(rows)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)

@@ -1,6 +1,7 @@
 """The batch jobs, grouped by what they are for.
 
 In each group, the modules hold jobs that take DataFrames and paths. Its `queries` module binds
-them to a folder of input tables as functions of `(spark, data_dir)`, with outputs going to a
-fresh scratch folder. Its `sql` module restates results in DuckDB's SQL for the tests.
+them to a folder of input tables as functions of `(spark, data_dir)`. Those that store something
+do so in the folder `out`, from which a later run goes on, or else in a fresh scratch folder. Its
+`sql` module restates results in DuckDB's SQL for the tests.
 """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from serieslake.functions import events
 from serieslake.functions.content import digest
-from serieslake.operators.ranking import greatest_row
+from serieslake.operators.ranking import latest_row
 from serieslake.sources.objects import OBJECT_KEY
 
 
@@ -36,7 +36,7 @@ def reconcile(stored_objects: DataFrame, object_events: DataFrame) -> DataFrame:
     A stored object's `state` is `ok`, `different`, `unverified` (its event has no digest),
     `not_removed` or `unlogged`. An absent one's is `removed` or `missing`.
     """
-    latest = greatest_row(
+    latest = latest_row(
         object_events.where(events.changes_an_object()), OBJECT_KEY, events.EVENT_ORDER
     )
     stored = stored_objects.select(*OBJECT_KEY, F.md5("content").alias("stored_md5"))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from serieslake.functions import markup, responses, urls
 from serieslake.functions.content import size_bytes
 from serieslake.operators.graphs import breadth_first
-from serieslake.operators.ranking import greatest_row
+from serieslake.operators.ranking import latest_row
 from serieslake.operators.staging import stage
-from serieslake.operators.timelines import with_previous
+from serieslake.operators.timelines import along_timelines
 from serieslake.sources.objects import OBJECT_KEY
 
 _PAGE = ["site_id", "url"]
@@ -35,18 +35,22 @@ def name_changes(listing_pages: DataFrame) -> DataFrame:
     )
     added, removed = F.array_except("names", "before"), F.array_except("before", "names")
     changes = F.stack(F.lit(2), F.lit("added"), added, F.lit("removed"), removed)
-    return (
-        with_previous(pages, _PAGE, responses.FETCH_ORDER, "names", "before")
-        .select("fetch_id", *_PAGE, changes.alias("change", "names"))
-        .select("fetch_id", F.explode("names").alias("name"), *_PAGE, "change")
+    pairs = along_timelines(
+        pages,
+        _PAGE,
+        responses.FETCH_ORDER,
+        lambda rows, timeline: timeline.with_previous(rows, "names", "before"),
+        counted_on=listing_pages,
     )
+    changed = pairs.select("fetch_id", *_PAGE, changes.alias("change", "names"))
+    return changed.select("fetch_id", F.explode("names").alias("name"), *_PAGE, "change")
 
 
 def orphans(sites: DataFrame, listing_pages: DataFrame, stored_objects: DataFrame) -> DataFrame:
     """The objects under a site's prefix, its snapshot aside, that its last good listing lacks."""
     good = listing_pages.where(responses.is_good("html")).withColumnRenamed("url", "base_url")
     own_pages = good.join(sites, ["site_id", "base_url"])
-    listings = greatest_row(own_pages, ["site_id"], responses.FETCH_ORDER)
+    listings = latest_row(own_pages, ["site_id"], responses.FETCH_ORDER)
     listed = listings.withColumn("name", F.explode(markup.file_names(markup.hrefs("html")))).select(
         "site_id", F.concat("key_prefix", "name").alias("object_key")
     )
@@ -67,8 +71,8 @@ def crawl(sites: DataFrame, listing_pages: DataFrame) -> DataFrame:
     counts the distinct names on that page.
     """
     pages = stage(_readable_folders(sites, listing_pages), "folders")
-    edges = pages.withColumns({"source": F.col("url"), "target": F.explode("folders")})
-    reached = breadth_first(sites.withColumnRenamed("base_url", "node"), edges, ["site_id"])
+    nodes = pages.withColumnsRenamed({"url": "node", "folders": "targets"})
+    reached = breadth_first(sites.withColumnRenamed("base_url", "node"), nodes, ["site_id"])
     return (
         reached.withColumnRenamed("node", "url")
         .join(pages, _PAGE, "left")
@@ -83,18 +87,14 @@ def crawl(sites: DataFrame, listing_pages: DataFrame) -> DataFrame:
 
 def _readable_folders(sites: DataFrame, listing_pages: DataFrame) -> DataFrame:
     """Each readable page with its number of `files` and the site's `folders` that it links to."""
-    parsed = listing_pages.withColumn("links", F.when(responses.succeeded(), markup.hrefs("html")))
-    summaries = parsed.select(
-        *_PAGE,
-        *responses.FETCH_ORDER,
-        F.array_size(markup.file_names(F.col("links"))).alias("files"),
-        F.array_distinct(F.filter("links", lambda link: link.endswith("/"))).alias("links"),
-    )
-    resolved = F.transform("links", lambda link: urls.resolve(F.col("url"), link))
+    to_folders = F.array_distinct(F.filter("links", lambda link: link.endswith("/")))
+    resolved = F.transform(to_folders, lambda link: urls.resolve(F.col("url"), link))
     inside = F.filter(resolved, lambda folder: folder.startswith(F.col("base_url")))
+    files = F.array_size(markup.file_names(F.col("links")))
     return (
-        greatest_row(summaries, _PAGE, responses.FETCH_ORDER)
-        .where(F.col("files").isNotNull())
+        latest_row(listing_pages, _PAGE, responses.FETCH_ORDER)
+        .where(responses.is_good("html"))
+        .select(*_PAGE, markup.hrefs("html").alias("links"))
         .join(sites.select("site_id", "base_url"), "site_id")
-        .select(*_PAGE, "files", inside.alias("folders"))
+        .select(*_PAGE, files.alias("files"), inside.alias("folders"))
     )

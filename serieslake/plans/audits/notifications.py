@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.functions import events, times
-from serieslake.operators.timelines import gaps, with_next_time, with_previous
+from serieslake.operators.skew import census
+from serieslake.operators.timelines import Timeline, along_timelines, gaps
 from serieslake.sources.objects import OBJECT_KEY
 
 
@@ -24,10 +25,17 @@ def refresh_delays(sites: DataFrame, object_events: DataFrame) -> DataFrame:
         .join(data_keys, list(OBJECT_KEY), "left")
         .select("site_id", *events.EVENT_ORDER, "is_data", events.is_trigger().alias("is_trigger"))
         .where(F.col("is_data") | F.col("is_trigger"))
-        .distinct()
     )
+
+    def with_next_trigger(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        trigger_time = F.when(F.col("is_trigger"), F.col("event_time"))
+        marked = rows.distinct().withColumn("trigger_time", trigger_time)
+        return timeline.with_next_known(marked, "trigger_time", "refreshed_at")
+
+    # At equal times triggers come last, so that they serve the writes of that very moment.
+    order = ["event_time", "is_trigger", "event_id"]
     return (
-        with_next_time(writes, ["site_id"], "event_time", F.col("is_trigger"), "refreshed_at")
+        along_timelines(writes, ["site_id"], order, with_next_trigger, counted_on=object_events)
         .where("is_data")
         .select(
             "event_id",
@@ -41,22 +49,22 @@ def refresh_delays(sites: DataFrame, object_events: DataFrame) -> DataFrame:
 
 def redundant_triggers(object_events: DataFrame) -> DataFrame:
     """For each JSON object, the writes that started a refresh with the same bytes as before."""
-    triggers = (
-        object_events.where(events.is_trigger())
-        .select(*OBJECT_KEY, *events.EVENT_ORDER, "md5", "size_bytes")
-        .distinct()
-    )
     redundant = F.col("md5") == F.col("previous_md5")
     wasted = F.sum(F.when(redundant, F.col("size_bytes")))
-    return (
-        with_previous(triggers, OBJECT_KEY, events.EVENT_ORDER, "md5", "previous_md5")
-        .groupBy(*OBJECT_KEY)
-        .agg(
-            F.count("*").alias("writes"),
-            F.count_if(redundant).alias("redundant_writes"),
-            F.zeroifnull(wasted).alias("redundant_bytes"),
+
+    def count_writes(triggers: DataFrame, timeline: Timeline) -> DataFrame:
+        return (
+            timeline.with_previous(triggers.distinct(), "md5", "previous_md5")
+            .groupBy(*OBJECT_KEY)
+            .agg(
+                F.count("*").alias("writes"),
+                F.count_if(redundant).alias("redundant_writes"),
+                F.zeroifnull(wasted).alias("redundant_bytes"),
+            )
         )
-    )
+
+    triggers = object_events.where(events.is_trigger()).drop("event_name")
+    return along_timelines(triggers, OBJECT_KEY, events.EVENT_ORDER, count_writes)
 
 
 def missed_snapshots(sites: DataFrame, object_events: DataFrame) -> DataFrame:
@@ -83,13 +91,15 @@ def missed_snapshots(sites: DataFrame, object_events: DataFrame) -> DataFrame:
 def busy_keys(object_events: DataFrame, one_in: int = 100) -> DataFrame:
     """The objects behind at least one in `one_in` creation messages, redeliveries included.
 
-    Counting is combined in each task, which shrinks precisely the busy keys, so the `estimate`
-    can be exact at the price of one narrow shuffle.
+    A sketch of fixed size rules out nearly all objects, and only the rest are counted by key. So
+    the `estimate` is exact, although the keys of quiet objects are hardly ever shuffled.
     """
     writes = object_events.where(events.is_creation() & F.col("object_key").isNotNull())
+    total, may_be_busy = census(writes, OBJECT_KEY, one_in)
     return (
-        writes.groupBy(*OBJECT_KEY)
+        writes.where(F.lit(False) if may_be_busy is None else may_be_busy)
+        .groupBy(*OBJECT_KEY)
         .agg(F.count("*").alias("estimate"))
-        .withColumn("total", writes.agg(F.count("*")).scalar())
+        .withColumn("total", F.lit(total).cast("bigint"))
         .where(F.col("estimate") * one_in >= F.col("total"))
     )

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from serieslake.operators.staging import scratch_folder
-from serieslake.plans.audits import buckets, downloads, listings, notifications
-from serieslake.sources.lake import read_table, read_tables
+from serieslake.folders import scratch_folder
+from serieslake.plans.audits import buckets, downloads, listings, notifications, releases
+from serieslake.sources.lake import read_payloads, read_table, read_tables
 from serieslake.sources.tables import publish
 
 
 def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link on every good directory page, in page order, with its file name."""
-    return listings.links(read_table(spark, data_dir, "listing_pages"))
+    return listings.links(read_payloads(spark, data_dir, "listing_pages"))
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file names that appeared in or vanished from each directory between fetches."""
-    return listings.name_changes(read_table(spark, data_dir, "listing_pages"))
+    return listings.name_changes(read_payloads(spark, data_dir, "listing_pages"))
 
 
 def mirror_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +43,18 @@ def file_rename_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of failed requests for listings, files and APIs, and when each ended."""
-    tables = read_tables(spark, data_dir, "listing_pages", "file_downloads", "api_responses")
-    return downloads.outages(*tables)
+    return downloads.outages(_requests(spark, data_dir))
+
+
+def host_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests each host got on each day, and how many of them failed in which way."""
+    return downloads.host_failures(read_table(spark, data_dir, "sites"), _requests(spark, data_dir))
 
 
-def object_digest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def object_digest_manifest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The size and digest of every stored object, and whether it is UTF-8 text."""
     manifest = buckets.manifest(read_table(spark, data_dir, "stored_objects"))
-    return publish(manifest, scratch_folder(spark, "manifest"))
+    return publish(manifest, out or scratch_folder(spark, "manifest"))
 
 
 def duplicate_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +85,23 @@ def missed_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_busy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects whose rewrites make up at least 1% of the creation messages."""
     return notifications.busy_keys(read_table(spark, data_dir, "object_events"))
+
+
+def release_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many observations each release published first, revised, or merely repeated."""
+    return releases.contents(read_table(spark, data_dir, "observations"))
+
+
+def series_revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how far each series' figures moved after they were first published."""
+    return releases.revision_sizes(read_table(spark, data_dir, "observations"))
+
+
+def reprint_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations on whose number the sites that print them currently disagree."""
+    return releases.conflicts(read_table(spark, data_dir, "observations"))
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = read_tables(spark, data_dir, "listing_pages", "file_downloads", "api_responses")
+    return downloads.all_requests(*tables)

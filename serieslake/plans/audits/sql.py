@@ -1,6 +1,6 @@
 """The audits that parse no HTML, restated in DuckDB's SQL for the tests to compare with."""
 
-from serieslake.sources.sql import GOOD_DOWNLOADS, LAST_EVENTS, TRIGGERS, WRITES
+from serieslake.sources.sql import GOOD_DOWNLOADS, KEYED, LAST_EVENTS, TRIGGERS, WRITES
 
 FILE_VERSION_HISTORY = f"""
 WITH {GOOD_DOWNLOADS}, marked AS (
@@ -130,3 +130,62 @@ SELECT *, CAST(sum(estimate) OVER () AS BIGINT) AS total
 FROM counts
 QUALIFY 100 * estimate >= total
 """
+
+HOST_RELIABILITY = """
+WITH requests AS (
+    SELECT url, fetched_at, status FROM listing_pages
+    UNION ALL SELECT url, fetched_at, status FROM file_downloads
+    UNION ALL SELECT api_url, fetched_at, status FROM api_responses LEFT JOIN sites USING (site_id)
+)
+SELECT nullif(lower(regexp_extract(url, '^(?:[^:/?#]+:)?//(?:[^/?#]*@)?([^/?#]*)', 1)), '') AS host,
+       CAST(fetched_at AS DATE) AS day, count(*) AS requests,
+       count(*) FILTER (status IS NULL) AS no_answer,
+       count(*) FILTER (status BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (status >= 500) AS server_errors
+FROM requests
+GROUP BY 1, 2
+"""
+
+RELEASE_CONTENTS = f"""
+WITH {KEYED}, printed AS (
+    SELECT * FROM keyed
+    QUALIFY row_number() OVER (PARTITION BY series_id, year, period, site_id, released_at
+                               ORDER BY line_id DESC) = 1
+), compared AS (
+    SELECT *, row_number() OVER w = 1 AS is_first,
+           value IS NOT DISTINCT FROM lag(value) OVER w AS is_same
+    FROM printed
+    WINDOW w AS (PARTITION BY series_id, year, period ORDER BY released_at, line_id)
+)
+SELECT site_id, released_at, count(*) FILTER (is_first) AS first_published,
+       count(*) FILTER (NOT is_first AND NOT is_same) AS revised,
+       count(*) FILTER (NOT is_first AND is_same) AS repeated
+FROM compared
+GROUP BY site_id, released_at
+"""
+
+SERIES_REVISION_SIZES = f"""
+WITH {KEYED}, revisions AS (
+    SELECT series_id, nullif(last(value ORDER BY released_at, line_id)
+                             - first(value ORDER BY released_at, line_id), 0) AS revision
+    FROM keyed
+    WHERE value IS NOT NULL
+    GROUP BY series_id, year, period
+)
+SELECT series_id, count(*) AS observations, count(revision) AS revised,
+       avg(revision) AS mean_revision, avg(abs(revision)) AS mean_absolute_revision
+FROM revisions
+GROUP BY series_id
+"""
+
+REPRINT_CONFLICTS = f"""
+WITH {KEYED}, by_site AS (
+    SELECT * FROM keyed
+    QUALIFY row_number() OVER (PARTITION BY series_id, year, period, site_id
+                               ORDER BY released_at DESC, line_id DESC) = 1
+)
+SELECT series_id, year, period, count(value) AS sites, min(value) AS lowest, max(value) AS highest
+FROM by_site
+GROUP BY series_id, year, period
+HAVING min(value) < max(value)
+"""

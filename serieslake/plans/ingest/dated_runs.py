@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from serieslake.folders import Folder
 from serieslake.functions.content import has_changed
-from serieslake.operators.staging import stage
+from serieslake.operators.staging import stage_in
+from serieslake.operators.tasks import spread
 from serieslake.plans.ingest import mirror
 from serieslake.sources.objects import OBJECT_KEY, ObjectStore
 from serieslake.sources.tables import MergeTable
@@ -37,30 +39,35 @@ def run_in_order(runs: DataFrame, web: Web, store: ObjectStore, ledger_path: str
     """
     ledger = MergeTable(runs.sparkSession, ledger_path, _LEDGER_SCHEMA, _RUN)
     listings = mirror.fetch_listings(_not_yet_run(runs, ledger.read()), web)
-    fetched = stage(web.files.fetch(mirror.listed_files(listings)), "fetched-files")
-    stops = (
-        fetched.where(F.col("error").isNotNull())
-        .groupBy(_RUN)
-        .agg(F.min("pos").alias("stop_pos"), F.min_by("name", "pos").alias("stopped_on"))
-    )
-    reached = fetched.join(stops, _RUN, "left").where(
-        F.col("stop_pos").isNull() | (F.col("pos") < F.col("stop_pos"))
-    )
-    changes = stage(_changes_per_file(reached, store), "file-changes")
+    with Folder.temporary(runs.sparkSession, "dated-runs") as scratch:
+        fetched = stage_in(web.files.fetch(mirror.listed_files(listings)), scratch / "fetched")
+        stops = (
+            fetched.where(F.col("error").isNotNull())
+            .groupBy(_RUN)
+            .agg(F.min("pos").alias("stop_pos"), F.min_by("name", "pos").alias("stopped_on"))
+        )
+        reached = fetched.join(stops, _RUN, "left").where(
+            F.col("stop_pos").isNull() | (F.col("pos") < F.col("stop_pos"))
+        )
+        changes = stage_in(_changes_per_file(reached, store), scratch / "changes")
+        mirror.put_files(_last_versions(spread(fetched, OBJECT_KEY), changes), store)
+
+        writes = changes.select("site_id", F.inline("changes"))
+        ledger.merge(
+            listings.select(*_RUN, F.array_size("names").alias("listed"))
+            .join(writes.groupBy(_RUN).agg(F.count("*").alias("written")), _RUN, "left")
+            .join(stops, _RUN, "left")
+            .fillna(0, ["listed", "written"])
+        )
+    return ledger.read()
 
+
+def _last_versions(fetched: DataFrame, changes: DataFrame) -> DataFrame:
+    """The fetched files that end their key's changes, unless the store holds them already."""
     last = F.try_element_at("changes", F.lit(-1))
-    outdated = changes.where(~last["md5"].eqNullSafe(F.col("stored_md5")))
-    last_changes = outdated.select(*OBJECT_KEY, last["run_date"].alias("run_date"))
-    mirror.put_files(fetched.join(last_changes, [*OBJECT_KEY, "run_date"], "left_semi"), store)
-
-    writes = changes.select("site_id", F.inline("changes"))
-    ledger.merge(
-        listings.select(*_RUN, F.array_size("names").alias("listed"))
-        .join(writes.groupBy(_RUN).agg(F.count("*").alias("written")), _RUN, "left")
-        .join(stops, _RUN, "left")
-        .fillna(0, ["listed", "written"])
-    )
-    return ledger.read()
+    outdated = changes.where(last.isNotNull() & ~last["md5"].eqNullSafe(F.col("stored_md5")))
+    wanted = outdated.select(*OBJECT_KEY, last["run_date"].alias("run_date"))
+    return fetched.join(wanted, wanted.columns, "left_semi")
 
 
 def _not_yet_run(runs: DataFrame, ledger: DataFrame) -> DataFrame:

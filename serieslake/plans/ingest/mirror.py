@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from serieslake.functions import markup
 from serieslake.functions.content import has_changed
 from serieslake.operators.staging import stage
+from serieslake.operators.tasks import spread
 from serieslake.sources.objects import OBJECT_KEY, Objects, ObjectStore
 from serieslake.sources.web import Web
 
@@ -47,7 +48,7 @@ def sync_mirror(sites: DataFrame, web: Web, store: ObjectStore) -> MirrorRun:
     )
     # The plan reads the store that it is about to change, so it is fixed before the first write.
     plan = stage(plan, "sync-plan")
-    put_files(plan.where(is_write), store)
+    put_files(spread(plan.where(is_write), OBJECT_KEY), store)
     return MirrorRun(
         plan.select(*OBJECT_KEY, "action", "md5", "size_bytes"),
         failures(listings, "listing", "base_url").unionByName(failures(plan, "file", "url")),

@@ -1,60 +1,69 @@
-"""The ingestion jobs, replayed from recorded responses into a scratch copy of the buckets."""
+"""The ingestion jobs, replayed from recorded responses into a copy of the saved buckets."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from serieslake.operators.staging import scratch_folder, spread
+from serieslake.folders import scratch_folder
 from serieslake.plans.ingest import daily, dated_runs, mirror, snapshots, transfers
 from serieslake.plans.ingest.replay import recorded_web, restored_store
-from serieslake.sources.lake import read_table, read_tables
-from serieslake.sources.objects import OBJECT_KEY, ObjectStore, ObjectTable
+from serieslake.sources.lake import read_payloads, read_table, read_tables
+from serieslake.sources.objects import ObjectStore, ObjectTable
 from serieslake.sources.tables import publish
 
 
-def mirror_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def mirror_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Mirror every site's directory; one row per listed file with what was done to it."""
-    sites = read_table(spark, data_dir, "sites")
-    run = mirror.sync_mirror(sites, recorded_web(spark, data_dir), restored_store(spark, data_dir))
-    publish(run.failures, scratch_folder(spark, "mirror-failures"))
+    folder = out or scratch_folder(spark, "mirror")
+    sites, store = read_table(spark, data_dir, "sites"), restored_store(spark, data_dir, folder)
+    run = mirror.sync_mirror(sites, recorded_web(spark, data_dir), store)
+    publish(run.failures, f"{folder}/failures")
     return run.files
 
 
+def sync_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list of a sync: each listed file with the URL to fetch and the key to store."""
+    sites = read_table(spark, data_dir, "sites")
+    files = mirror.listed_files(mirror.fetch_listings(sites, recorded_web(spark, data_dir)))
+    return files.select("site_id", "pos", "url", "object_key")
+
+
 def sync_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a sync would insert, update, skip and miss at each site, with nothing written."""
     sites, objects = read_tables(spark, data_dir, "sites", "stored_objects")
     return mirror.preview_sync(sites, recorded_web(spark, data_dir), ObjectTable(objects))
 
 
-def mirror_daily_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def mirror_daily_restart(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replay each recorded day as a run that stops at its first failure; one row per run."""
+    folder = out or scratch_folder(spark, "dated-runs")
     return dated_runs.run_in_order(
         dated_runs.recorded_runs(*read_tables(spark, data_dir, "sites", "listing_pages")),
         recorded_web(spark, data_dir, by_day=True),
-        restored_store(spark, data_dir),
-        scratch_folder(spark, "run-ledger"),
+        restored_store(spark, data_dir, folder),
+        f"{folder}/ledger",
     )
 
 
-def api_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Snapshot every site's API; one row per site with the outcome and what is now stored."""
-    sites, store = read_table(spark, data_dir, "sites"), restored_store(spark, data_dir)
+    folder = out or scratch_folder(spark, "snapshot")
+    sites, store = read_table(spark, data_dir, "sites"), restored_store(spark, data_dir, folder)
     run = snapshots.snapshot_apis(sites, recorded_web(spark, data_dir), store)
+    publish(run.failures, f"{folder}/failures")
     return run.outcomes.join(snapshots.control_totals(sites, store), "site_id", "left")
 
 
-def export_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_objects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Copy the buckets into a folder tree; one row per object with what was read back."""
-    objects = spread(read_table(spark, data_dir, "stored_objects"), *OBJECT_KEY)
-    return transfers.export_tree(objects, ObjectStore(spark, scratch_folder(spark, "export")))
+    store = ObjectStore(spark, out or scratch_folder(spark, "export"))
+    return transfers.export_tree(read_payloads(spark, data_dir, "stored_objects"), store)
 
 
-def daily_ingest_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_ingest_and_report(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Run a whole day; one row per refreshed site and series, drawn from its three reports."""
-    run = daily.run_daily(
-        read_table(spark, data_dir, "sites"),
-        recorded_web(spark, data_dir),
-        restored_store(spark, data_dir),
-        scratch_folder(spark, "daily"),
-    )
-    return run.reports.by_series()
+    folder = out or scratch_folder(spark, "daily")
+    sites, store = read_table(spark, data_dir, "sites"), restored_store(spark, data_dir, folder)
+    return daily.run_daily(sites, recorded_web(spark, data_dir), store, folder).reports.by_series()

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from serieslake.operators.staging import scratch_folder, spread
-from serieslake.sources.lake import read_table, read_tables
-from serieslake.sources.objects import OBJECT_KEY, ObjectStore
+from serieslake.folders import Folder
+from serieslake.sources.lake import read_payloads, read_tables
+from serieslake.sources.objects import ObjectStore
 from serieslake.sources.web import Web
 
 
@@ -16,8 +16,11 @@ def recorded_web(spark: SparkSession, data_dir: str, by_day: bool = False) -> We
     return Web.recorded(*recordings, by_day=by_day)
 
 
-def restored_store(spark: SparkSession, data_dir: str) -> ObjectStore:
-    """A store in a fresh scratch folder that holds the objects of `stored_objects`."""
-    store = ObjectStore(spark, scratch_folder(spark, "store"))
-    store.restore(spread(read_table(spark, data_dir, "stored_objects"), *OBJECT_KEY))
+def restored_store(spark: SparkSession, data_dir: str, folder: str) -> ObjectStore:
+    """The store in `<folder>/store`, which starts out with the objects of `stored_objects`."""
+    root = Folder(spark, folder) / "store"
+    store = ObjectStore(spark, root.uri)
+    if not root.is_complete():
+        store.restore(read_payloads(spark, data_dir, "stored_objects"))
+        root.mark_complete()
     return store

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from serieslake.functions import documents
 from serieslake.operators.staging import stage
+from serieslake.operators.tasks import spread
 from serieslake.plans.ingest.mirror import failures
 from serieslake.sources import population
-from serieslake.sources.objects import Objects, ObjectStore
+from serieslake.sources.objects import OBJECT_KEY, Objects, ObjectStore
 from serieslake.sources.web import BAD_BODY, Web
 
 _CONTENT_TYPE = "application/json"
@@ -49,7 +50,8 @@ def snapshot_apis(endpoints: DataFrame, web: Web, store: ObjectStore) -> Snapsho
         )
     )
     unwrapped = stage(unwrapped, "snapshots")
-    store.put(unwrapped.where(~unusable).withColumn("content_type", F.lit(_CONTENT_TYPE)))
+    usable = spread(unwrapped.where(~unusable), OBJECT_KEY)
+    store.put(usable.withColumn("content_type", F.lit(_CONTENT_TYPE)))
     outcomes = unwrapped.select(
         "site_id",
         F.col("object_key").alias("snapshot_key"),

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.functions import cells
-from serieslake.operators.ranking import greatest_row
-from serieslake.operators.timelines import runs
+from serieslake.operators.ranking import latest_row
+from serieslake.operators.tasks import concurrently
+from serieslake.operators.timelines import Timeline, along_timelines
 from serieslake.sources.lake import SCHEMAS
 from serieslake.sources.observations import (
     OBSERVATION_KEY,
@@ -17,6 +18,7 @@ from serieslake.sources.observations import (
     cleaned,
     has_key,
     has_plausible_year,
+    keyed,
 )
 from serieslake.sources.tables import MergeTable, publish
 
@@ -25,7 +27,6 @@ _CURRENT_SCHEMA = (
     "series_id string, year int, period string, value double, footnote_codes string,"
     " released_at timestamp_ntz, line_id bigint"
 )
-_MAX_RELEASES_IN_ONE_TASK = 1_000_000
 
 
 class Validated(NamedTuple):
@@ -42,19 +43,23 @@ class Validated(NamedTuple):
 def validate(observations: DataFrame, folder: str) -> Validated:
     """Replace the tables `clean` and `quarantine` in `folder`. Copies of a line count once."""
     problem = (
-        F.when(F.col("series_id").isNull(), "no_series")
+        F.when(~cells.is_filled("series_id"), "no_series")
         .when(~has_plausible_year(), "bad_year")
-        .when(F.col("period").isNull(), "no_period")
-        .when(cells.text("raw.value").isNull(), "no_value")
-        .when(F.col("value").isNull(), "bad_value")
+        .when(~cells.is_filled("period"), "no_period")
+        .when(~cells.is_filled("value"), "no_value")
+        .when(~cells.is_number("value"), "bad_value")
     )
-    lines = cleaned(observations.select("line_id", *_CELLS, F.struct(*_CELLS).alias("raw")))
-    passed = lines.where(problem.isNull()).drop("raw")
-    failed = lines.withColumn("problem", problem).where(F.col("problem").isNotNull())
-    return Validated(
-        publish(passed.distinct(), f"{folder}/clean"),
-        publish(failed.distinct(), f"{folder}/quarantine"),
+    lines = observations.select("line_id", *_CELLS)
+    passed = lines.where(problem.isNull())
+    failed = lines.where(problem.isNotNull()).withColumns(
+        {"raw": F.struct(*_CELLS), "problem": problem}
     )
+    tables = concurrently(
+        observations.sparkSession,
+        lambda: publish(cleaned(passed).distinct(), f"{folder}/clean"),
+        lambda: publish(cleaned(failed).distinct(), f"{folder}/quarantine"),
+    )
+    return Validated(*tables)
 
 
 class CurrentObservations:
@@ -74,8 +79,11 @@ class CurrentObservations:
 
     def merge(self, observations: DataFrame, batch: str | None = None) -> None:
         """Merge a batch of raw lines. A named batch that is already in is skipped."""
-        self.quarantine.merge(observations.where(~has_key()), batch)
-        self.table.merge(cleaned(observations.where(has_key())), batch)
+        concurrently(
+            observations.sparkSession,
+            lambda: self.table.merge(keyed(observations), batch),
+            lambda: self.quarantine.merge(observations.where(~has_key()), batch),
+        )
 
 
 def revision_history(observations: DataFrame) -> DataFrame:
@@ -84,13 +92,12 @@ def revision_history(observations: DataFrame) -> DataFrame:
     Of the lines released at one moment the last counts. Values compare as numbers, so a reprint
     with more decimals or another footnote is no revision.
     """
-    releases = greatest_row(
-        cleaned(observations.where(has_key())), [*OBSERVATION_KEY, "released_at"], ["line_id"]
-    ).select(*OBSERVATION_KEY, "released_at", "value")
-    # An observation now has one row per release time at most, which usually proves it small.
-    (release_times,) = observations.agg(F.approx_count_distinct("released_at")).first()
-    sliced = release_times > _MAX_RELEASES_IN_ONE_TASK
-    return runs(releases, OBSERVATION_KEY, ["released_at"], "value", sliced).select(
+
+    def versions(lines: DataFrame, timeline: Timeline) -> DataFrame:
+        releases = latest_row(lines, [*OBSERVATION_KEY, "released_at"], ["line_id"])
+        return timeline.runs(releases.select(*OBSERVATION_KEY, "released_at", "value"), "value")
+
+    return along_timelines(keyed(observations), OBSERVATION_KEY, ["released_at"], versions).select(
         *OBSERVATION_KEY,
         F.col("run").cast("int").alias("version"),
         "value",

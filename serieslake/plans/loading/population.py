@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.functions import documents, responses
 from serieslake.operators.differences import both_versions, differences
-from serieslake.operators.timelines import with_previous
+from serieslake.operators.staging import staged
+from serieslake.operators.tasks import concurrently, spread
+from serieslake.operators.timelines import Timeline, along_timelines
 from serieslake.sources import population
 from serieslake.sources.objects import Objects
 from serieslake.sources.tables import MergeTable, publish
@@ -20,6 +24,13 @@ _FIGURES_SCHEMA = (
 )
 
 
+class Unwrapped(NamedTuple):
+    """The typed records of the usable responses, and the other responses with a `reason`."""
+
+    records: DataFrame
+    quarantine: DataFrame
+
+
 def load_snapshots(sites: DataFrame, objects: Objects, path: str) -> DataFrame:
     """Store the records of all snapshots as one typed table.
 
@@ -33,15 +44,22 @@ def load_snapshots(sites: DataFrame, objects: Objects, path: str) -> DataFrame:
     return publish(_with_typed_members(rows), path)
 
 
-def unwrap_responses(api_responses: DataFrame, quarantine_path: str) -> DataFrame:
-    """The typed records of every usable response. The others are stored with a `reason`."""
-    reason = F.when(responses.succeeded(), BAD_BODY).otherwise(HTTP_ERROR)
-    unusable = population.with_records(api_responses).where(F.col("records").isNull())
-    publish(unusable.select(*api_responses.columns, reason.alias("reason")), quarantine_path)
-    rows = population.usable_responses(api_responses).select(
-        "fetch_id", F.posexplode("records").alias("pos", "record"), "site_id"
-    )
-    return _with_typed_members(rows)
+def unwrap_responses(api_responses: DataFrame, folder: str) -> Unwrapped:
+    """Validate each envelope once, and replace the tables `records` and `quarantine`."""
+    unusable = F.col("records").isNull()
+    reason = F.when(responses.succeeded(), BAD_BODY).otherwise(HTTP_ERROR).alias("reason")
+    parsed = population.with_records(api_responses)
+    with staged(parsed.withColumn("body", F.when(unusable, F.col("body"))), "envelopes") as checked:
+        elements = spread(checked, ["fetch_id"]).select(
+            "fetch_id", F.posexplode("records").alias("pos", "record"), "site_id"
+        )
+        rejected = checked.where(unusable).select(*api_responses.columns, reason)
+        tables = concurrently(
+            api_responses.sparkSession,
+            lambda: publish(_with_typed_members(elements), f"{folder}/records"),
+            lambda: publish(rejected, f"{folder}/quarantine"),
+        )
+    return Unwrapped(*tables)
 
 
 class PopulationFigures:
@@ -70,21 +88,31 @@ def revisions(api_responses: DataFrame) -> DataFrame:
 
     Most responses repeat the one before; they are dropped before their records are unfolded.
     """
-    usable = population.usable_responses(api_responses)
     old, new = F.col("previous"), F.col("records")
-    versions = (
-        with_previous(usable, ["site_id"], responses.FETCH_ORDER, "records", "previous")
-        .where(new != old)
-        .select("fetch_id", "site_id", both_versions(old, new, "records"))
+
+    def compare(usable: DataFrame, timeline: Timeline) -> DataFrame:
+        versions = (
+            timeline.with_previous(usable, "records", "previous")
+            .where(new != old)
+            .select("fetch_id", "site_id", both_versions(old, new, "records"))
+        )
+        figures = population.figures(versions).dropna(subset=_FIGURE_KEY)
+        return differences(figures, ["fetch_id", *_FIGURE_KEY, "site_id"], "pos", "population")
+
+    return along_timelines(
+        population.usable_responses(api_responses),
+        ["site_id"],
+        responses.FETCH_ORDER,
+        compare,
+        counted_on=api_responses,
     )
-    figures = population.figures(versions).dropna(subset=_FIGURE_KEY)
-    return differences(figures, ["fetch_id", *_FIGURE_KEY, "site_id"], "pos", "population")
 
 
 def schema_drift(api_responses: DataFrame) -> DataFrame:
     """Count, by site and member, the departures from the declared schema that reading hides.
 
-    The `problem` is `missing`, `null`, `wrong_type` or `undeclared`.
+    The `problem` is `missing`, `null`, `wrong_type` or `undeclared`. A site sends much the same
+    records every day, so equal ones are counted first and inspected only once.
     """
     declared = [member.name for member in population.MEMBERS]
     findings = F.concat(
@@ -94,25 +122,29 @@ def schema_drift(api_responses: DataFrame) -> DataFrame:
             lambda name: _finding(name, F.lit("undeclared")),
         ),
     )
-    return (
+    distinct_records = (
         population.usable_responses(api_responses)
         .select("site_id", "fetched_at", F.explode("records").alias("record"))
         .where(F.col("record").isNotNull())
-        .withColumns(
-            {
-                "names": F.json_object_keys("record"),
-                "values": documents.members(F.col("record"), *declared),
-            }
-        )
-        .select("site_id", "fetched_at", F.inline(findings))
-        .where(F.col("problem").isNotNull())
-        .groupBy("site_id", "member", "problem")
+        .groupBy("site_id", "record")
         .agg(
             F.count("*").alias("records"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
         )
     )
+    return (
+        distinct_records.withColumn("names", F.json_object_keys("record"))
+        .withColumn("values", documents.members(F.col("record"), *declared))
+        .select("site_id", "records", "first_seen", "last_seen", F.inline(findings))
+        .where(F.col("problem").isNotNull())
+        .groupBy("site_id", "member", "problem")
+        .agg(
+            F.sum("records").alias("records"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
 
 
 def _problem(member: population.Member) -> Column:

@@ -4,50 +4,54 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from serieslake.operators.staging import scratch_folder
+from serieslake.folders import scratch_folder
 from serieslake.plans.loading import observations, population, series_files
 from serieslake.plans.loading.batches import in_order_of_arrival
-from serieslake.sources.lake import read_table, read_tables
+from serieslake.sources.lake import read_payloads, read_table, read_tables
 from serieslake.sources.objects import ObjectTable, site_objects
 from serieslake.sources.tables import publish
 
 
-def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_observations(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every distinct line, trimmed and typed, with the problem that sent it to quarantine."""
     lines = read_table(spark, data_dir, "observations")
-    return observations.validate(lines, scratch_folder(spark, "validated")).all_lines()
+    return observations.validate(lines, out or scratch_folder(spark, "validated")).all_lines()
 
 
-def observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def observation_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The table of current observations after all lines were merged in order of arrival."""
-    current = observations.CurrentObservations(spark, scratch_folder(spark, "observations"))
+    current = observations.CurrentObservations(spark, out or scratch_folder(spark, "observations"))
     lines = read_table(spark, data_dir, "observations")
     for name, batch in in_order_of_arrival(lines, "line_id").items():
         current.merge(batch, name)
     return current.table.read()
 
 
-def observation_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def observation_revision_history(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Every published value of each observation, with the time during which it held."""
     history = observations.revision_history(read_table(spark, data_dir, "observations"))
-    return publish(history, scratch_folder(spark, "revision-history"))
+    return publish(history, out or scratch_folder(spark, "revision-history"))
 
 
-def load_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_series_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The typed lines of all mirrored series files, with their origin."""
-    objects = read_table(spark, data_dir, "stored_objects")
-    return series_files.load_all(objects, scratch_folder(spark, "series-lines"))
+    objects = read_payloads(spark, data_dir, "stored_objects")
+    return series_files.load_all(objects, out or scratch_folder(spark, "series-lines"))
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and inferred types of every mirrored tab-separated file."""
-    return series_files.infer_schemas(read_table(spark, data_dir, "stored_objects"))
+    return series_files.infer_schemas(read_payloads(spark, data_dir, "stored_objects"))
 
 
-def incremental_series_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_series_load(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """The lines of the stored series files after the newest downloads were applied to them."""
     stored, downloaded = _stored_and_downloaded(spark, data_dir)
-    table = series_files.SeriesTable(spark, scratch_folder(spark, "series-table"))
+    table = series_files.SeriesTable(spark, out or scratch_folder(spark, "series-table"))
     table.load(stored)
     table.reload_changed(downloaded)
     return table.read()
@@ -58,22 +62,26 @@ def changed_file_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_files.row_changes(*_stored_and_downloaded(spark, data_dir))
 
 
-def load_population_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_population_snapshots(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """The typed records of every stored snapshot, with corrupt files flagged."""
-    sites, objects = read_tables(spark, data_dir, "sites", "stored_objects")
-    return population.load_snapshots(sites, ObjectTable(objects), scratch_folder(spark, "records"))
+    sites = read_table(spark, data_dir, "sites")
+    objects = ObjectTable(read_payloads(spark, data_dir, "stored_objects"))
+    return population.load_snapshots(sites, objects, out or scratch_folder(spark, "records"))
 
 
-def unwrap_api_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def unwrap_api_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The typed records of every usable API response."""
-    api_responses = read_table(spark, data_dir, "api_responses")
-    return population.unwrap_responses(api_responses, scratch_folder(spark, "bad-responses"))
+    api_responses = read_payloads(spark, data_dir, "api_responses")
+    folder = out or scratch_folder(spark, "unwrapped")
+    return population.unwrap_responses(api_responses, folder).records
 
 
-def population_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The table of population figures after all responses were merged in order of arrival."""
-    figures = population.PopulationFigures(spark, scratch_folder(spark, "population"))
-    api_responses = read_table(spark, data_dir, "api_responses")
+    figures = population.PopulationFigures(spark, out or scratch_folder(spark, "population"))
+    api_responses = read_payloads(spark, data_dir, "api_responses")
     for name, batch in in_order_of_arrival(api_responses, "fetch_id").items():
         figures.merge(batch, name)
     return figures.read()
@@ -81,17 +89,15 @@ def population_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def population_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that each API response added, removed or revised."""
-    return population.revisions(read_table(spark, data_dir, "api_responses"))
+    return population.revisions(read_payloads(spark, data_dir, "api_responses"))
 
 
 def api_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each site's API records depart from the declared schema, and since when."""
-    return population.schema_drift(read_table(spark, data_dir, "api_responses"))
+    return population.schema_drift(read_payloads(spark, data_dir, "api_responses"))
 
 
 def _stored_and_downloaded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    sites, objects, downloads = read_tables(
-        spark, data_dir, "sites", "stored_objects", "file_downloads"
-    )
-    stored = site_objects(sites, ObjectTable(objects), "data_key")
-    return stored, series_files.newest_downloads(sites, downloads)
+    sites, downloads = read_tables(spark, data_dir, "sites", "file_downloads")
+    objects = ObjectTable(read_payloads(spark, data_dir, "stored_objects"))
+    return site_objects(sites, objects, "data_key"), series_files.newest_downloads(sites, downloads)

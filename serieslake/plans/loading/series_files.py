@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from serieslake.functions import cells, responses
 from serieslake.functions.content import has_changed
 from serieslake.operators.differences import both_versions, differences
-from serieslake.operators.ranking import greatest_row
-from serieslake.operators.staging import stage
+from serieslake.operators.ranking import latest_row
+from serieslake.operators.staging import staged
+from serieslake.operators.tasks import spread
 from serieslake.sources.delimited import file_cells, series_lines
 from serieslake.sources.objects import OBJECT_KEY
 from serieslake.sources.observations import OBSERVATION_KEY
@@ -49,7 +50,7 @@ def newest_downloads(sites: DataFrame, file_downloads: DataFrame) -> DataFrame:
     )
     good = file_downloads.where(responses.is_good("content"))
     candidates = good.join(wanted, ["site_id", "url"], "left_semi")
-    latest = greatest_row(candidates, ["site_id"], responses.FETCH_ORDER)
+    latest = latest_row(candidates, ["site_id"], responses.FETCH_ORDER)
     return latest.select("site_id", "content")
 
 
@@ -89,9 +90,9 @@ class SeriesTable:
         loaded = self._table.read().where(F.col("file_md5").isNotNull())
         compared = files.join(loaded.select("site_id", "file_md5"), "site_id", "left")
         changed = compared.where(has_changed(F.md5("content"), F.col("file_md5")))
-        changed = stage(changed.select("site_id", "content"), "changed-files")
-        if not changed.isEmpty():
-            self._replace(changed, reloaded=True)
+        with staged(changed.select("site_id", "content"), "changed-files") as new_files:
+            if not new_files.isEmpty():
+                self._replace(spread(new_files, ["site_id"]), reloaded=True)
 
     def read(self) -> DataFrame:
         """One row per line with a series and a year; `reloaded` if it replaced the first load."""

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions import responses, urls
-from serieslake.operators.ranking import greatest_row
+from serieslake.operators.ranking import latest_row
+from serieslake.operators.skew import per_key
 from serieslake.operators.staging import stage
 from serieslake.plans.audits.downloads import FILE_KEY, good_digests
 
@@ -24,7 +25,9 @@ def forecast_last_day(file_downloads: DataFrame) -> DataFrame:
     There is one row per file that was downloaded on that day and earlier, and `changed` tells
     what came true.
     """
-    files = stage(_history(file_downloads), "change-history")
+    downloads = good_digests(file_downloads)
+    histories = per_key(downloads, FILE_KEY, _histories, counted_on=file_downloads)
+    files = _with_last_day_held_out(stage(histories, "change-history"))
     everything = _smoothed(F.sum("changes"), F.sum("days"), F.lit(0.5))
     kinds = (
         files.groupBy("kind")
@@ -40,27 +43,37 @@ def forecast_last_day(file_downloads: DataFrame) -> DataFrame:
     )
 
 
-def _history(file_downloads: DataFrame) -> DataFrame:
-    """Per file: its `changes` in so many `days` before the last, and whether it then `changed`."""
-    dated = good_digests(file_downloads).withColumn("day", F.to_date("fetched_at"))
+def _histories(downloads: DataFrame) -> DataFrame:
+    """Per file: its `changes` in so many `days`, its `last_day`, and whether it `changed` then."""
+    dated = downloads.withColumn("day", F.to_date("fetched_at"))
     previous = F.lag("md5").over(Window.partitionBy(*FILE_KEY).orderBy("day"))
-    daily = (
-        greatest_row(dated, [*FILE_KEY, "day"], responses.FETCH_ORDER)
-        .withColumn("changed", F.col("md5") != previous)
-        .withColumn("last_day", dated.agg(F.max("day")).scalar())
-    )
-    earlier = F.when(F.col("day") < F.col("last_day"), F.col("changed"))
     return (
-        daily.groupBy(*FILE_KEY)
+        latest_row(dated, [*FILE_KEY, "day"], responses.FETCH_ORDER)
+        .withColumn("changed", F.col("md5") != previous)
+        .groupBy(*FILE_KEY)
         .agg(
-            F.count_if(earlier).alias("changes"),
-            F.count(earlier).alias("days"),
-            F.max(F.when(F.col("day") == F.col("last_day"), F.col("changed"))).alias("changed"),
+            F.count_if("changed").alias("changes"),
+            F.count("changed").alias("days"),
+            F.max("day").alias("last_day"),
+            F.max_by("changed", "day").alias("changed"),
         )
         .withColumn("kind", _kind(F.col("url")))
     )
 
 
+def _with_last_day_held_out(histories: DataFrame) -> DataFrame:
+    """Keep `changed` only for the last day of all files, and take that day out of the counts."""
+    (last_day,) = histories.agg(F.max("last_day")).first()
+    changed = F.when(F.col("last_day") == F.lit(last_day), F.col("changed"))
+    return histories.withColumns(
+        {
+            "changed": changed,
+            "changes": F.col("changes") - F.zeroifnull(changed.cast("int")),
+            "days": F.col("days") - changed.isNotNull().cast("int"),
+        }
+    )
+
+
 def _kind(url: Column) -> Column:
     """The name without a leading site code and with numbers made alike: `.bulletin.0.txt`."""
     without_code = F.regexp_replace(urls.last_segment(url), r"\A[^.]*+(?=\.[^.]*+\.)", "")

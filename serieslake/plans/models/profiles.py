@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.sources.observations import cleaned, has_key
+from serieslake.sources.observations import cleaned, keyed
 
 # 2^14 registers give a standard error of about 0.8%.
 _HLL_PRECISION = 14
@@ -19,10 +19,12 @@ def distinct_counts(observations: DataFrame) -> DataFrame:
     """Each year's exact number of lines, and estimates of its distinct series and observations."""
 
     def estimate(*columns: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), _HLL_PRECISION))
+        sketch = F.hll_sketch_agg(F.xxhash64(*columns), _HLL_PRECISION)
+        # Until a sketch has been merged, its estimate depends on the order of the rows.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     return (
-        cleaned(observations.where(has_key()))
+        keyed(observations)
         .groupBy("year")
         .agg(
             F.count("*").alias("lines"),

@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from serieslake.sources.observations import QUARTERS, current_numbers, quarter_number
+from serieslake.functions import arrays
+from serieslake.sources.observations import (
+    QUARTERS,
+    has_plausible_year,
+    has_value,
+    is_quarter,
+    per_series,
+    quarter_number,
+)
 
 # The level is the median of what this many of the latest values imply.
 _LEVEL_VALUES = 3
@@ -21,16 +29,17 @@ def forecast_year(observations: DataFrame, year: int = 2024, min_history: int =
     Beside the `forecast` stand the `actual` number, if published, and the `baseline` that it has
     to beat: the last value before the year.
     """
-    quarters = current_numbers(observations).where(
-        F.col("period").isin(*QUARTERS) & (F.col("year") <= year)
-    )
     # Time counts quarters from the start of the year, so all of the history is negative.
-    models = _fit(quarters.withColumn("time", quarter_number() - 4 * year))
-    time = F.col("time")
-    implied_levels = F.transform(
-        "latest", lambda point: point["value"] - _drift_and_effect(point["time"])
+    time_in_year = quarter_number() - 4 * year
+    models = per_series(
+        observations.where(is_quarter() & (F.col("year") <= year)),
+        lambda current: _fit(current.where(has_value()).withColumn("time", time_in_year)),
+    )
+    level = arrays.median(
+        F.transform("latest", lambda point: point["value"] - _drift_and_effect(point["time"]))
     )
-    level = F.get(F.array_sort(implied_levels), F.floor(F.size("latest") / 2).cast("int"))
+    time, baseline = F.col("time"), F.array_max("latest")["value"]
+    forecast = F.col("level") + _drift_and_effect(time)
     return (
         models.where(F.col("history") >= min_history)
         .withColumn("level", level)
@@ -39,34 +48,39 @@ def forecast_year(observations: DataFrame, year: int = 2024, min_history: int =
             "series_id",
             "period",
             F.get("actuals", time).alias("actual"),
-            F.array_max("latest")["value"].alias("baseline"),
-            (F.col("level") + _drift_and_effect(time)).alias("forecast"),
+            baseline.alias("baseline"),
+            F.coalesce(_if_finite(forecast), _if_finite(baseline), F.lit(0.0)).alias("forecast"),
         )
     )
 
 
 def _fit(quarters: DataFrame) -> DataFrame:
     """Per series: its `drift` per quarter, its typical `steps` into each quarter, and its ends."""
-    timeline = Window.partitionBy("series_id").orderBy("time")
+    timeline = Window.partitionBy("series_id").orderBy("year", "period")
     time, value = F.col("time"), F.col("value")
     is_history = time < 0
+    # Only years of four digits are learnt from, which also bounds the lists that are collected.
+    is_example = is_history & has_plausible_year()
+    is_latest = is_history & (F.lead(time, _LEVEL_VALUES, 0).over(timeline) >= 0)
 
     def since(column: Column, rows: int) -> Column:
         return column - F.lag(column, rows).over(timeline)
 
-    is_latest = is_history & (F.lead(time, _LEVEL_VALUES, 0).over(timeline) >= 0)
+    def typical(column: Column) -> Column:
+        return F.zeroifnull(arrays.median(F.collect_list(column)))
+
     points = quarters.withColumns(
         {
-            "step": F.when(is_history & (since(time, 1) == 1), since(value, 1)),
-            "drift": F.when(is_history, since(value, 4) / since(time, 4)),
+            "step": F.when(is_example & (since(time, 1) == 1), since(value, 1)),
+            "drift": F.when(is_example, since(value, 4) / since(time, 4)),
             "latest": F.when(is_latest, F.struct(time, value)),
         }
     )
-    steps = [F.median(F.when(F.pmod(time, 4) == quarter, F.col("step"))) for quarter in range(4)]
+    steps = [typical(F.when(F.pmod(time, 4) == quarter, F.col("step"))) for quarter in range(4)]
     return points.groupBy("series_id").agg(
         F.count_if(is_history).alias("history"),
-        F.zeroifnull(F.median("drift")).alias("drift"),
-        F.array(*map(F.zeroifnull, steps)).alias("steps"),
+        typical(F.col("drift")).alias("drift"),
+        F.array(*steps).alias("steps"),
         F.collect_list("latest").alias("latest"),
         F.array(*(F.max(F.when(time == quarter, value)) for quarter in range(4))).alias("actuals"),
     )
@@ -74,11 +88,11 @@ def _fit(quarters: DataFrame) -> DataFrame:
 
 def _drift_and_effect(time: Column) -> Column:
     """How far from the level a value is expected to lie at that time."""
-
-    def total(steps: Column) -> Column:
-        return F.aggregate(steps, F.lit(0.0), lambda so_far, step: so_far + step)
-
     # The steps of a year add up to its drift, which is taken out and estimated on its own.
     taken = (F.pmod(time, 4) + 1).cast("int")
-    effect = total(F.slice("steps", 1, taken)) - total(F.col("steps")) * taken / 4
+    effect = arrays.total(F.slice("steps", 1, taken)) - arrays.total(F.col("steps")) * taken / 4
     return F.col("drift") * time + effect
+
+
+def _if_finite(number: Column) -> Column:
+    return F.when(F.abs(number) < float("inf"), number)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from serieslake.plans.models import change_forecast, profiles, quarterly_forecast, shapes, trends
-from serieslake.sources.lake import read_table, read_tables
+from serieslake.sources.lake import read_payloads, read_table, read_tables
 from serieslake.sources.objects import ObjectTable
 
 
@@ -26,8 +26,8 @@ def series_population_regression(spark: SparkSession, data_dir: str) -> DataFram
 
 def population_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each nation's population from 2013 to 2024, with missing years taken from its trend."""
-    sites, objects = read_tables(spark, data_dir, "sites", "stored_objects")
-    return trends.fill_population_gaps(sites, ObjectTable(objects))
+    objects = ObjectTable(read_payloads(spark, data_dir, "stored_objects"))
+    return trends.fill_population_gaps(read_table(spark, data_dir, "sites"), objects)
 
 
 def series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.operators.staging import stage, task_count
-from serieslake.sources.observations import current_numbers, has_plausible_year
+from serieslake.functions import arrays
+from serieslake.operators.staging import stage, staged
+from serieslake.operators.tasks import deal, shuffle_task_count
+from serieslake.sources.observations import has_plausible_year, has_value, per_series
 
 # A year is compared only if it has at least this share of the series of the fullest year.
 _MIN_YEAR_SHARE = 0.05
@@ -25,13 +27,14 @@ def shape_clusters(observations: DataFrame, clusters: int = 8, seed: int = 1) ->
     peaks in `cluster_best_year`; clusters are numbered by that year. A flat or very short series
     keeps its row but has no cluster.
     """
-    levels = stage(_yearly_levels(observations), "yearly-levels")
-    years = _common_years(levels)
-    paths = stage(_paths(levels, years), "paths")
+    levels = per_series(observations.where(has_plausible_year()), _yearly_levels)
+    with staged(levels, "yearly-levels") as series:
+        years = _common_years(series)
+        paths = stage(_with_shape(series, years), "paths")
     centres = _fit_centres(paths.where(F.col("shape").isNotNull()), clusters, seed)
     choices = [
         F.struct(
-            _dot(F.col("shape"), F.lit(centre)).alias("similarity"),
+            arrays.dot(F.col("shape"), F.lit(centre)).alias("similarity"),
             F.lit(number).alias("cluster"),
             F.lit(years[centre.argmax()]).alias("best_year"),
         )
@@ -49,46 +52,51 @@ def shape_clusters(observations: DataFrame, clusters: int = 8, seed: int = 1) ->
     )
 
 
-def _yearly_levels(observations: DataFrame) -> DataFrame:
-    """Each year's mean, without its highest and lowest value where it can spare them."""
+def _yearly_levels(current: DataFrame) -> DataFrame:
+    """One row per series, with its `best_year` and a map from years to `levels`.
+
+    A level is the year's mean, without its highest and lowest value where it can spare them.
+    """
     count = F.count("value")
     trimmed_mean = (F.sum("value") - F.min("value") - F.max("value")) / (count - 2)
     return (
-        current_numbers(observations)
-        .where(has_plausible_year())
+        current.where(has_value())
         .groupBy("series_id", "year")
         .agg(F.when(count > 2, trimmed_mean).otherwise(F.avg("value")).alias("level"))
+        .groupBy("series_id")
+        .agg(
+            F.max_by("year", F.struct("level", -F.col("year"))).alias("best_year"),
+            F.map_from_entries(F.collect_list(F.struct("year", "level"))).alias("levels"),
+        )
     )
 
 
-def _common_years(levels: DataFrame) -> list[int]:
+def _common_years(series: DataFrame) -> list[int]:
     """The years to compare. They have four digits, so at most 9,000 counts are collected."""
-    series_in = dict(levels.groupBy("year").count().collect())
+    years = series.select(F.explode(F.map_keys("levels")).alias("year"))
+    series_in = dict(years.groupBy("year").count().collect())
     needed = _MIN_YEAR_SHARE * max(series_in.values(), default=0)
     return sorted(year for year, count in series_in.items() if count >= needed)
 
 
-def _paths(levels: DataFrame, years: list[int]) -> DataFrame:
-    """One row per series. Its `shape` has an entry per common year, 0 where it has no level."""
-    compared = F.when(F.col("year").isin(years), F.col("level"))
-    series = levels.groupBy("series_id").agg(
-        F.count("*").alias("years"),
-        F.max_by("year", F.struct("level", -F.col("year"))).alias("best_year"),
-        F.map_from_entries(F.collect_list(F.struct("year", "level"))).alias("levels"),
-        F.count(compared).alias("points"),
-        F.avg(compared).alias("mean"),
-        F.stddev_pop(compared).alias("deviation"),
-    )
-    mean, deviation = F.col("mean"), F.col("deviation")
-    varies = (deviation > 1e-9 * F.abs(mean)) & (deviation < float("inf"))
-    shape = F.transform(
-        F.lit(years).cast("array<int>"),
-        lambda year: F.zeroifnull(
-            (F.try_element_at("levels", year) - mean) / (deviation * F.sqrt("points"))
-        ),
+def _with_shape(series: DataFrame, years: list[int]) -> DataFrame:
+    """Replace `levels` by a `shape` with an entry per common year, 0 where it has no level."""
+    mean, length = F.col("mean"), F.col("length")
+    common = F.lit(years).cast("array<int>")
+    points = F.size(F.array_compact("path"))
+    has_shape = (points >= _MIN_YEARS) & (length > 1e-9 * F.abs(mean)) & (length < float("inf"))
+    return (
+        series.withColumn("path", F.transform(common, lambda y: F.try_element_at("levels", y)))
+        .withColumn("mean", F.try_divide(arrays.total(F.col("path")), points))
+        .withColumn("centred", F.transform("path", lambda level: F.zeroifnull(level - mean)))
+        .withColumn("length", F.sqrt(arrays.dot(F.col("centred"), F.col("centred"))))
+        .select(
+            "series_id",
+            F.size("levels").alias("years"),
+            "best_year",
+            F.when(has_shape, F.transform("centred", lambda level: level / length)).alias("shape"),
+        )
     )
-    has_shape = varies & (F.col("points") >= _MIN_YEARS)
-    return series.select("series_id", "years", "best_year", F.when(has_shape, shape).alias("shape"))
 
 
 def _fit_centres(paths: DataFrame, clusters: int, seed: int) -> list[np.ndarray]:
@@ -97,14 +105,9 @@ def _fit_centres(paths: DataFrame, clusters: int, seed: int) -> list[np.ndarray]
         return []
     # Seeding draws from each partition in turn, so a fixed layout makes it repeatable.
     points = (
-        paths.repartition(task_count(paths.sparkSession), "series_id")
+        deal(paths, ["series_id"], shuffle_task_count(paths.sparkSession))
         .sortWithinPartitions("series_id")
         .select(array_to_vector("shape").alias("features"))
     )
     model = KMeans(k=clusters, seed=seed, distanceMeasure="cosine").fit(points)
     return sorted(model.clusterCenters(), key=lambda centre: (centre.argmax(), centre.argmin()))
-
-
-def _dot(left: Column, right: Column) -> Column:
-    products = F.zip_with(left, right, lambda x, y: x * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

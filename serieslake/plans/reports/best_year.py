@@ -1,8 +1,7 @@
 """The best year of each series, under the several meanings of "best".
 
 Unless a function says otherwise, the best year is that of the single top line; nothing is summed.
-Nulls rank last, so a series without values keeps a row, and ties go to the earliest year. Every
-ranking is an aggregation, so a much reprinted series is reduced before it is shuffled.
+Nulls rank last, so a series without values keeps a row, and ties go to the earliest year.
 """
 
 from __future__ import annotations
@@ -13,25 +12,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions import cells, times
-from serieslake.operators.outliers import clipped_ranges
-from serieslake.operators.ranking import greatest_row, least_row
-from serieslake.operators.staging import stage
+from serieslake.operators import outliers
+from serieslake.operators.ranking import latest_row, top_row
+from serieslake.operators.skew import per_key
 from serieslake.sources.observations import (
     OBSERVATION_KEY,
     RELEASE_ORDER,
     WHOLE_YEAR_PERIODS,
     cleaned,
-    current_numbers,
-    has_key,
+    has_series_and_year,
+    has_value,
+    keyed,
+    per_series,
 )
 
+_SERIES = ("series_id",)
 
-def top_line(lines: DataFrame, keys: Sequence[str] = ("series_id",)) -> DataFrame:
-    """The `year` and `value` of each group's line with the greatest value."""
-    top = F.max(_rank(F.col("value")))
+
+def top_line(lines: DataFrame, keys: Sequence[str] = _SERIES) -> DataFrame:
+    """The `year` and `value` of each group's line with the greatest value.
+
+    Taking each year's best line first would give the same and cost a second shuffle.
+    """
+    top = F.max(_rank("value"))
     return lines.groupBy(*keys).agg(top["year"].alias("year"), top["value"].alias("value"))
 
 
+def top_period(lines: DataFrame) -> DataFrame:
+    """The line with the greatest value in each series and year. Ties go to the smallest period."""
+    order = [F.desc_nulls_last("value"), F.asc_nulls_last("period")]
+    return top_row(lines.select(*OBSERVATION_KEY, "value"), ["series_id", "year"], order)
+
+
 def by_text(observations: DataFrame) -> DataFrame:
     """Rank trimmed values as text, so that `9.5` beats `100.25` and markers take part.
 
@@ -45,7 +57,12 @@ def by_text(observations: DataFrame) -> DataFrame:
 
 def by_number(observations: DataFrame) -> DataFrame:
     """Rank values as numbers. Lines of every release compete."""
-    return top_line(_with_series_and_year(cleaned(observations)))
+    return top_line(cleaned(observations.where(has_series_and_year())))
+
+
+def best_periods(observations: DataFrame) -> DataFrame:
+    """The period with the greatest number in each series and year, over every release."""
+    return top_period(cleaned(observations.where(has_series_and_year())))
 
 
 def by_total(observations: DataFrame) -> DataFrame:
@@ -54,26 +71,16 @@ def by_total(observations: DataFrame) -> DataFrame:
     Whole-year figures are left out, since they would count the year twice. Totals are compared at
     six decimals, so that the order of adding cannot decide a tie.
     """
-    totals = (
-        current_numbers(observations)
-        .where(~F.col("period").isin(*WHOLE_YEAR_PERIODS))
-        .groupBy("series_id", "year")
-        .agg(F.round(F.sum("value"), 6).alias("total"), F.count("*").alias("periods"))
-    )
-    return least_row(totals, ["series_id"], [-F.col("total"), "year"])
 
+    def top_total(current: DataFrame) -> DataFrame:
+        totals = (
+            current.where(has_value())
+            .groupBy("series_id", "year")
+            .agg(F.round(F.sum("value"), 6).alias("total"), F.count("*").alias("periods"))
+        )
+        return top_row(totals, _SERIES, [F.desc("total"), F.asc("year")])
 
-def best_periods(lines: DataFrame) -> DataFrame:
-    """The `period` and `value` of the top cleaned line in each series and year.
-
-    Ties go to the smallest period, with null periods last.
-    """
-    value, period = F.col("value"), F.col("period")
-    return least_row(
-        _with_series_and_year(lines).select(*OBSERVATION_KEY, "value"),
-        ["series_id", "year"],
-        [value.isNull(), -value, period.isNull(), period],
-    )
+    return per_series(observations.where(~F.trim("period").isin(*WHOLE_YEAR_PERIODS)), top_total)
 
 
 def preview(report: DataFrame, rows: int = 20) -> DataFrame:
@@ -84,8 +91,8 @@ def preview(report: DataFrame, rows: int = 20) -> DataFrame:
 
 def order_audit(observations: DataFrame) -> DataFrame:
     """The series whose top line as text is not their top line as a number, with both winners."""
-    lines = _with_series_and_year(cleaned(observations.withColumn("text", F.col("value"))))
-    text, numeric = F.max(_rank(F.col("text"))), F.max(_rank(F.col("value")))
+    lines = cleaned(observations.where(has_series_and_year()).withColumn("text", F.col("value")))
+    text, numeric = F.max(_rank("text")), F.max(_rank("value"))
     winners = lines.groupBy("series_id").agg(
         text["year"].alias("text_year"),
         text["value"].alias("text_value"),
@@ -102,19 +109,16 @@ def without_outliers(observations: DataFrame, sigmas: float = 3) -> DataFrame:
 
     `kept` and `dropped` count each series' values.
     """
-    numbers = stage(current_numbers(observations).drop("period"), "current-numbers")
-    kept = F.col("value").between(F.col("low"), F.col("high"))
-    top = F.max(F.when(kept, _rank(F.col("value"))))
-    return (
-        numbers.join(clipped_ranges(numbers, ["series_id"], sigmas), "series_id")
-        .groupBy("series_id")
-        .agg(
-            F.count_if(kept).alias("kept"),
-            F.count_if(~kept).alias("dropped"),
-            top["year"].alias("year"),
-            top["value"].alias("value"),
-        )
+
+    def ranked_numbers(current: DataFrame) -> DataFrame:
+        return current.where(has_value()).select("series_id", "value", _earliness(), "year")
+
+    clipped = per_series(
+        observations,
+        lambda current: outliers.clip_in_memory(ranked_numbers(current), _SERIES, sigmas),
+        hot_job=lambda current: outliers.clip(ranked_numbers(current), _SERIES, sigmas),
     )
+    return clipped.select("series_id", "kept", "dropped", "top.year", "top.value")
 
 
 def at_quarter_ends(observations: DataFrame) -> DataFrame:
@@ -124,27 +128,29 @@ def at_quarter_ends(observations: DataFrame) -> DataFrame:
     the lines of a series that hold for the same span are reduced to their best, and only that one
     is repeated for each date `as_of` in the span.
     """
-    dated = observations.withColumn("since", times.quarter_end("released_at"))
-    report_dates = dated.agg(F.collect_set("since")).scalar()
-    quarterly = greatest_row(
-        cleaned(dated.where(has_key())), [*OBSERVATION_KEY, "since"], RELEASE_ORDER
-    )
+    dated = observations.withColumn("since", times.quarter_start("released_at"))
+    quarters = dated.agg(F.collect_set("since")).scalar()
+    quarter, until = F.col("quarter"), F.col("until")
     revised = F.lead("since").over(Window.partitionBy(*OBSERVATION_KEY).orderBy("since"))
-    spans = quarterly.withColumn("until", revised).where(F.col("value").isNotNull())
-    as_of, until = F.col("as_of"), F.col("until")
-    candidates = (
-        top_line(spans, ["series_id", "since", "until"])
-        .withColumn("dates", report_dates)
-        .withColumn("as_of", F.explode("dates"))
-        .where((as_of >= F.col("since")) & (until.isNull() | (as_of < until)))
-    )
-    return top_line(candidates, ["as_of", "series_id"])
+
+    def top_lines(lines: DataFrame) -> DataFrame:
+        quarterly = latest_row(lines, [*OBSERVATION_KEY, "since"], RELEASE_ORDER)
+        spans = quarterly.withColumn("until", revised).where(has_value())
+        candidates = (
+            top_line(spans, ["series_id", "since", "until"])
+            .withColumn("quarters", quarters)
+            .withColumn("quarter", F.explode("quarters"))
+            .where((quarter >= F.col("since")) & (until.isNull() | (quarter < until)))
+        )
+        return top_line(candidates, ["series_id", "quarter"])
+
+    reports = per_key(keyed(dated), _SERIES, top_lines)
+    return reports.select(times.quarter_end("quarter").alias("as_of"), "series_id", "year", "value")
 
 
-def _rank(value: Column) -> Column:
-    earliness = -F.col("year").try_cast("bigint")
-    return F.struct(value.alias("value"), earliness.alias("earliness"), F.col("year").alias("year"))
+def _rank(value: str) -> Column:
+    return F.struct(F.col(value).alias("value"), _earliness(), "year")
 
 
-def _with_series_and_year(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("series_id").isNotNull() & F.col("year").isNotNull())
+def _earliness() -> Column:
+    return (-F.col("year").try_cast("bigint")).alias("earliness")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from serieslake.functions import cells
 from serieslake.operators.joins import lookup_join
-from serieslake.plans.reports.best_year import top_line
-from serieslake.sources.observations import cleaned, current_numbers
+from serieslake.plans.reports.best_year import by_number
+from serieslake.sources.observations import has_value, per_series
 
 # Joined reports start with the first year; statistics cover both years and those between.
 FIRST_YEAR = 2013
@@ -73,22 +73,20 @@ def best_years(
     observations: DataFrame, population: DataFrame, since: int = FIRST_YEAR
 ) -> DataFrame:
     """Each series' greatest number from `since` on, beside the population of its year."""
-    best = top_line(
-        cleaned(observations).where(F.col("series_id").isNotNull() & (F.col("year") >= since))
-    )
-    return _with_mean_population(best.where(F.col("value").isNotNull()), population)
+    best = by_number(observations.where(F.col("year") >= since))
+    return _with_mean_population(best.where(has_value()), population)
 
 
 def per_capita(
     observations: DataFrame, population: DataFrame, since: int = FIRST_YEAR
 ) -> DataFrame:
     """Each series' yearly mean of current numbers, plain and `per_million` inhabitants."""
-    yearly = (
-        current_numbers(observations)
-        .where(F.col("year") >= since)
-        .groupBy("series_id", "year")
-        .agg(F.count("*").alias("n"), F.avg("value").alias("mean_value"))
-    )
+
+    def yearly_means(current: DataFrame) -> DataFrame:
+        years = current.where(has_value()).groupBy("series_id", "year")
+        return years.agg(F.count("*").alias("n"), F.avg("value").alias("mean_value"))
+
+    yearly = per_series(observations.where(F.col("year") >= since), yearly_means)
     per_million = F.try_divide(F.col("mean_value") * 1_000_000, "population")
     return _with_mean_population(yearly, population).withColumn("per_million", per_million)
 

@@ -4,25 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from serieslake.operators.staging import scratch_folder
+from serieslake.folders import scratch_folder
+from serieslake.operators.staging import staged
 from serieslake.plans.reports import best_year, population, series, standard
-from serieslake.plans.reports.sites import SiteReports
-from serieslake.sources.lake import read_table, read_tables
+from serieslake.plans.reports.sites import SiteReports, site_lines, site_records
+from serieslake.sources.lake import read_payloads, read_table, read_tables
 from serieslake.sources.objects import ObjectTable
-from serieslake.sources.observations import cleaned
 from serieslake.sources.tables import publish
 
 
-def best_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_year_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each series' best year with values ranked as text."""
     observations = read_table(spark, data_dir, "observations")
-    return standard.write_best_years(observations, scratch_folder(spark, "reports"), "text")
+    return standard.write_best_years(observations, out or scratch_folder(spark, "report"), "text")
 
 
-def best_year_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_year_numeric(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each series' best year with values ranked as numbers."""
     observations = read_table(spark, data_dir, "observations")
-    return standard.write_best_years(observations, scratch_folder(spark, "reports"), "number")
+    return standard.write_best_years(observations, out or scratch_folder(spark, "report"), "number")
 
 
 def best_year_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,27 +45,32 @@ def best_year_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_year.without_outliers(read_table(spark, data_dir, "observations"))
 
 
-def best_year_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_year_backfill(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The best-year report at the end of every past quarter, stored as one partition each."""
     reports = best_year.at_quarter_ends(read_table(spark, data_dir, "observations"))
-    return publish(reports.hint("rebalance", "as_of"), scratch_folder(spark, "backfill"), ["as_of"])
+    by_date = reports.hint("rebalance", "as_of")
+    return publish(by_date, out or scratch_folder(spark, "backfill"), partition_by=["as_of"])
 
 
 def best_period_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period with the greatest number in every series and year, over all releases."""
-    return best_year.best_periods(cleaned(read_table(spark, data_dir, "observations")))
+    return best_year.best_periods(read_table(spark, data_dir, "observations"))
 
 
-def population_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_stats_report(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """The mean and sample standard deviation of the population from 2013 to 2018."""
     figures = read_table(spark, data_dir, "population")
-    return standard.write_population_statistics(figures, scratch_folder(spark, "reports"))
+    return standard.write_population_statistics(figures, out or scratch_folder(spark, "report"))
 
 
-def observations_with_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def observations_with_population(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Every observation from 2013 on with the population of its year."""
     inputs = read_tables(spark, data_dir, "observations", "population")
-    return standard.write_with_population(*inputs, scratch_folder(spark, "reports"))
+    return standard.write_with_population(*inputs, out or scratch_folder(spark, "report"))
 
 
 def population_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,27 +108,33 @@ def series_quarter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.missing_quarters(read_table(spark, data_dir, "observations"))
 
 
-def site_best_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_best_years(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each site's best-year report, from its mirrored series file."""
-    reports = SiteReports(spark, scratch_folder(spark, "site-reports"))
-    reports.write_best_years(*_sites_and_objects(spark, data_dir))
+    sites, objects = _sites_and_objects(spark, data_dir)
+    reports = SiteReports(spark, out or scratch_folder(spark, "site-reports"))
+    reports.write_best_years(sites, site_lines(sites, objects))
     return reports.best_years.read()
 
 
-def site_population_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_population_stats(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each site's population statistics, from its stored snapshot."""
-    reports = SiteReports(spark, scratch_folder(spark, "site-reports"))
-    reports.write_population_statistics(*_sites_and_objects(spark, data_dir))
+    sites, objects = _sites_and_objects(spark, data_dir)
+    reports = SiteReports(spark, out or scratch_folder(spark, "site-reports"))
+    reports.write_population_statistics(sites, site_records(sites, objects))
     return reports.population_statistics.read()
 
 
-def site_observations_with_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_observations_with_population(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Each site's observations from 2013 on with the population from its own snapshot."""
-    reports = SiteReports(spark, scratch_folder(spark, "site-reports"))
-    reports.write_with_population(*_sites_and_objects(spark, data_dir))
+    sites, objects = _sites_and_objects(spark, data_dir)
+    reports = SiteReports(spark, out or scratch_folder(spark, "site-reports"))
+    with staged(site_records(sites, objects), "records") as records:
+        reports.write_with_population(sites, site_lines(sites, objects), records)
     return reports.with_population.read()
 
 
 def _sites_and_objects(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ObjectTable]:
-    sites, objects = read_tables(spark, data_dir, "sites", "stored_objects")
-    return sites, ObjectTable(objects)
+    objects = ObjectTable(read_payloads(spark, data_dir, "stored_objects"))
+    return read_table(spark, data_dir, "sites"), objects

@@ -6,17 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.operators.ranking import top_rows
+from serieslake.operators.skew import per_key
 from serieslake.operators.timelines import gaps
-from serieslake.plans.reports.best_year import best_periods
+from serieslake.plans.reports.best_year import top_period
 from serieslake.plans.reports.population import FIRST_YEAR, LAST_YEAR
 from serieslake.sources.observations import (
-    OBSERVATION_KEY,
     QUARTERS,
-    cleaned,
-    current,
-    current_numbers,
-    has_key,
     has_plausible_year,
+    has_value,
+    is_quarter,
+    keyed,
+    per_series,
     quarter_number,
 )
 
@@ -25,21 +25,19 @@ def range_statistics(
     observations: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR
 ) -> DataFrame:
     """The count, mean and sample standard deviation of each series' current numbers in a range."""
-    return (
-        current(observations)
-        .where(F.col("year").between(first, last))
-        .groupBy("series_id")
-        .agg(
+    return per_series(
+        observations.where(F.col("year").between(first, last)),
+        lambda current: current.groupBy("series_id").agg(
             F.count("value").alias("n"),
             F.avg("value").alias("mean_value"),
             F.stddev_samp("value").alias("stddev_value"),
-        )
+        ),
     )
 
 
 def leaders(observations: DataFrame, places: int = 10) -> DataFrame:
     """Each year's leading series, ranked by their best current period. No place is shared."""
-    entries = best_periods(current_numbers(observations))
+    entries = per_series(observations, lambda current: top_period(current.where(has_value())))
     ranked = top_rows(entries, ["year"], [F.desc("value"), F.asc("series_id")], places)
     return ranked.select("year", "place", "series_id", "period", "value")
 
@@ -50,8 +48,7 @@ def yearly_changes(observations: DataFrame) -> DataFrame:
     follows = F.col("year").cast("bigint") - F.lag("year").over(same_period) == 1
     previous = F.when(follows, F.lag("value").over(same_period))
     return (
-        current(observations)
-        .select(*OBSERVATION_KEY, "value", previous.alias("previous_value"))
+        per_series(observations, lambda current: current.withColumn("previous_value", previous))
         .withColumn("change", F.col("value") - F.col("previous_value"))
         .withColumn("change_pct", F.try_divide(100 * F.col("change"), F.abs("previous_value")))
     )
@@ -59,13 +56,12 @@ def yearly_changes(observations: DataFrame) -> DataFrame:
 
 def missing_quarters(observations: DataFrame) -> DataFrame:
     """The stretches of quarters for which a series has no line, between two for which it has."""
-    present = (
-        cleaned(observations.where(has_key() & has_plausible_year()))
-        .where(F.col("period").isin(*QUARTERS))
-        .withColumn("quarter", quarter_number().cast("int"))
+    present = keyed(observations.where(is_quarter() & has_plausible_year())).select(
+        "series_id", quarter_number().cast("int").alias("quarter")
     )
+    missing = per_key(present, ["series_id"], lambda rows: gaps(rows, ["series_id"], "quarter"))
     start, end = F.col("gap_start"), F.col("gap_end")
-    return gaps(present, ["series_id"], "quarter").select(
+    return missing.select(
         "series_id",
         *_year_and_period(start, "from"),
         *_year_and_period(end, "to"),

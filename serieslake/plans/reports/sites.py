@@ -5,64 +5,82 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from serieslake.folders import Folder
 from serieslake.functions import cells
-from serieslake.operators.staging import stage
+from serieslake.operators.staging import stage_in
+from serieslake.operators.tasks import concurrently
 from serieslake.plans.reports.best_year import top_line
 from serieslake.plans.reports.population import FIRST_YEAR, statistics
 from serieslake.sources.delimited import series_lines
-from serieslake.sources.objects import Objects, ObjectTable, site_objects
+from serieslake.sources.objects import Objects, site_objects
+from serieslake.sources.observations import OBSERVATION_KEY
 from serieslake.sources.population import figures, read_snapshots
 from serieslake.sources.tables import GroupTable
 
-_SCHEMAS = {
-    "best_years": "site_id bigint, series_id string, year int, value double",
-    "population_statistics": (
-        "site_id bigint, n bigint, mean_population double, stddev_population double"
-    ),
-    "with_population": (
-        "site_id bigint, series_id string, year int, period string, value double, population bigint"
-    ),
-}
+_BEST_YEARS = "site_id bigint, series_id string, year int, value double"
+_STATISTICS = "site_id bigint, n bigint, mean_population double, stddev_population double"
+_WITH_POPULATION = (
+    "site_id bigint, series_id string, year int, period string, value double, population bigint"
+)
+
+
+def site_lines(sites: DataFrame, objects: Objects) -> DataFrame:
+    """The typed lines with a series and a year in each site's series file."""
+    lines = series_lines(site_objects(sites, objects, "data_key"))
+    return lines.dropna(subset=["series_id", "year"]).select("site_id", *OBSERVATION_KEY, "value")
+
+
+def site_records(sites: DataFrame, objects: Objects) -> DataFrame:
+    """The `year` and `population` of the records in each site's snapshot, if it is well-formed."""
+    return figures(read_snapshots(sites, objects)).select("site_id", "year", "population")
 
 
 class SiteReports:
     """The stored reports of all sites. Writing those of some sites leaves the others' alone."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.best_years, self.population_statistics, self.with_population = (
-            GroupTable(spark, f"{folder}/{name}", schema, ["site_id"])
-            for name, schema in _SCHEMAS.items()
-        )
+        def table(name: str, schema: str, *order: str) -> GroupTable:
+            return GroupTable(spark, f"{folder}/{name}", schema, ["site_id"], order)
+
+        self._spark = spark
+        self.best_years = table("best_years", _BEST_YEARS, "series_id")
+        self.population_statistics = table("population_statistics", _STATISTICS)
+        self.with_population = table("with_population", _WITH_POPULATION)
 
     def refresh(self, sites: DataFrame, objects: Objects) -> None:
         """Read both inputs of the sites in full, and replace all three of their reports."""
-        keys = F.explode(F.array_distinct(F.array("data_key", "snapshot_key"))).alias("object_key")
         # One reading serves all three reports, so they agree even if an input is rewritten now.
-        inputs = ObjectTable(stage(objects.read(sites.select("site_id", keys)), "report-inputs"))
-        self.write_best_years(sites, inputs)
-        self.write_population_statistics(sites, inputs)
-        self.write_with_population(sites, inputs)
+        with Folder.temporary(self._spark, "report-inputs") as inputs:
+            lines, records = concurrently(
+                self._spark,
+                lambda: stage_in(site_lines(sites, objects), inputs / "lines"),
+                lambda: stage_in(site_records(sites, objects), inputs / "records"),
+            )
+            concurrently(
+                self._spark,
+                lambda: self.write_best_years(sites, lines),
+                lambda: self.write_population_statistics(sites, records),
+                lambda: self.write_with_population(sites, lines, records),
+            )
 
-    def write_best_years(self, sites: DataFrame, objects: Objects) -> None:
+    def write_best_years(self, sites: DataFrame, lines: DataFrame) -> None:
         """Store the line with the greatest number of each series, in order of `series_id`."""
-        best = top_line(_observations(sites, objects), ["site_id", "series_id"])
+        best = top_line(lines, ["site_id", "series_id"])
         self.best_years.replace(sites, best.repartitionByRange("site_id", "series_id"))
 
-    def write_population_statistics(self, sites: DataFrame, objects: Objects) -> None:
-        """Store one row per site. An absent or malformed snapshot has no records."""
-        found = statistics(figures(read_snapshots(sites, objects)), ["site_id"])
-        every_site = sites.select("site_id").join(found, "site_id", "left").fillna(0, ["n"])
-        self.population_statistics.replace(sites, every_site)
+    def write_population_statistics(self, sites: DataFrame, records: DataFrame) -> None:
+        """Store one row per site, even if it has no records."""
+        every_site = records.unionByName(sites.select("site_id"), allowMissingColumns=True)
+        self.population_statistics.replace(sites, statistics(every_site, ["site_id"]))
 
-    def write_with_population(self, sites: DataFrame, objects: Objects) -> None:
-        """Store every recent line once per record of its year, or once with null if none."""
-        records = figures(read_snapshots(sites, objects)).select(
-            "site_id", cells.four_digit_year("year").alias("year"), "population"
-        )
-        lines = _observations(sites, objects).where(F.col("year") >= FIRST_YEAR)
-        # Spark cannot tell how many records the snapshots unfold to, so it must not broadcast them.
-        paired = lines.join(records.hint("merge"), ["site_id", "year"], "left")
-        self.with_population.replace(sites, paired)
+    def write_with_population(self, sites: DataFrame, lines: DataFrame, records: DataFrame) -> None:
+        """Store every recent line once per record of its year, or once with null if none.
+
+        Stage the `records`, so that Spark decides by their true size whether to broadcast them.
+        """
+        recent = lines.where(F.col("year") >= FIRST_YEAR)
+        dated = records.withColumn("year", cells.four_digit_year("year"))
+        self.with_population.replace(sites, recent.join(dated, ["site_id", "year"], "left"))
 
     def by_series(self) -> DataFrame:
         """Each best-year row, with its series' number of joined rows and its site's statistics."""
@@ -94,8 +112,3 @@ class SiteReports:
             .fillna(0, sizes)
             .select("site_id", *sizes, "mean_population", "stddev_population")
         )
-
-
-def _observations(sites: DataFrame, objects: Objects) -> DataFrame:
-    lines = series_lines(site_objects(sites, objects, "data_key"))
-    return lines.dropna(subset=["series_id", "year"])

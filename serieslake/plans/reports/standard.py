@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from serieslake.operators.tasks import concurrently
 from serieslake.plans.reports import best_year, population
 from serieslake.sources.tables import publish
 
@@ -28,11 +29,13 @@ def write_reports(
     observations: DataFrame, figures: DataFrame, folder: str, rank_by: str = "text"
 ) -> StandardReports:
     """Compute and store all three reports."""
-    return StandardReports(
-        write_best_years(observations, folder, rank_by),
-        write_population_statistics(figures, folder),
-        write_with_population(observations, figures, folder),
+    reports = concurrently(
+        observations.sparkSession,
+        lambda: write_best_years(observations, folder, rank_by),
+        lambda: write_population_statistics(figures, folder),
+        lambda: write_with_population(observations, figures, folder),
     )
+    return StandardReports(*reports)
 
 
 def write_best_years(observations: DataFrame, folder: str, rank_by: str = "text") -> DataFrame:

@@ -26,6 +26,8 @@ _OBJECT_STORES = ("s3", "gcs", "abfs")
 
 def read_uri(uri: str) -> bytes:
     """The bytes of the file at a percent-encoded URI."""
+    if "%2f" in uri.lower():
+        raise ValueError(f"An encoded slash would lead out of the folder: {uri}")
     return _read(*_open(uri))
 
 
@@ -43,8 +45,8 @@ class FileTree:
     def read(self, site_id: int, key: str) -> bytes | None:
         """The object's bytes, or None if it is absent. Other errors are raised."""
         files, _ = self._root
-        for path in filter(None, [self._exact_path(site_id, key), self._escaped_path(site_id, key)]):
-            if files.get_file_info(path).is_file:
+        for path in (self._exact_path(site_id, key), self._escaped_path(site_id, key)):
+            if path and files.get_file_info(path).is_file:
                 return _read(files, path)
         return None
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from serieslake.operators.staging import task_count
+from serieslake.operators.tasks import spread, task_count
 
 _REQUEST = "fetch_id bigint, site_id bigint, url string, fetched_at timestamp_ntz, status int"
 
@@ -53,6 +53,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of pages, bodies or files, for a job that works on every one of them.
+
+    Payloads compress so well that a table of one split can hold minutes of work, so a small
+    table is spread over all cores.
+    """
+    table = read_table(spark, data_dir, name)
+    return spread(table, table.columns[:2])
+
+
 def read_sites(spark: SparkSession, path: str) -> DataFrame:
     """The sites' settings, from Parquet or from a `.json` file with an array of objects."""
     reader = spark.read.schema(SCHEMAS["sites"])

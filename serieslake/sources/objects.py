@@ -11,12 +11,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from serieslake.folders import Folder
 from serieslake.functions import events
 from serieslake.functions.content import digest
 from serieslake.operators.calls import call_per_row
-from serieslake.operators.staging import task_count
+from serieslake.operators.tasks import deal
 from serieslake.sources.files import FileTree
-from serieslake.sources.folders import Folder
 from serieslake.sources.lake import SCHEMAS
 
 OBJECT_KEY = ("site_id", "object_key")
@@ -112,9 +112,10 @@ class ObjectStore:
             tree.write(*row)
             return (True,)
 
-        columns = [*OBJECT_KEY, "content", "content_type"]
-        rows = objects.select(columns)
-        writes = call_per_row(rows, write_object, columns, "done boolean", self._threads, OBJECT_KEY)
+        rows = objects.select(*OBJECT_KEY, "content", "content_type")
+        writes = call_per_row(
+            rows, write_object, rows.columns, "done boolean", self._threads, keep=["site_id"]
+        )
         writes.write.format("noop").mode("append").save()
 
     def event_stream(self) -> DataFrame:
@@ -123,8 +124,7 @@ class ObjectStore:
 
     def _look_up(self, keys: DataFrame, call: Callable[..., tuple], returns: str) -> DataFrame:
         # A table of keys is small beside the objects it names, so its own splits would be too few.
-        shared_out = keys.repartition(task_count(self._spark), *OBJECT_KEY)
-        return call_per_row(shared_out, call, OBJECT_KEY, returns, self._threads)
+        return call_per_row(deal(keys, OBJECT_KEY), call, OBJECT_KEY, returns, self._threads)
 
     def _log_interrupted_writes(self) -> None:
         """Log those writes of stopped runs that reached the store, or a rerun would hide them."""

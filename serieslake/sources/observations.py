@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.functions import cells
-from serieslake.operators.ranking import greatest_row
+from serieslake.operators.ranking import latest_row
+from serieslake.operators.skew import Job, per_key
 from serieslake.sources.delimited import read_tsv, trim_cells
 
 OBSERVATION_KEY = ("series_id", "year", "period")
@@ -35,10 +36,37 @@ def cleaned(observations: DataFrame) -> DataFrame:
     return trim_cells(observations)
 
 
+def keyed(observations: DataFrame) -> DataFrame:
+    """The raw lines that name their series, year and period, cleaned."""
+    return cleaned(observations.where(has_key()))
+
+
+def current(lines: DataFrame) -> DataFrame:
+    """The latest of the `keyed` lines of each series, year and period, even without a number."""
+    return latest_row(lines, OBSERVATION_KEY, RELEASE_ORDER)
+
+
+def per_series(observations: DataFrame, job: Job, hot_job: Job | None = None) -> DataFrame:
+    """Run a job that groups by series on the key and `value` of the current observations.
+
+    This is `per_key`: one shuffle for ordinary series, while a much reprinted one is first cut
+    down to its current lines wherever they lie.
+    """
+
+    def on_current(step: Job) -> Job:
+        return lambda lines: step(current(lines).select(*OBSERVATION_KEY, "value"))
+
+    return per_key(keyed(observations), ["series_id"], on_current(job), on_current(hot_job or job))
+
+
+def has_series_and_year() -> Column:
+    """Whether a raw line names its series and year."""
+    return cells.is_filled("series_id") & F.col("year").isNotNull()
+
+
 def has_key() -> Column:
     """Whether a raw line names its series, year and period."""
-    series_id, period = cells.text("series_id"), cells.text("period")
-    return series_id.isNotNull() & F.col("year").isNotNull() & period.isNotNull()
+    return has_series_and_year() & cells.is_filled("period")
 
 
 def has_plausible_year() -> Column:
@@ -46,20 +74,17 @@ def has_plausible_year() -> Column:
     return F.col("year").isNotNull() & F.col("year").between(1000, 9999)
 
 
-def current(observations: DataFrame) -> DataFrame:
-    """The latest line of each series, year and period, cleaned, even if it has no number.
-
-    However often a series is reprinted, it keeps at most one row per calendar period.
-    """
-    return greatest_row(cleaned(observations.where(has_key())), OBSERVATION_KEY, RELEASE_ORDER)
+def has_value() -> Column:
+    """Whether a cleaned line has a number."""
+    return F.col("value").isNotNull()
 
 
-def current_numbers(observations: DataFrame) -> DataFrame:
-    """The key and `value` of those current observations that have a number."""
-    numbers = current(observations).where(F.col("value").isNotNull())
-    return numbers.select(*OBSERVATION_KEY, "value")
+def is_quarter() -> Column:
+    """Whether a raw line is about one of the `QUARTERS`."""
+    return F.trim("period").isin(*QUARTERS)
 
 
 def quarter_number() -> Column:
-    """The quarters from the start of year 0 to that of a row whose period is in `QUARTERS`."""
-    return F.col("year").cast("bigint") * 4 + F.array_position(F.lit(list(QUARTERS)), F.col("period")) - 1
+    """The quarters from the start of year 0 to that of a cleaned line about a quarter."""
+    quarters_into_year = F.array_position(F.lit(list(QUARTERS)), F.col("period")) - 1
+    return F.col("year").cast("bigint") * 4 + quarters_into_year

@@ -83,7 +83,7 @@ def figures(rows: DataFrame, integer_nations: bool = True) -> DataFrame:
 
     def identifier(member: str, column: str, integers: bool) -> Column:
         is_integer = F.lit(integers) & typed[column].rlike(r"\A-?[0-9]++\z")
-        is_string = documents.is_string(documents.members(record, member)[member])
+        is_string = documents.was_string(record, member, typed[column])
         return F.when(is_integer | is_string, typed[column]).alias(column)
 
     figure = F.struct(

@@ -4,7 +4,7 @@ All statements expect the input tables as views under their own names.
 """
 
 CLEANED = """cleaned AS (
-    SELECT line_id, released_at, year,
+    SELECT line_id, site_id, released_at, year,
            nullif(trim(series_id, ' '), '') AS series_id,
            nullif(trim(period, ' '), '') AS period,
            nullif(trim(value, ' '), '') AS value_text,

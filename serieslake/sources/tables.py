@@ -11,18 +11,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from serieslake.operators.ranking import greatest_row
-from serieslake.sources.folders import Folder
+from serieslake.folders import Folder
+from serieslake.operators.ranking import latest_row
 
-# With this many change commits, the table is rewritten as one full commit.
-MAX_CHANGES = 8
+# With this many change commits, a table is rewritten as one full commit. More make writing
+# cheaper and reading dearer.
+MAX_CHANGES = 16
 
 _COMMIT_NAME = re.compile(r"(\d{10})-(full|change)(?:-([\w.-]+))?")
 
@@ -56,16 +56,16 @@ class Table:
     def read(self) -> DataFrame:
         """The table as of now. Later commits do not alter the DataFrame."""
         commits = self._live_commits()
-        if commits:
-            rows = self._read_commits(commits)
-            return rows.select(self._schema.names) if self._schema else rows
-        if self._schema is None:
+        if not commits and self._schema is None:
             raise FileNotFoundError(f"No table has been written at {self._folder.uri}")
-        return self._spark.read.schema(self._schema).parquet()
+        rows = self._scan(commits[:1], self._schema)
+        if len(commits) > 1:
+            rows = self._with_changes(rows, commits[1:])
+        return rows.select(self._schema.names) if self._schema else rows
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace all rows."""
-        self._next_folder("full").write(rows, partition_by)
+        (self._folder / self._next_commit("full").name).write(rows, partition_by)
 
     def superseded(self) -> list[str]:
         """The folders that a new reader no longer needs."""
@@ -73,113 +73,107 @@ class Table:
         older = [commit for commit in self._commits() if commit.number < oldest_live]
         return [(self._folder / commit.name).uri for commit in older]
 
-    def _read_commits(self, commits: Sequence[_Commit]) -> DataFrame:
-        if len(commits) > 1:
-            raise ValueError(f"{self._folder.uri} has changes; read it as the table that wrote it.")
-        return self._scan(commits[0], self._schema)
+    def _with_changes(self, base: DataFrame, changes: Sequence[_Commit]) -> DataFrame:
+        raise ValueError(f"{self._folder.uri} has changes; read it as the table that wrote it.")
 
-    def _scan(self, commit: _Commit, schema: StructType | None) -> DataFrame:
+    def _scan(self, commits: Sequence[_Commit], schema: StructType | None) -> DataFrame:
         reader = self._spark.read.schema(schema) if schema else self._spark.read
-        return reader.parquet((self._folder / commit.name).uri)
+        return reader.parquet(*((self._folder / commit.name).uri for commit in commits))
 
     def _commits(self) -> list[_Commit]:
         found = filter(None, map(_COMMIT_NAME.fullmatch, self._folder.names()))
         return [_Commit(name[0], int(name[1]), name[2], name[3]) for name in found]
 
+    def _is_complete(self, commit: _Commit) -> bool:
+        return (self._folder / commit.name).is_complete()
+
     def _live_commits(self) -> list[_Commit]:
         """The newest complete full commit, followed by the complete changes since."""
         live = []
-        for commit in reversed(self._commits()):
-            if (self._folder / commit.name).is_complete():
-                live.insert(0, commit)
-                if commit.kind == "full":
-                    break
+        for commit in filter(self._is_complete, reversed(self._commits())):
+            live.insert(0, commit)
+            if commit.kind == "full":
+                break
         return live
 
-    def _next_folder(self, kind: str, batch: str | None = None) -> Folder:
+    def _next_commit(self, kind: str, batch: str | None = None) -> _Commit:
         number = max((commit.number for commit in self._commits()), default=0) + 1
         name = "-".join(filter(None, [f"{number:010d}", kind, batch]))
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"A batch is named with letters, digits, '_', '.' and '-': {batch!r}")
-        return self._folder / name
+        return _Commit(name, number, kind, batch)
 
 
 class _KeyedTable(Table):
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    """A table that takes changes. Their rows carry the number of their commit as `_commit`."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+    ):
         super().__init__(spark, path, schema)
-        self._keys = list(keys)
+        self._keys, self._order = list(keys), list(order)
 
     def compact(self, min_changes: int = 1) -> None:
         """Fold the changes into one full commit, which is then read without a shuffle."""
         if len(self._live_commits()) > min_changes:
-            self.overwrite(self.read().sortWithinPartitions(*self._schema.names))
+            self.overwrite(self.read().sortWithinPartitions(*self._keys, *self._order))
 
-    def _commit_change(self, rows: DataFrame, batch: str | None = None) -> None:
-        self._next_folder("change" if self.exists() else "full", batch).write(rows)
+    def _commit_change(self, rows: DataFrame, batch: str | None = None) -> _Commit:
+        commit = self._next_commit("change" if self.exists() else "full", batch)
+        if commit.kind == "change":
+            rows = rows.withColumn("_commit", F.lit(commit.number))
+        (self._folder / commit.name).write(rows)
         self.compact(MAX_CHANGES)
+        return commit
 
-    def _scan_numbered(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
-        scans = (self._scan(c, schema).withColumn("_commit", F.lit(c.number)) for c in commits)
-        return reduce(DataFrame.unionByName, scans)
+    def _change_schema(self) -> StructType:
+        return StructType([*self._schema]).add("_commit", "integer")
 
 
 class MergeTable(_KeyedTable):
     """A table with one row per key: the greatest in `order`, or else the one merged last."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        order: Sequence[str] = (),
-    ):
-        super().__init__(spark, path, schema, keys)
-        self._order = list(order)
-
-    def merge(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Insert new keys and update older rows. Without an `order`, `rows` repeat no key.
+    def merge(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+        """Insert new keys and update older rows, and return the batch as it was stored.
 
-        Merging a batch again is harmless. If it is given a name, it is not even read again.
+        Without an `order`, `rows` repeat no key. Merging a batch again is harmless. If it is given
+        a name, it is not even read again.
         """
-        same_batch = (c for c in self._commits() if batch and c.batch == batch)
-        if any((self._folder / commit.name).is_complete() for commit in same_batch):
-            return
-        if self._order:
-            rows = greatest_row(rows, self._keys, self._order)
-        self._commit_change(rows.to(self._schema), batch)
+        same_batch = (commit for commit in self._commits() if batch and commit.batch == batch)
+        commit = next(filter(self._is_complete, same_batch), None)
+        if commit is None:
+            latest = latest_row(rows, self._keys, self._order) if self._order else rows
+            commit = self._commit_change(latest.to(self._schema), batch)
+        return self._scan([commit], self._schema)
 
-    def _read_commits(self, commits: Sequence[_Commit]) -> DataFrame:
-        rows = self._scan_numbered(commits, self._schema)
-        if len(commits) == 1:
-            return rows
-        return greatest_row(rows, self._keys, [*self._order, "_commit"])
+    def _with_changes(self, base: DataFrame, changes: Sequence[_Commit]) -> DataFrame:
+        changed = self._scan(changes, self._change_schema())
+        rows = base.unionByName(changed, allowMissingColumns=True)
+        return latest_row(rows, self._keys, [*self._order, "_commit"])
 
 
 class GroupTable(_KeyedTable):
     """A table in which all the rows of a key are replaced together, such as one site's report.
 
     This does the work of overwriting partitions, without a folder of small files for every key.
+    Files are sorted by the keys and then by `order`.
     """
 
     def replace(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Replace the rows of the keys in `groups`, even by none. Other keys keep theirs.
-
-        Files are sorted by the table's columns, from left to right.
-        """
+        """Replace the rows of the keys in `groups`, even by none. Other keys keep theirs."""
         change = rows.to(self._schema)
         if self.exists():
             markers = groups.select(*self._keys, F.lit(True).alias("_marker"))
             change = change.unionByName(markers, allowMissingColumns=True)
-        self._commit_change(change.sortWithinPartitions(*self._schema.names))
-
-    def _read_commits(self, commits: Sequence[_Commit]) -> DataFrame:
-        base = self._scan(commits[0], self._schema)
-        if len(commits) == 1:
-            return base
-        changes = self._scan_numbered(commits[1:], StructType([*self._schema]).add("_marker", "boolean"))
-        newest = changes.where("_marker").groupBy(*self._keys).agg(F.max("_commit").alias("_commit"))
-        changed = changes.where(F.col("_marker").isNull()).join(
-            newest, [*self._keys, "_commit"], "left_semi"
-        )
-        return base.join(newest, self._keys, "left_anti").unionByName(changed.select(base.columns))
+        self._commit_change(change.sortWithinPartitions(*self._keys, *self._order))
+
+    def _with_changes(self, base: DataFrame, changes: Sequence[_Commit]) -> DataFrame:
+        rows = self._scan(changes, self._change_schema().add("_marker", "boolean"))
+        newest = rows.where("_marker").groupBy(self._keys).agg(F.max("_commit").alias("_commit"))
+        replacements = rows.where(F.col("_marker").isNull()).join(newest, newest.columns, "semi")
+        return base.join(newest, self._keys, "anti").unionByName(replacements.select(base.columns))

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from serieslake.functions import responses
 from serieslake.functions.content import digest
 from serieslake.operators.calls import call_per_row
-from serieslake.operators.ranking import greatest_row
-from serieslake.operators.staging import task_count
+from serieslake.operators.ranking import latest_row
+from serieslake.operators.tasks import deal
 from serieslake.sources.files import read_uri
 
 # The kinds of failure: an error status or a failed connection, nothing recorded, no usable body.
@@ -62,9 +62,8 @@ class LiveFetcher:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Add `content`, `md5`, `size_bytes`, `failure` and `error` to every request."""
-        tasks = self.tasks or task_count(requests.sparkSession)
         answers = call_per_row(
-            requests.repartition(tasks, *requests.columns),
+            deal(requests, requests.columns, self.tasks),
             self._answer,
             ["url"],
             "content binary, error string",
@@ -113,7 +112,7 @@ class RecordedFetcher:
         recorded = self.recordings.select(
             *self.match_on, *responses.FETCH_ORDER, "status", content.alias("content")
         ).select("*", *digest())
-        latest = greatest_row(recorded, self.match_on, responses.FETCH_ORDER)
+        latest = latest_row(recorded, self.match_on, responses.FETCH_ORDER)
         failure = (
             F.when(F.col("fetch_id").isNull(), NO_RESPONSE)
             .when(~responses.succeeded(), HTTP_ERROR)

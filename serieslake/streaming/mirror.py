@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from serieslake.functions import responses, urls
 from serieslake.functions.content import digest, has_changed
-from serieslake.operators.ranking import greatest_row
-from serieslake.operators.staging import stage
+from serieslake.operators.ranking import latest_row
+from serieslake.operators.staging import staged
+from serieslake.operators.tasks import spread
 from serieslake.plans.ingest.mirror import put_files
 from serieslake.sources.objects import OBJECT_KEY, Objects, ObjectStore
 from serieslake.sources.tables import MergeTable
@@ -51,7 +52,7 @@ class MirrorUpdates(UpdateJob):
         return files.select("site_id", name.alias("name"), *responses.FETCH_ORDER, "content")
 
     def _apply(self, batch: DataFrame) -> None:
-        latest = greatest_row(batch, ["site_id", "name"], responses.FETCH_ORDER)
+        latest = latest_row(batch, ["site_id", "name"], responses.FETCH_ORDER)
         keyed = self._prefixes.join(latest, "site_id").select(
             "site_id",
             F.concat("key_prefix", "name").alias("object_key"),
@@ -59,12 +60,16 @@ class MirrorUpdates(UpdateJob):
             "content",
             *digest(),
         )
-        downloads = stage(keyed, "downloads")
+        with staged(keyed, "downloads") as downloads:
+            self._write_changed(downloads)
+            self._ledger.merge(downloads.drop("content"))
+
+    def _write_changed(self, downloads: DataFrame) -> None:
         described = self._store.describe(self._not_outdated(downloads.drop("content")))
         changed = described.where(has_changed(F.col("md5"), F.col("stored_md5")))
-        changed_ids = stage(changed.select("fetch_id"), "changed-downloads")
-        put_files(downloads.join(changed_ids, "fetch_id", "left_semi"), self._store)
-        self._ledger.merge(downloads.drop("content"))
+        with staged(changed.select("fetch_id"), "changed-downloads") as changed_ids:
+            files = spread(downloads, OBJECT_KEY).join(changed_ids, "fetch_id", "left_semi")
+            put_files(files, self._store)
 
     def _not_outdated(self, downloads: DataFrame) -> DataFrame:
         version = F.struct(*responses.FETCH_ORDER)

@@ -1,70 +1,76 @@
-"""The streaming jobs, each run from a fresh checkpoint until it has caught up with its table."""
+"""The streaming jobs, each run until it has caught up with its table.
+
+A job resumes from its checkpoint in the folder `out`, or else starts in a fresh scratch folder.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from serieslake.operators.staging import scratch_folder
+from serieslake.folders import scratch_folder
 from serieslake.plans.ingest.replay import restored_store
-from serieslake.sources.lake import read_table, read_tables, stream_table
+from serieslake.sources.lake import read_payloads, read_table, read_tables, stream_table
 from serieslake.sources.objects import ObjectTable
 from serieslake.streaming import mirror, notifications, refresh, reports
 
 
-def event_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_report_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Refresh the reports of every site with a JSON write; one summary row per such site."""
-    sites, objects = read_tables(spark, data_dir, "sites", "stored_objects")
-    job = refresh.ReportRefresh(sites, ObjectTable(objects), scratch_folder(spark, "refresh"))
+    sites = read_table(spark, data_dir, "sites")
+    objects = ObjectTable(read_payloads(spark, data_dir, "stored_objects"))
+    job = refresh.ReportRefresh(sites, objects, out or scratch_folder(spark, "refresh"))
     return job.catch_up(stream_table(spark, data_dir, "object_events"))
 
 
-def stream_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_json_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The queue of JSON object creations, each once."""
-    job = notifications.TriggerQueue(spark, scratch_folder(spark, "trigger-queue"))
+    job = notifications.TriggerQueue(spark, out or scratch_folder(spark, "trigger-queue"))
     return job.catch_up(stream_table(spark, data_dir, "object_events"))
 
 
-def stream_store_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_store_inventory(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The objects that exist according to the creation and removal events."""
-    job = notifications.StoreInventory(spark, scratch_folder(spark, "inventory"))
+    job = notifications.StoreInventory(spark, out or scratch_folder(spark, "inventory"))
     return job.catch_up(stream_table(spark, data_dir, "object_events"))
 
 
-def stream_write_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_write_volume(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Writes, refresh triggers and bytes by the hour."""
-    job = notifications.WriteVolume(spark, scratch_folder(spark, "write-volume"))
+    job = notifications.WriteVolume(spark, out or scratch_folder(spark, "write-volume"))
     return job.catch_up(stream_table(spark, data_dir, "object_events"))
 
 
-def stream_refresh_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refresh_bursts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each site's bursts of JSON writes that come at most five minutes apart."""
-    job = notifications.RefreshBursts(spark, scratch_folder(spark, "bursts"))
+    job = notifications.RefreshBursts(spark, out or scratch_folder(spark, "bursts"))
     return job.catch_up(stream_table(spark, data_dir, "object_events"))
 
 
-def stream_mirror_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_mirror_updates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply all downloads to a copy of the buckets; one row per key with what it now holds."""
     sites, objects = read_tables(spark, data_dir, "sites", "stored_objects")
-    store = restored_store(spark, data_dir)
-    job = mirror.MirrorUpdates(sites, store, scratch_folder(spark, "mirror-updates"))
+    folder = out or scratch_folder(spark, "mirror-updates")
+    job = mirror.MirrorUpdates(sites, restored_store(spark, data_dir, folder), folder)
     job.catch_up(stream_table(spark, data_dir, "file_downloads"))
     return job.compared_with(ObjectTable(objects))
 
 
-def stream_best_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_best_year(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each series' best year among its current observations."""
-    job = reports.LiveBestYears(spark, scratch_folder(spark, "live-best-years"))
+    job = reports.LiveBestYears(spark, out or scratch_folder(spark, "live-best-years"))
     return job.catch_up(stream_table(spark, data_dir, "observations"))
 
 
-def stream_population_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_population_stats(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Each site's population statistics from its latest usable API response."""
-    job = reports.LivePopulationStatistics(spark, scratch_folder(spark, "live-statistics"))
+    job = reports.LivePopulationStatistics(spark, out or scratch_folder(spark, "live-statistics"))
     return job.catch_up(stream_table(spark, data_dir, "api_responses"))
 
 
-def stream_with_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_with_population(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every observation from 2013 on with its year's population, appended exactly once."""
     population = read_table(spark, data_dir, "population")
-    job = reports.LiveWithPopulation(population, scratch_folder(spark, "live-with-population"))
+    job = reports.LiveWithPopulation(population, out or scratch_folder(spark, "with-population"))
     return job.catch_up(stream_table(spark, data_dir, "observations"))

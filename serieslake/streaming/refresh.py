@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.functions import events
-from serieslake.operators.staging import stage
+from serieslake.operators.staging import staged
 from serieslake.plans.reports.sites import SiteReports
 from serieslake.sources.objects import Objects
 from serieslake.sources.tables import MergeTable
@@ -39,9 +39,8 @@ class ReportRefresh(UpdateJob):
 
     def _apply(self, batch: DataFrame) -> None:
         # Staging reads the batch once and to its end, which is what commits the stream's state.
-        counts = stage(batch, "trigger-counts")
-        if counts.isEmpty():
-            return
-        triggered = self._sites.join(counts, "site_id")
-        self.reports.refresh(triggered, self._objects)
-        self._served.merge(triggered)
+        with staged(batch, "trigger-counts") as counts:
+            if not counts.isEmpty():
+                triggered = self._sites.join(counts, "site_id")
+                self.reports.refresh(triggered, self._objects)
+                self._served.merge(triggered)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from serieslake.functions import responses
-from serieslake.operators.ranking import greatest_row
+from serieslake.operators.ranking import latest_row
+from serieslake.operators.staging import staged
+from serieslake.operators.tasks import spread
 from serieslake.plans.reports.best_year import top_line
 from serieslake.plans.reports.population import attach, statistics
-from serieslake.sources.observations import OBSERVATION_KEY, RELEASE_ORDER, cleaned, has_key
+from serieslake.sources.observations import OBSERVATION_KEY, RELEASE_ORDER, cleaned, keyed
 from serieslake.sources.population import figures, usable_responses
 from serieslake.sources.tables import MergeTable
 from serieslake.streaming.jobs import AppendJob, UpdateJob
@@ -39,12 +41,14 @@ class LiveBestYears(UpdateJob):
         return self._report.read()
 
     def _transform(self, source: DataFrame) -> DataFrame:
-        return cleaned(source.where(has_key())).select(*OBSERVATION_KEY, "value", *RELEASE_ORDER)
+        return keyed(source).select(*OBSERVATION_KEY, "value", *RELEASE_ORDER)
 
     def _apply(self, batch: DataFrame) -> None:
-        self._current.merge(batch)
-        touched = batch.select("series_id").distinct()
-        self._report.merge(top_line(self._current.read().join(touched, "series_id", "left_semi")))
+        merged = self._current.merge(batch)
+        # Staged, the series of a small batch are seen to be few, and the table is not shuffled.
+        with staged(merged.select("series_id").distinct(), "touched-series") as touched:
+            lines = self._current.read().join(touched, "series_id", "left_semi")
+            self._report.merge(top_line(lines))
 
 
 class LivePopulationStatistics(UpdateJob):
@@ -65,10 +69,11 @@ class LivePopulationStatistics(UpdateJob):
         return self._report.read().drop("fetched_at")
 
     def _transform(self, source: DataFrame) -> DataFrame:
-        return usable_responses(source)
+        return source.where(responses.is_good("body"))
 
     def _apply(self, batch: DataFrame) -> None:
-        latest = greatest_row(batch, ["site_id"], responses.FETCH_ORDER)
+        usable = usable_responses(spread(batch, ["fetch_id"]))
+        latest = latest_row(usable, ["site_id"], responses.FETCH_ORDER)
         self._report.merge(statistics(figures(latest), ["site_id", *responses.FETCH_ORDER]))
 
 

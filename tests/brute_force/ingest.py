@@ -78,6 +78,14 @@ def mirror_sync(tables):
                 yield site_id, key, action, hashlib.md5(content).hexdigest(), len(content)
 
 
+def sync_targets(tables):
+    pages = reading.latest_by_url(tables.listing_pages)
+    for site in tables.sites:
+        page = reading.payload(pages.get((site.site_id, site.base_url)), "html")
+        for pos, name in enumerate(reading.names(page)):
+            yield site.site_id, pos, site.base_url + name, site.key_prefix + name
+
+
 def sync_dry_run(tables):
     store = reading.buckets(tables)
     done = mirror(tables, store)
