@@ -20,3 +20,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
+
+# The queries that keep tables, files or checkpoints, and take a folder for them as `out`.
+STORING_QUERIES = tuple(
+    name for name, query in QUERIES.items() if "out" in inspect.signature(query).parameters
+)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from serieslake.catalog import QUERIES
+from serieslake.catalog import QUERIES, STORING_QUERIES
 from serieslake.plans.ingest.daily import run_daily
 from serieslake.plans.ingest.mirror import preview_sync, sync_mirror
 from serieslake.plans.ingest.snapshots import snapshot_apis
@@ -23,7 +23,10 @@ from serieslake.sources.web import LiveFetcher, Web
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit status is 1 if any request failed, once all else is done."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "query" and options.out and options.name not in STORING_QUERIES:
+        parser.error(f"{options.name} keeps no tables; use --result to save its rows")
     return options.run(spark or build_session(f"serieslake {options.command}"), options)
 
 
@@ -59,9 +62,10 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
-    result = QUERIES[options.name](spark, options.data)
-    if options.out:
-        result.write.parquet(options.out)
+    out = [options.out] if options.out else []
+    result = QUERIES[options.name](spark, options.data, *out)
+    if options.result:
+        result.write.parquet(options.result)
     else:
         _show(result, options)
     return 0
@@ -129,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of those listed below")
     query.add_argument("--data", required=True, help="folder of the input tables")
-    query.add_argument("--out", help="new folder for the whole result, as Parquet")
+    query.add_argument("--out", help="folder of the job's own tables; a later run resumes there")
+    query.add_argument("--result", help="new folder for the returned rows, as Parquet")
     query.set_defaults(run=_query)
     return parser

@@ -11,7 +11,7 @@ _DIGITS = r"\A[0-9]++\z"
 _FOUR_DIGITS = r"\A[0-9]{4}\z"
 
 # The types that a column of text can be inferred to have. Each holds all those before it.
-CELL_TYPES = ("int", "bigint", "double", "string")
+_TYPES = ("int", "bigint", "double", "string")
 
 
 def text(cell: Column | str) -> Column:
@@ -44,18 +44,20 @@ def four_digit_year(cell: Column | str) -> Column:
     return _cast_if_matches(cell, _FOUR_DIGITS, "int")
 
 
-def narrowest_type(cell: Column) -> Column:
-    """The index in `CELL_TYPES` of the first type that holds the cell, null if it is empty.
+def common_type(cell: Column) -> Column:
+    """An aggregate: the name of the narrowest type that holds all cells that are not empty.
 
-    As in Spark's CSV inference, padding turns an integer into a double.
+    As in Spark's CSV inference, padding turns an integer into a double, and a column without a
+    filled cell is text.
     """
     is_integer = cell.rlike(_INTEGER)
-    return (
-        F.when(is_integer & cell.try_cast("int").isNotNull(), CELL_TYPES.index("int"))
-        .when(is_integer & cell.try_cast("bigint").isNotNull(), CELL_TYPES.index("bigint"))
-        .when(F.trim(cell).rlike(_DECIMAL), CELL_TYPES.index("double"))
-        .when(cell != "", CELL_TYPES.index("string"))
+    width = (
+        F.when(is_integer & cell.try_cast("int").isNotNull(), _TYPES.index("int"))
+        .when(is_integer & cell.try_cast("bigint").isNotNull(), _TYPES.index("bigint"))
+        .when(is_number(cell), _TYPES.index("double"))
+        .when(cell != "", _TYPES.index("string"))
     )
+    return F.coalesce(F.get(F.lit(list(_TYPES)), F.max(width)), F.lit("string"))
 
 
 def _cast_if_matches(cell: Column | str, pattern: str, data_type: str) -> Column:

@@ -31,12 +31,11 @@ def load_all(stored_objects: DataFrame, path: str) -> DataFrame:
 def infer_schemas(stored_objects: DataFrame) -> DataFrame:
     """The name and narrowest type of each column of every tab-separated file, on all its lines."""
     files = stored_objects.where(_is_series_file() | F.col("object_key").endswith(".tsv"))
-    widest = F.get(F.lit(list(cells.CELL_TYPES)), F.max(cells.narrowest_type(F.col("cell"))))
     return (
         file_cells(files.select(*OBJECT_KEY, "content"))
         .groupBy(*OBJECT_KEY, "pos", "column_name")
         .agg(
-            F.coalesce(widest, F.lit("string")).alias("inferred_type"),
+            cells.common_type(F.col("cell")).alias("inferred_type"),
             F.count_if(F.col("cell") != "").alias("filled_cells"),
         )
     )

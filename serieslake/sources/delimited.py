@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from serieslake.functions import cells
 from serieslake.functions.evaluation import once
@@ -35,34 +35,34 @@ def read_tsv(
     """Read a file, or a folder of files with the same columns, into a table with clean names.
 
     With a `schema`, columns are found by name in any case; absent columns and cells that do not
-    fit their type are null. With `infer_types`, an extra pass lets Spark choose the types, and one
-    bad cell makes a column text. Otherwise every column is text. Text keeps its padding, and empty
+    fit their type are null. With `infer_types`, an extra pass finds each column's narrowest type,
+    so one bad cell makes it text. Otherwise every column is text. Text keeps its padding, and empty
     cells are null. A file with the same columns in another order fails the job.
 
-    Lines are split here because Spark's CSV reader drops those whose cells are all empty.
+    Lines are split here because Spark's CSV reader drops those whose cells are all empty, and
+    infers types from a header that is padded otherwise than the first.
     """
     if schema and infer_types:
         raise ValueError("Declare the column types or have them inferred, not both.")
     lines = spark.read.text(path).where(F.trim("value") != "")
     header = lines.first()
     names = [name.strip() for name in header.value.split("\t")] if header else []
+    split = lines.where(_is_data_line(F.col("value"), names)).select(
+        once(F.split("value", "\t")).alias("cells")
+    )
     if schema:
-        fields = StructType.fromDDL(schema).fields
+        fields = [(field.name, field.dataType) for field in StructType.fromDDL(schema)]
     elif infer_types and names:
-        inferred = spark.read.csv(path, sep="\t", quote="", header=True, inferSchema=True)
-        fields = inferred.toDF(*names).schema.fields
+        types = (cells.common_type(F.get("cells", position)) for position in range(len(names)))
+        fields = zip(names, split.agg(*types).first())
     else:
-        fields = [StructField(name, StringType()) for name in names]
+        fields = [(name, "string") for name in names]
     positions = {name.lower(): position for position, name in reversed(list(enumerate(names)))}
-    split = lines.where(_is_data_line(F.col("value"), names)).select(
-        once(F.split("value", "\t")).alias("cells")
-    )
 
-    def typed(field: StructField) -> Column:
-        cell = F.get("cells", positions.get(field.name.lower(), -1))
-        return F.nullif(cell, F.lit("")).try_cast(field.dataType).alias(field.name)
+    def cell(name: str) -> Column:
+        return F.nullif(F.get("cells", positions.get(name.lower(), -1)), F.lit(""))
 
-    return split.select(*map(typed, fields))
+    return split.select([cell(name).try_cast(data_type).alias(name) for name, data_type in fields])
 
 
 def trim_cells(table: DataFrame) -> DataFrame:

@@ -45,9 +45,13 @@ class FileTree:
     def read(self, site_id: int, key: str) -> bytes | None:
         """The object's bytes, or None if it is absent. Other errors are raised."""
         files, _ = self._root
-        for path in (self._exact_path(site_id, key), self._escaped_path(site_id, key)):
-            if path and files.get_file_info(path).is_file:
+        paths = self._exact_path(site_id, key), self._escaped_path(site_id, key)
+        for path in filter(None, paths):
+            try:
                 return _read(files, path)
+            except OSError as error:
+                if not (isinstance(error, FileNotFoundError) or self._is_obstructed(path)):
+                    raise
         return None
 
     def write(self, site_id: int, key: str, content: bytes, content_type: str | None) -> None:

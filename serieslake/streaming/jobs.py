@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A session's settings are shared between threads, so jobs start one at a time.
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -30,7 +33,7 @@ class StreamJob(ABC):
         """Start on a stream: at an interval such as `1 minute`, or else until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(self._transform(source)).trigger(**trigger)
-        with _defaults(source.sparkSession, _STATE_DEFAULTS):
+        with _STARTING, _defaults(source.sparkSession, _STATE_DEFAULTS):
             return writer.start(checkpointLocation=f"{self._folder}/checkpoint")
 
     def catch_up(self, source: DataFrame) -> DataFrame:
