@@ -1,49 +1,19 @@
-"""The session and the data sets that tests share."""
+"""Fixtures and options of the test suite."""
 
-import os
+from tests.support.fixtures import data_set, spark, store
 
-import pytest
-
-from serieslake.sources.lake import SCHEMAS
-from tests.support import awkward, tables
-from tests.support.session import local_session
+__all__ = ["data_set", "spark", "store"]
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--data-sets",
-        default="sf0.01,awkward-0,empty",
-        help="What every query runs on: folders in TEST_DATA_DIR, awkward-<seed> or empty.",
+        default="sf0.01,awkward-0,skewed-1,empty",
+        help="What every query runs on: folders in TEST_DATA_DIR, awkward-N, skewed-N or empty.",
     )
 
 
 def pytest_generate_tests(metafunc):
-    if "data_dir" in metafunc.fixturenames:
+    if "data_set_name" in metafunc.fixturenames:
         names = metafunc.config.getoption("--data-sets").split(",")
-        metafunc.parametrize("data_dir", names, indirect=True, scope="session")
-
-
-@pytest.fixture(scope="session")
-def spark():
-    return local_session()
-
-
-@pytest.fixture(scope="session")
-def data_dir(request, tmp_path_factory):
-    """A folder with all eight input tables."""
-    kind, _, seed = request.param.partition("-")
-    if kind not in ("awkward", "empty"):
-        return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
-    folder = tmp_path_factory.mktemp(kind)
-    if kind == "awkward":
-        awkward.write(folder, int(seed))
-    else:
-        for name in SCHEMAS:
-            tables.append_rows(folder, name, [])
-    return str(folder)
-
-
-@pytest.fixture(scope="session")
-def loaded_tables(data_dir):
-    """The same tables as Python rows."""
-    return tables.load(data_dir)
+        metafunc.parametrize("data_set_name", names, scope="module")

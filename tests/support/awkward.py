@@ -9,7 +9,7 @@ import itertools
 import random
 from datetime import datetime, timedelta
 
-from tests.support.tables import append_rows, march
+from tests.support.tables import append_rows, column_names, march
 
 _SITE_IDS = [1, 2, 3, 4, 5, 6, 7, 8, -9, 2**40]
 _UNKNOWN_SITE = 99
@@ -71,16 +71,33 @@ _BAD_ENVELOPES = ['{"data":%s', '{"data":%s} x', '{"data":%s}]', '[{"data":%s}]'
 _BAD_ENVELOPES += ["{'data':%s}", '{"data":{"rows":%s}}', '{"data":"[]","x":%s}', "<html>%s</html>"]
 _BAD_ENVELOPES += ['{"data":null,"x":%s}', '{"data":%s,"x":NaN}', '{"data":%s},{"data":[]}']
 
+_HOT_KEYS = {
+    "listing_pages": {"site_id": 1, "url": "https://files.example/pub/1/"},
+    "file_downloads": {"site_id": 1, "url": "https://files.example/pub/1/a.txt"},
+    "api_responses": {"site_id": 1},
+    "object_events": {"site_id": 1, "object_key": "m/people.json"},
+    "observations": {"series_id": "A", "year": 2014, "period": "Q01"},
+}
+
+
+def write(data_dir, seed=0, skewed=False):
+    """Write all eight tables, each shuffled and cut into three files.
 
-def write(data_dir, seed=0):
-    """Write all eight tables, each shuffled and cut into three files."""
+    If `skewed`, one key holds a third of the rows of every table that grows over time.
+    """
     maker = _Maker(seed)
     for name, rows in maker.tables().items():
+        if skewed and name in _HOT_KEYS:
+            rows = [_with_hot_key(name, row) if row[0] % 3 == 0 else row for row in rows]
         maker.shuffle(rows)
         for part in range(3):
             append_rows(data_dir, name, rows[part::3])
 
 
+def _with_hot_key(table, row):
+    return tuple({**dict(zip(column_names(table), row)), **_HOT_KEYS[table]}.values())
+
+
 def _base_url(site_id):
     return f"https://files.example/pub/{site_id % 3}/"
 
@@ -241,8 +258,9 @@ class _Maker(random.Random):
                 cells += [(f"S{number}", year, period, value)] * (self.random() < 0.9)
         cells += [("EMPTY", 2014, "Q01", None), ("ONE", 2015, "Q01", "1"), (None, None, None, None)]
         cells += [("FLAT", year, "Q01", "0.1") for year in range(2000, 2025)]
+        notes = ["R ", " ", '"P']
         return [
-            (next(self._ids), 1, self.choice(releases), *row, self._rarely(["R ", " ", '"P'], None))
+            (next(self._ids), self._site(), self.choice(releases), *row, self._rarely(notes, None))
             for row in cells
         ]
 

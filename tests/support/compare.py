@@ -1,36 +1,42 @@
-"""Comparing a DataFrame with expected rows, in any order."""
+"""Comparing results with expected rows, in any order, and reading query plans."""
 
+import contextlib
+import io
 import math
 
-from tests.support.tables import run_sql
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def rows_of(frame):
-    """The rows as tuples, in a fixed order."""
-    return sorted(map(tuple, frame.collect()), key=_sort_key)
+def rows_of(result):
+    """The rows of a DataFrame or a list as tuples, in a fixed order."""
+    rows = result.collect() if isinstance(result, DataFrame) else result
+    return sorted(map(tuple, rows), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
-def assert_rows(frame, expected, tolerance=1e-9):
+def assert_rows(result, expected, tolerance=1e-9):
     """The same rows, repeats included. Floats may differ by the tolerance."""
-    actual, expected = rows_of(frame), sorted(map(tuple, expected), key=_sort_key)
+    actual, expected = rows_of(result), rows_of(expected)
     for found, wanted in zip(actual, expected):
         same = all(_same(*cells, tolerance) for cells in zip(found, wanted, strict=True))
         assert same, f"found {found} where {wanted} was expected"
     assert len(actual) == len(expected), f"{len(actual)} rows where {len(expected)} were expected"
 
 
-def assert_matches_sql(frame, data_dir, statement, tolerance=1e-9):
-    """The same columns and rows as DuckDB finds."""
-    columns, expected = run_sql(data_dir, statement)
-    assert frame.columns == columns
-    assert_rows(frame, expected, tolerance)
+def assert_maps(spark, function, expected, input_type="string"):
+    """The column function turns each key of the dictionary into its value."""
+    inputs = spark.createDataFrame([(value,) for value in expected], f"input {input_type}")
+    assert dict(inputs.select("input", function(F.col("input"))).collect()) == expected
+
+
+def plan_of(frame):
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
 
 
 def _same(found, wanted, tolerance):
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=tolerance)
     return found == wanted
-
-
-def _sort_key(row):
-    return [(cell is not None, cell) for cell in row]

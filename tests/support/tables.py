@@ -24,6 +24,11 @@ def march(day, hour=0, minute=0, second=0, microsecond=0):
     return datetime(2025, 3, day, hour, minute, second, microsecond)
 
 
+def column_names(name):
+    """The columns of the named input table."""
+    return _arrow_table(name, []).column_names
+
+
 def frame(spark, name, rows):
     """The tuples as a DataFrame with the schema of the named input table."""
     return spark.createDataFrame(_arrow_table(name, rows), SCHEMAS[name])
@@ -34,7 +39,9 @@ def append_rows(data_dir, name, rows):
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(_arrow_table(name, rows), folder / f"part-{number}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(_arrow_table(name, rows), folder / ".draft")
+    (folder / ".draft").rename(folder / f"part-{number}.parquet")
 
 
 def load(data_dir):

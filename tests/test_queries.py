@@ -1,8 +1,11 @@
 """Every query with an exact result equals its SQL statement or its brute-force version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from serieslake.catalog import QUERIES
+from serieslake.operators import skew
 from serieslake.plans.audits import sql as audit_sql
 from serieslake.plans.ingest import sql as ingest_sql
 from serieslake.plans.loading import sql as loading_sql
@@ -10,7 +13,8 @@ from serieslake.plans.models import sql as model_sql
 from serieslake.plans.reports import sql as report_sql
 from serieslake.streaming import sql as stream_sql
 from tests.brute_force import ingest, listings, loading, reports
-from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support import tables
+from tests.support.compare import assert_rows, plan_of
 
 STATEMENTS = {
     name: getattr(module, name.upper())
@@ -36,17 +40,56 @@ ESTIMATES = {
 TOLERANCES = {"series_population_regression": 1e-6, "population_gap_fill": 1e-6}
 
 
+@pytest.fixture(scope="module")
+def data_dir(data_set, data_set_name):
+    return data_set(data_set_name)
+
+
+@pytest.fixture(scope="module")
+def loaded_tables(data_dir):
+    return tables.load(data_dir)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir, data_set_name):
+    """For each selected query, a future of its DataFrame and its rows.
+
+    On small tables a query leaves most cores idle, so several run at a time.
+    """
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result, result.collect()
+
+    selected = (item for item in request.session.items if "outcomes" in item.fixturenames)
+    names = sorted({item.callspec.params["name"] for item in selected})
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        if data_set_name.startswith("skewed"):
+            patch.setattr(skew, "MIN_HOT_ROWS", 1)
+        return {name: pool.submit(run, name) for name in names}
+
+
 def test_no_query_goes_unchecked():
     assert set(QUERIES) == {*STATEMENTS, *BRUTE_FORCE, *ESTIMATES}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, STATEMENTS[name], TOLERANCES.get(name, 1e-9))
+def test_query_equals_its_sql(outcomes, data_dir, name):
+    result, rows = outcomes[name].result()
+    columns, expected = tables.run_sql(data_dir, STATEMENTS[name])
+    assert result.columns == columns
+    assert_rows(rows, expected, TOLERANCES.get(name, 1e-9))
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_query_equals_brute_force(spark, data_dir, loaded_tables, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_rows(result, BRUTE_FORCE[name](loaded_tables), TOLERANCES.get(name, 1e-9))
+def test_query_equals_brute_force(outcomes, loaded_tables, name):
+    _, rows = outcomes[name].result()
+    assert_rows(rows, BRUTE_FORCE[name](loaded_tables), TOLERANCES.get(name, 1e-9))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_needs_no_cross_join_and_no_python_per_row(outcomes, name):
+    result, _ = outcomes[name].result()
+    plan = plan_of(result)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
