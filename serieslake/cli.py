@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -27,6 +28,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = parser.parse_args(arguments)
     if options.command == "query" and options.out and options.name not in STORING_QUERIES:
         parser.error(f"{options.name} keeps no tables; use --result to save its rows")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("serieslake").setLevel(logging.INFO)
     return options.run(spark or build_session(f"serieslake {options.command}"), options)
 
 

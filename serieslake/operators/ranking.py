@@ -27,3 +27,8 @@ def top_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Da
 def latest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each group that is greatest in the columns `order`, such as a time and an id."""
     return top_row(rows, keys, [F.desc(name) for name in order])
+
+
+def one_copy(rows: DataFrame, row_id: str) -> DataFrame:
+    """One row per id, where rows of equal id are copies. Cheaper than comparing whole rows."""
+    return latest_row(rows, [row_id], [row_id])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from serieslake.operators.tasks import shuffle_task_count
 
+_log = logging.getLogger(__name__)
+
 # A key with fewer rows than this is never worth splitting, whatever its share.
 MIN_HOT_ROWS = 10_000
 
@@ -62,5 +65,6 @@ def per_key(
     is_hot = census(counted, keys, half_a_task, MIN_HOT_ROWS).may_be_frequent
     if is_hot is None:
         return job(rows.repartition(*keys))
+    _log.info("Keeping hot values of %s apart", ", ".join(keys))
     ordinary = job(rows.where(~is_hot).repartition(*keys))
     return ordinary.unionByName((hot_job or job)(rows.where(is_hot)))

@@ -14,7 +14,8 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     """Compute the rows once, keep them on shared storage and continue from there.
 
     Unlike a cache this outlives lost executors, so requests are not sent again and a decision
-    stays as it was made. It also cuts the lineage and shows Spark the true size of the rows.
+    stays as it was made. It also cuts the lineage. In a join, Spark knows the true size of a staged
+    side and can split the other side's hot keys, which it cannot do right after an aggregation.
     """
     return stage_in(rows, Folder(rows.sparkSession, scratch_folder(rows.sparkSession, name)))
 

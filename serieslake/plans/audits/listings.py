@@ -50,14 +50,17 @@ def orphans(sites: DataFrame, listing_pages: DataFrame, stored_objects: DataFram
     """The objects under a site's prefix, its snapshot aside, that its last good listing lacks."""
     good = listing_pages.where(responses.is_good("html")).withColumnRenamed("url", "base_url")
     own_pages = good.join(sites, ["site_id", "base_url"])
-    listings = latest_row(own_pages, ["site_id"], responses.FETCH_ORDER)
-    listed = listings.withColumn("name", F.explode(markup.file_names(markup.hrefs("html")))).select(
+    latest = latest_row(own_pages, ["site_id"], responses.FETCH_ORDER)
+    names = markup.file_names(markup.hrefs("html")).alias("names")
+    listings = stage(latest.select("site_id", "key_prefix", "snapshot_key", names), "listings")
+    listed = listings.withColumn("name", F.explode("names")).select(
         "site_id", F.concat("key_prefix", "name").alias("object_key")
     )
     key = F.col("object_key")
     objects = stored_objects.select(*OBJECT_KEY, size_bytes(), "modified_at")
     return (
-        objects.join(listed, list(OBJECT_KEY), "left_anti")
+        # Spark cannot tell how many names the listings unfold to, so it must not broadcast them.
+        objects.join(listed.hint("merge"), list(OBJECT_KEY), "left_anti")
         .join(listings.select("site_id", "key_prefix", "snapshot_key"), "site_id")
         .where(key.startswith(F.col("key_prefix")) & (key != F.col("snapshot_key")))
         .select(objects.columns)

@@ -41,11 +41,7 @@ def run_in_order(runs: DataFrame, web: Web, store: ObjectStore, ledger_path: str
     listings = mirror.fetch_listings(_not_yet_run(runs, ledger.read()), web)
     with Folder.temporary(runs.sparkSession, "dated-runs") as scratch:
         fetched = stage_in(web.files.fetch(mirror.listed_files(listings)), scratch / "fetched")
-        stops = (
-            fetched.where(F.col("error").isNotNull())
-            .groupBy(_RUN)
-            .agg(F.min("pos").alias("stop_pos"), F.min_by("name", "pos").alias("stopped_on"))
-        )
+        stops = stage_in(_first_failures(fetched), scratch / "stops")
         reached = fetched.join(stops, _RUN, "left").where(
             F.col("stop_pos").isNull() | (F.col("pos") < F.col("stop_pos"))
         )
@@ -62,6 +58,11 @@ def run_in_order(runs: DataFrame, web: Web, store: ObjectStore, ledger_path: str
     return ledger.read()
 
 
+def _first_failures(fetched: DataFrame) -> DataFrame:
+    failed = fetched.where(F.col("error").isNotNull()).groupBy(_RUN)
+    return failed.agg(F.min("pos").alias("stop_pos"), F.min_by("name", "pos").alias("stopped_on"))
+
+
 def _last_versions(fetched: DataFrame, changes: DataFrame) -> DataFrame:
     """The fetched files that end their key's changes, unless the store holds them already."""
     last = F.try_element_at("changes", F.lit(-1))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from serieslake.functions import markup
 from serieslake.functions.content import has_changed
-from serieslake.operators.staging import stage
-from serieslake.operators.tasks import spread
+from serieslake.operators.staging import stage, staged
+from serieslake.operators.tasks import concurrently, spread
 from serieslake.sources.objects import OBJECT_KEY, Objects, ObjectStore
 from serieslake.sources.web import Web
 
@@ -47,11 +47,15 @@ def sync_mirror(sites: DataFrame, web: Web, store: ObjectStore) -> MirrorRun:
         F.when(is_write, F.col("content")).alias("content"),
     )
     # The plan reads the store that it is about to change, so it is fixed before the first write.
-    plan = stage(plan, "sync-plan")
-    put_files(spread(plan.where(is_write), OBJECT_KEY), store)
+    with staged(plan, "sync-plan") as fixed:
+        _, done = concurrently(
+            sites.sparkSession,
+            lambda: put_files(spread(fixed.where(is_write), OBJECT_KEY), store),
+            lambda: stage(fixed.drop("content"), "synced-files"),
+        )
     return MirrorRun(
-        plan.select(*OBJECT_KEY, "action", "md5", "size_bytes"),
-        failures(listings, "listing", "base_url").unionByName(failures(plan, "file", "url")),
+        done.select(*OBJECT_KEY, "action", "md5", "size_bytes"),
+        failures(listings, "listing", "base_url").unionByName(failures(done, "file", "url")),
     )
 
 

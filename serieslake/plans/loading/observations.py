@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.functions import cells
-from serieslake.operators.ranking import latest_row
+from serieslake.operators.ranking import latest_row, one_copy
 from serieslake.operators.tasks import concurrently
 from serieslake.operators.timelines import Timeline, along_timelines
 from serieslake.sources.lake import SCHEMAS
@@ -56,8 +56,8 @@ def validate(observations: DataFrame, folder: str) -> Validated:
     )
     tables = concurrently(
         observations.sparkSession,
-        lambda: publish(cleaned(passed).distinct(), f"{folder}/clean"),
-        lambda: publish(cleaned(failed).distinct(), f"{folder}/quarantine"),
+        lambda: publish(one_copy(cleaned(passed), "line_id"), f"{folder}/clean"),
+        lambda: publish(one_copy(cleaned(failed), "line_id"), f"{folder}/quarantine"),
     )
     return Validated(*tables)
 

@@ -37,13 +37,13 @@ def observation_revision_history(
 
 def load_series_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The typed lines of all mirrored series files, with their origin."""
-    objects = read_payloads(spark, data_dir, "stored_objects")
+    objects = read_table(spark, data_dir, "stored_objects")
     return series_files.load_all(objects, out or scratch_folder(spark, "series-lines"))
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and inferred types of every mirrored tab-separated file."""
-    return series_files.infer_schemas(read_payloads(spark, data_dir, "stored_objects"))
+    return series_files.infer_schemas(read_table(spark, data_dir, "stored_objects"))
 
 
 def incremental_series_load(
@@ -99,5 +99,5 @@ def api_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_and_downloaded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     sites, downloads = read_tables(spark, data_dir, "sites", "file_downloads")
-    objects = ObjectTable(read_payloads(spark, data_dir, "stored_objects"))
+    objects = ObjectTable(read_table(spark, data_dir, "stored_objects"))
     return site_objects(sites, objects, "data_key"), series_files.newest_downloads(sites, downloads)

@@ -10,7 +10,6 @@ from serieslake.functions.content import has_changed
 from serieslake.operators.differences import both_versions, differences
 from serieslake.operators.ranking import latest_row
 from serieslake.operators.staging import staged
-from serieslake.operators.tasks import spread
 from serieslake.sources.delimited import file_cells, series_lines
 from serieslake.sources.objects import OBJECT_KEY
 from serieslake.sources.observations import OBSERVATION_KEY
@@ -91,7 +90,7 @@ class SeriesTable:
         changed = compared.where(has_changed(F.md5("content"), F.col("file_md5")))
         with staged(changed.select("site_id", "content"), "changed-files") as new_files:
             if not new_files.isEmpty():
-                self._replace(spread(new_files, ["site_id"]), reloaded=True)
+                self._replace(new_files, reloaded=True)
 
     def read(self) -> DataFrame:
         """One row per line with a series and a year; `reloaded` if it replaced the first load."""

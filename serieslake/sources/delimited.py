@@ -1,7 +1,8 @@
 """Tab-separated text: unquoted UTF-8 lines under a header, with names and cells padded by spaces.
 
 `read_tsv` scans large files that share one layout and lets Spark split them. The other functions
-take a table with one whole file per row, in `content`, and read each file by its own header.
+take a table with one whole file per row, in `content`, and read each file by its own header. Their
+other columns must tell the files apart.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from serieslake.functions import cells
 from serieslake.functions.evaluation import once
+from serieslake.operators.tasks import deal, shuffle_task_count
 
 # The columns of a series file, and how each cell is read.
 SERIES_COLUMNS = {
@@ -28,6 +30,9 @@ SERIES_COLUMNS = {
 # The blank lines at the top of a file, and the header after them.
 _TOP = r"\A((?: *+\n)*+)([^\n]*+)"
 
+_BLOCK_LINES = 1000
+_BLOCK = rf"(?:[^\n]*+\n){{1,{_BLOCK_LINES}}}+"
+
 
 def read_tsv(
     spark: SparkSession, path: str, schema: str | None = None, infer_types: bool = False
@@ -134,13 +139,18 @@ def _position(column: str) -> Column:
 
 
 def _split_lines(files: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """One row per non-blank line, with its `line_no` and `_cells`."""
-    lines = files.select(
-        *kept, "_header_no", F.posexplode(F.split("_text", "\n")).alias("_index", "_line")
-    )
-    return lines.where(F.trim("_line") != "").select(
-        *kept,
-        "_header_no",
-        (F.col("_index") + 1).alias("line_no"),
-        once(F.split("_line", "\t")).alias("_cells"),
+    """One row per non-blank line, with its `line_no` and `_cells`.
+
+    One file may hold a large share of all lines, and a line costs far more to parse than to move.
+    So files are first cut into blocks of lines, which are dealt out to all tasks.
+    """
+    kept = [*kept, "_header_no"]
+    texts = F.regexp_extract_all(F.concat("_text", F.lit("\n")), F.lit(_BLOCK), 0)
+    blocks = files.select(*kept, F.posexplode(texts).alias("_block", "_text"))
+    line_no = F.col("_block") * _BLOCK_LINES + F.col("_index") + 1
+    return (
+        deal(blocks, [*kept, "_block"], shuffle_task_count(files.sparkSession))
+        .select(*kept, "_block", F.posexplode(F.split("_text", "\n")).alias("_index", "_line"))
+        .where(F.trim("_line") != "")
+        .select(*kept, line_no.alias("line_no"), once(F.split("_line", "\t")).alias("_cells"))
     )

@@ -40,7 +40,8 @@ SCHEMAS = {
     ),
 }
 
-_BATCH_BYTES_PER_TASK = 128 << 20
+# Each micro-batch looks into the tables that it updates, so a backlog should take only a few.
+_BATCH_BYTES_PER_TASK = 1 << 30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

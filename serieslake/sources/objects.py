@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
@@ -19,6 +20,8 @@ from serieslake.operators.tasks import deal
 from serieslake.sources.files import FileTree
 from serieslake.sources.lake import SCHEMAS
 
+_log = logging.getLogger(__name__)
+
 OBJECT_KEY = ("site_id", "object_key")
 
 _EVENT_SCHEMA = f"{SCHEMAS['object_events']}, content_type string"
@@ -69,7 +72,7 @@ class ObjectStore:
         folder = Folder(spark, root)
         self._spark = spark
         self._tree = FileTree(folder.uri)
-        self._log = folder / "events"
+        self._events = folder / "events"
         self._pending = folder / "pending"
         self._threads = threads_per_task
 
@@ -97,12 +100,12 @@ class ObjectStore:
         Returns those events as receipts. `objects` repeat no key. They are read twice, so stage
         them if they come from the web or depend on this store.
         """
-        self._log_interrupted_writes()
+        self._announce_interrupted_writes()
         put_id = uuid.uuid4().hex
         (self._pending / put_id).write(_creation_events(objects, put_id))
         self.restore(objects)
-        (self._pending / put_id).move_to(self._log / put_id)
-        return self._read_events(self._log / put_id)
+        (self._pending / put_id).move_to(self._events / put_id)
+        return self._read_events(self._events / put_id)
 
     def restore(self, objects: DataFrame) -> None:
         """Write objects without logging them, to start from an earlier state of the buckets."""
@@ -120,17 +123,18 @@ class ObjectStore:
 
     def event_stream(self) -> DataFrame:
         """The log as a stream, with the columns of `object_events` and `content_type`."""
-        return self._spark.readStream.schema(_EVENT_SCHEMA).parquet(f"{self._log.uri}/*")
+        return self._spark.readStream.schema(_EVENT_SCHEMA).parquet(f"{self._events.uri}/*")
 
     def _look_up(self, keys: DataFrame, call: Callable[..., tuple], returns: str) -> DataFrame:
         # A table of keys is small beside the objects it names, so its own splits would be too few.
         return call_per_row(deal(keys, OBJECT_KEY), call, OBJECT_KEY, returns, self._threads)
 
-    def _log_interrupted_writes(self) -> None:
+    def _announce_interrupted_writes(self) -> None:
         """Log those writes of stopped runs that reached the store, or a rerun would hide them."""
         for put_id in self._pending.names():
-            intended, recovered = self._pending / put_id, self._log / f"{put_id}-recovered"
+            intended, recovered = self._pending / put_id, self._events / f"{put_id}-recovered"
             if intended.is_complete() and not recovered.is_complete():
+                _log.warning("Announcing the writes of a stopped run from %s", intended.uri)
                 checked = self.describe(self._read_events(intended))
                 written = checked.where(F.col("md5") == F.col("stored_md5"))
                 recovered.write(written.drop("stored_md5", "stored_bytes"))

@@ -9,6 +9,7 @@ table as it was. Each table has one writer at a time, and nothing is ever delete
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 from serieslake.folders import Folder
 from serieslake.operators.ranking import latest_row
 
+_log = logging.getLogger(__name__)
+
 # With this many change commits, a table is rewritten as one full commit. More make writing
 # cheaper and reading dearer.
 MAX_CHANGES = 16
@@ -65,7 +68,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace all rows."""
-        (self._folder / self._next_commit("full").name).write(rows, partition_by)
+        self._write(self._next_commit("full"), rows, partition_by)
 
     def superseded(self) -> list[str]:
         """The folders that a new reader no longer needs."""
@@ -76,6 +79,11 @@ class Table:
     def _with_changes(self, base: DataFrame, changes: Sequence[_Commit]) -> DataFrame:
         raise ValueError(f"{self._folder.uri} has changes; read it as the table that wrote it.")
 
+    def _write(self, commit: _Commit, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        folder = self._folder / commit.name
+        folder.write(rows, partition_by)
+        _log.info("Committed %s", folder.uri)
+
     def _scan(self, commits: Sequence[_Commit], schema: StructType | None) -> DataFrame:
         reader = self._spark.read.schema(schema) if schema else self._spark.read
         return reader.parquet(*((self._folder / commit.name).uri for commit in commits))
@@ -127,7 +135,7 @@ class _KeyedTable(Table):
         commit = self._next_commit("change" if self.exists() else "full", batch)
         if commit.kind == "change":
             rows = rows.withColumn("_commit", F.lit(commit.number))
-        (self._folder / commit.name).write(rows)
+        self._write(commit, rows)
         self.compact(MAX_CHANGES)
         return commit
 
@@ -151,6 +159,13 @@ class MergeTable(_KeyedTable):
             commit = self._commit_change(latest.to(self._schema), batch)
         return self._scan([commit], self._schema)
 
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of `keys`, which has some or all of the key columns.
+
+        Stage `keys`. If Spark then sees that they are few, it shuffles only the matching rows.
+        """
+        return self.read().join(keys, keys.columns, "left_semi")
+
     def _with_changes(self, base: DataFrame, changes: Sequence[_Commit]) -> DataFrame:
         changed = self._scan(changes, self._change_schema())
         rows = base.unionByName(changed, allowMissingColumns=True)
@@ -175,5 +190,5 @@ class GroupTable(_KeyedTable):
     def _with_changes(self, base: DataFrame, changes: Sequence[_Commit]) -> DataFrame:
         rows = self._scan(changes, self._change_schema().add("_marker", "boolean"))
         newest = rows.where("_marker").groupBy(self._keys).agg(F.max("_commit").alias("_commit"))
-        replacements = rows.where(F.col("_marker").isNull()).join(newest, newest.columns, "semi")
-        return base.join(newest, self._keys, "anti").unionByName(replacements.select(base.columns))
+        changed = rows.where(F.col("_marker").isNull()).join(newest, newest.columns, "left_semi")
+        return base.join(newest, self._keys, "left_anti").unionByName(changed.select(base.columns))

@@ -65,14 +65,19 @@ class MirrorUpdates(UpdateJob):
             self._ledger.merge(downloads.drop("content"))
 
     def _write_changed(self, downloads: DataFrame) -> None:
-        described = self._store.describe(self._not_outdated(downloads.drop("content")))
-        changed = described.where(has_changed(F.col("md5"), F.col("stored_md5")))
-        with staged(changed.select("fetch_id"), "changed-downloads") as changed_ids:
-            files = spread(downloads, OBJECT_KEY).join(changed_ids, "fetch_id", "left_semi")
+        described = self._store.describe(downloads.drop("content"))
+        different = described.where(has_changed(F.col("md5"), F.col("stored_md5")))
+        with staged(different, "changed-downloads") as changed:
+            wanted = changed.join(self._outdated(changed), "fetch_id", "left_anti")
+            files = spread(downloads, OBJECT_KEY).join(wanted, "fetch_id", "left_semi")
             put_files(files, self._store)
 
-    def _not_outdated(self, downloads: DataFrame) -> DataFrame:
+    def _outdated(self, downloads: DataFrame) -> DataFrame:
+        """The ids of those downloads that are no newer than what the ledger has for their key."""
         version = F.struct(*responses.FETCH_ORDER)
-        known = self._ledger.read().select(*OBJECT_KEY, version.alias("known"))
-        compared = downloads.join(known, list(OBJECT_KEY), "left")
-        return compared.where(F.col("known").isNull() | (version > F.col("known"))).drop("known")
+        known = self._ledger.matching(downloads.select(*OBJECT_KEY))
+        return (
+            downloads.join(known.select(*OBJECT_KEY, version.alias("known")), list(OBJECT_KEY))
+            .where(version <= F.col("known"))
+            .select("fetch_id")
+        )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from serieslake.folders import scratch_folder
 from serieslake.plans.ingest.replay import restored_store
-from serieslake.sources.lake import read_payloads, read_table, read_tables, stream_table
+from serieslake.sources.lake import read_table, read_tables, stream_table
 from serieslake.sources.objects import ObjectTable
 from serieslake.streaming import mirror, notifications, refresh, reports
 
@@ -17,7 +17,7 @@ from serieslake.streaming import mirror, notifications, refresh, reports
 def event_report_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Refresh the reports of every site with a JSON write; one summary row per such site."""
     sites = read_table(spark, data_dir, "sites")
-    objects = ObjectTable(read_payloads(spark, data_dir, "stored_objects"))
+    objects = ObjectTable(read_table(spark, data_dir, "stored_objects"))
     job = refresh.ReportRefresh(sites, objects, out or scratch_folder(spark, "refresh"))
     return job.catch_up(stream_table(spark, data_dir, "object_events"))
 

@@ -45,10 +45,8 @@ class LiveBestYears(UpdateJob):
 
     def _apply(self, batch: DataFrame) -> None:
         merged = self._current.merge(batch)
-        # Staged, the series of a small batch are seen to be few, and the table is not shuffled.
         with staged(merged.select("series_id").distinct(), "touched-series") as touched:
-            lines = self._current.read().join(touched, "series_id", "left_semi")
-            self._report.merge(top_line(lines))
+            self._report.merge(top_line(self._current.matching(touched)))
 
 
 class LivePopulationStatistics(UpdateJob):

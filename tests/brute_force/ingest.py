@@ -110,8 +110,8 @@ def api_snapshot(tables):
     outcomes = snapshot(tables, store)
     for site in tables.sites:
         array = reports.snapshot_of(site, store)
-        figures = [reading.integer(record.get("Population")) for record in reading.objects_in(array)]
-        figures = [figure for figure in figures if figure is not None]
+        members = [record.get("Population") for record in reading.objects_in(array)]
+        figures = [member for member in members if reading.integer(member) is not None]
         totals = None if array is None else len(array), sum(figures) if figures else None
         yield site.site_id, site.snapshot_key, outcomes[site.site_id], *totals
 

@@ -31,7 +31,7 @@ def infer_file_schemas(tables):
             header, lines = reading.split_file(content)
             for pos, name in enumerate(header):
                 filled = [cells[pos] for _, cells in lines if pos < len(cells) and cells[pos]]
-                fitting = (kind for kind, fits in types.items() if filled and all(map(fits, filled)))
+                fitting = (kind for kind in types if filled and all(map(types[kind], filled)))
                 yield site_id, key, pos, name, next(fitting, "string"), len(filled)
 
 
@@ -44,8 +44,8 @@ def incremental_series_load(tables):
 
 def changed_file_row_diff(tables):
     def values(content):
-        lines = reading.dated_lines(content)
-        return {(line.series_id, line.year, line.period): line.text for line in lines if line.period}
+        lines = [line for line in reading.dated_lines(content) if line.period]
+        return {(line.series_id, line.year, line.period): line.text for line in lines}
 
     for site_id, old, new in _old_and_new_files(tables):
         if new is not None:
@@ -132,7 +132,7 @@ def _old_and_new_files(tables):
         new = None
         for download in downloads[site.site_id]:
             name = download.url[len(site.base_url) :]
-            wanted = download.url == site.base_url + name and site.key_prefix + name == site.data_key
+            wanted = (site.base_url + name, site.key_prefix + name) == (download.url, site.data_key)
             if wanted and reading.payload(download, "content") is not None:
                 new = download.content
         yield site.site_id, store.get((site.site_id, site.data_key), b""), new

@@ -63,10 +63,11 @@ def event_report_refresh(tables):
 
 
 def stream_population_stats(tables):
-    return {
-        response.site_id: (response.site_id, response.fetch_id, *reading.population_statistics(data))
+    latest = {
+        response.site_id: (response.fetch_id, *reading.population_statistics(data))
         for response, data in reading.usable_responses(tables)
-    }.values()
+    }
+    return [(site_id, *row) for site_id, row in latest.items()]
 
 
 def population_gap_fill(tables):

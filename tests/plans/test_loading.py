@@ -58,14 +58,14 @@ def test_unusable_responses_are_set_aside_with_their_body_and_a_reason(spark, tm
 
 
 def test_only_changed_files_are_reloaded_and_only_once(spark, tmp_path):
-    def files(**lines):
-        rows = [(int(site[-1]), f"series_id\tyear\n{text}".encode()) for site, text in lines.items()]
+    def files(*texts):
+        rows = [(site, f"series_id\tyear\n{text}".encode()) for site, text in enumerate(texts, 1)]
         return spark.createDataFrame(rows, "site_id bigint, content binary")
 
     table = SeriesTable(spark, str(tmp_path))
-    table.load(files(site_1="A\t2013\nB\t2013", site_2="C\t2013", site_3="D\t2013"))
+    table.load(files("A\t2013\nB\t2013", "C\t2013", "D\t2013"))
     for _ in range(2):
-        table.reload_changed(files(site_1="A\t2014", site_2="C\t2013", site_3="", site_4="E\t2015"))
+        table.reload_changed(files("A\t2014", "C\t2013", "", "E\t2015"))
     expected = [(1, "A", 2014, True), (2, "C", 2013, False), (4, "E", 2015, True)]
     assert_rows(table.read().drop("period", "value"), expected)
     assert len(list(tmp_path.iterdir())) == 2

@@ -77,7 +77,7 @@ def test_statistics_compare_years_as_text(snapshot, years, expected):
 
 
 def test_a_mistyped_member_does_not_cost_the_record(snapshot):
-    records = [{"Nation": "Ringøy", "ID Year": "x", "Population": 5, "Unknown": 1}, {"Year": "2013"}]
+    records = [{"Nation": "Ringøy", "ID Year": "x", "Population": 5, "Note": 1}, {"Year": "2013"}]
     expected = [(None, "Ringøy", None, None, 5, None), (None, None, None, "2013", None, None)]
     assert_rows(snapshot(records), expected)
 
@@ -89,7 +89,8 @@ def test_the_best_of_the_best_periods_is_the_best_line(spark, data_set):
 
 
 def test_the_stored_report_is_in_order_of_series(spark, data_set, tmp_path):
-    write_best_years(read_table(spark, data_set("sf0.001"), "observations"), str(tmp_path), "number")
+    observations = read_table(spark, data_set("sf0.001"), "observations")
+    write_best_years(observations, str(tmp_path), "number")
     files = sorted(tmp_path.glob("best_years/*/*.parquet"))
     series = [name for path in files for name in pq.read_table(path)["series_id"].to_pylist()]
     assert series and series == sorted(series)

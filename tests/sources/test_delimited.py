@@ -1,6 +1,7 @@
 """Padded tab-separated text. The corrupted files are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from serieslake.sources.delimited import read_tsv, series_lines, trim_cells
 from tests.support.compare import assert_rows
@@ -59,3 +60,12 @@ def test_each_series_file_is_read_by_its_own_header(spark):
         (2, 2, "B", None, "Q01", 2.0, "R"),
     ]
     assert_rows(series_lines(spark.createDataFrame(files, "file int, content binary")), expected)
+
+
+def test_a_large_file_is_parsed_by_many_tasks_and_keeps_its_line_numbers(spark):
+    numbers = [number if number % 7 else "" for number in range(1502, 20_001)]
+    content = "\n" * 1500 + "\r\n".join(map(str, ["value", *numbers]))
+    lines = series_lines(spark.createDataFrame([(content.encode(),)], "content binary"))
+    rows = lines.select("line_no", "value", F.spark_partition_id().alias("task")).collect()
+    assert_rows([row[:2] for row in rows], [(number, number) for number in numbers if number])
+    assert len({row.task for row in rows}) > 4

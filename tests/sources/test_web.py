@@ -74,5 +74,6 @@ def test_the_latest_recording_answers_even_if_it_failed(spark):
     urls = ["late", "tie", "hollow", "other site"]
     requests = spark.createDataFrame([(1, url) for url in urls], "site_id bigint, url string")
     fetcher = RecordedFetcher(frame(spark, "file_downloads", recordings), "content")
-    expected = zip(urls, [b"newer", None, None, None], [None, "http_error", "bad_body", "no_response"])
+    failures = [None, "http_error", "bad_body", "no_response"]
+    expected = zip(urls, [b"newer", None, None, None], failures)
     assert_rows(fetcher.fetch(requests).select("url", "content", "failure"), expected)

@@ -10,6 +10,7 @@ from serieslake.streaming import queries, sql
 from tests.brute_force import reports
 from tests.support import tables
 from tests.support.compare import assert_rows
+from tests.support.together import run_for_selected_names
 
 STREAMED_TABLES = {
     "event_report_refresh": "object_events",
@@ -36,21 +37,35 @@ def forget_that_batch_ended(out, number):
         (out / "checkpoint" / "commits" / name).unlink()
 
 
+@pytest.fixture(scope="module")
+def complete(data_set):
+    return Path(data_set("awkward-5"))
+
+
+@pytest.fixture(scope="module")
+def final_rows(request, spark, complete, tmp_path_factory):
+    """Each stream's rows after it has crashed, and then a third of its input has come late."""
+
+    def run(name):
+        folder = folders[name]
+        arrived, out = folder / "arrived", folder / "out"
+        late = Path(f"{STREAMED_TABLES[name]}.parquet", "part-2.parquet")
+        shutil.copytree(complete, arrived)
+        (arrived / late).unlink()
+        QUERIES[name](spark, str(arrived), str(out))
+        forget_that_batch_ended(out, 0)
+        shutil.copy(complete / late, arrived / late)
+        return QUERIES[name](spark, str(arrived), str(out)).collect()
+
+    folders = {name: tmp_path_factory.mktemp(name) for name in STREAMED_TABLES}
+    return run_for_selected_names(request, run)
+
+
 def test_every_stream_is_covered():
     streams = {name for name, query in QUERIES.items() if query.__module__ == queries.__name__}
     assert streams == set(STREAMED_TABLES)
 
 
-@pytest.mark.parametrize("name, table", STREAMED_TABLES.items())
-def test_late_rows_copies_and_a_replayed_batch_change_nothing(
-    spark, data_set, tmp_path, name, table
-):
-    complete, arrived, out = Path(data_set("awkward-5")), tmp_path / "arrived", tmp_path / "out"
-    late = Path(f"{table}.parquet", "part-2.parquet")
-    shutil.copytree(complete, arrived)
-    (arrived / late).unlink()
-    QUERIES[name](spark, str(arrived), str(out))
-
-    forget_that_batch_ended(out, 0)
-    shutil.copy(complete / late, arrived / late)
-    assert_rows(QUERIES[name](spark, str(arrived), str(out)), expected_rows(name, complete))
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_late_rows_copies_and_a_replayed_batch_change_nothing(final_rows, complete, name):
+    assert_rows(final_rows[name].result(), expected_rows(name, complete))

@@ -44,13 +44,15 @@ _OTHER_MARKUP = [
     '<a href="..">',
     "1 < 2",
 ]
-_CONTENTS = [b"", b"one", b"one", b"two", b"three\r\n", b"\xff\xfe\x00", "é".encode(), b"\xed\xa0\x80"]
+_CONTENTS = [b"", b"one", b"one", b"two", b"three\r\n"]
+_CONTENTS += [b"\xff\xfe\x00", "é".encode(), b"\xed\xa0\x80"]
 
 _SERIES = ["A", "A  ", " A", "a", "B", "C", "D\u00a0", "\U0001f600", "\uff21", "", "  "]
 _YEARS = [2012, 2013, 2013, 2014, 2015, 2016, 2018, 2019, 2023, 2024]
 _ABSURD_YEARS = [None, 0, -5, 999, 9999, 20150, 2**31 - 1, -(2**31)]
 _PERIODS = ["Q01", "Q01 ", "Q02", "Q03", "Q04", "Q05", "M01", "M13", "q01", "", "Q01\u00a0"]
-_VALUES = ["9.5", "  100.25", "100.250", "-9", "-1.5", "+3", "0", "-0.0", "007", "0.1", "0.2", "0.3"]
+_VALUES = ["9.5", "  100.25", "100.250", "-9", "-1.5", "+3", "0", "-0.0", "007"]
+_VALUES += ["0.1", "0.2", "0.3"]
 _MARKERS = ["", " ", "-", "(NA)", "NaN", "Infinity", "1,204.5", "1e3", ".5", "5.", "1d", "٣"]
 
 _MEMBERS = {
@@ -60,7 +62,7 @@ _MEMBERS = {
     "Year": ['"2013"', "2013", '"2014"', '"2016"', '"2018"', '"2018 "', '" 2019"', '"2014x"']
     + ['"20150"', '"02013"', "2015.0", '"2015.0"', '["2015"]', "null"],
     "Population": ["100", "110", "125", "-3", "0", "9223372036854775808", "1.0", "1e2", '"90"']
-    + ["null", '{"Population":1}'],
+    + ["null", '""', "true", '{"Population":1}'],
     "Slug Nation": ['"ring"', "false"],
     "year": ['"2017"'],
     "Flags": ['["est"]', '{"k":1,"k":2}'],
@@ -150,7 +152,8 @@ class _Maker(random.Random):
         return rows + self.choices(rows, k=len(rows) // 5) + [rows[0]] * 50
 
     def _page(self):
-        links = self.choices([*_NAMES.values()], k=self.randrange(9)) + self.sample(_FOLDER_LINKS, 4)
+        links = self.choices([*_NAMES.values()], k=self.randrange(9))
+        links += self.sample(_FOLDER_LINKS, 4)
         styles = ['<a href="%s">', "<A title='a > b' HREF = '%s'>x</A>", '<a\nid=f href="%s"/>']
         parts = [self.choice(styles) % link for link in links] + self.sample(_OTHER_MARKUP, 3)
         self.shuffle(parts)
@@ -214,7 +217,8 @@ class _Maker(random.Random):
     def _stored_objects(self):
         objects = {}
         for site in [*_SITE_IDS[:-1], _UNKNOWN_SITE]:
-            names = ["x.data.0.Current", "nested/inner", *self.sample([*_NAMES, "", "..", "./a"], 9)]
+            names = ["x.data.0.Current", "nested/inner"]
+            names += self.sample([*_NAMES, "", "..", "./a"], 9)
             for name in names[site == 2 :]:
                 objects[site, _prefix(site) + name] = self._content(name)
             objects[site, self.choice(["../up", "/rooted", "other/writer"])] = b"one"
@@ -254,7 +258,8 @@ class _Maker(random.Random):
         ]
         for number in range(25):
             for year, period in itertools.product(range(2017, 2025), ["Q01", "Q02", "Q03", "Q04"]):
-                value = self._rarely(["1000", "90", "30", "-"], str(10 + self.randrange(number + 1)))
+                usual = str(10 + self.randrange(number + 1))
+                value = self._rarely(["1000", "90", "30", "-"], usual)
                 cells += [(f"S{number}", year, period, value)] * (self.random() < 0.9)
         cells += [("EMPTY", 2014, "Q01", None), ("ONE", 2015, "Q01", "1"), (None, None, None, None)]
         cells += [("FLAT", year, "Q01", "0.1") for year in range(2000, 2025)]

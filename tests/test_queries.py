@@ -1,7 +1,5 @@
 """Every query with an exact result equals its SQL statement or its brute-force version."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from serieslake.catalog import QUERIES
@@ -15,6 +13,7 @@ from serieslake.streaming import sql as stream_sql
 from tests.brute_force import ingest, listings, loading, reports
 from tests.support import tables
 from tests.support.compare import assert_rows, plan_of
+from tests.support.together import run_for_selected_names
 
 STATEMENTS = {
     name: getattr(module, name.upper())
@@ -52,21 +51,16 @@ def loaded_tables(data_dir):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_dir, data_set_name):
-    """For each selected query, a future of its DataFrame and its rows.
-
-    On small tables a query leaves most cores idle, so several run at a time.
-    """
+    """For each selected query, a future of its DataFrame and its rows."""
 
     def run(name):
         result = QUERIES[name](spark, data_dir)
         return result, result.collect()
 
-    selected = (item for item in request.session.items if "outcomes" in item.fixturenames)
-    names = sorted({item.callspec.params["name"] for item in selected})
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+    with pytest.MonkeyPatch.context() as patch:
         if data_set_name.startswith("skewed"):
             patch.setattr(skew, "MIN_HOT_ROWS", 1)
-        return {name: pool.submit(run, name) for name in names}
+        return run_for_selected_names(request, run)
 
 
 def test_no_query_goes_unchecked():
