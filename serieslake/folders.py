@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from serieslake.session import is_local
+
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _COMPLETE = "/_SUCCESS"
 
@@ -74,7 +76,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] not in ("local", "local-cluster"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {_CHECKPOINT_DIR} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="serieslake-"))
     return context.getCheckpointDir()

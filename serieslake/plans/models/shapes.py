@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from serieslake.functions import arrays
 from serieslake.operators.staging import stage, staged
-from serieslake.operators.tasks import deal, shuffle_task_count
+from serieslake.operators.tasks import deal
 from serieslake.sources.observations import has_plausible_year, has_value, per_series
 
 # A year is compared only if it has at least this share of the series of the fullest year.
@@ -105,7 +105,7 @@ def _fit_centres(paths: DataFrame, clusters: int, seed: int) -> list[np.ndarray]
         return []
     # Seeding draws from each partition in turn, so a fixed layout makes it repeatable.
     points = (
-        deal(paths, ["series_id"], shuffle_task_count(paths.sparkSession))
+        deal(paths, ["series_id"])
         .sortWithinPartitions("series_id")
         .select(array_to_vector("shape").alias("features"))
     )

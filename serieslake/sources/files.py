@@ -105,7 +105,9 @@ class FileTree:
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, rest = uri.split(":", 1)
+    scheme, colon, rest = uri.partition(":")
+    if not colon:
+        raise ValueError(f"Not an address with a scheme: {uri!r}")
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
 
 

@@ -84,9 +84,12 @@ class Table:
         folder.write(rows, partition_by)
         _log.info("Committed %s", folder.uri)
 
-    def _scan(self, commits: Sequence[_Commit], schema: StructType | None) -> DataFrame:
+    def _scan(
+        self, commits: Sequence[_Commit], schema: StructType | None, subfolder: str = ""
+    ) -> DataFrame:
         reader = self._spark.read.schema(schema) if schema else self._spark.read
-        return reader.parquet(*((self._folder / commit.name).uri for commit in commits))
+        paths = [f"{self._folder.uri}/{commit.name}/{subfolder}" for commit in commits]
+        return reader.parquet(*paths)
 
     def _commits(self) -> list[_Commit]:
         found = filter(None, map(_COMMIT_NAME.fullmatch, self._folder.names()))
@@ -131,13 +134,13 @@ class _KeyedTable(Table):
         if len(self._live_commits()) > min_changes:
             self.overwrite(self.read().sortWithinPartitions(*self._keys, *self._order))
 
-    def _commit_change(self, rows: DataFrame, batch: str | None = None) -> _Commit:
-        commit = self._next_commit("change" if self.exists() else "full", batch)
-        if commit.kind == "change":
-            rows = rows.withColumn("_commit", F.lit(commit.number))
-        self._write(commit, rows)
+    def _next_change(self, batch: str | None = None) -> _Commit:
+        return self._next_commit("change" if self.exists() else "full", batch)
+
+    def _write_change(self, commit: _Commit, rows: DataFrame) -> None:
+        is_first = commit.kind == "full"
+        self._write(commit, rows if is_first else _numbered(rows, commit))
         self.compact(MAX_CHANGES)
-        return commit
 
     def _change_schema(self) -> StructType:
         return StructType([*self._schema]).add("_commit", "integer")
@@ -156,7 +159,8 @@ class MergeTable(_KeyedTable):
         commit = next(filter(self._is_complete, same_batch), None)
         if commit is None:
             latest = latest_row(rows, self._keys, self._order) if self._order else rows
-            commit = self._commit_change(latest.to(self._schema), batch)
+            commit = self._next_change(batch)
+            self._write_change(commit, latest.to(self._schema))
         return self._scan([commit], self._schema)
 
     def matching(self, keys: DataFrame) -> DataFrame:
@@ -176,19 +180,26 @@ class GroupTable(_KeyedTable):
     """A table in which all the rows of a key are replaced together, such as one site's report.
 
     This does the work of overwriting partitions, without a folder of small files for every key.
-    Files are sorted by the keys and then by `order`.
+    A change lists the keys that it replaces in its subfolder `groups`. Files are sorted by the keys
+    and then by `order`.
     """
 
     def replace(self, groups: DataFrame, rows: DataFrame) -> None:
         """Replace the rows of the keys in `groups`, even by none. Other keys keep theirs."""
-        change = rows.to(self._schema)
-        if self.exists():
-            markers = groups.select(*self._keys, F.lit(True).alias("_marker"))
-            change = change.unionByName(markers, allowMissingColumns=True)
-        self._commit_change(change.sortWithinPartitions(*self._keys, *self._order))
+        commit = self._next_change()
+        if commit.kind == "change":
+            replaced = _numbered(groups.select(self._keys), commit)
+            (self._folder / commit.name / "groups").write(replaced)
+        in_order = rows.to(self._schema).sortWithinPartitions(*self._keys, *self._order)
+        self._write_change(commit, in_order)
 
     def _with_changes(self, base: DataFrame, changes: Sequence[_Commit]) -> DataFrame:
-        rows = self._scan(changes, self._change_schema().add("_marker", "boolean"))
-        newest = rows.where("_marker").groupBy(self._keys).agg(F.max("_commit").alias("_commit"))
-        changed = rows.where(F.col("_marker").isNull()).join(newest, newest.columns, "left_semi")
-        return base.join(newest, self._keys, "left_anti").unionByName(changed.select(base.columns))
+        schema = self._change_schema()
+        replaced = self._scan(changes, schema, "groups")
+        newest = replaced.groupBy(self._keys).agg(F.max("_commit").alias("_commit"))
+        changed = self._scan(changes, schema).join(newest, newest.columns, "left_semi")
+        return base.join(replaced, self._keys, "left_anti").unionByName(changed.drop("_commit"))
+
+
+def _numbered(rows: DataFrame, commit: _Commit) -> DataFrame:
+    return rows.withColumn("_commit", F.lit(commit.number))

@@ -72,8 +72,8 @@ class LiveFetcher:
         failure = F.when(F.col("error").isNotNull(), HTTP_ERROR)
         return answers.select("*", *digest(), failure.alias("failure"))
 
-    def _answer(self, url: str) -> tuple[bytes | None, str | None]:
-        address = quote(url, safe=_URL_PUNCTUATION)
+    def _answer(self, url: str | None) -> tuple[bytes | None, str | None]:
+        address = quote(url or "", safe=_URL_PUNCTUATION)
         try:
             if address.lower().startswith(("http:", "https:")):
                 return self._get_with_retries(address), None

@@ -10,14 +10,17 @@ from serieslake.operators.staging import staged
 from serieslake.plans.reports.sites import SiteReports
 from serieslake.sources.objects import Objects
 from serieslake.sources.tables import MergeTable
-from serieslake.streaming.jobs import UpdateJob, first_deliveries
+from serieslake.streaming.jobs import UpdateJob
+
+_TRIGGER = ["site_id", "event_id"]
 
 
 class ReportRefresh(UpdateJob):
     """Recomputes the three reports of each site that has a new trigger, and of no other site.
 
     An event is only a signal: both inputs are read again in full, so all of a site's triggers in
-    a batch share one refresh. A redelivered event causes none.
+    a batch share one refresh, and a redelivered or replayed one does no harm. Triggers are stored
+    by their id, which counts each once.
     """
 
     def __init__(self, sites: DataFrame, objects: Objects, folder: str):
@@ -25,22 +28,20 @@ class ReportRefresh(UpdateJob):
         self.reports = SiteReports(self._spark, folder)
         self._sites = sites.select("site_id", "data_key", "snapshot_key")
         self._objects = objects
-        self._served = MergeTable(
-            self._spark, f"{folder}/triggers", "site_id bigint, triggers bigint", ["site_id"]
+        self._triggers = MergeTable(
+            self._spark, f"{folder}/triggers", "site_id bigint, event_id bigint", _TRIGGER
         )
 
     def result(self) -> DataFrame:
         """Each refreshed site, with its number of triggers so far and a summary of its reports."""
-        return self._served.read().join(self.reports.by_site(), "site_id")
+        counts = self._triggers.read().groupBy("site_id").agg(F.count("*").alias("triggers"))
+        return counts.join(self.reports.by_site(), "site_id")
 
     def _transform(self, source: DataFrame) -> DataFrame:
-        triggers = source.where(events.is_trigger()).select("site_id", "event_id")
-        return first_deliveries(triggers).groupBy("site_id").agg(F.count("*").alias("triggers"))
+        return source.where(events.is_trigger()).select(_TRIGGER)
 
     def _apply(self, batch: DataFrame) -> None:
-        # Staging reads the batch once and to its end, which is what commits the stream's state.
-        with staged(batch, "trigger-counts") as counts:
-            if not counts.isEmpty():
-                triggered = self._sites.join(counts, "site_id")
-                self.reports.refresh(triggered, self._objects)
-                self._served.merge(triggered)
+        triggered = self._triggers.merge(batch.distinct()).select("site_id").distinct()
+        with staged(self._sites.join(triggered, "site_id"), "triggered-sites") as sites:
+            if not sites.isEmpty():
+                self.reports.refresh(sites, self._objects)

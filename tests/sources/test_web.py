@@ -57,7 +57,7 @@ def test_a_folder_of_files_is_read_as_a_static_site(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
     base = f"{tmp_path.as_uri()}/site/"
     expected = {base: b"page", f"{base}empty": b"", f"{base}absent": None, "no address": None}
-    expected[f"{base}..%2Foutside"] = None
+    expected |= {f"{base}..%2Foutside": None, None: None}
     answers = fetch(spark, LiveFetcher(tasks=1), expected)
     assert {url: answer.content for url, answer in answers.items()} == expected
 
