@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.functions import arrays
@@ -17,38 +17,40 @@ from serieslake.sources.observations import has_plausible_year, has_value, per_s
 _MIN_YEAR_SHARE = 0.05
 # A path with fewer years has no shape to speak of.
 _MIN_YEARS = 3
+# A path with this share of the compared years shows a whole shape.
+_WHOLE_SHARE = 0.75
 
 
 def shape_clusters(observations: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:
     """Assign each series to a `cluster` of similar paths, and compare their best years.
 
-    Paths are centred and scaled to unit length, so the cosine between two is their correlation,
-    and k-means groups them by it. `similarity` is a path's cosine to its cluster's centre, which
-    peaks in `cluster_best_year`; clusters are numbered by that year. A flat or very short series
-    keeps its row but has no cluster.
+    Paths are centred and scaled to unit length, and k-means finds the typical shapes among those
+    that span most years. Every series then joins the shape with which it correlates best over its
+    own years, so a short series is not grouped by its span. That correlation is its `similarity`.
+    A shape peaks in `cluster_best_year`, by which clusters are numbered. A flat or very short
+    series keeps its row but has no cluster.
     """
     levels = per_series(observations.where(has_plausible_year()), _yearly_levels)
     with staged(levels, "yearly-levels") as series:
         years = _common_years(series)
         paths = stage(_with_shape(series, years), "paths")
     centres = _fit_centres(paths.where(F.col("shape").isNotNull()), clusters, seed)
-    choices = [
-        F.struct(
-            arrays.dot(F.col("shape"), F.lit(centre)).alias("similarity"),
-            F.lit(number).alias("cluster"),
-            F.lit(years[centre.argmax()]).alias("best_year"),
-        )
-        for number, centre in enumerate(centres, start=1)
-    ]
-    choice_type = "array<struct<similarity: double, cluster: int, best_year: int>>"
-    nearest = F.when(F.col("shape").isNotNull(), F.array_max(F.array(*choices).cast(choice_type)))
+    choices = F.transform(
+        F.array(*map(F.lit, centres)).cast("array<array<double>>"),
+        lambda centre, position: F.struct(
+            _correlation(F.col("shape"), centre).alias("similarity"),
+            (position + 1).alias("cluster"),
+        ),
+    )
+    peaks = F.lit([years[centre.argmax()] for centre in centres]).cast("array<int>")
+    nearest = F.when(F.col("shape").isNotNull(), F.array_max(choices))
     return paths.withColumn("nearest", nearest).select(
         "series_id",
         "years",
         "best_year",
         "nearest.cluster",
         "nearest.similarity",
-        F.col("nearest.best_year").alias("cluster_best_year"),
+        F.try_element_at(peaks, "nearest.cluster").alias("cluster_best_year"),
     )
 
 
@@ -80,7 +82,7 @@ def _common_years(series: DataFrame) -> list[int]:
 
 
 def _with_shape(series: DataFrame, years: list[int]) -> DataFrame:
-    """Replace `levels` by a `shape` with an entry per common year, 0 where it has no level."""
+    """Replace `levels` by a `shape` with an entry per common year, null where it has no level."""
     mean, length = F.col("mean"), F.col("length")
     common = F.lit(years).cast("array<int>")
     points = F.size(F.array_compact("path"))
@@ -88,7 +90,7 @@ def _with_shape(series: DataFrame, years: list[int]) -> DataFrame:
     return (
         series.withColumn("path", F.transform(common, lambda y: F.try_element_at("levels", y)))
         .withColumn("mean", F.try_divide(arrays.total(F.col("path")), points))
-        .withColumn("centred", F.transform("path", lambda level: F.zeroifnull(level - mean)))
+        .withColumn("centred", F.transform("path", lambda level: level - mean))
         .withColumn("length", F.sqrt(arrays.dot(F.col("centred"), F.col("centred"))))
         .select(
             "series_id",
@@ -101,13 +103,24 @@ def _with_shape(series: DataFrame, years: list[int]) -> DataFrame:
 
 def _fit_centres(paths: DataFrame, clusters: int, seed: int) -> list[np.ndarray]:
     """The unit centres of the clusters, in order of the year in which they peak."""
-    if paths.isEmpty():
+    share = F.size(F.array_compact("shape")) / F.size("shape")
+    (typical_share,) = paths.agg(F.median(share)).first()
+    if typical_share is None:
         return []
+    # Where few paths are whole, the longer half has to do.
+    whole = paths.where(share >= min(_WHOLE_SHARE, typical_share))
     # Seeding draws from each partition in turn, so a fixed layout makes it repeatable.
     points = (
-        deal(paths, ["series_id"])
+        deal(whole, ["series_id"])
         .sortWithinPartitions("series_id")
-        .select(array_to_vector("shape").alias("features"))
+        .select(array_to_vector(F.transform("shape", F.zeroifnull)).alias("features"))
     )
     model = KMeans(k=clusters, seed=seed, distanceMeasure="cosine").fit(points)
     return sorted(model.clusterCenters(), key=lambda centre: (centre.argmax(), centre.argmin()))
+
+
+def _correlation(shape: Column, centre: Column) -> Column:
+    """Pearson's correlation over the years that the shape has, given that it is standardised."""
+    own = F.zip_with(shape, centre, lambda level, typical: F.when(level.isNotNull(), typical))
+    squares = arrays.dot(own, centre) - arrays.total(own) ** 2 / F.size(F.array_compact(shape))
+    return F.nanvl(F.try_divide(arrays.dot(shape, centre), F.sqrt(squares)), F.lit(None))

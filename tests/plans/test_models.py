@@ -143,3 +143,16 @@ def test_clusters_follow_shapes_and_not_units(spark):
         peak = int(row.series_id[:4])
         assert row.cluster == peaks.index(peak) + 1 and row.similarity > 0.8
         assert row.best_year == row.cluster_best_year == peak
+
+
+def test_a_short_series_joins_the_shape_that_it_follows_in_its_own_years(spark):
+    years = range(2000, 2020)
+    shapes = {
+        "zigzag": lambda year: abs(year - 2017) + 30 * (year < 2010),
+        "rise": lambda year: max(year, 2014),
+    }
+    cells = [(name, year, "A01", shape(year)) for name, shape in shapes.items() for year in years]
+    cells += [("short", year, "A01", 5 * shapes["zigzag"](year)) for year in years[-4:]]
+    rows = {row.series_id: row for row in shape_clusters(observations(spark, cells), 2).collect()}
+    assert rows["short"].cluster == rows["zigzag"].cluster != rows["rise"].cluster
+    assert rows["short"].similarity == pytest.approx(1)
