@@ -6,11 +6,14 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from serieslake.catalog import QUERIES, STORING_QUERIES
 from serieslake.plans.ingest.daily import run_daily
+from serieslake.plans.ingest.dated_runs import run_in_order
 from serieslake.plans.ingest.mirror import preview_sync, sync_mirror
 from serieslake.plans.ingest.snapshots import snapshot_apis
 from serieslake.plans.reports.standard import RANKINGS, write_reports
@@ -37,11 +40,22 @@ def _mirror(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.dry_run:
         _show(preview_sync(*_ingestion(spark, options)).orderBy("site_id"), options)
         return 0
+    if options.ledger:
+        return _mirror_in_order(spark, options)
     run = sync_mirror(*_ingestion(spark, options))
     _show(run.files.groupBy("action").count().orderBy("action"), options)
     return _report_failures(run.failures, options)
 
 
+def _mirror_in_order(spark: SparkSession, options: argparse.Namespace) -> int:
+    sites, web, store = _ingestion(spark, options)
+    today = F.lit(datetime.now(timezone.utc).date())
+    ledger = run_in_order(sites.withColumn("run_date", today), web, store, options.ledger)
+    runs = ledger.where(F.col("run_date") == today)
+    _show(runs.orderBy("site_id"), options)
+    return _report_failures(runs.where(F.col("error").isNotNull()), options)
+
+
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> int:
     run = snapshot_apis(*_ingestion(spark, options))
     _show(run.outcomes.groupBy("outcome").count().orderBy("outcome"), options)
@@ -109,7 +123,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     mirror = commands.add_parser("mirror", parents=[ingestion], help="copy new and changed files")
-    mirror.add_argument("--dry-run", action="store_true", help="only tell what would be copied")
+    mode = mirror.add_mutually_exclusive_group()
+    mode.add_argument("--dry-run", action="store_true", help="only tell what would be copied")
+    mode.add_argument("--ledger", help="run once a day, stop at a failed file, and record it here")
     mirror.set_defaults(run=_mirror)
 
     snapshot = commands.add_parser("snapshot", parents=[ingestion], help="store the APIs' records")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from serieslake.folders import Folder
 from serieslake.functions.content import has_changed
+from serieslake.operators.ranking import top_row
 from serieslake.operators.staging import stage_in
 from serieslake.operators.tasks import spread
 from serieslake.plans.ingest import mirror
@@ -15,7 +16,9 @@ from serieslake.sources.tables import MergeTable
 from serieslake.sources.web import Web
 
 _RUN = ["site_id", "run_date"]
-_LEDGER_SCHEMA = "site_id bigint, run_date date, listed bigint, written bigint, stopped_on string"
+_LEDGER_SCHEMA = (
+    "site_id bigint, run_date date, listed bigint, written bigint, stopped_on string, error string"
+)
 
 
 def recorded_runs(sites: DataFrame, listing_pages: DataFrame) -> DataFrame:
@@ -31,7 +34,8 @@ def run_in_order(runs: DataFrame, web: Web, store: ObjectStore, ledger_path: str
 
     A run keeps what it copied before its first failed file, and the next run catches up. The
     ledger tells how many names each run `listed`, how many files it found changed (`written`),
-    and the name that it `stopped_on`. Days up to a site's last one in the ledger are skipped.
+    the name that it `stopped_on`, and the `error` of that file or of the listing. Days up to a
+    site's last one in the ledger are skipped.
 
     Where a run stops does not depend on the store, so any number of days is planned in one pass.
     The store ends as it would after running them one by one, but a file that changed on several
@@ -50,17 +54,18 @@ def run_in_order(runs: DataFrame, web: Web, store: ObjectStore, ledger_path: str
 
         writes = changes.select("site_id", F.inline("changes"))
         ledger.merge(
-            listings.select(*_RUN, F.array_size("names").alias("listed"))
+            listings.select(*_RUN, F.array_size("names").alias("listed"), "error")
             .join(writes.groupBy(_RUN).agg(F.count("*").alias("written")), _RUN, "left")
             .join(stops, _RUN, "left")
+            .withColumn("error", F.coalesce("error", "stop_error"))
             .fillna(0, ["listed", "written"])
         )
     return ledger.read()
 
 
 def _first_failures(fetched: DataFrame) -> DataFrame:
-    failed = fetched.where(F.col("error").isNotNull()).groupBy(_RUN)
-    return failed.agg(F.min("pos").alias("stop_pos"), F.min_by("name", "pos").alias("stopped_on"))
+    failed = fetched.where(F.col("error").isNotNull()).select(*_RUN, "pos", "name", "error")
+    return top_row(failed, _RUN, [F.asc("pos")]).toDF(*_RUN, "stop_pos", "stopped_on", "stop_error")
 
 
 def _last_versions(fetched: DataFrame, changes: DataFrame) -> DataFrame:

@@ -37,12 +37,13 @@ def sync_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def mirror_daily_restart(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replay each recorded day as a run that stops at its first failure; one row per run."""
     folder = out or scratch_folder(spark, "dated-runs")
-    return dated_runs.run_in_order(
+    ledger = dated_runs.run_in_order(
         dated_runs.recorded_runs(*read_tables(spark, data_dir, "sites", "listing_pages")),
         recorded_web(spark, data_dir, by_day=True),
         restored_store(spark, data_dir, folder),
         f"{folder}/ledger",
     )
+    return ledger.drop("error")
 
 
 def api_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

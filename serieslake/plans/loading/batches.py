@@ -1,21 +1,37 @@
-"""Cutting a backlog into batches, so that a stopped load resumes near where it was."""
+"""Working off a backlog in batches, so that a later or restarted load goes on where it was."""
 
 from __future__ import annotations
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A batch is named after the last id that it covers.
+_UP_TO = "up_to_"
+
+
+class MergeTarget(Protocol):
+    """Stored tables for which merging a row again is harmless."""
+
+    def merge(self, rows: DataFrame, batch: str | None = None) -> object:
+        """Merge the rows, and remember the batch if it is named."""
+
+    def batches(self) -> set[str]:
+        """The names of the batches that were merged to their end."""
+
 
-def in_order_of_arrival(rows: DataFrame, arrival_id: str, count: int = 3) -> dict[str, DataFrame]:
-    """All the rows as up to `count` named batches of consecutive ids.
+def merge_backlog(rows: DataFrame, arrival_id: str, target: MergeTarget, batches: int = 3) -> None:
+    """Merge the rows that arrived after the target's last batch, in batches of consecutive ids.
 
     Ids follow arrival, so Parquet's statistics let each batch skip the files of the others.
     """
-    first, last = rows.agg(F.min(arrival_id), F.max(arrival_id)).first()
+    ends = [int(name.removeprefix(_UP_TO)) for name in target.batches() if name.startswith(_UP_TO)]
+    backlog = rows.where(F.col(arrival_id) > max(ends)) if ends else rows
+    first, last = backlog.agg(F.min(arrival_id), F.max(arrival_id)).first()
     if first is None:
-        return {}
-    width = (last - first) // count + 1
-    ranges = [(low, min(low + width - 1, last)) for low in range(first, last + 1, width)]
-    return {
-        f"{low}_to_{high}": rows.where(F.col(arrival_id).between(low, high)) for low, high in ranges
-    }
+        return
+    width = (last - first) // batches + 1
+    for low in range(first, last + 1, width):
+        high = min(low + width - 1, last)
+        target.merge(rows.where(F.col(arrival_id).between(low, high)), f"{_UP_TO}{high}")

@@ -85,6 +85,10 @@ class CurrentObservations:
             lambda: self.quarantine.merge(observations.where(~has_key()), batch),
         )
 
+    def batches(self) -> set[str]:
+        """The names of the batches that both tables have."""
+        return self.table.batches() & self.quarantine.batches()
+
 
 def revision_history(observations: DataFrame) -> DataFrame:
     """Every value that an observation has had, numbered and with the time during which it held.

@@ -78,6 +78,10 @@ class PopulationFigures:
         figures = population.figures(population.usable_responses(api_responses))
         self._table.merge(figures.dropna(subset=_FIGURE_KEY), batch)
 
+    def batches(self) -> set[str]:
+        """The names of the batches that were merged."""
+        return self._table.batches()
+
     def read(self) -> DataFrame:
         """Each figure, with the `fetch_id` of the response that it came from."""
         return self._table.read().drop("fetched_at", "pos")

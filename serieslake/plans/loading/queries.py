@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from serieslake.folders import scratch_folder
 from serieslake.plans.loading import observations, population, series_files
-from serieslake.plans.loading.batches import in_order_of_arrival
+from serieslake.plans.loading.batches import merge_backlog
 from serieslake.sources.lake import read_payloads, read_table, read_tables
 from serieslake.sources.objects import ObjectTable, site_objects
 from serieslake.sources.tables import publish
@@ -21,9 +21,7 @@ def clean_observations(spark: SparkSession, data_dir: str, out: str | None = Non
 def observation_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The table of current observations after all lines were merged in order of arrival."""
     current = observations.CurrentObservations(spark, out or scratch_folder(spark, "observations"))
-    lines = read_table(spark, data_dir, "observations")
-    for name, batch in in_order_of_arrival(lines, "line_id").items():
-        current.merge(batch, name)
+    merge_backlog(read_table(spark, data_dir, "observations"), "line_id", current)
     return current.table.read()
 
 
@@ -81,9 +79,7 @@ def unwrap_api_records(spark: SparkSession, data_dir: str, out: str | None = Non
 def population_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The table of population figures after all responses were merged in order of arrival."""
     figures = population.PopulationFigures(spark, out or scratch_folder(spark, "population"))
-    api_responses = read_payloads(spark, data_dir, "api_responses")
-    for name, batch in in_order_of_arrival(api_responses, "fetch_id").items():
-        figures.merge(batch, name)
+    merge_backlog(read_payloads(spark, data_dir, "api_responses"), "fetch_id", figures)
     return figures.read()
 
 

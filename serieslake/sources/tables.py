@@ -163,6 +163,11 @@ class MergeTable(_KeyedTable):
             self._write_change(commit, latest.to(self._schema))
         return self._scan([commit], self._schema)
 
+    def batches(self) -> set[str]:
+        """The names of the batches that were merged to their end."""
+        named = (commit for commit in self._commits() if commit.batch)
+        return {commit.batch for commit in named if self._is_complete(commit)}
+
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of `keys`, which has some or all of the key columns.
 

@@ -74,10 +74,11 @@ def test_a_stopped_run_keeps_its_writes_and_the_next_catches_up(spark, site, sto
         return run_in_order(runs, LIVE_WEB, store, str(root.parent / "ledger"))
 
     site.publish({"c": b"1", "b": None, "a": b"3"})
-    run_on(3)
+    assert run_on(3).first().error.startswith("FileNotFoundError")
     assert stored_files(root) == {"1/m/c": b"1"}
     site.publish({"c": b"1", "b": b"2", "a": b"3"})
-    assert_rows(run_on(4), [(1, date(2025, 3, 3), 3, 1, "b"), (1, date(2025, 3, 4), 3, 2, None)])
+    ledger = run_on(4).drop("error")
+    assert_rows(ledger, [(1, date(2025, 3, 3), 3, 1, "b"), (1, date(2025, 3, 4), 3, 2, None)])
     assert logged_keys(root) == ["m/a", "m/b", "m/c"]
 
 

@@ -1,7 +1,7 @@
 """What the loading jobs store beside their results. The bad input is made up for the tests."""
 
 from serieslake.plans.loading import queries
-from serieslake.plans.loading.batches import in_order_of_arrival
+from serieslake.plans.loading.batches import merge_backlog
 from serieslake.plans.loading.observations import CurrentObservations, validate
 from serieslake.plans.loading.population import PopulationFigures, unwrap_responses
 from serieslake.plans.loading.series_files import SeriesTable
@@ -30,21 +30,33 @@ def test_a_late_or_repeated_batch_does_not_undo_a_revision(spark, tmp_path):
     assert_rows(current.quarantine.read(), late[1:])
 
 
-def test_batches_cover_every_id_once(spark):
+class RecordingTarget(dict):
+    def merge(self, rows, batch):
+        self[batch] = rows.collect()
+
+    def batches(self):
+        return set(self)
+
+
+def test_batches_cover_every_id_once_as_the_input_grows(spark):
     ids = [(-(2**63),), (-1,), (0,), (0,), (2**63 - 1,)]
-    batches = in_order_of_arrival(spark.createDataFrame(ids, "id bigint"), "id")
-    assert len(batches) == 3
-    assert_rows([row for batch in batches.values() for row in batch.collect()], ids)
+    target = RecordingTarget()
+    for arrived in (ids[:2], ids, ids):
+        merge_backlog(spark.createDataFrame(arrived, "id bigint"), "id", target)
+    assert len(target) == 6
+    assert_rows([row for batch in target.values() for row in batch], ids)
 
 
-def test_a_stopped_load_resumes_with_the_batches_that_are_missing(spark, data_set, tmp_path):
+def test_a_stopped_load_resumes_with_only_the_rows_that_are_missing(spark, data_set, tmp_path):
     data_dir = data_set("awkward-4")
     with stopping_at(PopulationFigures, "merge", after_calls=2):
         queries.population_upsert(spark, data_dir, str(tmp_path))
-    assert not PopulationFigures(spark, str(tmp_path)).read().isEmpty()
+    finished = set(tmp_path.iterdir())
+    loaded_ids = [row.fetch_id for row in PopulationFigures(spark, str(tmp_path)).read().collect()]
     resumed = queries.population_upsert(spark, data_dir, str(tmp_path))
     assert_rows(resumed, loading.population_upsert(tables.load(data_dir)))
-    assert len(list(tmp_path.iterdir())) == 3
+    later = spark.read.parquet(*map(str, set(tmp_path.iterdir()) - finished))
+    assert min(row.fetch_id for row in later.collect()) > max(loaded_ids)
 
 
 def test_unusable_responses_are_set_aside_with_their_body_and_a_reason(spark, tmp_path):

@@ -53,6 +53,12 @@ def test_a_failed_request_shows_in_the_status_after_the_work_is_done(
     assert_rows(Table(spark, str(tmp_path / "out" / "best_years")).read(), [(1, "A", 2014, 100.25)])
 
 
+def test_with_a_ledger_the_mirror_stops_at_a_failed_file(ingest, site, tmp_path):
+    site.publish({"first.txt": b"1", "gone.txt": None, "s.data.0": SERIES})
+    assert ingest("mirror", "--ledger", tmp_path / "ledger") == 1
+    assert stored_files(tmp_path / "store") == {"1/m/first.txt": b"1"}
+
+
 def test_a_query_keeps_its_tables_and_saves_its_rows(spark, run, data_set, tmp_path):
     folders = ["--out", tmp_path / "out", "--result", tmp_path / "rows"]
     assert run("query", "object_digest_manifest", "--data", data_set("sf0.001"), *folders) == 0
