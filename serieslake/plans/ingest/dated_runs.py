@@ -44,12 +44,12 @@ def run_in_order(runs: DataFrame, web: Web, store: ObjectStore, ledger_path: str
     ledger = MergeTable(runs.sparkSession, ledger_path, _LEDGER_SCHEMA, _RUN)
     listings = mirror.fetch_listings(_not_yet_run(runs, ledger.read()), web)
     with Folder.temporary(runs.sparkSession, "dated-runs") as scratch:
-        fetched = stage_in(web.files.fetch(mirror.listed_files(listings)), scratch / "fetched")
+        fetched = stage_in(_fetch_files(listings, web, store), scratch / "fetched")
         stops = stage_in(_first_failures(fetched), scratch / "stops")
         reached = fetched.join(stops, _RUN, "left").where(
             F.col("stop_pos").isNull() | (F.col("pos") < F.col("stop_pos"))
         )
-        changes = stage_in(_changes_per_file(reached, store), scratch / "changes")
+        changes = stage_in(_changes_per_file(reached), scratch / "changes")
         mirror.put_files(_last_versions(spread(fetched, OBJECT_KEY), changes), store)
 
         writes = changes.select("site_id", F.inline("changes"))
@@ -63,19 +63,6 @@ def run_in_order(runs: DataFrame, web: Web, store: ObjectStore, ledger_path: str
     return ledger.read()
 
 
-def _first_failures(fetched: DataFrame) -> DataFrame:
-    failed = fetched.where(F.col("error").isNotNull()).select(*_RUN, "pos", "name", "error")
-    return top_row(failed, _RUN, [F.asc("pos")]).toDF(*_RUN, "stop_pos", "stopped_on", "stop_error")
-
-
-def _last_versions(fetched: DataFrame, changes: DataFrame) -> DataFrame:
-    """The fetched files that end their key's changes, unless the store holds them already."""
-    last = F.try_element_at("changes", F.lit(-1))
-    outdated = changes.where(last.isNotNull() & ~last["md5"].eqNullSafe(F.col("stored_md5")))
-    wanted = outdated.select(*OBJECT_KEY, last["run_date"].alias("run_date"))
-    return fetched.join(wanted, wanted.columns, "left_semi")
-
-
 def _not_yet_run(runs: DataFrame, ledger: DataFrame) -> DataFrame:
     finished = ledger.groupBy("site_id").agg(F.max("run_date").alias("last_run"))
     return (
@@ -85,9 +72,24 @@ def _not_yet_run(runs: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def _changes_per_file(reached: DataFrame, store: ObjectStore) -> DataFrame:
+def _fetch_files(listings: DataFrame, web: Web, store: ObjectStore) -> DataFrame:
+    """Fetch every listed file, but keep its content only if the store holds something else."""
+    files = mirror.listed_files(listings)
+    # Spark cannot tell how many files the listings unfold to, so it must not broadcast them.
+    stored = store.describe(files.select(*OBJECT_KEY).distinct()).hint("merge")
+    fetched = web.files.fetch(files.join(stored, list(OBJECT_KEY)))
+    is_stored = F.col("md5").eqNullSafe(F.col("stored_md5"))
+    return fetched.withColumn("content", F.when(~is_stored, F.col("content")))
+
+
+def _first_failures(fetched: DataFrame) -> DataFrame:
+    failed = fetched.where(F.col("error").isNotNull()).select(*_RUN, "pos", "name", "error")
+    return top_row(failed, _RUN, [F.asc("pos")]).toDF(*_RUN, "stop_pos", "stopped_on", "stop_error")
+
+
+def _changes_per_file(reached: DataFrame) -> DataFrame:
     """For each key, its `changes`: the dates and digests at which its content became another."""
-    copies = reached.groupBy(*OBJECT_KEY).agg(
+    copies = reached.groupBy(*OBJECT_KEY, "stored_md5").agg(
         F.sort_array(F.collect_list(F.struct("run_date", "md5"))).alias("one_per_day")
     )
     changes = F.filter(
@@ -96,4 +98,12 @@ def _changes_per_file(reached: DataFrame, store: ObjectStore) -> DataFrame:
             copy["md5"], F.coalesce(F.get("one_per_day", day - 1)["md5"], F.col("stored_md5"))
         ),
     )
-    return store.describe(copies).select(*OBJECT_KEY, "stored_md5", changes.alias("changes"))
+    return copies.select(*OBJECT_KEY, "stored_md5", changes.alias("changes"))
+
+
+def _last_versions(fetched: DataFrame, changes: DataFrame) -> DataFrame:
+    """The fetched files that end their key's changes, unless the store holds them already."""
+    last = F.try_element_at("changes", F.lit(-1))
+    outdated = changes.where(last.isNotNull() & ~last["md5"].eqNullSafe(F.col("stored_md5")))
+    wanted = outdated.select(*OBJECT_KEY, last["run_date"].alias("run_date"))
+    return fetched.dropna(subset=["content"]).join(wanted, wanted.columns, "left_semi")

@@ -19,15 +19,45 @@ from serieslake.plans.audits.downloads import FILE_KEY, good_digests
 _PRIOR_WEIGHT = 4
 
 
+def forecast_next_run(file_downloads: DataFrame) -> DataFrame:
+    """Each file's `probability` of having changed by the next run, learnt from all days so far."""
+    files = _with_probability(_histories(file_downloads))
+    return files.select(*FILE_KEY, F.col("last_day").alias("last_seen"), "probability")
+
+
 def forecast_last_day(file_downloads: DataFrame) -> DataFrame:
-    """The `probability` of a change on the last recorded day, learnt from the days before it.
+    """Try the model out: the `probability` of a change on the last day, learnt from those before.
 
     There is one row per file that was downloaded on that day and earlier, and `changed` tells
     what came true.
     """
-    downloads = good_digests(file_downloads)
-    histories = per_key(downloads, FILE_KEY, _histories, counted_on=file_downloads)
-    files = _with_last_day_held_out(stage(histories, "change-history"))
+    files = _with_probability(_with_last_day_held_out(_histories(file_downloads)))
+    return files.where(F.col("changed").isNotNull()).select(*FILE_KEY, "changed", "probability")
+
+
+def _histories(file_downloads: DataFrame) -> DataFrame:
+    """Per file: its `changes` in so many `days`, its `last_day`, and whether it `changed` then."""
+    previous = F.lag("md5").over(Window.partitionBy(*FILE_KEY).orderBy("day"))
+
+    def count_changes(downloads: DataFrame) -> DataFrame:
+        return (
+            latest_row(downloads, [*FILE_KEY, "day"], responses.FETCH_ORDER)
+            .withColumn("changed", F.col("md5") != previous)
+            .groupBy(*FILE_KEY)
+            .agg(
+                F.count_if("changed").alias("changes"),
+                F.count("changed").alias("days"),
+                F.max("day").alias("last_day"),
+                F.max_by("changed", "day").alias("changed"),
+            )
+        )
+
+    dated = good_digests(file_downloads).withColumn("day", F.to_date("fetched_at"))
+    histories = per_key(dated, FILE_KEY, count_changes, counted_on=file_downloads)
+    return stage(histories.withColumn("kind", _kind(F.col("url"))), "change-history")
+
+
+def _with_probability(files: DataFrame) -> DataFrame:
     everything = _smoothed(F.sum("changes"), F.sum("days"), F.lit(0.5))
     kinds = (
         files.groupBy("kind")
@@ -36,29 +66,7 @@ def forecast_last_day(file_downloads: DataFrame) -> DataFrame:
     )
     kind_rate = _smoothed(F.col("kind_changes"), F.col("kind_days"), F.col("overall"))
     probability = _smoothed(F.col("changes"), F.col("days"), kind_rate)
-    return (
-        files.where(F.col("changed").isNotNull())
-        .join(stage(kinds, "change-rates"), "kind")
-        .select(*FILE_KEY, "changed", probability.alias("probability"))
-    )
-
-
-def _histories(downloads: DataFrame) -> DataFrame:
-    """Per file: its `changes` in so many `days`, its `last_day`, and whether it `changed` then."""
-    dated = downloads.withColumn("day", F.to_date("fetched_at"))
-    previous = F.lag("md5").over(Window.partitionBy(*FILE_KEY).orderBy("day"))
-    return (
-        latest_row(dated, [*FILE_KEY, "day"], responses.FETCH_ORDER)
-        .withColumn("changed", F.col("md5") != previous)
-        .groupBy(*FILE_KEY)
-        .agg(
-            F.count_if("changed").alias("changes"),
-            F.count("changed").alias("days"),
-            F.max("day").alias("last_day"),
-            F.max_by("changed", "day").alias("changed"),
-        )
-        .withColumn("kind", _kind(F.col("url")))
-    )
+    return files.join(stage(kinds, "change-rates"), "kind").withColumn("probability", probability)
 
 
 def _with_last_day_held_out(histories: DataFrame) -> DataFrame:

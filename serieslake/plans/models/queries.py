@@ -40,6 +40,11 @@ def file_change_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_forecast.forecast_last_day(read_table(spark, data_dir, "file_downloads"))
 
 
+def next_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's probability of having changed by the coming run, to order its fetches by."""
+    return change_forecast.forecast_next_run(read_table(spark, data_dir, "file_downloads"))
+
+
 def series_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series with its cluster of similar yearly paths and the best years of both."""
     return shapes.shape_clusters(read_table(spark, data_dir, "observations"))

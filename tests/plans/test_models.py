@@ -8,7 +8,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from serieslake.plans.models.change_forecast import forecast_last_day
+from serieslake.plans.models.change_forecast import forecast_last_day, forecast_next_run
 from serieslake.plans.models.profiles import distinct_counts, value_quantiles
 from serieslake.plans.models.quarterly_forecast import forecast_year
 from serieslake.plans.models.shapes import shape_clusters
@@ -125,6 +125,14 @@ def test_change_probabilities_do_not_depend_on_the_day_they_predict(spark):
     assert forecast({"busy": "ababb", "calm": "aaaab", **others})[1] == probabilities
 
 
+def test_the_forecast_made_the_day_before_is_the_one_that_was_tried_out(spark, data_set):
+    downloads = read_table(spark, data_set("awkward-0"), "file_downloads")
+    tried = forecast_last_day(downloads).drop("changed")
+    made = forecast_next_run(downloads.where("day(fetched_at) < 9")).drop("last_seen")
+    assert 0 < tried.count() <= made.count()
+    assert_rows(made.join(tried, ["site_id", "url"], "left_semi"), tried)
+
+
 def test_clusters_follow_shapes_and_not_units(spark):
     draw, years, peaks = random.Random(0), range(2005, 2025), (2005, 2014, 2024)
     cells = [

@@ -1,9 +1,11 @@
 """The commands, from their arguments to their files and exit status. The site is made up."""
 
 import json
+from pathlib import Path
 
 import pytest
 
+from serieslake.catalog import QUERIES, STORING_QUERIES
 from serieslake.cli import main
 from serieslake.sources.tables import Table
 from tests.support.compare import assert_rows
@@ -71,3 +73,9 @@ def test_a_query_that_keeps_nothing_takes_no_folder(run, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("query", "listing_links", "--data", tmp_path, "--out", tmp_path)
     assert "keeps no tables" in capsys.readouterr().err
+
+
+def test_the_readme_lists_every_query_and_marks_those_that_store():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert {name for name in QUERIES if f"`{name}`" in readme} == set(QUERIES)
+    assert {name for name in QUERIES if f"`{name}`\\*" in readme} == set(STORING_QUERIES)

@@ -32,6 +32,7 @@ ESTIMATES = {
     "approx_series_counts",
     "approx_value_quantiles",
     "file_change_forecast",
+    "next_run_changes",
     "series_forecast",
     "series_shape_clusters",
 }
