@@ -81,7 +81,7 @@ def crawl(sites: DataFrame, listing_pages: DataFrame) -> DataFrame:
         .join(pages, _PAGE, "left")
         .select(
             *_PAGE,
-            F.col("depth").cast("int"),
+            "depth",
             F.col("files").isNotNull().alias("readable"),
             F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
         )
@@ -92,12 +92,13 @@ def _readable_folders(sites: DataFrame, listing_pages: DataFrame) -> DataFrame:
     """Each readable page with its number of `files` and the site's `folders` that it links to."""
     to_folders = F.array_distinct(F.filter("links", lambda link: link.endswith("/")))
     resolved = F.transform(to_folders, lambda link: urls.resolve(F.col("url"), link))
-    inside = F.filter(resolved, lambda folder: folder.startswith(F.col("base_url")))
+    inside = F.filter("folders", lambda folder: folder.startswith(F.col("base_url")))
     files = F.array_size(markup.file_names(F.col("links")))
     return (
         latest_row(listing_pages, _PAGE, responses.FETCH_ORDER)
         .where(responses.is_good("html"))
-        .select(*_PAGE, markup.hrefs("html").alias("links"))
+        .withColumn("links", markup.hrefs("html"))
+        .select(*_PAGE, files.alias("files"), resolved.alias("folders"))
         .join(sites.select("site_id", "base_url"), "site_id")
-        .select(*_PAGE, files.alias("files"), inside.alias("folders"))
+        .select(*_PAGE, "files", inside.alias("folders"))
     )

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from serieslake.operators.ranking import latest_row
 from serieslake.operators.skew import per_key
 from serieslake.operators.timelines import Timeline, along_timelines
-from serieslake.sources.observations import OBSERVATION_KEY, RELEASE_ORDER, has_value, keyed
+from serieslake.sources.observations import (
+    OBSERVATION_KEY,
+    RELEASE_ORDER,
+    cleaned,
+    has_value,
+    keyed,
+)
 
 _RELEASE = ("site_id", "released_at")
 
@@ -62,7 +68,7 @@ def revision_sizes(observations: DataFrame) -> DataFrame:
         )
 
     numbers = keyed(observations).where(has_value())
-    return per_key(numbers, ["series_id"], summarise, counted_on=keyed(observations))
+    return per_key(numbers, ["series_id"], summarise, counted_on=cleaned(observations))
 
 
 def conflicts(observations: DataFrame) -> DataFrame:

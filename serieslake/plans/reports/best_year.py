@@ -144,7 +144,7 @@ def at_quarter_ends(observations: DataFrame) -> DataFrame:
         )
         return top_line(candidates, ["series_id", "quarter"])
 
-    reports = per_key(keyed(dated), _SERIES, top_lines)
+    reports = per_key(keyed(dated), _SERIES, top_lines, counted_on=cleaned(observations))
     return reports.select(times.quarter_end("quarter").alias("as_of"), "series_id", "year", "value")
 
 

@@ -56,7 +56,13 @@ def per_series(observations: DataFrame, job: Job, hot_job: Job | None = None) ->
     def on_current(step: Job) -> Job:
         return lambda lines: step(current(lines).select(*OBSERVATION_KEY, "value"))
 
-    return per_key(keyed(observations), ["series_id"], on_current(job), on_current(hot_job or job))
+    return per_key(
+        keyed(observations),
+        ["series_id"],
+        on_current(job),
+        on_current(hot_job or job),
+        counted_on=cleaned(observations),
+    )
 
 
 def has_series_and_year() -> Column:
