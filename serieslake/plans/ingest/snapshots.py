@@ -36,11 +36,12 @@ def snapshot_apis(endpoints: DataFrame, web: Web, store: ObjectStore) -> Snapsho
     requests = endpoints.select(
         "site_id", F.col("api_url").alias("url"), F.col("snapshot_key").alias("object_key")
     )
-    body = F.try_validate_utf8(F.col("content").cast("string"))
+    body = F.col("body")
     data = F.when(documents.envelope_records(body).isNotNull(), documents.envelope_data(body))
     unusable = F.col("content").isNull()
     unwrapped = (
         web.api.fetch(requests)
+        .withColumn("body", F.try_validate_utf8(F.col("content").cast("string")))
         .withColumn("content", data.cast("binary"))
         .select(
             *requests.columns,

@@ -30,6 +30,7 @@ SERIES_COLUMNS = {
 # The blank lines at the top of a file, and the header after them.
 _TOP = r"\A((?: *+\n)*+)([^\n]*+)"
 
+# The most lines of one file that a task parses in one piece.
 _BLOCK_LINES = 1000
 _BLOCK = rf"(?:[^\n]*+\n){{1,{_BLOCK_LINES}}}+"
 
@@ -86,7 +87,7 @@ def file_cells(files: DataFrame) -> DataFrame:
     kept = [name for name in files.columns if name != "content"]
     lines = _split_lines(_with_header(files), [*kept, "_names"])
     cell = F.when(F.col("line_no") > F.col("_header_no"), F.get("_cells", F.col("pos")))
-    return lines.select("*", F.posexplode("_names").alias("pos", "column_name")).select(
+    return lines.select("*", F.posexplode_outer("_names").alias("pos", "column_name")).select(
         *kept, "pos", "column_name", cell.alias("cell")
     )
 
@@ -125,11 +126,10 @@ def _with_header(files: DataFrame) -> DataFrame:
     """Add each file's `_text`, the `_names` in its header and that line's number, `_header_no`."""
     text = F.replace(F.make_valid_utf8(F.col("content").cast("string")), F.lit("\r\n"), F.lit("\n"))
     names = F.split(F.regexp_extract("_text", _TOP, 2), "\t")
+    # Were this nullable, Spark would add a null check that decodes every file a second time.
+    header_no = F.zeroifnull(F.size(F.split(F.regexp_extract("_text", _TOP, 1), "\n")))
     return files.withColumn("_text", text).withColumns(
-        {
-            "_names": F.transform(names, lambda name: F.trim(name)),
-            "_header_no": F.size(F.split(F.regexp_extract("_text", _TOP, 1), "\n")),
-        }
+        {"_names": F.transform(names, lambda name: F.trim(name)), "_header_no": header_no}
     )
 
 

@@ -86,14 +86,14 @@ def figures(rows: DataFrame, integer_nations: bool = True) -> DataFrame:
         is_string = documents.was_string(record, member, typed[column])
         return F.when(is_integer | is_string, typed[column]).alias(column)
 
-    figure = F.struct(
-        identifier("ID Nation", "id_nation", integer_nations),
-        identifier("Year", "year", integers=True),
-        typed["population"].alias("population"),
-    )
     return (
         rows.select(*kept, F.posexplode_outer("records").alias("pos", "record"))
         .withColumn("typed", once(typed_record(record)))
-        .select(*kept, "pos", figure.alias("figure"))
-        .select(*kept, "pos", "figure.*")
+        .select(
+            *kept,
+            "pos",
+            identifier("ID Nation", "id_nation", integer_nations),
+            identifier("Year", "year", integers=True),
+            "typed.population",
+        )
     )

@@ -8,13 +8,14 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from serieslake.plans.models import sql
 from serieslake.plans.models.change_forecast import forecast_last_day, forecast_next_run
 from serieslake.plans.models.profiles import distinct_counts, value_quantiles
 from serieslake.plans.models.quarterly_forecast import forecast_year
 from serieslake.plans.models.shapes import shape_clusters
 from serieslake.sources.lake import read_table
 from serieslake.sources.observations import QUARTERS
-from serieslake.sources.sql import CLEANED, GOOD_DOWNLOADS, KEYED
+from serieslake.sources.sql import CLEANED, KEYED
 from tests.support.compare import assert_rows
 from tests.support.tables import frame, march, run_sql
 
@@ -73,6 +74,15 @@ def test_forecasts_follow_drift_and_season_past_a_slip_and_do_not_peek(spark):
     assert_rows(forecast_year(observations(spark, cells)), expected)
 
 
+@pytest.mark.parametrize("name", ["sf0.01", "awkward-0"])
+def test_forecasts_stand_beside_the_right_facts(spark, data_set, name):
+    data_dir = data_set(name)
+    quarters = forecast_year(read_table(spark, data_dir, "observations"))
+    assert_rows(quarters.drop("forecast"), run_sql(data_dir, sql.QUARTERS_TO_FORECAST)[1])
+    files = forecast_last_day(read_table(spark, data_dir, "file_downloads"))
+    assert_rows(files.drop("probability"), run_sql(data_dir, sql.LAST_DAY_CHANGES)[1])
+
+
 def test_forecasts_are_finite_whatever_the_history(spark):
     huge = ["9" * 308, "-" + "9" * 308, "9" * 400, "0"]
     cells = [("huge", year, *cell) for year in (2022, 2023) for cell in zip(QUARTERS, huge)]
@@ -90,18 +100,7 @@ def test_forecasts_beat_the_last_value_on_a_held_out_year(spark, data_set):
 
 def test_change_probabilities_beat_the_overall_rate_on_a_held_out_day(spark, data_set):
     data_dir = data_set("sf0.1")
-    earlier_rate = f"""
-    WITH {GOOD_DOWNLOADS}, daily AS (
-        SELECT site_id, url, CAST(fetched_at AS DATE) AS day,
-               last(md5 ORDER BY fetched_at, fetch_id) AS md5
-        FROM good_downloads GROUP BY 1, 2, 3
-    ), examples AS (
-        SELECT md5 <> lag(md5) OVER (PARTITION BY site_id, url ORDER BY day) AS changed
-        FROM daily QUALIFY day < max(day) OVER ()
-    )
-    SELECT avg(CAST(changed AS INTEGER)) FROM examples
-    """
-    _, [(rate,)] = run_sql(data_dir, earlier_rate)
+    _, [(rate,)] = run_sql(data_dir, sql.EARLIER_CHANGE_RATE)
     rows = forecast_last_day(read_table(spark, data_dir, "file_downloads")).collect()
     assert len(rows) >= 1000 and all(0 <= row.probability <= 1 for row in rows)
     error = fmean((row.probability - row.changed) ** 2 for row in rows)

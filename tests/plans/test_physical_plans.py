@@ -6,6 +6,7 @@ import pytest
 
 from serieslake.catalog import QUERIES
 from serieslake.plans.reports import best_year, population
+from serieslake.sources.delimited import file_cells, series_lines
 from serieslake.sources.lake import read_table, read_tables
 from serieslake.sources.observations import current, keyed
 from tests.support.compare import plan_of
@@ -61,3 +62,8 @@ def test_without_hot_keys_a_job_of_several_steps_shuffles_once(spark, data_dir,
 @pytest.mark.parametrize("name", ["fetch_outages", "host_reliability"])
 def test_audits_of_requests_read_no_payloads(spark, data_dir, name):
     assert not re.search(r"\b(html|content|body)#", plan_of(QUERIES[name](spark, data_dir)))
+
+
+@pytest.mark.parametrize("read", [series_lines, file_cells])
+def test_a_file_is_decoded_once(spark, data_dir, read):
+    assert plan_of(read(read_table(spark, data_dir, "stored_objects"))).count("makeValid") == 1
