@@ -7,41 +7,53 @@ pass at hand.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.folders import Folder, scratch_folder
 from serieslake.operators.joins import with_group_total
-from serieslake.operators.staging import stage, stage_in
+from serieslake.operators.staging import stage
+
+# A search takes this many steps, of one shuffle each, before it stages them and checks for its end.
+_STEPS_PER_PASS = 4
 
 
 def breadth_first(starts: DataFrame, nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Every `node` reachable from those in `starts`, with the fewest steps to it as `depth`.
 
-    `nodes` has at most one row per node, with the array of `targets` that it leads to. A pass is
-    one aggregation in which the arrivals meet the nodes that still wait. A node stops waiting when
-    it is first reached, so passes shrink and cycles end.
+    `nodes` has at most one row per node, with the array of `targets` that it leads to. A node
+    passes its depth on to its targets when it is first reached and then forgets them, so cycles
+    end. The search is over when no reached node has targets left.
     """
-    spark, keys = starts.sparkSession, [*scope, "node"]
-    folder = Folder(spark, scratch_folder(spark, "levels"))
-    is_reached = F.col("depth").isNotNull()
-    waiting, arrivals = nodes.select(*keys, "targets"), starts.select(keys)
-    for depth in itertools.count():
-        met = (
-            arrivals.withColumn("depth", F.lit(depth))
-            .unionByName(waiting, allowMissingColumns=True)
-            .groupBy(keys)
-            .agg(F.max("targets").alias("targets"), F.max("depth").alias("depth"))
-        )
-        level = stage_in(met, folder / str(depth))
-        waiting = level.where(~is_reached)
-        arrivals = level.where(is_reached).select(*scope, F.explode("targets").alias("node"))
-        if arrivals.isEmpty():
-            levels = spark.read.schema(level.schema).parquet(folder.uri, recursiveFileLookup=True)
-            return levels.where(is_reached).groupBy(keys).agg(F.min("depth").alias("depth"))
+    keys, is_reached = [*scope, "node"], F.col("depth").isNotNull()
+    origins = starts.select(*keys, F.lit(0).alias("depth"))
+    known = origins.unionByName(nodes.select(*keys, "targets"), allowMissingColumns=True)
+    state = _one_row_per_node(known, scope)
+    while True:
+        for _ in range(_STEPS_PER_PASS):
+            state = _one_row_per_node(_visit_targets(state, scope), scope)
+        state = stage(state, "search")
+        if state.where(is_reached & (F.array_size("targets") > 0)).isEmpty():
+            return state.where(is_reached).drop("targets")
+
+
+def _visit_targets(state: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Keep every node, and turn the targets of the reached ones into rows of their own."""
+
+    def row(node: Column, targets: Column, depth: Column) -> Column:
+        return F.struct(node.alias("node"), targets.alias("targets"), depth.alias("depth"))
+
+    depth, targets = F.col("depth"), F.col("targets")
+    itself = row(F.col("node"), F.when(depth.isNull(), targets), depth)
+    visited = F.coalesce(F.when(depth.isNotNull(), targets), F.array())
+    visits = F.transform(visited, lambda target: row(target, F.lit(None), depth + 1))
+    return state.select(*scope, F.inline(F.concat(F.array(itself), visits)))
+
+
+def _one_row_per_node(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+    by_node = rows.groupBy(*scope, "node")
+    return by_node.agg(F.max("targets").alias("targets"), F.min("depth").alias("depth"))
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

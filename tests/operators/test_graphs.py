@@ -20,6 +20,16 @@ def test_depth_is_the_shortest_way(spark):
     assert_rows(reached, depths)
 
 
+def test_a_search_goes_on_for_as_many_passes_as_it_takes(spark):
+    ring = [(node, [(node + 1) % 14, 0]) for node in range(14)]
+    reached = breadth_first(
+        spark.createDataFrame([(0,)], "node int"),
+        spark.createDataFrame(ring, "node int, targets array<int>"),
+        scope=[],
+    )
+    assert_rows(reached, [(node, node) for node in range(14)])
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(0).sample(range(200), 200)
     edges = [(1, source, target) for source, target in zip(chain, chain[1:])]
