@@ -7,6 +7,7 @@ own, so an object is named by `site_id` and `object_key`. Times are UTC. Ids fol
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from serieslake.operators.tasks import spread, task_count
 
@@ -65,11 +66,19 @@ def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_sites(spark: SparkSession, path: str) -> DataFrame:
-    """The sites' settings, from Parquet or from a `.json` file with an array of objects."""
+    """The sites' settings, from Parquet or from a `.json` file with an array of objects.
+
+    They are often written by hand, so a missing setting or a repeated `site_id` is refused.
+    """
     reader = spark.read.schema(SCHEMAS["sites"])
-    if path.endswith(".json"):
-        return reader.json(path, multiLine=True, mode="FAILFAST")
-    return reader.parquet(path)
+    is_json = path.endswith(".json")
+    sites = reader.json(path, multiLine=True, mode="FAILFAST") if is_json else reader.parquet(path)
+    unset = F.concat_ws(", ", *(F.when(F.isnull(name), name) for name in sites.columns))
+    if site := sites.select("site_id", unset.alias("unset")).where(F.col("unset") != "").first():
+        raise ValueError(f"Site {site.site_id} in {path} lacks {site.unset}.")
+    if site := sites.groupBy("site_id").count().where(F.col("count") > 1).first():
+        raise ValueError(f"Site {site.site_id} is listed more than once in {path}.")
+    return sites
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
