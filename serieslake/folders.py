@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,11 +73,12 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not is_local(spark):
+    folder = spark.conf.get(_CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_local(spark):
         raise RuntimeError(f"Set {_CHECKPOINT_DIR} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="serieslake-"))
-    return context.getCheckpointDir()
+    return folder or _folder_of_local_session()
+
+
+@cache
+def _folder_of_local_session() -> str:
+    return tempfile.mkdtemp(prefix="serieslake-")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.operators.joins import with_group_total
-from serieslake.operators.staging import stage
+from serieslake.operators.staging import stage, staging_area
 
 # A search takes this many steps, of one shuffle each, before it stages them and checks for its end.
 _STEPS_PER_PASS = 4
@@ -68,11 +68,11 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         F.greatest("source", "target").alias("node"),
         F.least("source", "target").alias("neighbour"),
     )
-    links = stage(links.distinct(), "links")
-    while not _are_stars(links, scope):
-        links = stage(_large_star(links, scope), "links")
-        links = stage(_small_star(links, scope), "links")
-    return links.withColumnRenamed("neighbour", "component")
+    with staging_area(edges.sparkSession, "links") as keep:
+        links = keep(links.distinct())
+        while not _are_stars(links, scope):
+            links = keep(_small_star(keep(_large_star(links, scope)), scope))
+        return stage(links.withColumnRenamed("neighbour", "component"), "components")
 
 
 def _large_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -35,6 +35,25 @@ def lookup_join(
     return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    salt_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join `rows`, of which one key may hold any share, to a lookup of any size.
+
+    The rows of a key are parted by the columns `salt_by`, and its few lookup rows are copied only
+    to the parts that exist. So a rare key costs next to nothing, and no setting of the session is
+    relied on. `how` is `inner` or a kind of left join. The keys of `rows` are read twice.
+    """
+    salts = shuffle_task_count(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(salts)))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_group_total(
     rows: DataFrame,
     keys: Sequence[str],

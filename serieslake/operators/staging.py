@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from serieslake.folders import Folder, scratch_folder
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
     """Compute the rows once, keep them on shared storage and continue from there.
@@ -27,6 +30,13 @@ def staged(rows: DataFrame, name: str) -> Iterator[DataFrame]:
         yield stage_in(rows, folder)
 
 
+@contextmanager
+def staging_area(spark: SparkSession, name: str) -> Iterator[Stage]:
+    """A function that stages any number of tables, all of which are removed after the block."""
+    with Folder.temporary(spark, name) as area:
+        yield lambda rows: stage_in(rows, area / uuid.uuid4().hex)
+
+
 def stage_in(rows: DataFrame, folder: Folder) -> DataFrame:
     """`stage` into an empty folder of the caller's choice."""
     folder.write(rows)

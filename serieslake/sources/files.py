@@ -31,6 +31,30 @@ def read_uri(uri: str) -> bytes:
     return _read(*_open(uri))
 
 
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path of a folder, from its URI as Hadoop spells it."""
+    return _open(quote(uri, safe="/:@"))
+
+
+def write_whole(
+    files: fs.FileSystem, path: str, content: bytes, content_type: str | None = None
+) -> None:
+    """Create or overwrite a file. Readers see the old bytes or the new, never a part."""
+    if files.type_name in _OBJECT_STORES:
+        _write(files, path, content, content_type)
+        return
+    folder = posixpath.dirname(path)
+    files.create_dir(folder)
+    draft = f"{folder}/.{uuid.uuid4().hex}.part"
+    try:
+        _write(files, draft, content, content_type)
+        files.move(draft, path)
+    except OSError:
+        if files.get_file_info(draft).is_file:
+            files.delete_file(draft)
+        raise
+
+
 class FileTree:
     """Objects as files at `<root>/objects/<site_id>/<object_key>`.
 
@@ -59,15 +83,15 @@ class FileTree:
         path = self._exact_path(site_id, key)
         if path:
             try:
-                return self._write_path(path, content, content_type)
+                return write_whole(self._root[0], path, content, content_type)
             except OSError:
                 if not self._is_obstructed(path):
                     raise
-        return self._write_path(self._escaped_path(site_id, key), content, content_type)
+        return write_whole(self._root[0], self._escaped_path(site_id, key), content, content_type)
 
     @cached_property
     def _root(self) -> tuple[fs.FileSystem, str]:
-        return _open(quote(self._root_uri, safe="/:@"))
+        return open_folder(self._root_uri)
 
     def _exact_path(self, site_id: int, key: str) -> str | None:
         path = f"{self._root[1]}/objects/{site_id}/{key}"
@@ -87,22 +111,6 @@ class FileTree:
         is_folder = files.get_file_info(path).type == fs.FileType.Directory
         return is_folder or any(parent.is_file for parent in parents)
 
-    def _write_path(self, path: str, content: bytes, content_type: str | None) -> None:
-        files, _ = self._root
-        if files.type_name in _OBJECT_STORES:
-            _write(files, path, content, content_type)
-            return
-        folder = posixpath.dirname(path)
-        files.create_dir(folder)
-        draft = f"{folder}/.{uuid.uuid4().hex}.part"
-        try:
-            _write(files, draft, content, content_type)
-            files.move(draft, path)
-        except OSError:
-            if files.get_file_info(draft).is_file:
-                files.delete_file(draft)
-            raise
-
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, colon, rest = uri.partition(":")
