@@ -13,20 +13,28 @@ from serieslake.operators.tasks import shuffle_task_count
 MAX_BROADCAST_ROWS = 500_000
 
 
+def fits_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Count whether a table of fixed-width columns is small enough to send to every executor."""
+    return lookup.limit(max_rows + 1).count() <= max_rows
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Left-join `rows`, which may be a stream, to a static table of fixed-width columns.
 
     The lookup is counted first and broadcast if it is small, so that `rows` are not shuffled.
     Beyond that size each key is salted over all tasks, since a key such as the year has only a
-    few values.
+    few values. For a lookup of many keys give `salt_by`, which makes that a `salted_join`.
     """
-    if lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if fits_broadcast(lookup, max_broadcast_rows):
         return rows.join(F.broadcast(lookup), list(keys), "left")
+    if salt_by:
+        return salted_join(rows, lookup, keys, salt_by, "left")
     salts = shuffle_task_count(rows.sparkSession)
     # The partition number parts identical rows, and a task that is retried gets the same salts.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
