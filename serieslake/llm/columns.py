@@ -27,3 +27,19 @@ def whole_row() -> Column:
 def quoted(rows: DataFrame) -> list[Column]:
     """All columns, including those with dots or backticks in their names."""
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+
+
+def document_key(digest: Column | None = None) -> Column:
+    """The column `document`, which orders rows by id, null last, and then by a hash of the text."""
+    digest = F.xxhash64("text") if digest is None else digest
+    doc_id = F.col("doc_id").cast("long")
+    parts = doc_id.isNull().alias("lacks_id"), doc_id.alias("doc_id"), digest.alias("digest")
+    return F.struct(*parts).alias("document")
+
+
+def with_new_text(rows: DataFrame, text: Column, length_column: str | None) -> DataFrame:
+    """Unpack `row`, with `text` in place of its own where that is not null, and the new length."""
+    row = F.col("row").withField("text", F.coalesce(text, "row.text"))
+    if length_column:
+        row = row.withField(length_column, F.coalesce(F.length(text), f"row.{length_column}"))
+    return rows.select(row.alias("row")).select("row.*")

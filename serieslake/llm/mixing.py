@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from serieslake.llm.columns import NOT_SPACE, SPACE, quoted, whole_row, word_count
+from serieslake.llm.columns import NOT_SPACE, SPACE, quoted, whole_row, with_new_text, word_count
 from serieslake.operators.joins import lookup_join
 from serieslake.operators.staging import Stage, stage, staging_area
 from serieslake.operators.tasks import shuffle_task_count
@@ -78,17 +78,21 @@ class Mixer:
             "doc_id", "size", "source_size", "target", taken, "source"
         )
 
-    def mix(self, docs: DataFrame, weights: DataFrame) -> DataFrame:
+    def mix(
+        self, docs: DataFrame, weights: DataFrame, length_column: str | None = None
+    ) -> DataFrame:
         """The rows of the mix: each once per epoch that takes it, the one at the cut shortened.
 
-        Only each source's cut is joined to the documents, so texts are not sorted.
+        Its new length is put into `length_column`, if one is named. Only each source's cut is
+        joined to the documents, so texts are not sorted.
         """
         in_last_epoch = self._plan(docs, weights).withColumn(
             "cut", F.when(F.col("extra") > 0, F.col("draw"))
         )
         cuts = in_last_epoch.groupBy("key", "epochs").agg(F.max("cut").alias("cut"))
         cuts = stage(cuts, "mix-cuts")
-        rows = lookup_join(docs.select(whole_row(), *self._keys(docs)), cuts, ["key"])
+        rows = docs.select(whole_row(), *self._keys(docs))
+        rows = lookup_join(rows, cuts, ["key"], salt_by=["draw"])
 
         copies = F.col("epochs") + F.when(F.col("draw") < F.col("cut"), 1).otherwise(0)
         whole = rows.where(F.col("row.text").rlike(NOT_SPACE)).select(
@@ -97,10 +101,8 @@ class Mixer:
         # Rows that share the key of the cut are repeats of one row; the plan tells them apart.
         at_cut = rows.where(F.col("draw") == F.col("cut")).dropDuplicates(["key"])
         last = in_last_epoch.join(at_cut.select("key", "cut", "row"), ["key", "cut"])
-        text = F.col("row.text")
-        text = F.when(F.col("extra") < F.col("size"), _first_words(text, "extra")).otherwise(text)
-        last = last.select(F.col("row").withField("text", text).alias("row"))
-        return whole.select("row.*").union(last.select("row.*"))
+        shortened = F.when(F.col("extra") < F.col("size"), _first_words(F.col("row.text"), "extra"))
+        return whole.select("row.*").union(with_new_text(last, shortened, length_column))
 
     def _keys(self, docs: DataFrame) -> list[Column]:
         others = F.to_json(F.struct(*quoted(docs.drop("text"))))
@@ -115,7 +117,8 @@ class Mixer:
             sized = keep(docs.select("doc_id", "source", *self._keys(docs), size, serial))
             order = [F.col("draw"), F.col("serial")]
             summed = prefix_sums(sized, "key", order, F.col("size"), keep)
-            rows = lookup_join(summed, self._targets(sized, weights, keep), ["key"])
+            targets = self._targets(sized, weights, keep)
+            rows = lookup_join(summed, targets, ["key"], salt_by=["serial"])
             budget = F.round("target").cast("long")
             epochs = F.call_function("div", budget, F.greatest("source_size", F.lit(1)))
             left = budget - epochs * F.col("source_size") - F.col("before")

@@ -71,7 +71,7 @@ class QualityRules:
 
     def assess(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, the counts, `base_failed`, `kept` and the signals that `failed`."""
-        counted = stage(self._counted(docs, F.col("doc_id")), "text-counts")
+        counted = stage(self._counted(docs), "text-counts")
         verdicts = self._judged(counted, self.fences(self._sketch(counted)))
         return verdicts.select("doc_id", *COUNTS, "base_failed", "kept", "failed")
 
@@ -116,7 +116,8 @@ class QualityRules:
         ]
 
     def _counted(self, docs: DataFrame, *carried: Column) -> DataFrame:
-        counted = docs.select(*carried, "lang", "source", text_counts(F.col("text")).alias("counts"))
+        counts = text_counts(F.col("text")).alias("counts")
+        counted = docs.select(*carried, "doc_id", "lang", "source", counts)
         words = F.col("n_words")
         repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * words
         return (
@@ -139,7 +140,7 @@ class QualityRules:
         group = _key("lang", "source")
         fences = fences.withColumn("group", group).drop("lang", "source")
         return (
-            lookup_join(counted.withColumn("group", group), fences, ["group"])
+            lookup_join(counted.withColumn("group", group), fences, ["group"], salt_by=["doc_id"])
             .withColumn("failed", F.concat_ws(",", *map(breach, self.signals)))
             .withColumn("kept", ~F.col("base_failed") & (F.col("failed") == ""))
         )

@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from serieslake.folders import scratch_folder
 from serieslake.llm import token_shards
+from serieslake.llm.columns import fold
+from serieslake.llm.jaccard import JaccardJoin
+from serieslake.llm.language_model import Trainer
+from serieslake.llm.line_dedup import LineDedup
 from serieslake.llm.mixing import Mixer, repeating_weights
+from serieslake.llm.neighbours import IndexBuilder
 from serieslake.llm.packing import GeneticPacker
+from serieslake.llm.pii import PiiModel
 from serieslake.llm.quality import QualityRules
 from serieslake.llm.tables import read_table
 from serieslake.llm.tokens import Vocabulary
+from serieslake.llm.toxicity import ToxicityModel
 
 # Dealt to the sources in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
+# The fifth of the documents that each model does not learn from, so that it can be tested.
+TOXICITY_TEST_FOLD, LANGUAGE_TEST_FOLD = 0, 1
+# Neighbours are looked up for the ids that are multiples of this.
+QUERY_STRIDE = 50
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +35,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "failed")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the blocks of lines that it shares with earlier ones."""
+    return LineDedup().report(read_table(spark, data_dir, "documents"))
+
+
 def packed_token_ids(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write all documents as binary shards of token ids, and read every sequence back."""
     out = out or scratch_folder(spark, "token-shards")
@@ -30,6 +47,45 @@ def packed_token_ids(spark: SparkSession, data_dir: str, out: str | None = None)
     return token_shards.read_sequences(spark, out)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learnt without the labels of one fold."""
+    docs = read_table(spark, data_dir, "documents")
+    model = ToxicityModel.fit(docs, toxicity_training_labels(spark, data_dir))
+    held_out = (fold(F.col("doc_id")) == TOXICITY_TEST_FOLD).alias("held_out")
+    scored = docs.select("doc_id", held_out, model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def toxicity_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels outside the fold on which toxicity models are tested."""
+    return read_table(spark, data_dir, "labels").where(fold(F.col("doc_id")) != TOXICITY_TEST_FOLD)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the counts and a digest of its base spans, and all spans as `kind:start:end`."""
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", PiiModel.for_corpus(docs).spans(F.col("text")).alias("found"))
+    base = F.filter("found", lambda span: span["base"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda own: F.concat_ws(":", own.kind, own.start, own.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles and the least id of its group of near duplicates."""
+    return JaccardJoin().components(read_table(spark, data_dir, "documents"))
+
+
 def sequence_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in as few sequences as can be found."""
     docs = read_table(spark, data_dir, "documents")
@@ -40,3 +96,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix by `SOURCE_WEIGHTS` takes."""
     docs = read_table(spark, data_dir, "documents")
     return Mixer().plan(docs, repeating_weights(docs, SOURCE_WEIGHTS))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the five nearest of each query among them."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return IndexBuilder().build(embeddings).search(queries)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models that were trained without one fold."""
+    held_out = fold(F.col("doc_id")) == LANGUAGE_TEST_FOLD
+    model, scores = Trainer().fit_and_score(read_table(spark, data_dir, "documents"), ~held_out)
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.counts.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
