@@ -59,12 +59,10 @@ class DictionaryPair:
         )
         if not (positive and negative):
             return cls(b"", b"")
-        uses = pd.concat([_independent_uses(positive), _independent_uses(negative)], axis=1)
-        uses = uses.fillna(0).sort_index()
-        words, (ours, theirs) = uses.index.to_numpy(), uses.to_numpy().T
+        ours, theirs = _independent_uses(positive), _independent_uses(negative)
         return cls(
-            _dictionary(positive, words[_leaning(ours, theirs)]),
-            _dictionary(negative, words[_leaning(theirs, ours)]),
+            _dictionary(positive, _typical_words(positive, ours, theirs)),
+            _dictionary(negative, _leaning(theirs, ours, _MIN_WORDS)),
         )
 
     def savings(self, texts: Sequence[np.ndarray]) -> list[np.ndarray]:
@@ -92,8 +90,24 @@ def _independent_uses(texts: Sequence[np.ndarray]) -> pd.Series:
     return by_text.clip(upper=by_setting.reindex(by_text.index, fill_value=1))
 
 
-def _leaning(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+def _typical_words(texts: Sequence[np.ndarray], ours: pd.Series, theirs: pd.Series) -> pd.Index:
+    """The words that lean to the texts, and then to those texts that hold none of these.
+
+    The second look finds the words of a small group, such as the insults of a rare language. They
+    must occur mostly in our class, or every word of that language would qualify.
+    """
+    words = _leaning(ours, theirs, _MIN_WORDS)
+    unexplained = [text for text in texts if (words.get_indexer(text) < 0).all()]
+    if not unexplained:
+        return words
+    more = _leaning(_independent_uses(unexplained), theirs, at_least=0)
+    return words.union(more[ours.loc[more] > 2 * theirs.reindex(more, fill_value=0)])
+
+
+def _leaning(our_uses: pd.Series, their_uses: pd.Series, at_least: int) -> pd.Index:
     """The words that our class uses more than chance explains, or at least the few likeliest."""
+    uses = pd.concat([our_uses, their_uses], axis=1).fillna(0).sort_index()
+    ours, theirs = uses.to_numpy().T
     share, total = ours.sum() / (ours.sum() + theirs.sum()), ours + theirs
 
     def evidence(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -105,13 +119,12 @@ def _leaning(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     rivals = np.cumsum(rivals[::-1])[::-1][count_class]
     leans = ours * (1 - share) >= _MIN_RATIO * theirs * share
     margin = np.where(leans, surprise - np.log(rivals / _CHANCE_WORDS), -np.inf)
-    ranking = np.argsort(-margin, kind="stable")[: max(_MIN_WORDS, np.count_nonzero(margin > 0))]
-    return ranking[np.isfinite(margin[ranking])]
+    ranking = np.argsort(-margin, kind="stable")[: max(at_least, np.count_nonzero(margin > 0))]
+    return uses.index[ranking[np.isfinite(margin[ranking])]]
 
 
-def _dictionary(texts: Sequence[np.ndarray], words: np.ndarray) -> bytes:
-    typical = pd.Index(words)
-    samples = [text[typical.get_indexer(text) >= 0].tobytes() for text in texts]
+def _dictionary(texts: Sequence[np.ndarray], words: pd.Index) -> bytes:
+    samples = [text[words.get_indexer(text) >= 0].tobytes() for text in texts]
     samples = [sample for sample in samples if sample]
     if not samples:
         return b""

@@ -53,6 +53,7 @@ _TELLING = {
 }
 # Formats that are personal data after a cue and harmless without one.
 _AMBIGUOUS = {
+    "card": ("4###############", "5###############"),
     "phone": ("%#########", "%## ### ####"),
     "national_id": ("%########",),
     "secret": (
@@ -63,7 +64,7 @@ _AMBIGUOUS = {
 _HARMLESS = (
     *("20##-0%-1#", "1#:3#:0#", "20##-0%-1#T1#:2#:0#", "19##-20##", "19## 19## 20## 20##"),
     *("%.#.##", "%###.##", "0.############", "%.#########", "% ### ###", "%.#.%##%.###"),
-    *("9##.{b}.7##.{b}", "17###########", "978##########", "1###############", "9##########"),
+    *("9##.{b}.7##.{b}", "17###########", "978##########", "#" * 16, "#" * 16, "#" * 14, "#" * 18),
     *("~~~~~~~~-~~~~-4~~~-a~~~-~~~~~~~~~~~~", "{w}@%.#.#", "{w} at {w}.{w}", "{w} @ %.##"),
     *("{w}={w}{w}", "{w}: {w}{w}", "https://{w}.org/{w}/{w}-{w}-##", "{w}_{w}_{w}_{w}#"),
     *("{W}{W}{W}{W}", "{W}{W}{W}", "{W}_{W}_{W}_{W}", "{w}::add", "{w}-{w}-{w}-20##"),
@@ -96,7 +97,7 @@ def planted_examples(prose: Sequence[str], count: int, seed: int) -> list[Exampl
 
     def example() -> Example:
         kind, cue, template = _scenario(chance)
-        value = _with_check_digits(kind, fill(template), chance)
+        value = _with_check_digits(kind, fill(template), cue, chance)
         link = chance.choice(_ASSIGNMENTS if kind == "secret" else _LINKS)
         cue = chance.choice((cue, cue, cue.title(), cue.upper())) + link if cue else ""
         before = f"{stretch()} {cue}".lstrip()
@@ -124,11 +125,12 @@ def _scenario(chance: random.Random) -> tuple[str | None, str, str]:
     return None, chance.choice(("", "", harmless_cue)), chance.choice(_HARMLESS)
 
 
-def _with_check_digits(kind: str | None, value: str, chance: random.Random) -> str:
+def _with_check_digits(kind: str | None, value: str, cue: str, chance: random.Random) -> str:
     if kind == "iban":
         return f"{value[:2]}{98 - iban_remainder(value.replace(' ', '')):02}{value[4:]}"
-    # A mistyped card number gives nearly all of the real one away, so half stay wrong.
-    if kind == "card" and chance.random() < 0.5:
+    # A mistyped card number gives nearly all of the real one away. It shows by a cue or by its
+    # groups; bare digits with a wrong check digit are just a number.
+    if kind == "card" and ((value.isdigit() and not cue) or chance.random() < 0.5):
         numbers = (value[:-1] + digit for digit in string.digits)
         return next(number for number in numbers if passes_luhn(re.sub(r"\D", "", number)))
     return value
