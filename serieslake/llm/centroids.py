@@ -11,6 +11,8 @@ import numpy as np
 
 _NEAREST_EDGES = 16
 _ENTRY_NODES = 16
+# A walk that keeps fewer nodes open often ends short of the nearest ones.
+_NARROWEST_WALK = 16
 _SPLIT_STEPS = 6
 _REFINEMENTS = 6
 # What a cluster of twice the fair size loses in cosine at each refinement.
@@ -57,9 +59,10 @@ class CentroidGraph:
 
     def search(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """Per vector, the nearest `beam` centroids that a best-first walk finds, and distances."""
-        found = [self._walk(part, min(beam, len(self.centroids))) for part in _parts(vectors)]
+        width = min(max(beam, _NARROWEST_WALK), len(self.centroids))
+        found = [self._walk(part, width) for part in _parts(vectors)]
         nodes, distances = map(np.concatenate, zip(*found))
-        return nodes, distances
+        return nodes[:, :beam], distances[:, :beam]
 
     def _walk(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         vectors, count = vectors.astype(np.float32), len(self.centroids)

@@ -27,7 +27,7 @@ _CODE_BYTES = 8
 _MIN_RATIO = 4
 # Of the words that are at least as frequent as a given one, this many may lean as far by chance.
 _CHANCE_WORDS = 0.2
-_MIN_WORDS = 8
+_FALLBACK_WORDS = 8
 # The trainer refuses fewer samples.
 _MIN_SAMPLES = 16
 # Two lengths can differ by this many bytes from rounding bits alone.
@@ -62,7 +62,7 @@ class DictionaryPair:
         ours, theirs = _independent_uses(positive), _independent_uses(negative)
         return cls(
             _dictionary(positive, _typical_words(positive, ours, theirs)),
-            _dictionary(negative, _leaning(theirs, ours, _MIN_WORDS)),
+            _dictionary(negative, _leaning(theirs, ours, _FALLBACK_WORDS)),
         )
 
     def savings(self, texts: Sequence[np.ndarray]) -> list[np.ndarray]:
@@ -96,16 +96,16 @@ def _typical_words(texts: Sequence[np.ndarray], ours: pd.Series, theirs: pd.Seri
     The second look finds the words of a small group, such as the insults of a rare language. They
     must occur mostly in our class, or every word of that language would qualify.
     """
-    words = _leaning(ours, theirs, _MIN_WORDS)
+    words = _leaning(ours, theirs, _FALLBACK_WORDS)
     unexplained = [text for text in texts if (words.get_indexer(text) < 0).all()]
     if not unexplained:
         return words
-    more = _leaning(_independent_uses(unexplained), theirs, at_least=0)
+    more = _leaning(_independent_uses(unexplained), theirs, fallback=0)
     return words.union(more[ours.loc[more] > 2 * theirs.reindex(more, fill_value=0)])
 
 
-def _leaning(our_uses: pd.Series, their_uses: pd.Series, at_least: int) -> pd.Index:
-    """The words that our class uses more than chance explains, or at least the few likeliest."""
+def _leaning(our_uses: pd.Series, their_uses: pd.Series, fallback: int) -> pd.Index:
+    """The words that our class uses more than chance explains, or else so many of the likeliest."""
     uses = pd.concat([our_uses, their_uses], axis=1).fillna(0).sort_index()
     ours, theirs = uses.to_numpy().T
     share, total = ours.sum() / (ours.sum() + theirs.sum()), ours + theirs
@@ -119,7 +119,7 @@ def _leaning(our_uses: pd.Series, their_uses: pd.Series, at_least: int) -> pd.In
     rivals = np.cumsum(rivals[::-1])[::-1][count_class]
     leans = ours * (1 - share) >= _MIN_RATIO * theirs * share
     margin = np.where(leans, surprise - np.log(rivals / _CHANCE_WORDS), -np.inf)
-    ranking = np.argsort(-margin, kind="stable")[: max(at_least, np.count_nonzero(margin > 0))]
+    ranking = np.argsort(-margin, kind="stable")[: np.count_nonzero(margin > 0) or fallback]
     return uses.index[ranking[np.isfinite(margin[ranking])]]
 
 

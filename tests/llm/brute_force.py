@@ -3,9 +3,10 @@
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, cycle
 
 import numpy as np
+import tokenizers
 
 _LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 _BASE_PATTERNS = {
@@ -112,3 +113,34 @@ def neighbours(ids, vectors, query_ids, k=5):
         best = [at for at in np.argsort(-cosines, kind="stable")[: k + 1] if ids[at] != query_id]
         found += [(query_id, rank + 1, ids[at], cosines[at]) for rank, at in enumerate(best[:k])]
     return found
+
+
+def pieces(docs, definition, capacity):
+    """`doc_id`, number, start and ids of each piece, for rows that begin with id and text."""
+    tokenizer, found = tokenizers.Tokenizer.from_str(definition), []
+    for doc_id, text, *_ in docs:
+        ids = (*tokenizer.encode(text or "", add_special_tokens=False).ids, 0)
+        cuts = [0, *reversed(range(len(ids), 0, -capacity))]
+        found += [(doc_id, n, a, ids[a:b]) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+    return found
+
+
+def mix_targets(sizes, pattern=(5, 2, 1)):
+    """Each source's share of one and a half times all words, of which it gives twice its own."""
+    order = sorted(sizes, key=lambda source: (source is None, source))
+    weights, targets = dict(zip(order, cycle(pattern))), {}
+    while weights:
+        level = (1.5 * sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        full = [source for source in weights if level * weights[source] > 2 * sizes[source]]
+        for source in full or list(weights):
+            targets[source] = min(level * weights.pop(source), 2 * sizes[source])
+    return targets
+
+
+def sequence_lengths(placed, capacity):
+    """The length of each sequence, given that its pieces lie gapless from 0 and fit."""
+    ends = Counter()
+    for piece in sorted(placed, key=lambda piece: piece.offset):
+        assert piece.offset == ends[piece.sequence_id] <= capacity - piece.length
+        ends[piece.sequence_id] += piece.length
+    return ends
