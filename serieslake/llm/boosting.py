@@ -25,7 +25,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 6, rate: float = 0.3
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 80,
+        depth: int = 6,
+        rate: float = 0.3,
     ) -> BoostedTrees:
         """Add trees that each take a Newton step on the logistic loss (Friedman, 2001)."""
         cuts = np.array([_cuts(column) for column in rows.T])

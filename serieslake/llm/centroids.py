@@ -29,7 +29,8 @@ def balanced_centroids(vectors: np.ndarray, count: int, random: np.random.Genera
     centroids = np.array([_direction(own.sum(axis=0), own[0]) for own in clusters])
     penalties = np.zeros(count, vectors.dtype)
     for _ in range(_REFINEMENTS):
-        homes = np.concatenate([(part @ centroids.T - penalties).argmax(axis=1) for part in _parts(vectors)])
+        nearness = (part @ centroids.T - penalties for part in _parts(vectors))
+        homes = np.concatenate([part.argmax(axis=1) for part in nearness])
         totals = np.zeros_like(centroids)
         np.add.at(totals, homes, vectors)
         centroids = np.array([_direction(*both) for both in zip(totals, centroids)])
@@ -66,14 +67,16 @@ class CentroidGraph:
 
     def _walk(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         vectors, count = vectors.astype(np.float32), len(self.centroids)
-        nodes, distances = np.zeros((len(vectors), beam), int), np.full((len(vectors), beam), np.inf)
+        nodes = np.zeros((len(vectors), beam), int)
+        distances = np.full(nodes.shape, np.inf)
         is_open, is_seen = np.zeros(nodes.shape, bool), np.zeros((len(vectors), count), bool)
         rows = np.arange(len(vectors))
         visits = np.tile(np.arange(0, count, -(-count // _ENTRY_NODES)), (len(rows), 1))
         while len(rows):
             is_new = ~is_seen[rows[:, None], visits]
             is_seen[rows[:, None], visits] = True
-            gaps = np.maximum(1 - np.einsum("rvd,rd->rv", self.centroids[visits], vectors[rows]), 1e-6)
+            cosines = np.einsum("rvd,rd->rv", self.centroids[visits], vectors[rows])
+            gaps = np.maximum(1 - cosines, 1e-6)
             merged = np.hstack([distances[rows], np.where(is_new, gaps, np.inf)])
             best = np.argsort(merged, axis=1, kind="stable")[:, :beam]
             distances[rows] = np.take_along_axis(merged, best, axis=1)

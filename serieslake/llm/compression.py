@@ -8,7 +8,7 @@ use alike.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -135,7 +135,7 @@ def _dictionary(texts: Sequence[np.ndarray], words: pd.Index) -> bytes:
     return trained.as_bytes()
 
 
-def _compressor(dictionary: bytes):
+def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
     # Both take the dictionary as plain content, so that they code what is left in the same way.
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters(

@@ -24,9 +24,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from serieslake.llm.batches import bounds_of, lists, packed, ranges, slices, unpacked
 from serieslake.llm.words import TextBlock, mix, window_hashes, window_starts
 
-MIN_FRAGMENTS = 128
-# About a million shingles.
-_TEXT_BYTES_PER_FRAGMENT = 6 << 20
+_MIN_FRAGMENTS = 128
+_SHINGLES_PER_FRAGMENT = 1 << 20
+_TEXT_BYTES_PER_FRAGMENT = 6 * _SHINGLES_PER_FRAGMENT
 _TEXT_BYTES_PER_BLOCK = 8 << 20
 
 # One table holds three kinds of findings, each of which leaves the other columns null:
@@ -37,29 +37,31 @@ _FINDING = pa.schema(
     + [("common", pa.list_(pa.int64()))]
 )
 # Findings that are made before the shuffle travel along with the segments.
+_SEGMENT = ("shingles", "holders", "marks")
 _MESSAGE = pa.schema(
-    [*_FINDING, ("fragment", pa.int64())]
-    + [(name, pa.binary()) for name in ("shingles", "holders", "marks")]
+    [*_FINDING, ("fragment", pa.int64()), *((name, pa.binary()) for name in _SEGMENT)]
 )
 
 
 def fragment_findings(docs: DataFrame, width: int, max_holders: int) -> DataFrame:
     """All findings about the documents' sets of `width`-word shingles. In a pair, set < other."""
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    fragments = max(MIN_FRAGMENTS, text_bytes // _TEXT_BYTES_PER_FRAGMENT)
+    fragments = max(_MIN_FRAGMENTS, text_bytes // _TEXT_BYTES_PER_FRAGMENT)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in slices(batches, _TEXT_BYTES_PER_BLOCK):
             yield from _messages(block, width, max_holders, fragments)
 
-    def count(messages: pa.Table) -> pa.Table:
-        return _count_fragment(messages, max_holders)
+    def count(messages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _count_fragment(messages, max_holders)
 
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64("text").alias("digest"),
         F.col("text").alias("text"),
     )
+    # What is marked depends on a text's neighbours, so a repeated task must see the same order.
+    texts = texts.sortWithinPartitions("digest", "doc_id")
     messages = texts.mapInArrow(cut, from_arrow_schema(_MESSAGE))
     return messages.groupBy("fragment").applyInArrow(count, from_arrow_schema(_FINDING))
 
@@ -126,34 +128,59 @@ def _messages(
     )
 
 
-def _count_fragment(messages: pa.Table, max_holders: int) -> pa.Table:
-    is_segment = messages["shingles"].is_valid()
-    segments, carried = messages.filter(is_segment), messages.filter(pc.invert(is_segment))
-    shingles, holders, marks = (
-        unpacked(segments[name], np.int64)[0] for name in ("shingles", "holders", "marks")
-    )
+def _count_fragment(
+    messages: Iterable[pa.RecordBatch], max_holders: int
+) -> Iterator[pa.RecordBatch]:
+    """Stream through a fragment, shedding repeats and common shingles whenever it has doubled."""
+    shingles, holders, marks = np.empty((3, 0), np.int64)
+    limit = 2 * _SHINGLES_PER_FRAGMENT
+    for batch in messages:
+        is_segment = batch["shingles"].is_valid()
+        yield batch.select(_FINDING.names).filter(pc.invert(is_segment)).cast(_FINDING)
+        shingles, holders, marks = (
+            np.append(held, unpacked(batch[name].drop_null(), np.int64)[0])
+            for name, held in zip(_SEGMENT, (shingles, holders, marks))
+        )
+        if len(shingles) + len(marks) > limit:
+            shingles, holders, is_common = _classified(shingles, holders, marks, max_holders)
+            yield _rows(_FINDING, **_by_holder(shingles[is_common], holders[is_common]))
+            marks = np.union1d(marks, shingles[is_common])
+            shingles, holders = shingles[~is_common], holders[~is_common]
+            limit = max(limit, 2 * (len(shingles) + len(marks)))
+
     ordered = np.sort(shingles)
     is_shared = _is_in(shingles, np.concatenate([ordered[~_starts_run(ordered)], marks]))
-    shingles, holders = _distinct_pairs(shingles[is_shared], holders[is_shared])[:2]
+    shingles, holders = shingles[is_shared], holders[is_shared]
+    shingles, holders, is_common = _classified(shingles, holders, marks, max_holders)
+    yield _rows(_FINDING, **_by_holder(shingles[is_common], holders[is_common]))
+    yield _partial_overlaps(shingles[~is_common], holders[~is_common], max_holders)
+
+
+def _classified(
+    shingles: np.ndarray, holders: np.ndarray, marks: np.ndarray, max_holders: int
+) -> tuple[np.ndarray, ...]:
+    """The distinct holdings in order, and which of them are of common shingles."""
+    shingles, holders, _ = _distinct_pairs(shingles, holders)
     runs = np.cumsum(_starts_run(shingles)) - 1
-    is_common = (np.bincount(runs)[runs] > max_holders) | _is_in(shingles, marks)
-    common = _rows(_FINDING, **_by_holder(shingles[is_common], holders[is_common]))
+    return shingles, holders, (np.bincount(runs)[runs] > max_holders) | _is_in(shingles, marks)
 
-    shingles, holders = shingles[~is_common], holders[~is_common]
+
+def _partial_overlaps(
+    shingles: np.ndarray, holders: np.ndarray, max_holders: int
+) -> pa.RecordBatch:
     lesser, greater = [holders[:0]], [holders[:0]]
     for step in range(1, max_holders):
         is_same = shingles[step:] == shingles[:-step]
         lesser.append(holders[:-step][is_same])
         greater.append(holders[step:][is_same])
     sets, others, counts = _distinct_pairs(np.concatenate(lesser), np.concatenate(greater))
-    overlaps = _rows(_FINDING, set=sets, other=others, overlap=counts)
-    carried = carried.select(_FINDING.names).cast(_FINDING)
-    return pa.Table.from_batches([*carried.to_batches(), common, overlaps]).combine_chunks()
+    return _rows(_FINDING, set=sets, other=others, overlap=counts)
 
 
 def _fragment_of(shingles: np.ndarray, fragments: int) -> np.ndarray:
     """Which of so many equal ranges of the order each shingle lies in."""
-    return ((((shingles >> 32) + (1 << 31)) * fragments) >> 32).astype(np.min_scalar_type(fragments))
+    upper_halves = (shingles >> 32) + (1 << 31)
+    return ((upper_halves * fragments) >> 32).astype(np.min_scalar_type(fragments))
 
 
 def _by_holder(shingles: np.ndarray, holders: np.ndarray) -> dict[str, np.ndarray | pa.Array]:

@@ -37,7 +37,7 @@ class Weights(NamedTuple):
 
 @dataclass(frozen=True)
 class Network:
-    """The shape of a network. Class `c` has the symbols from `class_bounds[c]` to the next bound."""
+    """The shape of a network. A class has the symbols between two successive `class_bounds`."""
 
     class_bounds: np.ndarray
     embedding_size: int
@@ -80,7 +80,8 @@ class Network:
             gradient, state = self.gradient(parameters, inputs[part], targets[part], state)
             mean += (1 - _ADAM_DECAYS[0]) * (gradient - mean)
             square += (1 - _ADAM_DECAYS[1]) * (gradient * gradient - square)
-            unbiased = float(rate) * (1 - _ADAM_DECAYS[1] ** step) ** 0.5 / (1 - _ADAM_DECAYS[0] ** step)
+            unbiased = float(rate) * (1 - _ADAM_DECAYS[1] ** step) ** 0.5
+            unbiased /= 1 - _ADAM_DECAYS[0] ** step
             parameters -= unbiased * mean / (np.sqrt(square) + 1e-5)
         return parameters
 
@@ -106,7 +107,8 @@ class Network:
             error = np.ascontiguousarray(errors[step].T) + carried
             kept = error * gates[size:]
             at_candidate = (error - kept) * (1 - candidate * candidate)
-            at_gates = np.concatenate([at_candidate * recalled, error * (before - candidate), at_candidate])
+            at_reset, at_update = at_candidate * recalled, error * (before - candidate)
+            at_gates = np.concatenate([at_reset, at_update, at_candidate])
             at_gates[: 2 * size] *= gates * (1 - gates)
             slopes.from_input[:] += at_gates @ embedded[step]
             slopes.gate_bias[:, 0] += at_gates.sum(axis=1)
@@ -127,7 +129,8 @@ class Network:
         longest_first = np.argsort(-np.diff(bounds), kind="stable")
         for first in range(0, len(totals), _TEXTS_AT_ONCE):
             texts = longest_first[first : first + _TEXTS_AT_ONCE]
-            for lanes, states, targets in self._read(weights, symbols, bounds[texts], bounds[texts + 1]):
+            windows = self._read(weights, symbols, bounds[texts], bounds[texts + 1])
+            for lanes, states, targets in windows:
                 logs = self._log_probabilities(weights, states, targets)
                 totals[texts] += np.bincount(lanes, logs, len(texts))
         return totals
@@ -187,7 +190,7 @@ class Network:
         return errors
 
     def _choices(self, targets: np.ndarray) -> Iterator[tuple]:
-        """The softmaxes that lead to the targets: layer, its units, the rows and the right cells."""
+        """The softmaxes that lead to the targets: layer, units, rows and the right cells."""
         sizes = np.diff(self.class_bounds)
         classes = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)[targets]
         columns = np.arange(len(targets))

@@ -191,7 +191,9 @@ class JaccardJoin:
         return 100 * count.cast("long") >= self.percent * F.col("size")
 
     def _suffices(self, overlap: Column) -> Column:
-        return (100 + self.percent) * overlap >= self.percent * (F.col("size") + F.col("other_size"))
+        """Whether the overlap reaches the share of the union, which is both sizes less itself."""
+        sizes = F.col("size") + F.col("other_size")
+        return (100 + self.percent) * overlap >= self.percent * sizes
 
 
 def _as_other(sets: DataFrame) -> DataFrame:

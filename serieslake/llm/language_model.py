@@ -15,10 +15,10 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.llm.batches import lists, packed, slices, unpacked
+from serieslake.llm.batches import lists, packed, slices, sums, unpacked
 from serieslake.llm.gru import END, Network
 from serieslake.llm.word_counts import END_TOKEN, WordCounts, token_hashes
 from serieslake.llm.words import draws
@@ -54,8 +54,8 @@ class LanguageModel:
         with staged(self.encode(docs, F.lit(False)), "encoded-texts") as encoded:
             return self.score_encoded(encoded)
 
-    def encode(self, docs: DataFrame, learn) -> DataFrame:
-        """Per row its symbols, what the head says of it, and its tokens that are not in the head."""
+    def encode(self, docs: DataFrame, learn: Column) -> DataFrame:
+        """Per row its symbols, what the head says of it, and its tokens outside the head."""
         tokens = np.append(END_TOKEN, self.counts.head)
         counts = np.concatenate([[self.counts.texts], self.counts.head_counts, [0]])
         logs = np.log10(counts + _SMOOTHING)
@@ -76,16 +76,19 @@ class LanguageModel:
                         "draw": draws(part["doc_id"], np.add.reduceat(hashes, bounds[:-1])),
                         "n_tokens": np.diff(bounds),
                         "symbols": packed(symbols[places], bounds),
-                        "head_known": np.add.reduceat(counts[places] > 0, bounds[:-1], dtype=np.int64),
+                        "head_known": sums(counts[places] > 0, bounds),
                         "head_score": np.add.reduceat(logs[places], bounds[:-1]),
                         "tail": lists(hashes[outside], np.searchsorted(outside, bounds)),
                     }
                 )
 
         texts = docs.select(
-            F.col("doc_id").cast("long").alias("doc_id"), learn.alias("learn"), F.col("text").alias("text")
+            F.col("doc_id").cast("long").alias("doc_id"),
+            learn.alias("learn"),
+            F.col("text").alias("text"),
         )
-        return texts.mapInArrow(run_task, _ENCODED).withColumn("serial", F.monotonically_increasing_id())
+        encoded = texts.mapInArrow(run_task, _ENCODED)
+        return encoded.withColumn("serial", F.monotonically_increasing_id())
 
     def score_encoded(self, encoded: DataFrame) -> DataFrame:
         """`score` for the stored result of `encode`."""
@@ -97,12 +100,13 @@ class LanguageModel:
             by_network = network.log_likelihoods(parameters, symbols, bounds)
             return pa.array((by_network - by_counts) / math.log(10))
 
-        found = encoded.select("serial", F.explode("tail").alias("token")).join(self.counts.tail, "token")
+        outside_head = encoded.select("serial", F.explode("tail").alias("token"))
+        found = outside_head.join(self.counts.tail, "token")
         from_tail = found.groupBy("serial").agg(
             F.count("*").alias("tail_known"),
             F.sum(F.log10(1 + F.col("count") / _SMOOTHING)).alias("tail_score"),
         )
-        gained = encoded.withColumn("gain", F.arrow_udf(gain, "double")("symbols")).drop("symbols", "tail")
+        gained = encoded.withColumn("gain", F.arrow_udf(gain, "double")("symbols"))
         rows = gained.join(from_tail, "serial", "left").fillna(0, ["tail_known", "tail_score"])
         per_token = math.log10(_smoothed_total(self.counts))
         base_score = F.col("head_score") + F.col("tail_score") - F.col("n_tokens") * per_token
@@ -146,7 +150,7 @@ class Trainer:
         with staged(untrained.encode(docs, F.lit(True)), "encoded-texts") as encoded:
             return self._trained(untrained, encoded)
 
-    def fit_and_score(self, docs: DataFrame, learn) -> tuple[LanguageModel, DataFrame]:
+    def fit_and_score(self, docs: DataFrame, learn: Column) -> tuple[LanguageModel, DataFrame]:
         """Learn from the rows for which the column `learn` holds and score all, encoding once."""
         untrained = self._untrained(docs.where(learn))
         with staged(untrained.encode(docs, learn), "encoded-texts") as encoded:
@@ -179,7 +183,12 @@ class Trainer:
         return replace(model, parameters=parameters)
 
     def _pass(
-        self, network: Network, start: np.ndarray, rates: np.ndarray, texts: DataFrame, replicas: int
+        self,
+        network: Network,
+        start: np.ndarray,
+        rates: np.ndarray,
+        texts: DataFrame,
+        replicas: int,
     ) -> np.ndarray:
         def learn(own: pa.Table) -> pa.Table:
             symbols = unpacked(own.sort_by("draw")["symbols"], np.uint16)[0]
@@ -187,7 +196,8 @@ class Trainer:
             return _replica_row(own, len(symbols), learnt)
 
         # Replicas are few bytes and much work, so each gets a task of its own.
-        dealt = texts.withColumn("replica", F.col("replica").cast("int")).repartitionById(replicas, "replica")
+        texts = texts.withColumn("replica", F.col("replica").cast("int"))
+        dealt = texts.repartitionById(replicas, "replica")
         learnt = dealt.groupBy("replica").applyInArrow(learn, _REPLICA)
         while replicas > 1:
             learnt = learnt.groupBy("replica").applyInArrow(_average, _REPLICA)

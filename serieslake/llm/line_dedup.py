@@ -9,6 +9,7 @@ and widely shared passages go too. A line is never deleted from its earliest hol
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -60,9 +61,10 @@ class LineDedup:
         with staging_area(docs.sparkSession, "lines") as keep:
             outlines = keep(_outlines(docs))
             pairs = keep(self._overlapping_pairs(outlines, keep))
-            earlier = outlines.select(F.col("document").alias("earlier"), F.col("hashes").alias("theirs"))
-            pairs = salted_join(pairs, earlier, ["earlier"], ["document"]).join(outlines, "document")
-            lines = pairs.select("document", "earlier", F.explode(self._aligned_lines()).alias("line"))
+            earlier = outlines.select("document", "hashes").toDF("earlier", "theirs")
+            pairs = salted_join(pairs, earlier, ["earlier"], ["document"])
+            aligned = F.explode(self._aligned_lines()).alias("line")
+            lines = pairs.join(outlines, "document").select("document", "earlier", aligned)
             deletions = lines.groupBy("document").agg(
                 F.sort_array(F.collect_set("line")).alias("removed"),
                 F.sort_array(F.collect_set("earlier.doc_id")).alias("copied_from"),
@@ -79,7 +81,8 @@ class LineDedup:
         held = keep(salted_join(held, lines.where("holders > 1"), ["line"], ["document"]))
         rare = held.where(F.col("holders") <= self.max_holders).select("line", "document")
         pairs = rare.join(rare.toDF("line", "earlier"), "line").select("document", "earlier")
-        return pairs.union(held.select("document", "earlier")).where("earlier < document").distinct()
+        with_earliest = held.select("document", "earlier")
+        return pairs.union(with_earliest).where("earlier < document").distinct()
 
     def _aligned_lines(self) -> Column:
         def long_blocks(hashes: list[int], lengths: list[int], theirs: list[int]) -> list[int]:
@@ -89,14 +92,14 @@ class LineDedup:
             return [line for block in long for line in block]
 
         def align_pairs(hashes: pa.Array, lengths: pa.Array, theirs: pa.Array) -> pa.Array:
-            pairs = zip(hashes, lengths, theirs)
-            lines = [long_blocks(*(cell.values.to_numpy().tolist() for cell in pair)) for pair in pairs]
+            lines = list(map(long_blocks, *map(_as_lists, (hashes, lengths, theirs))))
             return pa.array(lines, pa.list_(pa.int32()))
 
         return F.arrow_udf(align_pairs, "array<int>")("hashes", "lengths", "theirs")
 
     def _edited(self, docs: DataFrame) -> DataFrame:
-        rows = docs.select(whole_row(), document_key()).join(self.deletions(docs), "document", "left")
+        rows = docs.select(whole_row(), document_key())
+        rows = rows.join(self.deletions(docs), "document", "left")
         # Only the texts that change are sent to Python, and only once.
         shorten = F.arrow_udf(_without_lines, "string").asNondeterministic()
         shortened = shorten(F.when(F.isnotnull("removed"), F.col("row.text")), "removed")
@@ -122,6 +125,10 @@ def _trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(string.whitespace))
 
 
+def _as_lists(column: pa.Array) -> Iterator[list[int]]:
+    return (cell.values.to_numpy().tolist() for cell in column)
+
+
 def _without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
     def shorten(text: str, numbers: set[int]) -> str:
         return "\n".join(line for at, line in enumerate(text.split("\n")) if at not in numbers)

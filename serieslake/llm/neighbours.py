@@ -9,7 +9,7 @@ ask for, are cut into tiles, so no task outgrows its memory and no vector is lef
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,12 +42,13 @@ class Router:
     ratio: float
 
     def lists(self, vectors: np.ndarray, k: int) -> np.ndarray:
-        """Per vector the lists within the ratio, padded with -1; more if they hold under `k` others."""
+        """Per vector the lists within the ratio, or enough for `k` others, padded with -1."""
         # Even the smallest lists hold enough when there are so many of them.
         enough = np.searchsorted(np.cumsum(np.sort(self.sizes)), k, side="right") + 1
         nodes, distances = self.graph.search(vectors, max(self.beam, enough))
         held_before = np.cumsum(self.sizes[nodes], axis=1) - self.sizes[nodes]
-        return np.where((distances / distances[:, :1] <= self.ratio) | (held_before <= k), nodes, -1)
+        is_near = distances / distances[:, :1] <= self.ratio
+        return np.where(is_near | (held_before <= k), nodes, -1)
 
 
 @dataclass(frozen=True)
@@ -116,7 +117,8 @@ class IndexBuilder:
         points = unit_vectors(sample, width) if count else np.ones((1, 1))
         points = np.unique(points.astype(np.float32), axis=0)
         lists = min(count // self.list_size + 1, self.max_lists, len(points))
-        graph = CentroidGraph.over(balanced_centroids(points, lists, np.random.default_rng(self.seed)))
+        random = np.random.default_rng(self.seed)
+        graph = CentroidGraph.over(balanced_centroids(points, lists, random))
 
         postings = _listed(rows, points.shape[1], lambda vectors: self._homes(graph, vectors))
         postings = stage(postings.distinct(), "postings")
@@ -130,20 +132,26 @@ class IndexBuilder:
     def _homes(self, graph: CentroidGraph, vectors: np.ndarray) -> np.ndarray:
         return graph.homes(vectors, self.replicas, self.boundary_ratio)
 
-    def _calibrate(self, graph: CentroidGraph, trials: pa.Table, rows: DataFrame) -> tuple[int, float]:
+    def _calibrate(
+        self, graph: CentroidGraph, trials: pa.Table, rows: DataFrame
+    ) -> tuple[int, float]:
         """The least beam that reaches nearly all true neighbours, and then the least ratio."""
         count, width = graph.centroids.shape
         if count == 1:
             return 1, 1.0
         true = exact_neighbours(trials, rows, self.k, width)
-        true = rows.join(F.broadcast(true), "vec_id").dropDuplicates(["query_id", "vec_id"]).toArrow()
+        # At most `k` rows per trial.
+        true = rows.join(F.broadcast(true), "vec_id")
+        true = true.groupBy("query_id", "vec_id").agg(F.min("embedding").alias("embedding"))
+        true = true.toArrow()
         if not true:
             return 1, 1.0
         numbers = {query_id: number for number, query_id in enumerate(trials["vec_id"].to_pylist())}
         askers = [numbers[query_id] for query_id in true["query_id"].to_pylist()]
         homes, beam = self._homes(graph, unit_vectors(true, width)), 4
         while True:
-            nodes, distances = (part[askers] for part in graph.search(unit_vectors(trials, width), beam))
+            found = graph.search(unit_vectors(trials, width), beam)
+            nodes, distances = (part[askers] for part in found)
             is_home = (nodes[:, :, None] == homes[:, None, :]).any(axis=2)
             needed = np.where(is_home, distances / distances[:, :1], np.inf).min(axis=1)
             if np.isfinite(needed).mean() >= (1 + self.target_recall) / 2 or beam >= count:
@@ -159,8 +167,8 @@ def _sample(rows: DataFrame, size: int) -> pa.Table:
     return drawn.toArrow().sort_by("draw").drop_columns("draw")
 
 
-def _listed(rows: DataFrame, width: int, choose) -> DataFrame:
-    """Each row once per `list` that `choose` gives its unit vector; `is_first` marks the nearest."""
+def _listed(rows: DataFrame, width: int, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Each row once per `list` that `choose` gives its unit vector; the nearest `is_first`."""
 
     def run_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

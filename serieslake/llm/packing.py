@@ -8,6 +8,7 @@ take part; the pieces meet the winning packing at the end.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,7 +83,7 @@ class GeneticPacker:
             best = F.min(F.struct("n_bins", "evenness", "packing"))["packing"]
             return stage(individuals.groupBy("shard").agg(best.alias("packing")), "packings")
 
-    def _epoch(self, epoch: int):
+    def _epoch(self, epoch: int) -> Callable[[pa.Table], pa.Table]:
         def evolve(individuals: pa.Table) -> pa.Table:
             shard, home = individuals["shard"][0].as_py(), individuals["island"][0].as_py()
             lengths = individuals["lengths"][0].as_py()
@@ -120,7 +121,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.reduce("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("input_ids"),
+            F.reduce("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("input_ids"),
             F.col("parts.offset").alias("offsets"),
             F.col("parts.doc_id").alias("doc_ids"),
         )

@@ -108,7 +108,8 @@ class PiiModel:
             for (row, span), chance in zip(part, self.trees.probabilities(described)):
                 if chance >= self.thresholds[span.kind]:
                     accepted[row].append((span.start - span.end, -chance, span))
-        found = {row: _select(hinted[row], [own[-1] for own in sorted(accepted[row])]) for row in hinted}
+        longest_first = {row: [own[-1] for own in sorted(spans)] for row, spans in accepted.items()}
+        found = {row: _select(text, longest_first[row]) for row, text in hinted.items()}
         return [found.get(row, []) for row in range(len(texts))]
 
 

@@ -25,10 +25,11 @@ _BASE = {
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 _AT, _DOT = r"(?: ?@ ?| ?[\[(]at[\])] ?| at )", r"(?:\.| ?[\[(]dot[\])] ?| dot )"
+_LABEL = r"[\w-]{1,63}"
 _GENERATORS = [
     (kind, re.compile(pattern))
     for kind, pattern in (
-        ("email", rf"(?<![\w.%+-])([\w.%+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,8}})"),
+        ("email", rf"(?<![\w.%+-])([\w.%+-]{{1,64}}{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,8}})"),
         ("ip", r"(?<!\d)(\d{1,3}(?:(?:\.|\[\.\])\d{1,3}){3})(?!\d)"),
         ("ip", r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?!\w)"),
         ("card", r"(?<!\d)(\d{12,19})(?!\d)"),
@@ -87,7 +88,7 @@ def base_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> list[Span]:
-    """Everything that a generator proposes. Spans overlap, and most kinds' tests are not applied."""
+    """Everything that a generator proposes. Spans overlap and need not be well-formed."""
     proposed = {
         Span(kind, *match.span(1))
         for start, end in _hinted_lines(text)

@@ -91,7 +91,7 @@ def planted_examples(prose: Sequence[str], count: int, seed: int) -> list[Exampl
         def draw(slot: re.Match) -> str:
             if slot[0] in ("{w}", "{W}"):
                 return chance.choice(names).upper() if slot[0] == "{W}" else chance.choice(names)
-            return str(chance.randrange(256)) if slot[0] == "{b}" else chance.choice(_ALPHABETS[slot[0]])
+            return str(chance.choice(range(256) if slot[0] == "{b}" else _ALPHABETS[slot[0]]))
 
         return re.sub(r"\{[wWb]\}|[#%~^*]", draw, template)
 
@@ -101,7 +101,8 @@ def planted_examples(prose: Sequence[str], count: int, seed: int) -> list[Exampl
         link = chance.choice(_ASSIGNMENTS if kind == "secret" else _LINKS)
         cue = chance.choice((cue, cue, cue.title(), cue.upper())) + link if cue else ""
         before = f"{stretch()} {cue}".lstrip()
-        closing = cue[-1] if cue.endswith(("'", '"')) else chance.choice(("", "", "", ".", ",", ")"))
+        is_quoted = cue.endswith(("'", '"'))
+        closing = cue[-1] if is_quoted else chance.choice(("", "", "", ".", ",", ")"))
         spans = [Span(kind, len(before), len(before) + len(value))] if kind else []
         return f"{before}{value}{closing} {stretch()}".rstrip(), spans
 

@@ -62,16 +62,18 @@ def toxicity_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the counts and a digest of its base spans, and all spans as `kind:start:end`."""
+    """Per document: counts and a digest of its base spans, and all spans as `kind:start:end`."""
     docs = read_table(spark, data_dir, "documents")
     found = docs.select("doc_id", PiiModel.for_corpus(docs).spans(F.col("text")).alias("found"))
     base = F.filter("found", lambda span: span["base"])
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda own: F.concat_ws(":", own.kind, own.start, own.end)), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter(base, lambda span: span.kind == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     return found.select(
         "doc_id",

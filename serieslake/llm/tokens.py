@@ -38,7 +38,7 @@ _WORDS_PER_CALL = 4096
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The text of a `tokenizers` file, which travels with the tasks, and the id that ends a text."""
+    """The text of a `tokenizers` file, which travels with the tasks, and the id that ends texts."""
 
     definition: str
     end_id: int = 0
@@ -52,7 +52,8 @@ class Vocabulary:
     @cached_property
     def dtype(self) -> np.dtype:
         """The narrowest little-endian type that holds every id."""
-        largest = max(self.end_id, *tokenizers.Tokenizer.from_str(self.definition).get_vocab().values())
+        ids = tokenizers.Tokenizer.from_str(self.definition).get_vocab().values()
+        largest = max(self.end_id, *ids)
         return np.dtype("<u2" if largest < 1 << 16 else "<u4")
 
 

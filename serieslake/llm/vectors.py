@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.llm.batches import ranges
@@ -19,12 +19,12 @@ _QUERIES_AT_ONCE = 256
 def usable(rows: DataFrame) -> DataFrame:
     """The rows with an id and a vector that is not zero and has only finite components."""
 
-    def is_finite(component):
+    def is_finite(component: Column) -> Column:
         return F.coalesce(F.abs(component) < float("inf"), F.lit(False))
 
     is_usable = F.forall("embedding", is_finite) & F.exists("embedding", lambda value: value != 0)
     vectors = rows.where(F.isnotnull("vec_id") & is_usable)
-    return vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("embedding"))
+    return vectors.select(F.col("vec_id").cast("long"), "embedding").toDF("vec_id", "embedding")
 
 
 def unit_vectors(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
@@ -38,7 +38,9 @@ def unit_vectors(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, :width]
 
 
-def best_matches(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int, width: int) -> pa.Table:
+def best_matches(
+    queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int, width: int
+) -> pa.Table:
     """For each query, the `k` nearest other ids among the rows, as a table of `MATCH`."""
     asking, asked = np.asarray(queries["vec_id"]), unit_vectors(queries, width)
     # Equal vectors are scored once, so that they tie exactly and the least id is met first.

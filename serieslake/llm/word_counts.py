@@ -51,9 +51,10 @@ class WordCounts:
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in slices(batches, _TEXT_BYTES_PER_COUNT):
                 hashes = np.concatenate([token_hashes(part["text"])[0] for part in slices([block])])
-                yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["token", "count"])
+                tokens, counts = np.unique(hashes, return_counts=True)
+                yield pa.record_batch({"token": tokens, "count": counts})
 
-        partial = docs.select(F.col("text").alias("text")).mapInArrow(count, "token bigint, count bigint")
+        partial = docs.select("text").mapInArrow(count, "token bigint, count bigint")
         counts = stage(partial.groupBy("token").agg(F.sum("count").alias("count")), "word-counts")
 
         is_word = F.col("token") != END_TOKEN

@@ -119,7 +119,7 @@ def window_starts(words: Spans, width: int) -> np.ndarray:
 
 
 def draws(doc_ids: pa.Array, digests: np.ndarray) -> np.ndarray:
-    """A repeatable random number from 0 to 2**63 for each row, which differs between its repeats."""
+    """A repeatable random number below 2**63 for each row, which differs between its repeats."""
     keys = mix(mix(doc_ids.fill_null(-1).to_numpy()) ^ digests.astype(np.uint64))
     repeats = pd.Series(keys).groupby(keys, sort=False).cumcount().to_numpy(np.uint64)
     return (mix(keys + repeats) >> np.uint64(1)).view(np.int64)

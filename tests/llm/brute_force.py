@@ -53,7 +53,9 @@ def similar_pairs(sets):
             overlaps[pair] += count
     unions = {(a, b): len(sets[a]) + len(sets[b]) - shared for (a, b), shared in overlaps.items()}
     return {
-        pair: shared / unions[pair] for pair, shared in overlaps.items() if 4 * shared >= 3 * unions[pair]
+        pair: shared / unions[pair]
+        for pair, shared in overlaps.items()
+        if 4 * shared >= 3 * unions[pair]
     }
 
 

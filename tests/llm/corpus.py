@@ -33,7 +33,8 @@ def prose(seed, words=80, per_line=16, syllables=2):
 
 def edited(text, places, word="changed"):
     """The text with the words at these places, counted between spaces, replaced."""
-    return " ".join(f"{word}{at}" if at in places else own for at, own in enumerate(text.split(" ")))
+    words = enumerate(text.split(" "))
+    return " ".join(f"{word}{at}" if at in places else own for at, own in words)
 
 
 def insulting(seed, words=80):

@@ -28,7 +28,8 @@ def log_likelihoods(parameters, *texts):
 def test_backpropagation_equals_finite_differences(parameters):
     texts = [3, 1, END], [6, 6, END], [2, 5, 4, 1, 3, END]
     targets = np.concatenate(texts).reshape(2, 6).T
-    gradient, _ = NETWORK.gradient(parameters, np.roll(targets, 1, axis=0), targets, np.ones((4, 2)))
+    inputs = np.roll(targets, 1, axis=0)
+    gradient, _ = NETWORK.gradient(parameters, inputs, targets, np.ones((4, 2)))
 
     def loss(moved):
         return -log_likelihoods(moved, *texts).sum() / targets.size
@@ -52,7 +53,9 @@ def test_a_score_depends_neither_on_the_windows_nor_on_the_other_texts(parameter
     assert log_likelihoods(parameters, *texts) == pytest.approx(alone)
 
 
-@pytest.mark.parametrize("trainer", [Trainer(passes=1), Trainer(vocabulary=3, max_head=3, passes=1)])
+@pytest.mark.parametrize(
+    "trainer", [Trainer(passes=1), Trainer(vocabulary=3, max_head=3, passes=1)]
+)
 def test_counts_are_exact_whether_a_word_is_in_memory_or_not(spark, trainer):
     model = trainer.fit(odd_documents(spark))
     rows = [*ODD_ROWS, (20, f"{prose(20)} unheard-of")]

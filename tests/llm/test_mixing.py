@@ -43,7 +43,9 @@ def test_the_plan_meets_every_target_and_does_not_depend_on_the_layout(docs, wei
     sizes = words_by_source(ROWS)
     targets, taken = brute_force.mix_targets(sizes), Counter()
     plan = Mixer().plan(docs, weights).collect()
-    assert_rows([row[:2] for row in plan], [(row[0], len(brute_force.words(row[1]))) for row in ROWS])
+    assert_rows(
+        [row[:2] for row in plan], [(row[0], len(brute_force.words(row[1]))) for row in ROWS]
+    )
     for row in plan:
         assert row[2:4] == pytest.approx((sizes[row.source], targets[row.source]))
         assert 0 <= row.taken <= 2 * row.size
@@ -67,12 +69,13 @@ def test_the_mixed_rows_hold_the_budgets(docs, weights, monkeypatch, max_broadca
     assert 0 < len(cut) == len({row.source for row in cut})
     for row in cut:
         assert row.n_chars == len(row.text)
-        assert any(own.doc_id == row.doc_id and (own.text or "").startswith(row.text) for own in whole)
+        originals = (own.text or "" for own in whole if own.doc_id == row.doc_id)
+        assert any(text.startswith(row.text) for text in originals)
 
 
 def test_a_source_without_a_weight_gets_nothing_and_epochs_repeat(spark):
     docs = documents(spark, [(1, "a b c", "en", "listed"), (2, "d e f g", "en", "unlisted")])
-    weights = spark.createDataFrame([("listed", 0.2), ("absent", 0.8)], "source string, weight double")
+    weights = spark.createDataFrame([("listed", 0.2), ("absent", 0.8)], ["source", "weight"])
     mixed = Mixer(volume=2, max_epochs=9).mix(docs, weights)
     assert_rows(mixed.select("text"), [("a b c",)] * 4 + [("a b",)])
 

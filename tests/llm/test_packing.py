@@ -58,7 +58,8 @@ def test_islands_need_fewer_bins_than_best_fit_decreasing_and_reruns_agree(spark
     pieces = spark.createDataFrame(list(enumerate(lengths.tolist())), "draw bigint, length bigint")
     packer = GeneticPacker(capacity=1000, children=200)
     placed = packer.place(pieces).collect()
-    assert len(brute_force.sequence_lengths(placed, 1000)) <= 63 < best_fit_decreasing(lengths, 1000).max()
+    assert best_fit_decreasing(lengths, 1000).max() > 63
+    assert len(brute_force.sequence_lengths(placed, 1000)) <= 63
     assert_rows(packer.place(pieces.repartition(2)), placed)
 
 

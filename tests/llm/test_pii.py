@@ -17,7 +17,10 @@ from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support.compare import assert_maps, assert_rows
 
-PARTS = [*"a@.-_+ ()\né😀019", "b.c", "x@y.z", "255.", "256", "1.2.3", "4111 1111", "11111111", "+44 "]
+PARTS = [
+    *"a@.-_+ ()\né😀019",
+    *("b.c", "x@y.z", "255.", "256", "1.2.3", "4111 1111", "11111111", "+44 "),
+]
 
 
 @pytest.fixture(scope="module")

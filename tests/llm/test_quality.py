@@ -57,7 +57,8 @@ def test_kept_rows_are_unchanged(spark, monkeypatch, max_broadcast_rows):
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     draw = random.Random(0)
     values = [0.0] * 100 + [draw.lognormvariate(0, 3) for _ in range(900)]
-    rows = spark.createDataFrame([(0, at % 3, own) for at, own in enumerate(values)], "k int, part int, v double")
+    rows = [(0, at % 3, value) for at, value in enumerate(values)]
+    rows = spark.createDataFrame(rows, "k int, part int, v double")
     merged = sketches.merge(sketches.sketch(rows, ["k", "part"], F.col("v")), ["k"])
     assert_rows(merged, sketches.sketch(rows, ["k"], F.col("v")))
     shares = {"low": 0.05, "middle": 0.5, "high": 0.99}

@@ -45,7 +45,8 @@ def data_dir(data_set):
 @pytest.fixture(scope="module")
 def table(data_dir):
     def columns(name, *wanted):
-        return list(zip(*pq.read_table(data_dir / f"{name}.parquet", columns=wanted).to_pydict().values()))
+        found = pq.read_table(data_dir / f"{name}.parquet", columns=list(wanted))
+        return list(zip(*found.to_pydict().values()))
 
     return columns
 

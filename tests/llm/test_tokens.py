@@ -18,7 +18,10 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 from tests.support.compare import assert_rows
 
-PARTS = [*" \n\t\r\x0b\x1c\x85\xa0 　'sé«中😀́½", "  ", "'ll", " word", "12", "<|endoftext|>"]
+PARTS = [
+    *" \n\t\r\x0b\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\N{COMBINING ACUTE ACCENT}'sé«中😀½",
+    *("  ", "'ll", " word", "12", "<|endoftext|>"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +78,8 @@ def test_repeated_tasks_leave_full_matrices_and_nothing_else(spark, vocabulary,
     docs = documents(spark, [(number, prose(number, number % 90)) for number in range(600)])
     docs = docs.mapInArrow(fail_first_attempt, docs.schema)
     shards = write_shards(docs, str(tmp_path), vocabulary, 512, shard_tokens=15_000).collect()
-    assert {path.stem for path in tmp_path.iterdir()} == {"manifest", *(own.shard for own in shards)}
+    names = {path.stem for path in tmp_path.iterdir()}
+    assert names == {"manifest", *(own.shard for own in shards)}
     for own in shards:
         assert np.load(tmp_path / f"{own.shard}.npy", mmap_mode="r").shape == (own.n_sequences, 512)
         assert own.n_sequences <= own.n_tokens // 512 + 2
