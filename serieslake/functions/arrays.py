@@ -9,11 +9,6 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: F.coalesce(so_far + value, so_far))
 
 
-def dot(left: Column, right: Column) -> Column:
-    """The sum of the products of the values at equal positions."""
-    return total(F.zip_with(left, right, lambda x, y: x * y))
-
-
 def median(values: Column) -> Column:
     """The median of the values that are not null, or null if there are none."""
 

@@ -3,64 +3,64 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.functions import arrays
 from serieslake.operators.staging import stage, staged
-from serieslake.operators.tasks import deal
 from serieslake.sources.observations import has_plausible_year, has_value, per_series
 
-# A year is compared only if it has at least this share of the series of the fullest year.
-_MIN_YEAR_SHARE = 0.05
 # A path with fewer years has no shape to speak of.
 _MIN_YEARS = 3
-# A path with this share of the compared years shows a whole shape.
-_WHOLE_SHARE = 0.75
+# A centre has an entry for every year of up to four digits; zero where no member has the year.
+_YEARS = 10_000
+# Fitting ends when no centre moves by more than this many standard deviations.
+_SETTLED = 0.01
 
 
-def shape_clusters(observations: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:
+def shape_clusters(
+    observations: DataFrame, clusters: int = 8, seed: int = 1, max_passes: int = 12
+) -> DataFrame:
     """Assign each series to a `cluster` of similar paths, and compare their best years.
 
-    Paths are centred and scaled to unit length, and k-means finds the typical shapes among those
-    that span most years. Every series then joins the shape with which it correlates best over its
-    own years, so a short series is not grouped by its span. That correlation is its `similarity`.
-    A shape peaks in `cluster_best_year`, by which clusters are numbered. A flat or very short
-    series keeps its row but has no cluster.
+    This is k-means on the standardised paths of all series. A series joins the centre with which
+    it correlates best over its own years, so it is not grouped by its span; that correlation is
+    its `similarity`. A centre is, for each year, the mean of the members that have the year, long
+    paths weighing more. The members together are highest in `cluster_best_year`, by which clusters
+    are numbered. A flat series, or one of under three years, keeps its row but has no cluster.
+    The result depends on the rows and the `seed` alone.
     """
-    levels = per_series(observations.where(has_plausible_year()), _yearly_levels)
-    with staged(levels, "yearly-levels") as series:
-        years = _common_years(series)
-        paths = stage(_with_shape(series, years), "paths")
-    centres = _fit_centres(paths.where(F.col("shape").isNotNull()), clusters, seed)
-    choices = F.transform(
-        F.array(*map(F.lit, centres)).cast("array<array<double>>"),
-        lambda centre, position: F.struct(
-            _correlation(F.col("shape"), centre).alias("similarity"),
-            (position + 1).alias("cluster"),
-        ),
-    )
-    peaks = F.lit([years[centre.argmax()] for centre in centres]).cast("array<int>")
-    nearest = F.when(F.col("shape").isNotNull(), F.array_max(choices))
-    return paths.withColumn("nearest", nearest).select(
-        "series_id",
-        "years",
-        "best_year",
-        "nearest.cluster",
-        "nearest.similarity",
-        F.try_element_at(peaks, "nearest.cluster").alias("cluster_best_year"),
-    )
+    with staged(per_series(observations.where(has_plausible_year()), _paths), "paths") as paths:
+        shaped = paths.where(F.isnotnull("shape"))
+        centres = totals = _first_centres(shaped, clusters, seed)
+        for _ in range(max_passes):
+            totals, weights = _member_totals(shaped, centres)
+            centres, before = totals / np.maximum(weights, 1), centres
+            if np.allclose(centres, before, rtol=0, atol=_SETTLED):
+                break
+        order = np.lexsort((totals.argmin(axis=1), totals.argmax(axis=1)))
+        peaks = F.lit(totals[order].argmax(axis=1).tolist()).cast("array<int>")
+        clustered = paths.withColumn("nearest", _nearest(centres[order])).select(
+            "series_id",
+            F.size("path_years").alias("years"),
+            "best_year",
+            "nearest.cluster",
+            "nearest.similarity",
+            F.try_element_at(peaks, "nearest.cluster").alias("cluster_best_year"),
+        )
+        return stage(clustered, "shape-clusters")
 
 
-def _yearly_levels(current: DataFrame) -> DataFrame:
-    """One row per series, with its `best_year` and a map from years to `levels`.
+def _paths(current: DataFrame) -> DataFrame:
+    """Per series: its `best_year`, its `path_years` and their standardised levels as `shape`.
 
     A level is the year's mean, without its highest and lowest value where it can spare them.
     """
     count = F.count("value")
     trimmed_mean = (F.sum("value") - F.min("value") - F.max("value")) / (count - 2)
+    mean, spread = F.col("mean"), F.col("spread")
+    varies = (spread > 1e-9 * F.abs(mean)) & (spread < float("inf"))
+    shape = F.transform("path.level", lambda level: F.round((level - mean) / spread, 9))
     return (
         current.where(has_value())
         .groupBy("series_id", "year")
@@ -68,59 +68,71 @@ def _yearly_levels(current: DataFrame) -> DataFrame:
         .groupBy("series_id")
         .agg(
             F.max_by("year", F.struct("level", -F.col("year"))).alias("best_year"),
-            F.map_from_entries(F.collect_list(F.struct("year", "level"))).alias("levels"),
+            F.sort_array(F.collect_list(F.struct("year", "level"))).alias("path"),
+            F.avg("level").alias("mean"),
+            F.stddev_pop("level").alias("spread"),
         )
-    )
-
-
-def _common_years(series: DataFrame) -> list[int]:
-    """The years to compare. They have four digits, so at most 9,000 counts are collected."""
-    years = series.select(F.explode(F.map_keys("levels")).alias("year"))
-    series_in = dict(years.groupBy("year").count().collect())
-    needed = _MIN_YEAR_SHARE * max(series_in.values(), default=0)
-    return sorted(year for year, count in series_in.items() if count >= needed)
-
-
-def _with_shape(series: DataFrame, years: list[int]) -> DataFrame:
-    """Replace `levels` by a `shape` with an entry per common year, null where it has no level."""
-    mean, length = F.col("mean"), F.col("length")
-    common = F.lit(years).cast("array<int>")
-    points = F.size(F.array_compact("path"))
-    has_shape = (points >= _MIN_YEARS) & (length > 1e-9 * F.abs(mean)) & (length < float("inf"))
-    return (
-        series.withColumn("path", F.transform(common, lambda y: F.try_element_at("levels", y)))
-        .withColumn("mean", F.try_divide(arrays.total(F.col("path")), points))
-        .withColumn("centred", F.transform("path", lambda level: level - mean))
-        .withColumn("length", F.sqrt(arrays.dot(F.col("centred"), F.col("centred"))))
         .select(
             "series_id",
-            F.size("levels").alias("years"),
             "best_year",
-            F.when(has_shape, F.transform("centred", lambda level: level / length)).alias("shape"),
+            F.col("path.year").alias("path_years"),
+            F.when(varies & (F.size("path") >= _MIN_YEARS), shape).alias("shape"),
         )
     )
 
 
-def _fit_centres(paths: DataFrame, clusters: int, seed: int) -> list[np.ndarray]:
-    """The unit centres of the clusters, in order of the year in which they peak."""
-    share = F.size(F.array_compact("shape")) / F.size("shape")
-    (typical_share,) = paths.agg(F.median(share)).first()
-    if typical_share is None:
-        return []
-    # Where few paths are whole, the longer half has to do.
-    whole = paths.where(share >= min(_WHOLE_SHARE, typical_share))
-    # Seeding draws from each partition in turn, so a fixed layout makes it repeatable.
-    points = (
-        deal(whole, ["series_id"])
-        .sortWithinPartitions("series_id")
-        .select(array_to_vector(F.transform("shape", F.zeroifnull)).alias("features"))
-    )
-    model = KMeans(k=clusters, seed=seed, distanceMeasure="cosine").fit(points)
-    return sorted(model.clusterCenters(), key=lambda centre: (centre.argmax(), centre.argmin()))
-
-
-def _correlation(shape: Column, centre: Column) -> Column:
-    """Pearson's correlation over the years that the shape has, given that it is standardised."""
-    own = F.zip_with(shape, centre, lambda level, typical: F.when(level.isNotNull(), typical))
-    squares = arrays.dot(own, centre) - arrays.total(own) ** 2 / F.size(F.array_compact(shape))
-    return F.nanvl(F.try_divide(arrays.dot(shape, centre), F.sqrt(squares)), F.lit(None))
+def _first_centres(shaped: DataFrame, clusters: int, seed: int) -> np.ndarray:
+    """Draw paths as k-means++ does, by a hash of their ids: the longer and unlike, the likelier."""
+    centres = np.zeros((0, _YEARS))
+    for number in range(clusters):
+        distance = 1 - F.coalesce(_nearest(centres)["similarity"], F.lit(0))
+        uniform = (F.hash(F.lit(seed), F.lit(number), "series_id") + 0.5) / 2**32 + 0.5
+        priority = F.size("shape") * distance**2 / -F.log(uniform)
+        ranked = shaped.withColumn("priority", priority).orderBy(F.desc("priority"), "series_id")
+        drawn = ranked.first()
+        if drawn is None:
+            break
+        centres = np.vstack([centres, np.bincount(drawn.path_years, drawn.shape, _YEARS)])
+    return centres
+
+
+def _member_totals(shaped: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Per cluster and year, the weighted sum of its members' levels and that of their weights."""
+    weight = F.size("shape").alias("weight")
+    cluster = _nearest(centres)["cluster"].alias("cluster")
+    members = shaped.select(cluster, weight, "path_years", "shape")
+    points = members.select("cluster", "weight", F.inline(F.arrays_zip("path_years", "shape")))
+    # Decimals add up to the same in any order.
+    level = F.col("shape").cast("decimal(12, 9)")
+    by_year = points.groupBy("cluster", "path_years")
+    sums = by_year.agg(F.sum(level * F.col("weight")), F.sum("weight"))
+    totals = np.zeros((2, *centres.shape))
+    for cluster, year, *own in sums.collect():
+        totals[:, cluster - 1, year] = own
+    return totals
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """A path's `cluster`, from 1, and `similarity`; null without a shape or without centres."""
+    returns = "struct<cluster: int, similarity: double>"
+
+    def correlate(years: pa.Array, shapes: pa.Array) -> pa.Array:
+        sizes = shapes.value_lengths().fill_null(0).to_numpy()
+        owners, levels = np.repeat(np.arange(len(sizes)), sizes), np.asarray(shapes.flatten())
+
+        def mean(values: np.ndarray) -> np.ndarray:
+            return np.bincount(owners, values, len(sizes)) / np.maximum(sizes, 1)
+
+        def correlation(centre: np.ndarray) -> np.ndarray:
+            own = centre[np.asarray(years.flatten())]
+            own = own - mean(own)[owners]
+            return mean(own * levels) / np.maximum(np.sqrt(mean(own * own)), 1e-9)
+
+        found = np.array([correlation(centre) for centre in centres])
+        best = [found.argmax(axis=0).astype(np.int32) + 1, found.max(axis=0).clip(-1, 1)]
+        return pa.StructArray.from_arrays(best, ["cluster", "similarity"], mask=shapes.is_null())
+
+    if not len(centres):
+        return F.lit(None).cast(returns)
+    years = F.when(F.isnotnull("shape"), F.col("path_years"))
+    return F.arrow_udf(correlate, returns)(years, "shape")

@@ -15,6 +15,6 @@ def test_median(spark):
     assert_maps(spark, lambda text: arrays.median(doubles(text)), expected)
 
 
-def test_dot_product(spark):
-    expected = {"[3, -4]": 25, "[2, null]": 4, "[]": 0}
-    assert_maps(spark, lambda text: arrays.dot(doubles(text), doubles(text)), expected)
+def test_total(spark):
+    expected = {"[3, -4]": -1, "[2, null]": 2, "[]": 0}
+    assert_maps(spark, lambda text: arrays.total(doubles(text)), expected)

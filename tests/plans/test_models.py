@@ -16,7 +16,7 @@ from serieslake.plans.models.shapes import shape_clusters
 from serieslake.sources.lake import read_table
 from serieslake.sources.observations import QUARTERS
 from serieslake.sources.sql import CLEANED, KEYED
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, session_settings
 from tests.support.tables import frame, march, run_sql
 
 
@@ -163,3 +163,19 @@ def test_a_short_series_joins_the_shape_that_it_follows_in_its_own_years(spark):
     rows = {row.series_id: row for row in shape_clusters(observations(spark, cells), 2).collect()}
     assert rows["short"].cluster == rows["zigzag"].cluster != rows["rise"].cluster
     assert rows["short"].similarity == pytest.approx(1)
+
+
+def test_series_of_rare_years_get_a_cluster_of_their_own_on_any_number_of_tasks(spark):
+    draw = random.Random(1)
+    spans = {f"recent {number}": range(2015, 2025) for number in range(100)}
+    spans |= {f"old {number}": range(1960, 1990) for number in range(4)}
+    cells = [
+        (name, year, "A01", f"{abs(year - 1970) + draw.random():f}")
+        for name, years in spans.items()
+        for year in years
+    ]
+    clustered = shape_clusters(observations(spark, cells), clusters=3, max_passes=3).collect()
+    old = [row for row in clustered if row.series_id.startswith("old")]
+    assert all(row.similarity > 0.9 and row.cluster_best_year == 1989 for row in old)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_rows(shape_clusters(observations(spark, cells), clusters=3, max_passes=3), clustered)

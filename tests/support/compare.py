@@ -4,9 +4,12 @@ import contextlib
 import io
 import math
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from serieslake.folders import Folder
+
 
 def rows_of(result):
     """The rows of a DataFrame or a list as tuples, in a fixed order."""
@@ -36,6 +39,33 @@ def plan_of(frame):
     return printed.getvalue()
 
 
+@contextlib.contextmanager
+def written_plans():
+    """A list that gets the physical plan of everything staged or stored, from any thread."""
+    plans, write = [], Folder.write
+
+    def write_and_note(folder, rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(folder, rows, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "write", write_and_note)
+        yield plans
+
+
+@contextlib.contextmanager
+def session_settings(spark, settings):
+    """Change settings of the session for the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _same(found, wanted, tolerance):
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=tolerance)
