@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A batch is named after the last id that it covers.
-_UP_TO = "up_to_"
+# A batch is named after the last id that it covers and a checksum of all ids up to there.
+_BATCH_NAME = re.compile(r"up_to_(-?\d+)_-?\d+")
+# So many of the last batches are tested for whether they still hold.
+_BATCHES_TESTED = 24
 
 
 class MergeTarget(Protocol):
@@ -22,16 +26,30 @@ class MergeTarget(Protocol):
 
 
 def merge_backlog(rows: DataFrame, arrival_id: str, target: MergeTarget, batches: int = 3) -> None:
-    """Merge the rows that arrived after the target's last batch, in batches of consecutive ids.
+    """Merge all rows that the target may lack, in batches of consecutive ids.
 
-    Ids follow arrival, so Parquet's statistics let each batch skip the files of the others.
+    Rows are skipped only up to a batch whose checksum proves that the ids up to its end are just
+    those that were merged. After a late row with a lower id, the load goes back to a batch that
+    still holds, or to the start. The proof reads the column of ids alone; and where ids follow
+    arrival, Parquet's statistics let each batch skip the files of the others.
     """
-    ends = [int(name.removeprefix(_UP_TO)) for name in target.batches() if name.startswith(_UP_TO)]
-    backlog = rows.where(F.col(arrival_id) > max(ends)) if ends else rows
+    merged = target.batches()
+    ends = sorted({int(found[1]) for found in map(_BATCH_NAME.fullmatch, merged) if found})
+    tested = _batch_names(rows, arrival_id, ends[-_BATCHES_TESTED:])
+    proven = [end for end, name in tested.items() if name in merged]
+    backlog = rows.where(F.col(arrival_id) > max(proven)) if proven else rows
     first, last = backlog.agg(F.min(arrival_id), F.max(arrival_id)).first()
     if first is None:
         return
-    width = (last - first) // batches + 1
-    for low in range(first, last + 1, width):
-        high = min(low + width - 1, last)
-        target.merge(rows.where(F.col(arrival_id).between(low, high)), f"{_UP_TO}{high}")
+    starts = range(first, last + 1, (last - first) // batches + 1)
+    names = _batch_names(rows, arrival_id, [min(start + starts.step - 1, last) for start in starts])
+    for start, (end, name) in zip(starts, names.items()):
+        target.merge(rows.where(F.col(arrival_id).between(start, end)), name)
+
+
+def _batch_names(rows: DataFrame, arrival_id: str, ends: Sequence[int]) -> dict[int, str]:
+    if not ends:
+        return {}
+    hashed = F.xxhash64(arrival_id).cast("decimal(28, 0)")
+    checksums = rows.agg(*(F.sum(F.when(F.col(arrival_id) <= end, hashed)) for end in ends)).first()
+    return {end: f"up_to_{end}_{checksum or 0}" for end, checksum in zip(ends, checksums)}
