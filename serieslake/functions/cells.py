@@ -44,6 +44,20 @@ def four_digit_year(cell: Column | str) -> Column:
     return _cast_if_matches(cell, _FOUR_DIGITS, "int")
 
 
+def double_text(value: Column) -> Column:
+    """A double with the fewest digits that identify it, such as `5.0`, `5.0E-4` or `1.25E7`."""
+
+    def if_exact(decimals: int) -> Column:
+        written = F.format_string(f"%.{decimals}E", value)
+        return F.when(written.try_cast("double") == value, written)
+
+    plain = value.cast("string")
+    # Before version 19, Java gives some large numbers too many digits: 2e23 has seventeen.
+    shortest = F.coalesce(*map(if_exact, (14, 15, 16)), plain)
+    shortest = F.regexp_replace(shortest, r"(?<=\d)0*E\+?(-?)0?", "E$1")
+    return F.when(plain.contains("E") & (F.length(plain) > 17), shortest).otherwise(plain)
+
+
 def common_type(cell: Column) -> Column:
     """An aggregate: the name of the narrowest type that holds all cells that are not empty.
 

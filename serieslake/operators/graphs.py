@@ -9,51 +9,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from serieslake.folders import Folder, scratch_folder
 from serieslake.operators.joins import with_group_total
-from serieslake.operators.staging import stage, staging_area
+from serieslake.operators.staging import stage, stage_in, staged, staging_area
 
-# A search takes this many steps, of one shuffle each, before it stages them and checks for its end.
-_STEPS_PER_PASS = 4
+# Nodes may be long strings such as URLs, so a frontier is broadcast only up to this many.
+_SMALL_FRONTIER = 50_000
 
 
 def breadth_first(starts: DataFrame, nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Every `node` reachable from those in `starts`, with the fewest steps to it as `depth`.
 
-    `nodes` has at most one row per node, with the array of `targets` that it leads to. A node
-    passes its depth on to its targets when it is first reached and then forgets them, so cycles
-    end. The search is over when no reached node has targets left.
+    `nodes` has the array of `targets` that each node leads to, and is staged once. A level joins
+    only its frontier to them and appends the nodes that are new, so cycles end. While the frontier
+    is small, neither the edges nor the nodes of finished graphs are shuffled.
     """
-    keys, is_reached = [*scope, "node"], F.col("depth").isNotNull()
-    origins = starts.select(*keys, F.lit(0).alias("depth"))
-    known = origins.unionByName(nodes.select(*keys, "targets"), allowMissingColumns=True)
-    state = _one_row_per_node(known, scope)
-    while True:
-        for _ in range(_STEPS_PER_PASS):
-            state = _one_row_per_node(_visit_targets(state, scope), scope)
-        state = stage(state, "search")
-        if state.where(is_reached & (F.array_size("targets") > 0)).isEmpty():
-            return state.where(is_reached).drop("targets")
-
-
-def _visit_targets(state: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Keep every node, and turn the targets of the reached ones into rows of their own."""
-
-    def row(node: Column, targets: Column, depth: Column) -> Column:
-        return F.struct(node.alias("node"), targets.alias("targets"), depth.alias("depth"))
-
-    depth, targets = F.col("depth"), F.col("targets")
-    itself = row(F.col("node"), F.when(depth.isNull(), targets), depth)
-    visited = F.coalesce(F.when(depth.isNotNull(), targets), F.array())
-    visits = F.transform(visited, lambda target: row(target, F.lit(None), depth + 1))
-    return state.select(*scope, F.inline(F.concat(F.array(itself), visits)))
-
-
-def _one_row_per_node(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
-    by_node = rows.groupBy(*scope, "node")
-    return by_node.agg(F.max("targets").alias("targets"), F.min("depth").alias("depth"))
+    keys, depth = [*scope, "node"], 0
+    found = Folder(starts.sparkSession, scratch_folder(starts.sparkSession, "reached"))
+    reached = stage_in(starts.select(*keys, F.lit(depth).alias("depth")).distinct(), found)
+    with staged(nodes.select(*keys, F.explode("targets").alias("target")), "edges") as edges:
+        while size := (frontier := reached.where(F.col("depth") == depth).select(keys)).count():
+            visited = reached
+            if size <= _SMALL_FRONTIER:
+                frontier = F.broadcast(frontier)
+                visited = reached.join(frontier, list(scope), "left_semi") if scope else reached
+            followed = edges.join(frontier, keys, "left_semi").select(*scope, "target").toDF(*keys)
+            new = followed.distinct().join(visited, keys, "left_anti")
+            depth += 1
+            reached = stage_in(new.withColumn("depth", F.lit(depth)), found)
+    return reached
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -13,8 +13,9 @@ from serieslake.operators.tasks import shuffle_task_count
 MAX_BROADCAST_ROWS = 500_000
 
 
-def fits_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+def fits_broadcast(lookup: DataFrame, max_rows: int | None = None) -> bool:
     """Count whether a table of fixed-width columns is small enough to send to every executor."""
+    max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
     return lookup.limit(max_rows + 1).count() <= max_rows
 
 
@@ -22,7 +23,7 @@ def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
     salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Left-join `rows`, which may be a stream, to a static table of fixed-width columns.

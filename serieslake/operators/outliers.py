@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.operators.staging import stage
+from serieslake.operators.staging import stage, staging_area
 
 MAX_VALUES_IN_MEMORY = 100_000
 
@@ -23,10 +23,16 @@ _TOLERANCE = 1 + 1e-12
 
 
 def clip(rows: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    """Clip groups of any size: in memory if they all prove small, and otherwise in passes."""
-    rows = stage(rows, "values")
-    all_small = rows.groupBy(*keys).count().where(F.col("count") > MAX_VALUES_IN_MEMORY).isEmpty()
-    return (clip_in_memory if all_small else clip_in_passes)(rows, keys, sigmas)
+    """Clip groups of any size: each in memory if a count proves it small, or else in passes."""
+    keys = list(keys)
+    with staging_area(rows.sparkSession, "values") as keep:
+        rows = keep(rows)
+        large = keep(rows.groupBy(keys).count().where(F.col("count") > MAX_VALUES_IN_MEMORY))
+        clipped = clip_in_memory(rows.join(large, keys, "left_anti"), keys, sigmas)
+        if not large.isEmpty():
+            of_large = keep(rows.join(large, keys, "left_semi"))
+            clipped = clipped.union(clip_in_passes(of_large, keys, sigmas))
+        return stage(clipped, "clipped")
 
 
 def clip_in_memory(rows: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
@@ -54,12 +60,14 @@ def clip_in_passes(rows: DataFrame, keys: Sequence[str], sigmas: float) -> DataF
     narrowed = (low > least) | (high < greatest)
     is_kept = F.col("value").between(F.col("low"), F.col("high"))
     remaining = rows
-    while True:
-        bounds = [low.alias("low"), high.alias("high"), narrowed.alias("narrowed")]
-        ranges = stage(remaining.groupBy(keys).agg(*bounds), "ranges")
-        if ranges.where("narrowed").isEmpty():
-            break
-        remaining = rows.join(ranges, keys).where(is_kept)
+    bounds = [low.alias("low"), high.alias("high"), narrowed.alias("narrowed")]
+    with staging_area(rows.sparkSession, "passes") as keep:
+        while True:
+            ranges = keep(remaining.groupBy(keys).agg(*bounds))
+            if ranges.where("narrowed").isEmpty():
+                break
+            remaining = rows.join(ranges, keys).where(is_kept)
+        ranges = stage(ranges, "ranges")
     return (
         rows.join(ranges, keys)
         .groupBy(keys)

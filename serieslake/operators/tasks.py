@@ -30,6 +30,15 @@ def deal(rows: DataFrame, by: Sequence[str], tasks: int | None = None) -> DataFr
     return rows.repartition(tasks or task_count(rows.sparkSession), F.xxhash64(*by))
 
 
+def deal_in_portions(rows: DataFrame, by: Sequence[str], portion: int, count: int) -> DataFrame:
+    """`deal` about `portion` of the `count` rows to a task, or fewer to keep all cores busy.
+
+    This is for rows that are small beside the work that they name. Tasks then do not grow with the
+    input, and a lost one repeats little.
+    """
+    return deal(rows, by, max(task_count(rows.sparkSession), -(-count // portion)))
+
+
 def spread(scan: DataFrame, by: Sequence[str]) -> DataFrame:
     """`deal` a file scan that is too small to occupy half of the cores. Larger ones stay put."""
     if 2 * scan.rdd.getNumPartitions() >= task_count(scan.sparkSession):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from serieslake.functions import markup, responses, urls
 from serieslake.functions.content import size_bytes
 from serieslake.operators.graphs import breadth_first
+from serieslake.operators.joins import salted_join
 from serieslake.operators.ranking import latest_row
 from serieslake.operators.staging import stage
 from serieslake.operators.timelines import along_timelines
@@ -59,10 +60,10 @@ def orphans(sites: DataFrame, listing_pages: DataFrame, stored_objects: DataFram
     key = F.col("object_key")
     objects = stored_objects.select(*OBJECT_KEY, size_bytes(), "modified_at")
     return (
-        # Spark cannot tell how many names the listings unfold to, so it must not broadcast them.
-        objects.join(listed.hint("merge"), list(OBJECT_KEY), "left_anti")
-        .join(listings.select("site_id", "key_prefix", "snapshot_key"), "site_id")
+        salted_join(objects, listings.drop("names"), ["site_id"], ["object_key"])
         .where(key.startswith(F.col("key_prefix")) & (key != F.col("snapshot_key")))
+        # Spark cannot tell how many names the listings unfold to, so it must not broadcast them.
+        .join(listed.hint("merge"), list(OBJECT_KEY), "left_anti")
         .select(objects.columns)
     )
 
@@ -73,8 +74,10 @@ def crawl(sites: DataFrame, listing_pages: DataFrame) -> DataFrame:
     `depth` is the fewest links to it. It is `readable` if its latest page is good, and `files`
     counts the distinct names on that page.
     """
-    pages = stage(_readable_folders(sites, listing_pages), "folders")
-    nodes = pages.withColumnsRenamed({"url": "node", "folders": "targets"})
+    pages = stage(_readable_folders(listing_pages), "folders")
+    inside = F.filter("folders", lambda folder: folder.startswith(F.col("base_url")))
+    nodes = salted_join(pages, sites.select("site_id", "base_url"), ["site_id"], ["url"])
+    nodes = nodes.select("site_id", F.col("url").alias("node"), inside.alias("targets"))
     reached = breadth_first(sites.withColumnRenamed("base_url", "node"), nodes, ["site_id"])
     return (
         reached.withColumnRenamed("node", "url")
@@ -88,17 +91,14 @@ def crawl(sites: DataFrame, listing_pages: DataFrame) -> DataFrame:
     )
 
 
-def _readable_folders(sites: DataFrame, listing_pages: DataFrame) -> DataFrame:
-    """Each readable page with its number of `files` and the site's `folders` that it links to."""
+def _readable_folders(listing_pages: DataFrame) -> DataFrame:
+    """Each readable page with its number of `files` and the `folders` that it links to."""
     to_folders = F.array_distinct(F.filter("links", lambda link: link.endswith("/")))
     resolved = F.transform(to_folders, lambda link: urls.resolve(F.col("url"), link))
-    inside = F.filter("folders", lambda folder: folder.startswith(F.col("base_url")))
     files = F.array_size(markup.file_names(F.col("links")))
     return (
         latest_row(listing_pages, _PAGE, responses.FETCH_ORDER)
         .where(responses.is_good("html"))
         .withColumn("links", markup.hrefs("html"))
         .select(*_PAGE, files.alias("files"), resolved.alias("folders"))
-        .join(sites.select("site_id", "base_url"), "site_id")
-        .select(*_PAGE, "files", inside.alias("folders"))
     )

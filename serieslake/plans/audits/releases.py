@@ -47,28 +47,39 @@ def contents(observations: DataFrame) -> DataFrame:
 
 
 def revision_sizes(observations: DataFrame) -> DataFrame:
-    """How far each series' latest numbers lie from those first published.
+    """How often and how far each series' numbers moved from one line to the next.
 
-    Of its `observations` with a number, so many were `revised`. Over those, `mean_revision` shows
-    a bias in the first figures and `mean_absolute_revision` how little they can be trusted.
+    Of its `observations` with a number, so many were `revised` at least once, even if they moved
+    back, in so many `moves` together. Over the moves, `mean_revision` shows a bias in the early
+    figures and `mean_absolute_revision` how little they can be trusted.
     """
-    release, revision = F.struct(*RELEASE_ORDER), F.nullif("revision", F.lit(0.0))
+    move = F.nullif(F.col("value") - F.col("before"), F.lit(0.0))
 
-    def summarise(numbers: DataFrame) -> DataFrame:
+    def summarise(numbers: DataFrame, timeline: Timeline) -> DataFrame:
+        distinct = latest_row(numbers, [*OBSERVATION_KEY, "line_id"], ["line_id"])
         return (
-            numbers.groupBy(*OBSERVATION_KEY)
-            .agg((F.max_by("value", release) - F.min_by("value", release)).alias("revision"))
-            .groupBy("series_id")
+            timeline.with_previous(distinct, "value", "before")
+            .groupBy(*OBSERVATION_KEY)
             .agg(
-                F.count("*").alias("observations"),
-                F.count(revision).alias("revised"),
-                F.avg(revision).alias("mean_revision"),
-                F.avg(F.abs(revision)).alias("mean_absolute_revision"),
+                F.count(move).alias("moves"),
+                F.sum(move).alias("net"),
+                F.sum(F.abs(move)).alias("gross"),
             )
         )
 
     numbers = keyed(observations).where(has_value())
-    return per_key(numbers, ["series_id"], summarise, counted_on=cleaned(observations))
+    numbers = numbers.select(*OBSERVATION_KEY, *RELEASE_ORDER, "value")
+    return (
+        along_timelines(numbers, OBSERVATION_KEY, RELEASE_ORDER, summarise)
+        .groupBy("series_id")
+        .agg(
+            F.count("*").alias("observations"),
+            F.count_if(F.col("moves") > 0).alias("revised"),
+            F.sum("moves").alias("moves"),
+            F.try_divide(F.sum("net"), F.sum("moves")).alias("mean_revision"),
+            F.try_divide(F.sum("gross"), F.sum("moves")).alias("mean_absolute_revision"),
+        )
+    )
 
 
 def conflicts(observations: DataFrame) -> DataFrame:

@@ -165,16 +165,17 @@ GROUP BY site_id, released_at
 """
 
 SERIES_REVISION_SIZES = f"""
-WITH {KEYED}, revisions AS (
-    SELECT series_id, nullif(last(value ORDER BY released_at, line_id)
-                             - first(value ORDER BY released_at, line_id), 0) AS revision
+WITH {KEYED}, steps AS (
+    SELECT series_id, year, period,
+           nullif(value - lag(value) OVER (PARTITION BY series_id, year, period
+                                           ORDER BY released_at, line_id), 0) AS move
     FROM keyed
     WHERE value IS NOT NULL
-    GROUP BY series_id, year, period
 )
-SELECT series_id, count(*) AS observations, count(revision) AS revised,
-       avg(revision) AS mean_revision, avg(abs(revision)) AS mean_absolute_revision
-FROM revisions
+SELECT series_id, count(DISTINCT (year, period)) AS observations,
+       count(DISTINCT (year, period)) FILTER (move IS NOT NULL) AS revised, count(move) AS moves,
+       avg(move) AS mean_revision, avg(abs(move)) AS mean_absolute_revision
+FROM steps
 GROUP BY series_id
 """
 

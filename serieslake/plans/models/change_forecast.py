@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions import responses, urls
+from serieslake.operators.joins import salted_join
 from serieslake.operators.ranking import latest_row
 from serieslake.operators.skew import per_key
 from serieslake.operators.staging import stage
@@ -66,7 +67,8 @@ def _with_probability(files: DataFrame) -> DataFrame:
     )
     kind_rate = _smoothed(F.col("kind_changes"), F.col("kind_days"), F.col("overall"))
     probability = _smoothed(F.col("changes"), F.col("days"), kind_rate)
-    return files.join(stage(kinds, "change-rates"), "kind").withColumn("probability", probability)
+    rated = salted_join(files, stage(kinds, "change-rates"), ["kind"], ["site_id", "url"])
+    return rated.withColumn("probability", probability)
 
 
 def _with_last_day_held_out(histories: DataFrame) -> DataFrame:

@@ -48,7 +48,10 @@ def by_text(observations: DataFrame) -> DataFrame:
     """Rank trimmed values as text, so that `9.5` beats `100.25` and markers take part.
 
     Nothing is validated and all three columns are text. A null `series_id` is a series too.
+    Values that were read as doubles are ranked and shown as such, so `5` becomes `5.0`.
     """
+    if observations.select("value").dtypes[0][1] == "double":
+        observations = observations.withColumn("value", cells.double_text(F.col("value")))
     as_text = observations.withColumns(
         {name: F.trim(F.col(name).cast("string")) for name in ("series_id", "value")}
     )
@@ -113,11 +116,7 @@ def without_outliers(observations: DataFrame, sigmas: float = 3) -> DataFrame:
     def ranked_numbers(current: DataFrame) -> DataFrame:
         return current.where(has_value()).select("series_id", "value", _earliness(), "year")
 
-    clipped = per_series(
-        observations,
-        lambda current: outliers.clip_in_memory(ranked_numbers(current), _SERIES, sigmas),
-        hot_job=lambda current: outliers.clip(ranked_numbers(current), _SERIES, sigmas),
-    )
+    clipped = outliers.clip(per_series(observations, ranked_numbers), _SERIES, sigmas)
     return clipped.select("series_id", "kept", "dropped", "top.year", "top.value")
 
 

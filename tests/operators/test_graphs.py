@@ -1,9 +1,10 @@
 """Graph searches end on cycles and long chains, and keep graphs apart."""
 
 import random
+from pathlib import Path
 
 from serieslake.operators.graphs import breadth_first, connected_components
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, session_settings, written_plans
 
 EDGES = "graph int, source int, target int"
 
@@ -30,6 +31,19 @@ def test_a_search_goes_on_for_as_many_passes_as_it_takes(spark):
     assert_rows(reached, [(node, node) for node in range(14)])
 
 
+def test_a_level_shuffles_no_edges_and_only_the_results_stay(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    nodes = spark.createDataFrame([(1, 0, [1]), (1, 1, [2])], ["graph", "node", "targets"])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with written_plans() as plans:
+            breadth_first(nodes.where("node = 0"), nodes, ["graph"])
+    assert [plan.count("BroadcastHashJoin") for plan in plans[2:]] == [2, 2, 2]
+    connected_components(spark.createDataFrame([(1, 3, 2), (1, 2, 1)], EDGES), ["graph"])
+    left = sorted(path.name.split("-")[0] for path in set(shared.iterdir()) - before)
+    assert left == ["components", "reached"]
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(0).sample(range(200), 200)
     edges = [(1, source, target) for source, target in zip(chain, chain[1:])]

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from serieslake.operators.joins import lookup_join, with_group_total
-from tests.support.compare import assert_rows, plan_of
+from serieslake.operators.joins import lookup_join, salted_join, with_group_total
+from tests.support.compare import assert_rows, plan_of, session_settings
 
 
 @pytest.mark.parametrize("limit, strategy", [(4, "BroadcastHashJoin"), (3, "SortMergeJoin")])
@@ -16,6 +16,17 @@ def test_lookup_keeps_misses_and_multiplies_repeats(spark, limit, strategy):
     assert_rows(joined, [(1, 10)] * 40 + [(2, 20), (2, 21), (3, None), (None, None)])
 
 
+def test_a_salted_join_spreads_a_hot_key_without_help_from_the_session(spark):
+    rows = spark.range(900).withColumn("key", F.when(F.col("id") < 100, F.col("id")).otherwise(0))
+    lookup = spark.range(50).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, unaided):
+        joined = salted_join(rows, lookup, ["key"], ["id"], "left")
+        assert_rows(joined, rows.join(lookup, "key", "left"))
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+        assert max(size for _, size in tasks) < 450
+
+
 def test_every_row_gets_the_total_of_its_whole_group(spark):
     rows = spark.range(1000).withColumn("is_large", F.col("id") >= 10)
     totals = with_group_total(rows, ["is_large"], "total", F.sum, F.col("id"))

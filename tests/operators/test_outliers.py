@@ -7,7 +7,7 @@ import pytest
 
 from serieslake.operators import outliers
 from tests.brute_force.reports import clip
-from tests.support.compare import assert_rows, plan_of
+from tests.support.compare import assert_rows
 
 GROUPS = {
     "single": [4.0],
@@ -24,16 +24,23 @@ def rows(spark):
     return spark.createDataFrame(values, "name string, value double")
 
 
-@pytest.mark.parametrize("limit, in_memory", [(60, True), (59, False)])
-def test_groups_are_collected_only_up_to_the_limit(rows, monkeypatch, limit, in_memory):
+@pytest.mark.parametrize("limit, too_large", [(60, set()), (59, {"long tail"}), (0, set(GROUPS))])
+def test_groups_are_collected_only_up_to_the_limit(rows, monkeypatch, limit, too_large):
+    collected, clip_in_memory = set(), outliers.clip_in_memory
+
+    def note_and_clip(small, *arguments):
+        collected.update(row.name for row in small.collect())
+        return clip_in_memory(small, *arguments)
+
     monkeypatch.setattr(outliers, "MAX_VALUES_IN_MEMORY", limit)
+    monkeypatch.setattr(outliers, "clip_in_memory", note_and_clip)
     survivors = {name: clip([*map(Fraction, own)]) for name, own in GROUPS.items()}
     expected = [
         (name, len(kept), len(GROUPS[name]) - len(kept), float(max(kept)))
         for name, kept in survivors.items()
     ]
     clipped = outliers.clip(rows, ["name"], sigmas=3)
-    assert ("collect_list" in plan_of(clipped)) == in_memory
+    assert collected == set(GROUPS) - too_large
     assert_rows(clipped.select("name", "kept", "dropped", "top.value"), expected)
 
 
