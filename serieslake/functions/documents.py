@@ -2,12 +2,17 @@
 
 Records stay JSON text, one per element, so a mistyped member spoils neither its record nor its
 document. Elements that are not objects are null, which keeps the positions of the others.
+Numbers keep their spelling: `1.10` stays `1.10`, and no digit is lost to a double.
 """
 
 from __future__ import annotations
 
+import json
+import re
+import uuid
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +22,16 @@ _QUOTED_BRACE = r'"(?:\{|\\u007[bB])'
 # How a value that is no string can look when it is read as text.
 _LIKE_OTHER_JSON = r'\A(?:["\[{]|(?:true|false|[-+.0-9eE]++)\z)'
 
+# Spark prints a parsed number anew. So numbers that would change are first turned into strings
+# between two marks that no document can know, and afterwards turned back.
+_MARK = uuid.uuid4().hex
+_SAFE_TOKEN = r'[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]++(?![.eE])'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NEXT_FRAGILE_NUMBER = rf"\G((?:{_SAFE_TOKEN})*+)({_NUMBER})(?=\s*+[,\]}}])"
+# How a value that is or holds such a number can begin once Spark has printed it.
+_LIKE_REPRINTED = r'\A(?:[\[{]|"-?Infinity|-?[0-9]++\.|0\z)'
+_SEPARATORS = re.compile(r"[\s:,]*")
+
 
 def parse(document: Column, schema: str) -> Column:
     """`from_json` without the extensions to JSON that Spark accepts by default."""
@@ -35,8 +50,15 @@ def envelope_records(document: Column) -> Column:
 
 
 def envelope_data(document: Column) -> Column:
-    """The member `data` as compact JSON, with its order, nulls and unknown members kept."""
-    return parse(document, "data string")["data"]
+    """The array `data`, cut out of the text as it stands; null where `envelope_records` is."""
+    cut = F.arrow_udf(_cut_data, "string").asNondeterministic()
+    return cut(F.when(envelope_records(document).isNotNull(), document))
+
+
+def as_spelled(record: Column, name: str, text: Column) -> Column:
+    """The member that was read as `text`, with its numbers as the record spells them."""
+    spelled = _unmarked(parse(_marked(record), f"`{name}` string")[name])
+    return F.when(text.rlike(_LIKE_REPRINTED), spelled).otherwise(text)
 
 
 def members(record: Column, *names: str) -> Column:
@@ -66,7 +88,7 @@ def _records(document: Column, template: str, read_all: Callable[[Column], Colum
     # put in an array before a second one that holds its digest. The parser arrives there, and
     # ends there, only if the document is exactly one value.
     digest = F.md5(document)
-    sealed = F.concat(F.lit("["), document, F.format_string(f",{template}]", digest))
+    sealed = F.concat(F.lit("["), _marked(document), F.format_string(f",{template}]", digest))
     intact = F.filter(
         F.array(read_all(sealed)), lambda both: F.slice(both, 2, 2) == F.array(F.array(digest))
     )
@@ -77,5 +99,29 @@ def _records(document: Column, template: str, read_all: Callable[[Column], Colum
     return F.zip_with(
         F.get(F.get(intact, 0), 0),
         F.coalesce(unambiguous, F.array()),
-        lambda element, twin: F.when(F.coalesce(twin, element).startswith("{"), element),
+        lambda element, twin: F.when(F.coalesce(twin, element).startswith("{"), _unmarked(element)),
     )
+
+
+def _marked(document: Column) -> Column:
+    return F.regexp_replace(document, _NEXT_FRAGILE_NUMBER, f'$1"<{_MARK}$2>{_MARK}"')
+
+
+def _unmarked(text: Column) -> Column:
+    restored = F.regexp_replace(text, f'"?<{_MARK}|>{_MARK}"?', "")
+    return F.when(text.contains(_MARK), restored).otherwise(text)
+
+
+def _cut_data(envelopes: pa.Array) -> pa.Array:
+    read = json.JSONDecoder(parse_int=str, parse_float=str).raw_decode
+
+    def cut(envelope: str) -> str | None:
+        data, end = None, envelope.index("{") + 1
+        while envelope[(start := _SEPARATORS.match(envelope, end).end())] != "}":
+            name, end = read(envelope, start)
+            start = _SEPARATORS.match(envelope, end).end()
+            end = read(envelope, start)[1]
+            data = envelope[start:end] if name == "data" else data
+        return data
+
+    return pa.array([text and cut(text) for text in envelopes.to_pylist()], pa.string())

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.folders import Folder
 from serieslake.functions.content import has_changed
+from serieslake.operators.joins import salted_join
 from serieslake.operators.ranking import top_row
-from serieslake.operators.staging import stage_in
-from serieslake.operators.tasks import spread
+from serieslake.operators.staging import Stage, staging_area
 from serieslake.plans.ingest import mirror
 from serieslake.sources.objects import OBJECT_KEY, ObjectStore
 from serieslake.sources.tables import MergeTable
@@ -19,6 +18,8 @@ _RUN = ["site_id", "run_date"]
 _LEDGER_SCHEMA = (
     "site_id bigint, run_date date, listed bigint, written bigint, stopped_on string, error string"
 )
+# Per key, the latest run that reached it, and whether that run had to write it.
+_VISITS_SCHEMA = "site_id bigint, object_key string, run_date date, written boolean"
 
 
 def recorded_runs(sites: DataFrame, listing_pages: DataFrame) -> DataFrame:
@@ -29,81 +30,68 @@ def recorded_runs(sites: DataFrame, listing_pages: DataFrame) -> DataFrame:
     return sites.join(days.distinct(), ["site_id", "base_url"])
 
 
-def run_in_order(runs: DataFrame, web: Web, store: ObjectStore, ledger_path: str) -> DataFrame:
+def run_in_order(
+    runs: DataFrame, web: Web, store: ObjectStore, ledger_path: str, retry_failed: bool = False
+) -> DataFrame:
     """Carry out the runs, which are sites with a `run_date`, and return the ledger of all runs.
 
-    A run keeps what it copied before its first failed file, and the next run catches up. The
-    ledger tells how many names each run `listed`, how many files it found changed (`written`),
-    the name that it `stopped_on`, and the `error` of that file or of the listing. Days up to a
-    site's last one in the ledger are skipped.
+    Dates are run one after another, with all their sites at once. A run keeps what it copied
+    before its first failed file, and the next run catches up. The ledger tells how many names each
+    run `listed`, how many files it has `written`, the name that it `stopped_on`, and the `error`
+    of that file or of the listing.
 
-    Where a run stops does not depend on the store, so any number of days is planned in one pass.
-    The store ends as it would after running them one by one, but a file that changed on several
-    of the days is written only in its last version.
+    Runs that the ledger has are skipped, or with `retry_failed` only those without an error. A run
+    that comes after one of a later date is carried out too, but leaves alone the files which that
+    one reached. Writes are noted before they are made, so after a stop at any step a restart
+    copies nothing twice and arrives at the same ledger.
     """
-    ledger = MergeTable(runs.sparkSession, ledger_path, _LEDGER_SCHEMA, _RUN)
-    listings = mirror.fetch_listings(_not_yet_run(runs, ledger.read()), web)
-    with Folder.temporary(runs.sparkSession, "dated-runs") as scratch:
-        fetched = stage_in(_fetch_files(listings, web, store), scratch / "fetched")
-        stops = stage_in(_first_failures(fetched), scratch / "stops")
-        reached = fetched.join(stops, _RUN, "left").where(
-            F.col("stop_pos").isNull() | (F.col("pos") < F.col("stop_pos"))
-        )
-        changes = stage_in(_changes_per_file(reached), scratch / "changes")
-        mirror.put_files(_last_versions(spread(fetched, OBJECT_KEY), changes), store)
-
-        writes = changes.select("site_id", F.inline("changes"))
-        ledger.merge(
-            listings.select(*_RUN, F.array_size("names").alias("listed"), "error")
-            .join(writes.groupBy(_RUN).agg(F.count("*").alias("written")), _RUN, "left")
-            .join(stops, _RUN, "left")
-            .withColumn("error", F.coalesce("error", "stop_error"))
-            .fillna(0, ["listed", "written"])
-        )
+    spark = runs.sparkSession
+    ledger = MergeTable(spark, ledger_path, _LEDGER_SCHEMA, _RUN)
+    visits = MergeTable(spark, f"{ledger_path}/visits", _VISITS_SCHEMA, OBJECT_KEY)
+    finished = ledger.read().where(F.isnull("error") if retry_failed else F.lit(True))
+    due = runs.join(finished, _RUN, "left_anti").select(*_RUN, "base_url", "key_prefix")
+    with staging_area(spark, "listings") as keep_listings:
+        all_listings = keep_listings(mirror.fetch_listings(due, web))
+        for (day,) in sorted(all_listings.select("run_date").distinct().collect()):
+            with staging_area(spark, "dated-run") as keep:
+                listings = all_listings.where(F.col("run_date") == day)
+                ledger.merge(_run_one_date(listings, web, store, visits, keep))
     return ledger.read()
 
 
-def _not_yet_run(runs: DataFrame, ledger: DataFrame) -> DataFrame:
-    finished = ledger.groupBy("site_id").agg(F.max("run_date").alias("last_run"))
+def _run_one_date(
+    listings: DataFrame, web: Web, store: ObjectStore, visits: MergeTable, keep: Stage
+) -> DataFrame:
+    """Copy the files, and give the runs' rows for the ledger."""
+    described = store.describe_and_remember(mirror.listed_files(listings), keep)
+    fetched = web.files.fetch_in_order(described, "site_id", "pos", keep)
+    fetched = fetched.withColumn("differs", has_changed(F.col("md5"), F.col("stored_md5")))
+    fetched = keep(fetched.withColumn("content", F.when(F.col("differs"), F.col("content"))))
+
+    failed = fetched.where(F.isnotnull("error")).select("site_id", "pos", "name", "error")
+    stops = top_row(failed, ["site_id"], [F.asc("pos")])
+    stops = stops.toDF("site_id", "stop_pos", "stopped_on", "stop_error")
+    files = fetched.select(*OBJECT_KEY, "run_date", "pos", "differs")
+    reached = salted_join(files, stops, ["site_id"], ["pos"], "left")
+    reached = reached.where("stop_pos is null or pos < stop_pos")
+
+    writes = visits.merge(_new_visits(reached, visits)).where("written")
+    mirror.put_files(fetched.where("differs").join(writes, list(OBJECT_KEY), "left_semi"), store)
     return (
-        runs.join(finished, "site_id", "left")
-        .where(F.col("last_run").isNull() | (F.col("run_date") > F.col("last_run")))
-        .select(*_RUN, "base_url", "key_prefix")
+        listings.select(*_RUN, F.array_size("names").alias("listed"), "error")
+        .join(writes.groupBy("site_id").agg(F.count("*").alias("written")), "site_id", "left")
+        .join(stops, "site_id", "left")
+        .withColumn("error", F.coalesce("error", "stop_error"))
+        .fillna(0, ["listed", "written"])
     )
 
 
-def _fetch_files(listings: DataFrame, web: Web, store: ObjectStore) -> DataFrame:
-    """Fetch every listed file, but keep its content only if the store holds something else."""
-    files = mirror.listed_files(listings)
-    # Spark cannot tell how many files the listings unfold to, so it must not broadcast them.
-    stored = store.describe(files.select(*OBJECT_KEY).distinct()).hint("merge")
-    fetched = web.files.fetch(files.join(stored, list(OBJECT_KEY)))
-    is_stored = F.col("md5").eqNullSafe(F.col("stored_md5"))
-    return fetched.withColumn("content", F.when(~is_stored, F.col("content")))
-
-
-def _first_failures(fetched: DataFrame) -> DataFrame:
-    failed = fetched.where(F.col("error").isNotNull()).select(*_RUN, "pos", "name", "error")
-    return top_row(failed, _RUN, [F.asc("pos")]).toDF(*_RUN, "stop_pos", "stopped_on", "stop_error")
-
-
-def _changes_per_file(reached: DataFrame) -> DataFrame:
-    """For each key, its `changes`: the dates and digests at which its content became another."""
-    copies = reached.groupBy(*OBJECT_KEY, "stored_md5").agg(
-        F.sort_array(F.collect_list(F.struct("run_date", "md5"))).alias("one_per_day")
-    )
-    changes = F.filter(
-        "one_per_day",
-        lambda copy, day: has_changed(
-            copy["md5"], F.coalesce(F.get("one_per_day", day - 1)["md5"], F.col("stored_md5"))
-        ),
+def _new_visits(reached: DataFrame, visits: MergeTable) -> DataFrame:
+    """The files that no later run has reached. What an earlier attempt wrote still counts."""
+    known = visits.read().toDF(*OBJECT_KEY, "last_date", "last_written")
+    attempted = F.col("last_date").eqNullSafe(F.col("run_date")) & F.col("last_written")
+    return (
+        reached.join(known, list(OBJECT_KEY), "left")
+        .where("last_date is null or last_date <= run_date")
+        .withColumn("written", F.col("differs") | attempted)
     )
-    return copies.select(*OBJECT_KEY, "stored_md5", changes.alias("changes"))
-
-
-def _last_versions(fetched: DataFrame, changes: DataFrame) -> DataFrame:
-    """The fetched files that end their key's changes, unless the store holds them already."""
-    last = F.try_element_at("changes", F.lit(-1))
-    outdated = changes.where(last.isNotNull() & ~last["md5"].eqNullSafe(F.col("stored_md5")))
-    wanted = outdated.select(*OBJECT_KEY, last["run_date"].alias("run_date"))
-    return fetched.dropna(subset=["content"]).join(wanted, wanted.columns, "left_semi")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from serieslake.functions import markup
 from serieslake.functions.content import has_changed
-from serieslake.operators.staging import stage, staged
+from serieslake.functions.evaluation import once
+from serieslake.operators.staging import stage, staging_area
 from serieslake.operators.tasks import concurrently, spread
 from serieslake.sources.objects import OBJECT_KEY, Objects, ObjectStore
 from serieslake.sources.web import Web
@@ -35,54 +36,56 @@ def sync_mirror(sites: DataFrame, web: Web, store: ObjectStore) -> MirrorRun:
     `size_bytes` of the object stored afterwards. With the live web, a body is compared in the
     task that fetched it and is kept only if it has to be written; none is shuffled.
     """
-    listings = fetch_listings(sites.select("site_id", "base_url", "key_prefix"), web)
-    is_write = _is_write()
-    plan = _compare(listings, web, store).select(
-        *OBJECT_KEY,
-        "url",
-        "action",
-        "error",
-        F.when(is_write, F.col("md5")).otherwise(F.col("stored_md5")).alias("md5"),
-        F.when(is_write, F.col("size_bytes")).otherwise(F.col("stored_bytes")).alias("size_bytes"),
-        F.when(is_write, F.col("content")).alias("content"),
-    )
-    # The plan reads the store that it is about to change, so it is fixed before the first write.
-    with staged(plan, "sync-plan") as fixed:
-        _, done = concurrently(
-            sites.sparkSession,
-            lambda: put_files(spread(fixed.where(is_write), OBJECT_KEY), store),
-            lambda: stage(fixed.drop("content"), "synced-files"),
+    spark, is_write = sites.sparkSession, _is_write()
+    with staging_area(spark, "sync") as keep:
+        listings = keep(fetch_listings(sites.select("site_id", "base_url", "key_prefix"), web))
+        plan = _compare(store.describe_and_remember(listed_files(listings), keep), web).select(
+            *OBJECT_KEY,
+            "url",
+            "action",
+            "error",
+            F.when(is_write, F.col("md5")).otherwise(F.col("stored_md5")).alias("md5"),
+            F.when(is_write, F.col("size_bytes"))
+            .otherwise(F.col("stored_bytes"))
+            .alias("size_bytes"),
+            F.when(is_write, F.col("content")).alias("content"),
         )
-    return MirrorRun(
-        done.select(*OBJECT_KEY, "action", "md5", "size_bytes"),
-        failures(listings, "listing", "base_url").unionByName(failures(done, "file", "url")),
-    )
+        plan = keep(plan)
+        failed = failures(listings, "listing", "base_url").union(failures(plan, "file", "url"))
+        _, *results = concurrently(
+            spark,
+            lambda: put_files(spread(plan.where(is_write), OBJECT_KEY), store),
+            lambda: stage(plan.select(*OBJECT_KEY, "action", "md5", "size_bytes"), "synced-files"),
+            lambda: stage(failed, "sync-failures"),
+        )
+    return MirrorRun(*results)
 
 
 def preview_sync(sites: DataFrame, web: Web, objects: Objects) -> DataFrame:
     """Count for each site what a sync would do and how many bytes it would write."""
-    listings = fetch_listings(sites.select("site_id", "base_url", "key_prefix"), web)
     action = F.col("action")
-    counts = (
-        _compare(listings, web, objects)
-        .groupBy("site_id")
-        .agg(
-            F.count_if(action == "insert").alias("inserts"),
-            F.count_if(action == "update").alias("updates"),
-            F.count_if(action == "unchanged").alias("unchanged"),
-            F.count_if(action == "failed").alias("failed"),
-            F.sum(F.when(_is_write(), F.col("size_bytes"))).alias("bytes_to_write"),
+    with staging_area(sites.sparkSession, "preview") as keep:
+        listings = keep(fetch_listings(sites.select("site_id", "base_url", "key_prefix"), web))
+        counts = (
+            _compare(keep(objects.describe(listed_files(listings))), web)
+            .groupBy("site_id")
+            .agg(
+                F.count_if(action == "insert").alias("inserts"),
+                F.count_if(action == "update").alias("updates"),
+                F.count_if(action == "unchanged").alias("unchanged"),
+                F.count_if(action == "failed").alias("failed"),
+                F.sum(F.when(_is_write(), F.col("size_bytes"))).alias("bytes_to_write"),
+            )
         )
-    )
-    listed = listings.select("site_id", F.col("error").isNull().alias("listing_ok"))
-    return listed.join(counts, "site_id", "left").fillna(0)
+        listed = listings.select("site_id", F.col("error").isNull().alias("listing_ok"))
+        return stage(listed.join(counts, "site_id", "left").fillna(0), "sync-preview")
 
 
 def fetch_listings(sites: DataFrame, web: Web) -> DataFrame:
-    """Fetch each row's `base_url` once, and add the `names` that it lists or an `error`."""
+    """Add the `names` that each row's `base_url` lists, or an `error`. Each action fetches anew."""
     pages = web.listings.fetch(sites.withColumn("url", F.col("base_url")))
-    names = markup.file_names(markup.hrefs(F.col("content").cast("string")))
-    return stage(pages.select(*sites.columns, names.alias("names"), "error"), "listings")
+    names = once(markup.file_names(markup.hrefs(F.col("content").cast("string"))))
+    return pages.select(*sites.columns, names.alias("names"), "error")
 
 
 def listed_files(listings: DataFrame) -> DataFrame:
@@ -107,14 +110,14 @@ def failures(fetched: DataFrame, kind: str, url: str) -> DataFrame:
     return failed.select("site_id", F.lit(kind).alias("kind"), F.col(url).alias("url"), "error")
 
 
-def _compare(listings: DataFrame, web: Web, objects: Objects) -> DataFrame:
+def _compare(described: DataFrame, web: Web) -> DataFrame:
     action = (
         F.when(F.col("error").isNotNull(), "failed")
         .when(~has_changed(F.col("md5"), F.col("stored_md5")), "unchanged")
         .when(F.col("stored_md5").isNull(), "insert")
         .otherwise("update")
     )
-    return web.files.fetch(objects.describe(listed_files(listings))).withColumn("action", action)
+    return web.files.fetch(described).withColumn("action", action)
 
 
 def _is_write() -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.functions import documents
-from serieslake.operators.staging import stage
-from serieslake.operators.tasks import spread
+from serieslake.operators.staging import stage, staged
+from serieslake.operators.tasks import concurrently, spread
 from serieslake.plans.ingest.mirror import failures
 from serieslake.sources import population
 from serieslake.sources.objects import OBJECT_KEY, Objects, ObjectStore
@@ -37,12 +37,11 @@ def snapshot_apis(endpoints: DataFrame, web: Web, store: ObjectStore) -> Snapsho
         "site_id", F.col("api_url").alias("url"), F.col("snapshot_key").alias("object_key")
     )
     body = F.col("body")
-    data = F.when(documents.envelope_records(body).isNotNull(), documents.envelope_data(body))
     unusable = F.col("content").isNull()
     unwrapped = (
         web.api.fetch(requests)
         .withColumn("body", F.try_validate_utf8(F.col("content").cast("string")))
-        .withColumn("content", data.cast("binary"))
+        .withColumn("content", documents.envelope_data(body).cast("binary"))
         .select(
             *requests.columns,
             "content",
@@ -50,15 +49,19 @@ def snapshot_apis(endpoints: DataFrame, web: Web, store: ObjectStore) -> Snapsho
             F.when(unusable, F.coalesce("error", F.lit(_NOT_AN_ENVELOPE))).alias("error"),
         )
     )
-    unwrapped = stage(unwrapped, "snapshots")
-    usable = spread(unwrapped.where(~unusable), OBJECT_KEY)
-    store.put(usable.withColumn("content_type", F.lit(_CONTENT_TYPE)))
-    outcomes = unwrapped.select(
+    with staged(unwrapped, "snapshots") as snapshots:
+        usable = spread(snapshots.where(~unusable), OBJECT_KEY)
+        _, done = concurrently(
+            endpoints.sparkSession,
+            lambda: store.put(usable.withColumn("content_type", F.lit(_CONTENT_TYPE))),
+            lambda: stage(snapshots.drop("content"), "snapshot-outcomes"),
+        )
+    outcomes = done.select(
         "site_id",
         F.col("object_key").alias("snapshot_key"),
         F.coalesce("failure", F.lit("written")).alias("outcome"),
     )
-    return SnapshotRun(outcomes, failures(unwrapped, "api", "url"))
+    return SnapshotRun(outcomes, failures(done, "api", "url"))
 
 
 def control_totals(sites: DataFrame, objects: Objects) -> DataFrame:

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from serieslake.functions.content import digest
 from serieslake.functions.urls import NOT_FILE_NAMES
-from serieslake.operators.staging import stage
-from serieslake.sources.files import MAX_NAME_BYTES
+from serieslake.operators.staging import staged
 from serieslake.sources.objects import OBJECT_KEY, ObjectStore
 from serieslake.sources.tables import publish
 from serieslake.sources.web import Fetcher
 
+# The longest name that common file systems allow, so that a tree can be copied to any of them.
+_MAX_NAME_BYTES = 255
+
 
 def download(requests: DataFrame, fetcher: Fetcher, path: str) -> DataFrame:
     """Fetch every request's `url` and store it with its body or its error, flagged by `ok`."""
@@ -21,20 +24,18 @@ def download(requests: DataFrame, fetcher: Fetcher, path: str) -> DataFrame:
 def export_tree(objects: DataFrame, store: ObjectStore) -> DataFrame:
     """Write each object as a file at its exact key, and describe what is read back from there.
 
-    The `outcome` is `written`, or `rejected` for a key that cannot be the path of a file.
+    The `outcome` is `written`, or `rejected` for a key that cannot be the path of a file or that
+    the file system refuses. Nothing is written for a rejected key. Receipts stay in the manifest.
     """
-    folders = stage(_keys_that_are_folders(objects), "folder-keys")
-    judged = objects.join(folders.withColumn("is_folder", F.lit(True)), list(OBJECT_KEY), "left")
-    rejected = F.col("is_folder").isNotNull() | F.exists(_segments(), _is_no_name)
-    receipts = store.put(judged.where(~rejected))
-    written = store.describe(receipts.select(*OBJECT_KEY, "content_type")).select(
-        *OBJECT_KEY,
-        F.lit("written").alias("outcome"),
-        "content_type",
-        F.col("stored_bytes").alias("size_bytes"),
-        F.col("stored_md5").alias("md5"),
+    keys = list(OBJECT_KEY)
+    with staged(_keys_that_are_folders(objects), "folder-keys") as folders:
+        files = objects.where(~F.exists(_segments(), _is_no_name)).join(folders, keys, "left_anti")
+        receipts = store.restore(files, escape=False).select(*keys, "content_type")
+    written = store.read(receipts).select(
+        *keys, F.lit("written").alias("outcome"), "content_type", *reversed(digest())
     )
-    left_out = judged.where(rejected).select(*OBJECT_KEY, F.lit("rejected").alias("outcome"))
+    left_out = objects.join(receipts, keys, "left_anti")
+    left_out = left_out.select(*keys, F.lit("rejected").alias("outcome"))
     return written.unionByName(left_out, allowMissingColumns=True)
 
 
@@ -51,4 +52,4 @@ def _segments() -> Column:
 
 
 def _is_no_name(segment: Column) -> Column:
-    return segment.isin(*NOT_FILE_NAMES) | (F.octet_length(segment) > MAX_NAME_BYTES)
+    return segment.isin(*NOT_FILE_NAMES) | (F.octet_length(segment) > _MAX_NAME_BYTES)

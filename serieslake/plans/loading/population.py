@@ -36,12 +36,7 @@ def load_snapshots(sites: DataFrame, objects: Objects, path: str) -> DataFrame:
 
     A file that is not a valid JSON array gives one row of nulls that is flagged `corrupt`.
     """
-    rows = population.read_snapshots(sites, objects).select(
-        "site_id",
-        F.posexplode(F.coalesce("records", F.array(F.lit(None)))).alias("pos", "record"),
-        F.col("records").isNull().alias("corrupt"),
-    )
-    return publish(_with_typed_members(rows), path)
+    return publish(population.typed_elements(population.read_snapshots(sites, objects)), path)
 
 
 def unwrap_responses(api_responses: DataFrame, folder: str) -> Unwrapped:
@@ -50,13 +45,14 @@ def unwrap_responses(api_responses: DataFrame, folder: str) -> Unwrapped:
     reason = F.when(responses.succeeded(), BAD_BODY).otherwise(HTTP_ERROR).alias("reason")
     parsed = population.with_records(api_responses)
     with staged(parsed.withColumn("body", F.when(unusable, F.col("body"))), "envelopes") as checked:
-        elements = spread(checked, ["fetch_id"]).select(
-            "fetch_id", F.posexplode("records").alias("pos", "record"), "site_id"
+        usable = spread(checked.where(~unusable), ["fetch_id"])
+        records = population.typed_elements(usable).select(
+            "fetch_id", "pos", "site_id", *population.RECORD_COLUMNS
         )
         rejected = checked.where(unusable).select(*api_responses.columns, reason)
         tables = concurrently(
             api_responses.sparkSession,
-            lambda: publish(_with_typed_members(elements), f"{folder}/records"),
+            lambda: publish(records, f"{folder}/records"),
             lambda: publish(rejected, f"{folder}/quarantine"),
         )
     return Unwrapped(*tables)
@@ -166,8 +162,3 @@ def _problem(member: population.Member) -> Column:
 
 def _finding(member: Column, problem: Column) -> Column:
     return F.struct(member.alias("member"), problem.alias("problem"))
-
-
-def _with_typed_members(rows: DataFrame) -> DataFrame:
-    typed = rows.withColumn("record", population.typed_record(F.col("record")))
-    return typed.select("*", "record.*").drop("record")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieslake.folders import Folder
 from serieslake.functions import cells
-from serieslake.operators.staging import stage_in
+from serieslake.operators.joins import lookup_join
+from serieslake.operators.staging import Stage, staging_area
 from serieslake.operators.tasks import concurrently
 from serieslake.plans.reports.best_year import top_line
 from serieslake.plans.reports.population import FIRST_YEAR, statistics
-from serieslake.sources.delimited import series_lines
+from serieslake.sources.delimited import SERIES_COLUMNS, file_lines, staged_file_lines
 from serieslake.sources.objects import Objects, site_objects
 from serieslake.sources.observations import OBSERVATION_KEY
 from serieslake.sources.population import figures, read_snapshots
@@ -24,9 +24,11 @@ _WITH_POPULATION = (
 )
 
 
-def site_lines(sites: DataFrame, objects: Objects) -> DataFrame:
-    """The typed lines with a series and a year in each site's series file."""
-    lines = series_lines(site_objects(sites, objects, "data_key"))
+def site_lines(sites: DataFrame, objects: Objects, keep: Stage | None = None) -> DataFrame:
+    """The typed lines with a series and a year in each site's series file, staged on request."""
+    files = site_objects(sites, objects, "data_key")
+    readers = {name: SERIES_COLUMNS[name] for name in (*OBSERVATION_KEY, "value")}
+    lines = staged_file_lines(files, readers, keep) if keep else file_lines(files, readers)
     return lines.dropna(subset=["series_id", "year"]).select("site_id", *OBSERVATION_KEY, "value")
 
 
@@ -50,11 +52,11 @@ class SiteReports:
     def refresh(self, sites: DataFrame, objects: Objects) -> None:
         """Read both inputs of the sites in full, and replace all three of their reports."""
         # One reading serves all three reports, so they agree even if an input is rewritten now.
-        with Folder.temporary(self._spark, "report-inputs") as inputs:
+        with staging_area(self._spark, "report-inputs") as keep:
             lines, records = concurrently(
                 self._spark,
-                lambda: stage_in(site_lines(sites, objects), inputs / "lines"),
-                lambda: stage_in(site_records(sites, objects), inputs / "records"),
+                lambda: site_lines(sites, objects, keep),
+                lambda: keep(site_records(sites, objects)),
             )
             concurrently(
                 self._spark,
@@ -76,22 +78,20 @@ class SiteReports:
     def write_with_population(self, sites: DataFrame, lines: DataFrame, records: DataFrame) -> None:
         """Store every recent line once per record of its year, or once with null if none.
 
-        Stage the `records`, so that Spark decides by their true size whether to broadcast them.
+        Stage the `records`, since they are counted to decide whether to broadcast them.
         """
         recent = lines.where(F.col("year") >= FIRST_YEAR)
         dated = records.withColumn("year", cells.four_digit_year("year"))
-        self.with_population.replace(sites, recent.join(dated, ["site_id", "year"], "left"))
+        joined = lookup_join(recent, dated, ["site_id", "year"], salt_by=["series_id", "value"])
+        self.with_population.replace(sites, joined)
 
     def by_series(self) -> DataFrame:
         """Each best-year row, with its series' number of joined rows and its site's statistics."""
         series = ["site_id", "series_id"]
         joined = self.with_population.read().groupBy(series).agg(F.count("*").alias("joined_rows"))
-        return (
-            self.best_years.read()
-            .join(joined, series, "left")
-            .fillna(0, ["joined_rows"])
-            .join(self.population_statistics.read().drop("n"), "site_id")
-        )
+        best = self.best_years.read().join(joined, series, "left").fillna(0, ["joined_rows"])
+        of_site = self.population_statistics.read().drop("n")
+        return lookup_join(best, of_site, ["site_id"], salt_by=["series_id"])
 
     def by_site(self) -> DataFrame:
         """One row per site that has reports, with their sizes and its statistics."""

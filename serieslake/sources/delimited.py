@@ -1,14 +1,14 @@
 """Tab-separated text: unquoted UTF-8 lines under a header, with names and cells padded by spaces.
 
-`read_tsv` scans large files that share one layout and lets Spark split them. The other functions
-take a table with one whole file per row, in `content`, and read each file by its own header. Their
-other columns must tell the files apart.
+Every file is read by its own header. `read_tsv` scans files of any size and lets Spark split them.
+The other functions take a table with one whole file per row, in `content`. Its other columns must
+tell the files apart. Small files are parsed where they lie, and only large ones are dealt out.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,13 @@ from pyspark.sql.types import StructType
 
 from serieslake.functions import cells
 from serieslake.functions.evaluation import once
+from serieslake.operators.calls import call_per_row
+from serieslake.operators.joins import lookup_join
+from serieslake.operators.staging import Stage, stage
 from serieslake.operators.tasks import deal, shuffle_task_count
+from serieslake.sources.files import first_line
+
+Readers = Mapping[str, Callable[[Column], Column]]
 
 # The columns of a series file, and how each cell is read.
 SERIES_COLUMNS = {
@@ -30,45 +36,40 @@ SERIES_COLUMNS = {
 # The blank lines at the top of a file, and the header after them.
 _TOP = r"\A((?: *+\n)*+)([^\n]*+)"
 
-# The most lines of one file that a task parses in one piece.
+# A task parses a small file in one piece, and of a larger one a block of so many lines.
 _BLOCK_LINES = 1000
+_SMALL_FILE_BYTES = 64 << 10
 _BLOCK = rf"(?:[^\n]*+\n){{1,{_BLOCK_LINES}}}+"
 
 
 def read_tsv(
     spark: SparkSession, path: str, schema: str | None = None, infer_types: bool = False
 ) -> DataFrame:
-    """Read a file, or a folder of files with the same columns, into a table with clean names.
+    """Read a file, or a folder of files, into a table with clean names.
 
-    With a `schema`, columns are found by name in any case; absent columns and cells that do not
-    fit their type are null. With `infer_types`, an extra pass finds each column's narrowest type,
-    so one bad cell makes it text. Otherwise every column is text. Text keeps its padding, and empty
-    cells are null. A file with the same columns in another order fails the job.
+    Columns are matched by name in any case, so files may add, lack or reorder them; of equal names
+    the first counts. With a `schema`, absent columns and cells that do not fit their type are null.
+    With `infer_types`, an extra pass finds each column's narrowest type, so one bad cell makes it
+    text. Otherwise every column is text. Text keeps its padding, and empty cells are null.
 
-    Lines are split here because Spark's CSV reader drops those whose cells are all empty, and
-    infers types from a header that is padded otherwise than the first.
+    Lines are split here because Spark's CSV reader takes all files for alike, drops lines whose
+    cells are all empty, and infers types from a header that is padded otherwise than the first.
     """
     if schema and infer_types:
         raise ValueError("Declare the column types or have them inferred, not both.")
-    lines = spark.read.text(path).where(F.trim("value") != "")
-    header = lines.first()
-    names = [name.strip() for name in header.value.split("\t")] if header else []
-    split = lines.where(_is_data_line(F.col("value"), names)).select(
-        once(F.split("value", "\t")).alias("cells")
-    )
+    table, names = _text_table(spark, path)
+    texts = {name.lower(): F.col(column) for name, column in zip(names, table.columns)}
     if schema:
         fields = [(field.name, field.dataType) for field in StructType.fromDDL(schema)]
     elif infer_types and names:
-        types = (cells.common_type(F.get("cells", position)) for position in range(len(names)))
-        fields = zip(names, split.agg(*types).first())
+        fields = zip(names, table.agg(*map(cells.common_type, texts.values())).first())
     else:
         fields = [(name, "string") for name in names]
-    positions = {name.lower(): position for position, name in reversed(list(enumerate(names)))}
 
     def cell(name: str) -> Column:
-        return F.nullif(F.get("cells", positions.get(name.lower(), -1)), F.lit(""))
+        return F.nullif(texts.get(name.lower(), F.lit("")), F.lit(""))
 
-    return split.select([cell(name).try_cast(data_type).alias(name) for name, data_type in fields])
+    return table.select([cell(name).try_cast(data_type).alias(name) for name, data_type in fields])
 
 
 def trim_cells(table: DataFrame) -> DataFrame:
@@ -85,41 +86,98 @@ def file_cells(files: DataFrame) -> DataFrame:
     header itself is included with null cells, so a file without data still shows its columns.
     """
     kept = [name for name in files.columns if name != "content"]
-    lines = _split_lines(_with_header(files), [*kept, "_names"])
     cell = F.when(F.col("line_no") > F.col("_header_no"), F.get("_cells", F.col("pos")))
-    return lines.select("*", F.posexplode_outer("_names").alias("pos", "column_name")).select(
-        *kept, "pos", "column_name", cell.alias("cell")
-    )
 
+    def parse(own: DataFrame, in_blocks: bool) -> DataFrame:
+        lines = _split_lines(_with_header(own), [*kept, "_names"], in_blocks)
+        named = lines.select("*", F.posexplode_outer("_names").alias("pos", "column_name"))
+        return named.select(*kept, "pos", "column_name", cell.alias("cell"))
 
-def series_lines(files: DataFrame, value_as_text: bool = False) -> DataFrame:
-    """One typed row per non-blank line below the header of each series file.
+    return parse(files.where(~_is_large()), False).union(parse(files.where(_is_large()), True))
 
-    `content` gives way to `line_no`, which counts all lines from 1, and to `SERIES_COLUMNS`.
+
+def file_lines(files: DataFrame, readers: Readers) -> DataFrame:
+    """One typed row per non-blank line below the header of each file. `files` are read twice.
+
+    `content` gives way to `line_no`, which counts all lines from 1, and to a column per reader.
     Columns may come in any order and case; of equal names the first counts. Absent columns and
     cells are null, and unknown ones are ignored.
     """
-    kept = [name for name in files.columns if name != "content"]
-    positions = {f"_{name}_at": _position(name) for name in SERIES_COLUMNS}
-    lines = _split_lines(_with_header(files).withColumns(positions), [*kept, *positions])
+    small = _typed_lines(files.where(~_is_large()), readers, in_blocks=False)
+    return small.union(_typed_lines(files.where(_is_large()), readers, in_blocks=True))
+
+
+def series_lines(files: DataFrame, value_as_text: bool = False) -> DataFrame:
+    """`file_lines` with the `SERIES_COLUMNS`."""
     readers = {**SERIES_COLUMNS, "value": cells.text} if value_as_text else SERIES_COLUMNS
-    typed = [
-        read(F.get("_cells", F.col(f"_{name}_at"))).alias(name) for name, read in readers.items()
-    ]
-    return lines.where(F.col("line_no") > F.col("_header_no")).select(*kept, "line_no", *typed)
+    return file_lines(files, readers)
+
+
+def staged_file_lines(files: DataFrame, readers: Readers, keep: Stage) -> DataFrame:
+    """Stage `file_lines` from one reading of the files, in which large ones are only set aside."""
+    content, is_set_aside = F.col("content"), F.isnotnull("_large")
+    sorted_out = {"_large": F.when(_is_large(), content), "content": F.when(~_is_large(), content)}
+    first = keep(_typed_lines(files.withColumns(sorted_out), readers, in_blocks=False))
+    small = first.where(F.isnotnull("line_no")).drop("_large")
+    large = first.where(is_set_aside).withColumnRenamed("_large", "content").select(files.columns)
+    return small.union(keep(_typed_lines(large, readers, in_blocks=True)))
+
+
+def _text_table(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """The data lines of all files with a column per distinct name, and those names."""
+    file = F.col("_metadata.file_path").alias("file")
+    listed = spark.read.format("binaryFile").load(path).select(file)
+    headers = call_per_row(listed, _header_names, ["file"], "names array<string>", threads=4)
+    firsts = headers.dropna().groupBy("names").agg(F.min("file").alias("file")).collect()
+    layouts = [first.names for first in sorted(firsts, key=lambda first: first.file)]
+    names: dict[str, str] = {}
+    for name in (name for layout in layouts for name in layout):
+        names.setdefault(name.lower(), name)
+
+    def places_in(layout: Sequence[str]) -> list[int]:
+        own = [name.lower() for name in layout]
+        return [own.index(name) if name in own else -1 for name in names]
+
+    is_data = (F.trim("value") != "") & ~F.col("value").rlike(_any_header(layouts))
+    lines = spark.read.text(path).where(is_data)
+    if len(layouts) > 1:
+        known = [(layout, places_in(layout)) for layout in layouts]
+        known = spark.createDataFrame(known, "names array<string>, places array<int>")
+        lookup = headers.join(known, "names").select(F.xxhash64("file").alias("file"), "places")
+        lines = lines.select("value", F.xxhash64(file).alias("file"))
+        lines = lookup_join(lines, stage(lookup, "layouts"), ["file"], salt_by=["value"])
+        places = [F.col("places")[number] for number in range(len(names))]
+    else:
+        places = [F.lit(place) for layout in layouts for place in places_in(layout)]
+    split = lines.withColumn("cells", once(F.split("value", "\t")))
+    texts = [F.get("cells", place).alias(f"_{number}") for number, place in enumerate(places)]
+    return split.select(texts), list(names.values())
 
 
-def _is_data_line(line: Column, names: Sequence[str]) -> Column:
-    def line_of(patterns: Sequence[str]) -> str:
-        return r"(?iU)\A" + r"\t".join(rf"[^\S\t]*(?:{p})[^\S\t]*" for p in patterns) + r"\z"
+def _header_names(uri: str) -> tuple[list[str] | None]:
+    header = first_line(uri)
+    return (header and [name.strip() for name in header.split("\t")],)
 
-    escaped = [re.escape(name) for name in names]
-    complaint = F.concat(F.lit("The columns are in another order in "), "_metadata.file_path")
-    return (
-        F.when(~line.rlike(line_of(["|".join(escaped)] * len(names))), True)
-        .when(line.rlike(line_of(escaped)), False)
-        .otherwise(F.raise_error(complaint))
-    )
+
+def _any_header(layouts: Sequence[Sequence[str]]) -> str:
+    """A pattern for the lines that spell one of the headers, in any case and with any padding."""
+    padded = (r"\t".join(rf"[^\S\t]*{re.escape(name)}[^\S\t]*" for name in own) for own in layouts)
+    return rf"(?iU)\A(?:{'|'.join(padded)})\z"
+
+
+def _is_large() -> Column:
+    return F.octet_length("content") > _SMALL_FILE_BYTES
+
+
+def _typed_lines(files: DataFrame, readers: Readers, in_blocks: bool) -> DataFrame:
+    """`file_lines` by one way of parsing. In place, a null file is kept as one row of nulls."""
+    kept = [name for name in files.columns if name != "content"]
+    positions = {f"_{name}_at": _position(name) for name in readers}
+    lines = _split_lines(_with_header(files).withColumns(positions), [*kept, *positions], in_blocks)
+    typed = [
+        read(F.get("_cells", F.col(f"_{name}_at"))).alias(name) for name, read in readers.items()
+    ]
+    return lines.where("line_no is null or line_no > _header_no").select(*kept, "line_no", *typed)
 
 
 def _with_header(files: DataFrame) -> DataFrame:
@@ -138,19 +196,20 @@ def _position(column: str) -> Column:
     return (F.array_position(matches, True) - 1).cast("int")
 
 
-def _split_lines(files: DataFrame, kept: Sequence[str]) -> DataFrame:
+def _split_lines(files: DataFrame, kept: Sequence[str], in_blocks: bool) -> DataFrame:
     """One row per non-blank line, with its `line_no` and `_cells`.
 
     One file may hold a large share of all lines, and a line costs far more to parse than to move.
-    So files are first cut into blocks of lines, which are dealt out to all tasks.
+    So with `in_blocks`, files are first cut into blocks of lines, which are dealt out to all tasks.
     """
-    kept = [*kept, "_header_no"]
-    texts = F.regexp_extract_all(F.concat("_text", F.lit("\n")), F.lit(_BLOCK), 0)
-    blocks = files.select(*kept, F.posexplode(texts).alias("_block", "_text"))
-    line_no = F.col("_block") * _BLOCK_LINES + F.col("_index") + 1
+    kept, line_no = [*kept, "_header_no"], F.col("_index") + 1
+    if in_blocks:
+        texts = F.regexp_extract_all(F.concat("_text", F.lit("\n")), F.lit(_BLOCK), 0)
+        blocks = files.select(*kept, F.posexplode(texts).alias("_block", "_text"))
+        files = deal(blocks, [*kept, "_block"], shuffle_task_count(files.sparkSession))
+        line_no += F.col("_block") * _BLOCK_LINES
     return (
-        deal(blocks, [*kept, "_block"], shuffle_task_count(files.sparkSession))
-        .select(*kept, "_block", F.posexplode(F.split("_text", "\n")).alias("_index", "_line"))
-        .where(F.trim("_line") != "")
+        files.select("*", F.posexplode_outer(F.split("_text", "\n")).alias("_index", "_line"))
+        .where(~F.trim("_line").eqNullSafe(""))
         .select(*kept, line_no.alias("line_no"), once(F.split("_line", "\t")).alias("_cells"))
     )

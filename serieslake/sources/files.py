@@ -6,23 +6,34 @@ start with `_` or `.`, so neither can serve a mirror.
 
 from __future__ import annotations
 
+import errno
 import hashlib
+import io
 import posixpath
 import uuid
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import PurePosixPath
+from typing import NamedTuple, TypeVar
 from urllib.parse import quote
 
 from pyarrow import fs
 
-MAX_NAME_BYTES = 255
-_MAX_PATH_BYTES = 4000
-
 # Schemes that Hadoop and Arrow spell differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Stores in which a write is atomic and a key needs no folders.
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 
+Found = TypeVar("Found")
+
+
+class Version(NamedTuple):
+    """What a store tells of an object without reading it."""
+
+    size_bytes: int
+    modified_ns: int
+    at_exact_key: bool
+
 
 def read_uri(uri: str) -> bytes:
     """The bytes of the file at a percent-encoded URI."""
@@ -31,21 +42,31 @@ def read_uri(uri: str) -> bytes:
     return _read(*_open(uri))
 
 
+def first_line(uri: str) -> str | None:
+    """The first line with more than spaces of a text file, which may be compressed."""
+    files, path = _open(uri)
+    with io.TextIOWrapper(files.open_input_stream(path), "utf-8-sig", "replace") as lines:
+        return next((line.rstrip("\n") for line in lines if line.strip(" \n")), None)
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and the path of a folder, from its URI as Hadoop spells it."""
     return _open(quote(uri, safe="/:@"))
 
 
 def write_whole(
-    files: fs.FileSystem, path: str, content: bytes, content_type: str | None = None
+    files: fs.FileSystem, path: str, content: bytes, drafts: str, content_type: str | None = None
 ) -> None:
-    """Create or overwrite a file. Readers see the old bytes or the new, never a part."""
+    """Create or overwrite a file. Readers see the old bytes or the new, never a part.
+
+    Where a write is not atomic, the file is made in the folder `drafts` and then moved.
+    """
     if files.type_name in _OBJECT_STORES:
         _write(files, path, content, content_type)
         return
-    folder = posixpath.dirname(path)
-    files.create_dir(folder)
-    draft = f"{folder}/.{uuid.uuid4().hex}.part"
+    for folder in {posixpath.dirname(path), drafts}:
+        files.create_dir(folder)
+    draft = f"{drafts}/.{uuid.uuid4().hex}.part"
     try:
         _write(files, draft, content, content_type)
         files.move(draft, path)
@@ -58,9 +79,10 @@ def write_whole(
 class FileTree:
     """Objects as files at `<root>/objects/<site_id>/<object_key>`.
 
-    Some keys cannot be paths: they have an empty, `.`, `..` or overlong segment, or a file and a
-    folder would need the same name. Such an object is kept under the hash of its key in
-    `<root>/escaped/<site_id>`, so no key is lost and none leads out of the tree.
+    The exact key is always tried, unless it has an empty, `.` or `..` segment and so would name
+    another place. A file system may still refuse it as too long, or because a file and a folder
+    would need the same name. Such an object is kept under the hash of its key in
+    `<root>/escaped/<site_id>`, and its `Version` says so.
     """
 
     def __init__(self, root_uri: str):
@@ -68,44 +90,61 @@ class FileTree:
 
     def read(self, site_id: int, key: str) -> bytes | None:
         """The object's bytes, or None if it is absent. Other errors are raised."""
-        files, _ = self._root
-        paths = self._exact_path(site_id, key), self._escaped_path(site_id, key)
-        for path in filter(None, paths):
-            try:
-                return _read(files, path)
-            except OSError as error:
-                if not (isinstance(error, FileNotFoundError) or self._is_obstructed(path)):
-                    raise
-        return None
+        return self._find(site_id, key, lambda path: _read(self._root[0], path))
+
+    def version(self, site_id: int, key: str) -> Version | None:
+        """The object's size and time, or None if it is absent. Other errors are raised."""
+        return self._find(site_id, key, self._version_at)
+
+    def write(
+        self, site_id: int, key: str, content: bytes, content_type: str | None, escape: bool = True
+    ) -> Version | None:
+        """Create or overwrite the object. Without `escape`, a refused key gives None instead."""
+        files, root = self._root
 
-    def write(self, site_id: int, key: str, content: bytes, content_type: str | None) -> None:
-        """Create or overwrite the object. Readers see the old bytes or the new, never a part."""
-        path = self._exact_path(site_id, key)
-        if path:
+        def write_at(path: str) -> Version:
+            write_whole(files, path, content, f"{root}/drafts/{site_id}", content_type)
+            return self._version_at(path)
+
+        if path := self._exact_path(site_id, key):
             try:
-                return write_whole(self._root[0], path, content, content_type)
-            except OSError:
-                if not self._is_obstructed(path):
+                return write_at(path)
+            except OSError as error:
+                if not self._is_refusal(error, path):
                     raise
-        return write_whole(self._root[0], self._escaped_path(site_id, key), content, content_type)
+        return write_at(self._escaped_path(site_id, key)) if escape else None
 
     @cached_property
     def _root(self) -> tuple[fs.FileSystem, str]:
         return open_folder(self._root_uri)
 
+    def _find(self, site_id: int, key: str, look: Callable[[str], Found]) -> Found | None:
+        paths = self._exact_path(site_id, key), self._escaped_path(site_id, key)
+        for path in filter(None, paths):
+            try:
+                return look(path)
+            except OSError as error:
+                if not (isinstance(error, FileNotFoundError) or self._is_refusal(error, path)):
+                    raise
+        return None
+
+    def _version_at(self, path: str) -> Version:
+        files, root = self._root
+        found = files.get_file_info(path)
+        if not found.is_file:
+            raise FileNotFoundError(path)
+        return Version(found.size, found.mtime_ns, path.startswith(f"{root}/objects/"))
+
     def _exact_path(self, site_id: int, key: str) -> str | None:
-        path = f"{self._root[1]}/objects/{site_id}/{key}"
-        names_fit = all(
-            name not in ("", ".", "..") and len(name.encode()) <= MAX_NAME_BYTES
-            for name in key.split("/")
-        )
-        fits = names_fit and "\0" not in key and len(path.encode()) <= _MAX_PATH_BYTES
-        return path if fits else None
+        leads_elsewhere = "\0" in key or not {"", ".", ".."}.isdisjoint(key.split("/"))
+        return None if leads_elsewhere else f"{self._root[1]}/objects/{site_id}/{key}"
 
     def _escaped_path(self, site_id: int, key: str) -> str:
         return f"{self._root[1]}/escaped/{site_id}/{hashlib.sha256(key.encode()).hexdigest()}"
 
-    def _is_obstructed(self, path: str) -> bool:
+    def _is_refusal(self, error: OSError, path: str) -> bool:
+        if error.errno == errno.ENAMETOOLONG:
+            return True
         files, _ = self._root
         parents = files.get_file_info([str(parent) for parent in PurePosixPath(path).parents])
         is_folder = files.get_file_info(path).type == fs.FileType.Directory

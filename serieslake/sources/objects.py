@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
-from collections.abc import Callable
 from datetime import datetime, timezone
 from typing import Protocol
 
@@ -16,15 +15,21 @@ from serieslake.folders import Folder
 from serieslake.functions import events
 from serieslake.functions.content import digest
 from serieslake.operators.calls import call_per_row
-from serieslake.operators.tasks import deal
+from serieslake.operators.joins import fits_broadcast
+from serieslake.operators.staging import Stage
+from serieslake.operators.tasks import deal_in_portions
 from serieslake.sources.files import FileTree
 from serieslake.sources.lake import SCHEMAS
+from serieslake.sources.tables import MergeTable
 
 _log = logging.getLogger(__name__)
 
 OBJECT_KEY = ("site_id", "object_key")
 
 _EVENT_SCHEMA = f"{SCHEMAS['object_events']}, content_type string"
+_DESCRIPTION = "md5 string, size_bytes bigint, modified_ns bigint, at_exact_key boolean"
+_MANIFEST_SCHEMA = f"site_id bigint, object_key string, content_type string, {_DESCRIPTION}"
+_OBJECTS_PER_TASK = 10_000
 
 
 class Objects(Protocol):
@@ -50,8 +55,12 @@ class ObjectTable:
         self._objects = stored_objects
 
     def read(self, keys: DataFrame) -> DataFrame:
-        """The rows of `keys` whose object exists, with its `content`."""
-        return keys.join(self._objects.select(*OBJECT_KEY, "content"), list(OBJECT_KEY))
+        """The rows of `keys` whose object exists, with its `content`.
+
+        The keys are counted, and broadcast if they are few enough, so that no body is shuffled.
+        """
+        wanted = F.broadcast(keys) if fits_broadcast(keys) else keys
+        return wanted.join(self._objects.select(*OBJECT_KEY, "content"), list(OBJECT_KEY))
 
     def describe(self, keys: DataFrame) -> DataFrame:
         """All rows of `keys` with `stored_md5` and `stored_bytes`. Only digests are shuffled."""
@@ -66,6 +75,10 @@ class ObjectStore:
     Spark's file streams do not notice an overwritten file, so jobs that react to writes follow
     the log in `<root>/events`. The events of a `put` wait in `<root>/pending` until its files are
     written, so none comes too early and none is lost when a run stops in between.
+
+    The table `<root>/manifest` keeps each object's digest with the size and time that the file had
+    then. While these still agree the file is not read again, and when another program changes it
+    they no longer do. One job of this library may write to a store at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, threads_per_task: int = 4):
@@ -74,25 +87,33 @@ class ObjectStore:
         self._tree = FileTree(folder.uri)
         self._events = folder / "events"
         self._pending = folder / "pending"
+        self._manifest = MergeTable(spark, (folder / "manifest").uri, _MANIFEST_SCHEMA, OBJECT_KEY)
         self._threads = threads_per_task
 
     def read(self, keys: DataFrame) -> DataFrame:
         """The rows of `keys` whose object exists, with its `content`."""
         tree = self._tree
-        found = self._look_up(keys, lambda *key: (tree.read(*key),), "content binary")
+        dealt = deal_in_portions(keys, OBJECT_KEY, _OBJECTS_PER_TASK, keys.count())
+        found = call_per_row(
+            dealt, lambda *key: (tree.read(*key),), OBJECT_KEY, "content binary", self._threads
+        )
         return found.where(F.col("content").isNotNull())
 
     def describe(self, keys: DataFrame) -> DataFrame:
-        """All rows of `keys` with `stored_md5` and `stored_bytes`, taken from the files."""
-        tree = self._tree
+        """All rows of `keys` with `stored_md5` and `stored_bytes`, as the files are now."""
+        return self._describe(keys).drop("learnt")
 
-        def describe_object(site_id: int, key: str) -> tuple[str | None, int | None]:
-            content = tree.read(site_id, key)
-            if content is None:
-                return None, None
-            return hashlib.md5(content, usedforsecurity=False).hexdigest(), len(content)
+    def describe_and_remember(self, keys: DataFrame, keep: Stage) -> DataFrame:
+        """Stage what `describe` gives, and add the files that it had to read to the manifest."""
+        described = keep(self._describe(keys))
+        learnt = described.where(F.isnotnull("learnt")).select(*OBJECT_KEY, "learnt.*")
+        if not learnt.isEmpty():
+            self._manifest.merge(learnt.dropDuplicates(list(OBJECT_KEY)))
+        return described.drop("learnt")
 
-        return self._look_up(keys, describe_object, "stored_md5 string, stored_bytes bigint")
+    def escaped_keys(self) -> DataFrame:
+        """The keys that the file system refused, whose objects lie in `<root>/escaped`."""
+        return self._manifest.read().where(~F.col("at_exact_key")).select(*OBJECT_KEY)
 
     def put(self, objects: DataFrame) -> DataFrame:
         """Write each row's `content` and `content_type` at its key, and log one event per write.
@@ -107,27 +128,46 @@ class ObjectStore:
         (self._pending / put_id).move_to(self._events / put_id)
         return self._read_events(self._events / put_id)
 
-    def restore(self, objects: DataFrame) -> None:
-        """Write objects without logging them, to start from an earlier state of the buckets."""
+    def restore(self, objects: DataFrame, escape: bool = True) -> DataFrame:
+        """Write objects without logging them, and return their new rows of the manifest.
+
+        Without `escape`, an object whose key the file system refuses is not written and has none.
+        """
         tree = self._tree
 
-        def write_object(*row: object) -> tuple[bool]:
-            tree.write(*row)
-            return (True,)
+        def write_object(site_id: int, key: str, content: bytes, content_type: str | None) -> tuple:
+            version = tree.write(site_id, key, content, content_type, escape)
+            return (_md5(content), *version) if version else (None,) * 4
 
         rows = objects.select(*OBJECT_KEY, "content", "content_type")
-        writes = call_per_row(
-            rows, write_object, rows.columns, "done boolean", self._threads, keep=["site_id"]
-        )
-        writes.write.format("noop").mode("append").save()
+        kept = [*OBJECT_KEY, "content_type"]
+        writes = call_per_row(rows, write_object, rows.columns, _DESCRIPTION, self._threads, kept)
+        return self._manifest.merge(writes.where(F.isnotnull("md5")))
 
     def event_stream(self) -> DataFrame:
         """The log as a stream, with the columns of `object_events` and `content_type`."""
         return self._spark.readStream.schema(_EVENT_SCHEMA).parquet(f"{self._events.uri}/*")
 
-    def _look_up(self, keys: DataFrame, call: Callable[..., tuple], returns: str) -> DataFrame:
-        # A table of keys is small beside the objects it names, so its own splits would be too few.
-        return call_per_row(deal(keys, OBJECT_KEY), call, OBJECT_KEY, returns, self._threads)
+    def _describe(self, keys: DataFrame) -> DataFrame:
+        """`describe`, with a struct for the manifest as `learnt` wherever a file was read."""
+        tree = self._tree
+
+        def describe_object(site_id: int, key: str, known: dict | None) -> tuple:
+            version = tree.version(site_id, key)
+            if version and known and version[:2] == (known["size_bytes"], known["modified_ns"]):
+                return known["md5"], version.size_bytes, None
+            content = tree.read(site_id, key) if version else None
+            if content is None:
+                return None, None, None
+            md5 = _md5(content)
+            return md5, len(content), (md5, *version)
+
+        known = F.struct("md5", "size_bytes", "modified_ns").alias("known")
+        rows = keys.join(self._manifest.read().select(*OBJECT_KEY, known), list(OBJECT_KEY), "left")
+        returns = f"stored_md5 string, stored_bytes bigint, learnt struct<{_DESCRIPTION}>"
+        dealt = deal_in_portions(rows, OBJECT_KEY, _OBJECTS_PER_TASK, keys.count())
+        arguments = [*OBJECT_KEY, "known"]
+        return call_per_row(dealt, describe_object, arguments, returns, self._threads).drop("known")
 
     def _announce_interrupted_writes(self) -> None:
         """Log those writes of stopped runs that reached the store, or a rerun would hide them."""
@@ -143,6 +183,10 @@ class ObjectStore:
         return self._spark.read.schema(_EVENT_SCHEMA).parquet(folder.uri)
 
 
+def _md5(content: bytes) -> str:
+    return hashlib.md5(content, usedforsecurity=False).hexdigest()
+
+
 def _creation_events(objects: DataFrame, put_id: str) -> DataFrame:
     now = datetime.now(timezone.utc)
     return objects.select(

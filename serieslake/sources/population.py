@@ -35,9 +35,28 @@ _RECORD_SCHEMA = ", ".join(f"`{member.name}` {member.data_type}" for member in M
 
 
 def read_population_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of files that each hold a UTF-8 JSON array, on any number of lines."""
-    records = spark.read.json(path, schema=_RECORD_SCHEMA, multiLine=True, encoding="UTF-8")
-    return records.toDF(*RECORD_COLUMNS)
+    """One row per element of files that each hold a UTF-8 JSON array, on any number of lines.
+
+    The columns are the `file` and those of `typed_elements`.
+    """
+    text = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), r"\A\uFEFF", "")
+    files = spark.read.format("binaryFile").load(path).withColumn("document", text)
+    records = once(documents.array_records(F.col("document"))).alias("records")
+    return typed_elements(files.select(F.col("path").alias("file"), records))
+
+
+def typed_elements(rows: DataFrame) -> DataFrame:
+    """Turn the array `records` into one row per element: `pos`, `corrupt` and `RECORD_COLUMNS`.
+
+    Null records, as from an invalid document, give one row of nulls that is flagged `corrupt`.
+    """
+    elements = rows.select(
+        *(name for name in rows.columns if name != "records"),
+        F.posexplode(F.coalesce("records", F.array(F.lit(None)))).alias("pos", "record"),
+        F.col("records").isNull().alias("corrupt"),
+    )
+    typed = elements.withColumn("record", typed_record(F.col("record")))
+    return typed.select("*", "record.*").drop("record")
 
 
 def read_snapshots(sites: DataFrame, objects: Objects) -> DataFrame:
@@ -68,8 +87,18 @@ def typed_record(record: Column) -> Column:
     A string member that holds another value gives that value's JSON text. An integer member that
     holds anything but an integer in range gives null, as does a missing member.
     """
-    columns = ", ".join(f"{member.column}: {member.data_type}" for member in MEMBERS)
-    return documents.parse(record, _RECORD_SCHEMA).cast(f"struct<{columns}>")
+
+    def column(parsed: Column, member: Member) -> Column:
+        value = parsed[member.name]
+        if member.data_type == "string":
+            value = documents.as_spelled(record, member.name, value)
+        return value.alias(member.column)
+
+    # Passing through a lambda names the parsed record, so that it is parsed only once.
+    return F.transform(
+        F.array(documents.parse(record, _RECORD_SCHEMA)),
+        lambda parsed: F.struct(*(column(parsed, member) for member in MEMBERS)),
+    )[0]
 
 
 def figures(rows: DataFrame, integer_nations: bool = True) -> DataFrame:

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -168,19 +168,85 @@ class MergeTable(_KeyedTable):
         named = (commit for commit in self._commits() if commit.batch)
         return {commit.batch for commit in named if self._is_complete(commit)}
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of `keys`, which has some or all of the key columns.
-
-        Stage `keys`. If Spark then sees that they are few, it shuffles only the matching rows.
-        """
-        return self.read().join(keys, keys.columns, "left_semi")
-
     def _with_changes(self, base: DataFrame, changes: Sequence[_Commit]) -> DataFrame:
         changed = self._scan(changes, self._change_schema())
         rows = base.unionByName(changed, allowMissingColumns=True)
         return latest_row(rows, self._keys, [*self._order, "_commit"])
 
 
+class BucketedTable(_KeyedTable):
+    """Like a `MergeTable`, but cut into buckets by a hash of the key columns `bucket_by`.
+
+    A commit has a subfolder per bucket that it touches, and a full one replaces only those. So a
+    look-up reads, and a compaction rewrites, just the buckets that batches fall into. The number
+    of `buckets` must stay the same for the life of the table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        bucket_by: Sequence[str],
+        buckets: int,
+    ):
+        super().__init__(spark, path, schema, keys, order)
+        self._bucket_by, self._buckets = list(bucket_by), range(buckets)
+        self._subfolders: dict[_Commit, list[str]] = {}
+
+    def read(self) -> DataFrame:
+        """The table as of now. Later commits do not alter the DataFrame."""
+        return self._read_buckets(self._buckets)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of the staged `keys`, which include `bucket_by`."""
+        buckets = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
+        return self._read_buckets(buckets).join(keys, keys.columns, "left_semi")
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Insert new keys and update older rows, and return the batch as it was stored."""
+        commit = self._next_commit("change")
+        self._write(commit, latest_row(rows, self._keys, self._order) if self._order else rows)
+        self.compact(MAX_CHANGES)
+        return self._scan([commit], self._schema).select(self._schema.names)
+
+    def compact(self, min_changes: int = 1) -> None:
+        """Fold together the commits of each bucket that has more than so many."""
+        due = [bucket for bucket, live in self._live_parts().items() if len(live) > min_changes]
+        if due:
+            self._write(self._next_commit("full"), self._read_buckets(due))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(len(self._buckets)))
+
+    def _write(self, commit: _Commit, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        rows = _numbered(rows.to(self._schema), commit).withColumn("bucket", self._bucket())
+        super()._write(commit, rows.hint("rebalance", "bucket"), ["bucket"])
+
+    def _read_buckets(self, buckets: Iterable[int]) -> DataFrame:
+        live, reader = self._live_parts(), self._spark.read.schema(self._change_schema())
+        parts = [f"{commit.name}/bucket={bucket}" for bucket in buckets for commit in live[bucket]]
+        rows = reader.parquet(*(f"{self._folder.uri}/{part}" for part in parts))
+        return latest_row(rows, self._keys, [*self._order, "_commit"]).drop("_commit")
+
+    def _live_commits(self) -> list[_Commit]:
+        return sorted({commit for live in self._live_parts().values() for commit in live})
+
+    def _live_parts(self) -> dict[int, list[_Commit]]:
+        """Per bucket, the complete commits that touch it, from the last full one on."""
+        live = {bucket: [] for bucket in self._buckets}
+        for commit in self._commits():
+            if commit not in self._subfolders and self._is_complete(commit):
+                self._subfolders[commit] = (self._folder / commit.name).names()
+            for name in self._subfolders.get(commit, ()):
+                if name.startswith("bucket="):
+                    bucket = int(name.removeprefix("bucket="))
+                    live[bucket] = [commit] if commit.kind == "full" else [*live[bucket], commit]
+        return live
+
+
 class GroupTable(_KeyedTable):
     """A table in which all the rows of a key are replaced together, such as one site's report.
 

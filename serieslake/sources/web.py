@@ -2,14 +2,18 @@
 
 A fetcher takes a table of requests with a `url` and keeps every row. It adds the body as
 `content`, with its `md5` and `size_bytes`; or else the kind of `failure` and an `error` message.
-Bodies are never decoded.
+Bodies are bytes: compression in transit is undone, but they are never read as text.
 """
 
 from __future__ import annotations
 
+import gzip
+import threading
 import time
+import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from http.client import HTTPException
 from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
@@ -23,7 +27,8 @@ from serieslake.functions import responses
 from serieslake.functions.content import digest
 from serieslake.operators.calls import call_per_row
 from serieslake.operators.ranking import latest_row
-from serieslake.operators.tasks import deal
+from serieslake.operators.staging import Stage
+from serieslake.operators.tasks import deal, deal_in_portions, task_count
 from serieslake.sources.files import read_uri
 
 # The kinds of failure: an error status or a failed connection, nothing recorded, no usable body.
@@ -33,6 +38,13 @@ BAD_BODY = "bad_body"
 
 _PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
+_DECODERS = {
+    "identity": bytes,
+    "gzip": gzip.decompress,
+    "x-gzip": gzip.decompress,
+    "deflate": zlib.decompress,
+}
+_ANSWER = "content binary, error string, encoding string, wire_bytes bigint"
 
 
 class Fetcher(Protocol):
@@ -41,15 +53,32 @@ class Fetcher(Protocol):
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Add `content`, `md5`, `size_bytes`, `failure` and `error` to every request."""
 
+    def fetch_in_order(self, requests: DataFrame, group: str, pos: str, keep: Stage) -> DataFrame:
+        """`fetch` for groups numbered by `pos` from 0, where nothing after a failure matters.
+
+        The rows after a group's first failure may be answered, failed or left out.
+        """
+
+
+class _Answer(NamedTuple):
+    content: bytes | None = None
+    error: str | None = None
+    encoding: str | None = None
+    wire_bytes: int | None = None
+
 
 @dataclass(frozen=True)
 class LiveFetcher:
     """Sends GET requests from the executors, and retries those that may fail only for a moment.
 
-    Requests are spread by URL and not by host, since a few hosts serve most of them. At most
-    `tasks * threads_per_task` are under way at once, which is how to limit the load on servers.
-    Other schemes than HTTP, such as `file` or `s3`, are read as static sites: a folder's page is
-    its `index.html`. Every action on the result fetches anew, so stage or store it.
+    It asks for compression and decodes a body by the encoding that the server announces; the added
+    columns `encoding` and `wire_bytes` tell what was received. A damaged body is a failure.
+
+    A task sends about `requests_per_task`, unless `tasks` fixes their number. Requests are spread
+    by URL and not by host, since a few hosts serve most of them. `host_rate` limits the requests
+    per second that all tasks together send to one host. Other schemes than HTTP, such as `file` or
+    `s3`, are read as static sites: a folder's page is its `index.html`. Requests are counted right
+    away, and every action on the result fetches anew, so stage both.
     """
 
     user_agent: str = "serieslake/0.1"
@@ -57,44 +86,120 @@ class LiveFetcher:
     attempts: int = 3
     first_pause_seconds: float = 1
     tasks: int | None = None
+    requests_per_task: int = 2000
     threads_per_task: int = 4
+    host_rate: float | None = None
     opener: Callable = urlopen
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Add `content`, `md5`, `size_bytes`, `failure` and `error` to every request."""
+        pacer = self._pacer(requests)
+        dealt = self._deal(requests, requests.columns)
         answers = call_per_row(
-            deal(requests, requests.columns, self.tasks),
-            self._answer,
-            ["url"],
-            "content binary, error string",
-            self.threads_per_task,
+            dealt, lambda url: self._answer(url, pacer), ["url"], _ANSWER, self.threads_per_task
         )
-        failure = F.when(F.col("error").isNotNull(), HTTP_ERROR)
-        return answers.select("*", *digest(), failure.alias("failure"))
+        return _with_outcome(answers)
+
+    def fetch_in_order(self, requests: DataFrame, group: str, pos: str, keep: Stage) -> DataFrame:
+        """Send a group's requests one after another, and no more of them after a failure.
+
+        A large group is cut into stretches of `requests_per_task`. These go out in waves of 1, 2,
+        4 and so on, so many tasks serve a group that has proved healthy and none one that failed.
+        """
+        pacer, failed = self._pacer(requests), set()
+
+        def answer_in_turn(url: str | None, *stretch: object) -> _Answer:
+            if stretch in failed:
+                return _Answer(error="Not requested after an earlier failure")
+            answer = self._answer(url, pacer)
+            if answer.error:
+                failed.add(stretch)
+            return answer
+
+        waves = []
+        due = requests.withColumn("_stretch", F.floor(F.col(pos) / self.requests_per_task))
+        stretches = (due.agg(F.max("_stretch")).first()[0] or 0) + 1
+        for width in (1 << wave for wave in range(stretches.bit_length())):
+            own = due.where(F.col("_stretch").between(width - 1, 2 * width - 2))
+            own = self._deal(own, [group, "_stretch"]).sortWithinPartitions(group, pos)
+            arguments = ["url", group, "_stretch"]
+            waves.append(keep(call_per_row(own, answer_in_turn, arguments, _ANSWER, threads=1)))
+            due = due.join(waves[-1].where(F.isnotnull("error")), group, "left_anti")
+        return _with_outcome(reduce(DataFrame.unionByName, waves).drop("_stretch"))
+
+    def _deal(self, requests: DataFrame, by: Sequence[str]) -> DataFrame:
+        if self.tasks:
+            return deal(requests, by, self.tasks)
+        return deal_in_portions(requests, by, self.requests_per_task, requests.count())
+
+    def _pacer(self, requests: DataFrame) -> _Pacer:
+        at_once = min(filter(None, [self.tasks, task_count(requests.sparkSession)]))
+        return _Pacer(at_once / self.host_rate if self.host_rate else 0)
 
-    def _answer(self, url: str | None) -> tuple[bytes | None, str | None]:
+    def _answer(self, url: str | None, pacer: _Pacer) -> _Answer:
         address = quote(url or "", safe=_URL_PUNCTUATION)
         try:
             if address.lower().startswith(("http:", "https:")):
-                return self._get_with_retries(address), None
-            return read_uri(f"{address}index.html" if address.endswith("/") else address), None
+                return self._get_with_retries(address, pacer)
+            body = read_uri(f"{address}index.html" if address.endswith("/") else address)
+            return _decoded(body, "identity")
         except (OSError, HTTPException, ValueError) as error:
-            return None, f"{type(error).__name__}: {error}"
+            return _Answer(error=f"{type(error).__name__}: {error}")
 
-    def _get_with_retries(self, url: str) -> bytes:
+    def _get_with_retries(self, url: str, pacer: _Pacer) -> _Answer:
         for retry in range(self.attempts - 1):
             try:
-                return self._get(url)
+                if not (answer := self._get(url, pacer)).error:
+                    return answer
             except (OSError, HTTPException) as error:
                 if isinstance(error, HTTPError) and error.code not in _PASSING_STATUSES:
                     raise
             time.sleep(self.first_pause_seconds * 2**retry)
-        return self._get(url)
+        return self._get(url, pacer)
 
-    def _get(self, url: str) -> bytes:
-        request = Request(url, headers={"User-Agent": self.user_agent})
+    def _get(self, url: str, pacer: _Pacer) -> _Answer:
+        headers = {"User-Agent": self.user_agent, "Accept-Encoding": "gzip, deflate"}
+        request = Request(url, headers=headers)
+        pacer.wait(request.host)
         with self.opener(request, timeout=self.timeout_seconds) as response:
-            return response.read()
+            encoding = response.headers.get("Content-Encoding") or "identity"
+            return _decoded(response.read(), encoding.strip().lower())
+
+
+class _Pacer:
+    """Keeps the requests of one task to one host so many seconds apart."""
+
+    def __init__(self, seconds: float):
+        self._seconds = seconds
+        self._turns: dict[str, float] = {}
+        self._lock = threading.Lock()
+
+    def __reduce__(self) -> tuple:
+        return _Pacer, (self._seconds,)
+
+    def wait(self, host: str) -> None:
+        with self._lock:
+            now = time.monotonic()
+            turn = max(now, self._turns.get(host, now))
+            self._turns[host] = turn + self._seconds
+        time.sleep(turn - now)
+
+
+def _decoded(body: bytes, encoding: str) -> _Answer:
+    content = body
+    try:
+        for step in map(str.strip, reversed(encoding.split(","))):
+            if step not in _DECODERS or not (content or step == "identity"):
+                raise ValueError("it is empty or its encoding is unknown")
+            content = _DECODERS[step](content)
+    except (OSError, EOFError, ValueError, zlib.error) as error:
+        return _Answer(None, f"The {encoding} body cannot be decoded: {error}", encoding, len(body))
+    return _Answer(content, None, encoding, len(body))
+
+
+def _with_outcome(answers: DataFrame) -> DataFrame:
+    failure = F.when(F.col("error").isNotNull(), HTTP_ERROR)
+    return answers.select("*", *digest(), failure.alias("failure"))
 
 
 @dataclass(frozen=True)
@@ -125,6 +230,10 @@ class RecordedFetcher:
             .drop("status", *responses.FETCH_ORDER)
         )
 
+    def fetch_in_order(self, requests: DataFrame, group: str, pos: str, keep: Stage) -> DataFrame:
+        """The same as `fetch`, since a look-up in the recordings burdens no server."""
+        return self.fetch(requests)
+
 
 class Web(NamedTuple):
     """Where the ingestion jobs get directory pages, listed files and API responses."""

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from serieslake.functions import responses, urls
 from serieslake.functions.content import digest, has_changed
 from serieslake.operators.ranking import latest_row
-from serieslake.operators.staging import staged
+from serieslake.operators.staging import Stage, staging_area
 from serieslake.operators.tasks import spread
 from serieslake.plans.ingest.mirror import put_files
 from serieslake.sources.objects import OBJECT_KEY, Objects, ObjectStore
-from serieslake.sources.tables import MergeTable
+from serieslake.sources.tables import BucketedTable
 from serieslake.streaming.jobs import UpdateJob
 
 _LEDGER_SCHEMA = (
@@ -21,6 +21,15 @@ _LEDGER_SCHEMA = (
 )
 
 
+def newest_by_key(sites: DataFrame, file_downloads: DataFrame) -> DataFrame:
+    """For each `object_key` of the sites, the order and `content` of its latest good download."""
+    named = file_downloads.withColumn("name", urls.last_segment("url"))
+    files = named.where(responses.is_good("content") & ~F.col("name").isin(*urls.NOT_FILE_NAMES))
+    latest = latest_row(files, ["site_id", "name"], responses.FETCH_ORDER)
+    key = F.concat("key_prefix", "name").alias("object_key")
+    return sites.join(latest, "site_id").select("site_id", key, *responses.FETCH_ORDER, "content")
+
+
 class MirrorUpdates(UpdateJob):
     """Writes a download to its key if it is the newest seen for that key and its bytes differ.
 
@@ -28,12 +37,18 @@ class MirrorUpdates(UpdateJob):
     the store, so a batch that stopped in between is finished when it is replayed.
     """
 
-    def __init__(self, sites: DataFrame, store: ObjectStore, folder: str):
+    def __init__(self, sites: DataFrame, store: ObjectStore, folder: str, buckets: int = 16):
         super().__init__(sites.sparkSession, folder)
-        self._prefixes = sites.select("site_id", "key_prefix")
+        self._sites = sites
         self._store = store
-        self._ledger = MergeTable(
-            self._spark, f"{folder}/ledger", _LEDGER_SCHEMA, OBJECT_KEY, responses.FETCH_ORDER
+        self._ledger = BucketedTable(
+            self._spark,
+            f"{folder}/ledger",
+            _LEDGER_SCHEMA,
+            OBJECT_KEY,
+            responses.FETCH_ORDER,
+            OBJECT_KEY,
+            buckets,
         )
 
     def result(self) -> DataFrame:
@@ -47,30 +62,20 @@ class MirrorUpdates(UpdateJob):
         return compared.drop("stored_md5", "stored_bytes")
 
     def _transform(self, source: DataFrame) -> DataFrame:
-        name = urls.last_segment("url")
-        files = source.where(responses.is_good("content") & ~name.isin(*urls.NOT_FILE_NAMES))
-        return files.select("site_id", name.alias("name"), *responses.FETCH_ORDER, "content")
+        return source.where(responses.is_good("content"))
 
     def _apply(self, batch: DataFrame) -> None:
-        latest = latest_row(batch, ["site_id", "name"], responses.FETCH_ORDER)
-        keyed = self._prefixes.join(latest, "site_id").select(
-            "site_id",
-            F.concat("key_prefix", "name").alias("object_key"),
-            *responses.FETCH_ORDER,
-            "content",
-            *digest(),
-        )
-        with staged(keyed, "downloads") as downloads:
-            self._write_changed(downloads)
+        keyed = newest_by_key(self._sites, batch).select("*", *digest())
+        with staging_area(self._spark, "downloads") as keep:
+            downloads = keep(keyed)
+            self._write_changed(downloads, keep)
             self._ledger.merge(downloads.drop("content"))
 
-    def _write_changed(self, downloads: DataFrame) -> None:
-        described = self._store.describe(downloads.drop("content"))
-        different = described.where(has_changed(F.col("md5"), F.col("stored_md5")))
-        with staged(different, "changed-downloads") as changed:
-            wanted = changed.join(self._outdated(changed), "fetch_id", "left_anti")
-            files = spread(downloads, OBJECT_KEY).join(wanted, "fetch_id", "left_semi")
-            put_files(files, self._store)
+    def _write_changed(self, downloads: DataFrame, keep: Stage) -> None:
+        described = self._store.describe_and_remember(downloads.drop("content"), keep)
+        changed = described.where(has_changed(F.col("md5"), F.col("stored_md5")))
+        wanted = changed.join(self._outdated(changed), "fetch_id", "left_anti")
+        put_files(spread(downloads, OBJECT_KEY).join(wanted, "fetch_id", "left_semi"), self._store)
 
     def _outdated(self, downloads: DataFrame) -> DataFrame:
         """The ids of those downloads that are no newer than what the ledger has for their key."""

@@ -12,7 +12,7 @@ from serieslake.plans.reports.best_year import top_line
 from serieslake.plans.reports.population import attach, statistics
 from serieslake.sources.observations import OBSERVATION_KEY, RELEASE_ORDER, cleaned, keyed
 from serieslake.sources.population import figures, usable_responses
-from serieslake.sources.tables import MergeTable
+from serieslake.sources.tables import BucketedTable, MergeTable
 from serieslake.streaming.jobs import AppendJob, UpdateJob
 
 
@@ -21,19 +21,27 @@ class LiveBestYears(UpdateJob):
 
     A revision can dethrone a winner, so keeping the best line so far is not enough. The current
     observations are stored too, and the series that a batch touches are ranked again from them.
+    Series are kept in so many `buckets`, of which a batch reads only those that it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
         super().__init__(spark, folder)
         current_schema = (
             "series_id string, year int, period string, value double, released_at timestamp_ntz,"
             " line_id bigint"
         )
-        self._current = MergeTable(
-            spark, f"{folder}/current", current_schema, OBSERVATION_KEY, RELEASE_ORDER
+        report_schema, series = "series_id string, year int, value double", ["series_id"]
+        self._current = BucketedTable(
+            spark,
+            f"{folder}/current",
+            current_schema,
+            OBSERVATION_KEY,
+            RELEASE_ORDER,
+            series,
+            buckets,
         )
-        self._report = MergeTable(
-            spark, f"{folder}/best_years", "series_id string, year int, value double", ["series_id"]
+        self._report = BucketedTable(
+            spark, f"{folder}/best_years", report_schema, series, (), series, buckets
         )
 
     def result(self) -> DataFrame:

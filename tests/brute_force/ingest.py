@@ -1,7 +1,6 @@
 """The ingestion jobs, one site and one file at a time, against a dictionary as the store."""
 
 import hashlib
-import json
 from collections import Counter
 
 from tests.brute_force import reading, reports
@@ -63,7 +62,7 @@ def snapshot(tables, store):
             outcomes[site.site_id] = "bad_body"
         else:
             outcomes[site.site_id] = "written"
-            store[site.site_id, site.snapshot_key] = json.dumps(data).encode()
+            store[site.site_id, site.snapshot_key] = reading.json_text(data).encode()
     return outcomes
 
 

@@ -66,12 +66,18 @@ def split_file(content):
     return [name.strip(" ") for name in filled[0][1]] if filled else [], filled[1:]
 
 
-def series_lines(content):
+def named_cells(content):
+    """Each data line's number, and its trimmed cells by their lower-case names."""
     header, lines = split_file(content)
     for line_no, cells in lines:
         row = {}
         for name, cell in zip(header, cells):
             row.setdefault(name.lower(), cell.strip(" ") or None)
+        yield line_no, row
+
+
+def series_lines(content):
+    for line_no, row in named_cells(content):
         yield SimpleNamespace(
             line_no=line_no,
             series_id=row.get("series_id"),
@@ -87,12 +93,29 @@ def dated_lines(content):
     return [line for line in series_lines(content) if line.series_id and line.year is not None]
 
 
+class Spelled:
+    """A JSON number with a fraction or an exponent, as it was written."""
+
+    def __init__(self, text):
+        self.text = text
+
+
+def json_text(value):
+    """Compact JSON in which numbers keep their spelling."""
+    if isinstance(value, list):
+        return f"[{','.join(map(json_text, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json_text(name)}:{json_text(value[name])}" for name in value) + "}"
+    return value.text if isinstance(value, Spelled) else json.dumps(value, ensure_ascii=False)
+
+
 def _json(text):
     def refuse(constant):
         raise ValueError(constant)
 
     try:
-        return json.loads(text.decode() if isinstance(text, bytes) else text, parse_constant=refuse)
+        text = text.decode() if isinstance(text, bytes) else text
+        return json.loads(text, parse_constant=refuse, parse_float=Spelled)
     except (TypeError, ValueError):
         return None
 
@@ -133,7 +156,7 @@ def typed_record(element):
         value = record.get(member)
         if value is None or isinstance(value, str):
             return value
-        return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+        return json_text(value)
 
     return (
         text("ID Nation"),

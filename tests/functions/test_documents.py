@@ -1,6 +1,7 @@
 """Only whole, valid JSON counts. The corrupted documents are made up for the tests."""
 
 from serieslake.functions import documents
+from serieslake.sources.population import typed_record
 from tests.support.compare import assert_maps
 
 
@@ -35,7 +36,23 @@ def test_only_the_top_level_member_data_counts(spark):
 
 def test_data_keeps_order_nulls_and_unknown_members(spark):
     envelope = '{"data": [{"z": 1, "a": null}, {"z": "é"}, 7], "source": []}'
-    assert_maps(spark, documents.envelope_data, {envelope: '[{"z":1,"a":null},{"z":"é"},7]'})
+    assert_maps(spark, documents.envelope_data, {envelope: envelope[9:-15], "{}": None})
+
+
+def test_data_is_cut_out_as_it_stands(spark):
+    data = '[ 12345678901234567.25, 1e400, -0, "\\u00e9\\/]", {"data": []} ]'
+    envelope = f' {{"source": {{"data": [1]}}, "n": "}}", "d\\u0061ta"\n: {data} , "z": 1.10}}'
+    assert_maps(spark, documents.envelope_data, {envelope: data, '{"data": [1.]}': None})
+
+
+def test_numbers_keep_their_spelling(spark):
+    record = '{"a":1.10,"b":[1e400,-0,7,{"c":12345678901234567.25}],"d":"2.50\\"3.0,","e":-0.0}'
+    invalid = ['[{"a":01.5}]', "[{1.5:2}]", '[{"a":1.5.5}]', '[{"a":1e}]']
+    assert_maps(spark, documents.array_records, {f"[{record}]": [record]} | dict.fromkeys(invalid))
+
+    values = ["1.10", "1e400", "-1E-400", "-0", "0", "[2.50]", '{"x":1e2}', "7", "true"]
+    expected = {f'{{"Nation":{value}}}': value for value in values} | {'{"Nation":"1.10"}': "1.10"}
+    assert_maps(spark, lambda record: typed_record(record)["nation"], expected)
 
 
 def test_strings_are_told_from_values_that_read_alike(spark):

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from serieslake.folders import Folder
 from serieslake.plans.ingest import queries
 from serieslake.plans.ingest.daily import run_daily
 from serieslake.plans.ingest.dated_runs import run_in_order
@@ -13,6 +14,8 @@ from serieslake.plans.ingest.mirror import preview_sync, sync_mirror
 from serieslake.plans.ingest.snapshots import snapshot_apis
 from serieslake.plans.reports.sites import SiteReports
 from serieslake.sources.files import FileTree
+from serieslake.sources.objects import ObjectStore
+from serieslake.sources.tables import MergeTable
 from tests.brute_force import ingest, reading
 from tests.support import tables
 from tests.support.compare import assert_rows
@@ -68,11 +71,17 @@ def test_a_sync_writes_only_what_changed_and_a_second_one_nothing(spark, site, s
     assert {event["content_type"] for event in logged_events(root)} == {"text/plain"}
 
 
-def test_a_stopped_run_keeps_its_writes_and_the_next_catches_up(spark, site, store, root):
-    def run_on(day):
-        runs = table_of(spark, site).withColumn("run_date", F.lit(date(2025, 3, day)))
-        return run_in_order(runs, LIVE_WEB, store, str(root.parent / "ledger"))
+@pytest.fixture
+def run_on(spark, site, store, root):
+    def run(*days, **options):
+        dates = F.explode(F.lit([date(2025, 3, day) for day in days]))
+        runs = table_of(spark, site).withColumn("run_date", dates)
+        return run_in_order(runs, LIVE_WEB, store, str(root.parent / "ledger"), **options)
+
+    return run
+
 
+def test_a_stopped_run_keeps_its_writes_and_the_next_catches_up(run_on, site, root):
     site.publish({"c": b"1", "b": None, "a": b"3"})
     assert run_on(3).first().error.startswith("FileNotFoundError")
     assert stored_files(root) == {"1/m/c": b"1"}
@@ -82,9 +91,38 @@ def test_a_stopped_run_keeps_its_writes_and_the_next_catches_up(spark, site, sto
     assert logged_keys(root) == ["m/a", "m/b", "m/c"]
 
 
-def test_days_planned_together_leave_the_store_as_days_run_in_turn(spark, data_set, root):
+@pytest.mark.parametrize(
+    "step", [(ObjectStore, "put", 0), (Folder, "move_to", 0), (MergeTable, "merge", 2)]
+)
+def test_a_restart_gives_the_ledger_of_a_clean_run(run_on, site, root, step):
+    site.publish({"a": b"1", "b": b"2"})
+    with stopping_at(*step):
+        run_on(3)
+    assert_rows(run_on(3).select("listed", "written"), [(2, 2)])
+    assert logged_keys(root) == ["m/a", "m/b"]
+
+
+def test_a_late_day_is_run_but_spares_what_a_newer_one_saw(spark, run_on, site, store, root):
+    store.restore(spark.createDataFrame([(1, "m/seen", b"new", None)], OBJECTS))
+    site.publish({"seen": b"new", "written": b"new"})
+    run_on(5)
+    site.publish({"seen": b"old", "written": b"old", "dropped": b"old"})
+    assert_rows(run_on(4, 5).select(F.day("run_date"), "written"), [(4, 1), (5, 1)])
+    assert stored_files(root) == {"1/m/seen": b"new", "1/m/written": b"new", "1/m/dropped": b"old"}
+
+
+def test_a_failed_run_can_be_taken_up_again_on_its_day(run_on, site):
+    site.publish({"a": b"1", "b": None})
+    run_on(3)
+    site.publish({"a": b"1", "b": b"2"})
+    assert_rows(run_on(3).select("written", "stopped_on"), [(1, "b")])
+    assert_rows(run_on(3, retry_failed=True).select("written", "stopped_on"), [(2, None)])
+
+
+def test_every_counted_write_of_the_recorded_days_is_made_and_logged(spark, data_set, root):
     data_dir = data_set("awkward-3")
-    queries.mirror_daily_restart(spark, data_dir, str(root.parent))
+    ledger = queries.mirror_daily_restart(spark, data_dir, str(root.parent))
+    assert sum(run.written for run in ledger.collect()) == len(logged_events(root))
     loaded = tables.load(data_dir)
     expected = reading.buckets(loaded)
     ingest.run_day_by_day(loaded, expected)
@@ -100,7 +138,7 @@ def test_a_snapshot_is_rewritten_unchanged_but_never_from_a_bad_answer(spark, si
     assert [outcome(), outcome()] == ["written", "written"]
     site.answer('{"data": [{"z": 2}')
     assert outcome() == "bad_body"
-    assert stored_files(root) == {"1/people.json": '[{"z":1,"a":null},{"z":"é"}]'.encode()}
+    assert stored_files(root) == {"1/people.json": '[{"z": 1, "a": null}, {"z": "é"}]'.encode()}
     assert [event["content_type"] for event in logged_events(root)] == ["application/json"] * 2
 
 

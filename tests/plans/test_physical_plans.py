@@ -5,11 +5,12 @@ import re
 import pytest
 
 from serieslake.catalog import QUERIES
+from serieslake.operators import joins
 from serieslake.plans.reports import best_year, population
 from serieslake.sources.delimited import file_cells, series_lines
 from serieslake.sources.lake import read_table, read_tables
 from serieslake.sources.observations import current, keyed
-from tests.support.compare import plan_of
+from tests.support.compare import assert_rows, plan_of, session_settings, written_plans
 
 
 @pytest.fixture
@@ -65,5 +66,33 @@ def test_audits_of_requests_read_no_payloads(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("read", [series_lines, file_cells])
-def test_a_file_is_decoded_once(spark, data_dir, read):
-    assert plan_of(read(read_table(spark, data_dir, "stored_objects"))).count("makeValid") == 1
+def test_small_and_large_files_are_decoded_once_each(spark, data_dir, read):
+    plan = plan_of(read(read_table(spark, data_dir, "stored_objects")))
+    small, large, _ = plan.split("FileScan")
+    assert small.count("makeValid") == large.count("makeValid") == 1
+    assert "Exchange" not in small and large.count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_ingest_and_report",
+        "file_change_forecast",
+        "mirror_orphans",
+        "recursive_listing_crawl",
+        "site_observations_with_population",
+    ],
+)
+def test_joins_on_a_site_or_kind_are_salted_if_nothing_fits_a_broadcast(
+    spark, data_dir, monkeypatch, name
+):
+    expected = QUERIES[name](spark, data_dir).collect()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    unaided = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with session_settings(spark, unaided), written_plans() as plans:
+        result = QUERIES[name](spark, data_dir)
+        assert re.search(r"Join \[(site_id|kind)#[^]]*_salt", "".join([*plans, plan_of(result)]))
+        assert_rows(result, expected)

@@ -1,10 +1,19 @@
 """Padded tab-separated text. The corrupted files are made up for the tests."""
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
-from serieslake.sources.delimited import read_tsv, series_lines, trim_cells
-from tests.support.compare import assert_rows
+from serieslake.operators.staging import staging_area
+from serieslake.sources.delimited import (
+    SERIES_COLUMNS,
+    read_tsv,
+    series_lines,
+    staged_file_lines,
+    trim_cells,
+)
+from tests.support.compare import assert_rows, session_settings
 
 HEADER = "name   \t year\t   Value\n"
 
@@ -36,10 +45,22 @@ def test_one_bad_cell_makes_an_inferred_column_text(spark, folder):
     assert dict(read_tsv(spark, str(folder), infer_types=True).dtypes)["Value"] == "string"
 
 
-def test_columns_in_another_order_fail_the_job(spark, folder):
-    (folder / "third").write_text("year\tname\tvalue\n2015\td\t3\n")
-    with pytest.raises(Exception, match="another order in .*third"):
-        read_tsv(spark, str(folder)).collect()
+def test_files_may_add_lack_and_reorder_columns(spark, folder):
+    (folder / "third file").write_text("\ufeff\nyear\tunit\tname\tvalue\n2015\tkg\td\t3\n")
+    (folder / "up%20to date.gz").write_bytes(gzip.compress(b"VALUE\tname\n4\te\nvalue\tname\n"))
+    table = read_tsv(spark, str(folder))
+    assert table.columns == ["name", "year", "Value", "unit"]
+    assert table.count() == 6
+    assert_rows(table.where("name > 'c'"), [("d", "2015", "3", "kg"), ("e", None, "4", None)])
+
+
+def test_a_large_file_among_others_is_split(spark, folder):
+    (folder / "large").write_text("value\tname\n" + "".join(f"{n}\tz\n" for n in range(20_000)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        lines = read_tsv(spark, str(folder), "name string, value int").where("name = 'z'")
+        rows = lines.select("value", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.value for row in rows) == list(range(20_000))
+    assert len({row.task for row in rows}) > 4
 
 
 def test_types_cannot_be_both_declared_and_inferred(spark, folder):
@@ -69,3 +90,12 @@ def test_a_large_file_is_parsed_by_many_tasks_and_keeps_its_line_numbers(spark):
     rows = lines.select("line_no", "value", F.spark_partition_id().alias("task")).collect()
     assert_rows([row[:2] for row in rows], [(number, number) for number in numbers if number])
     assert len({row.task for row in rows}) > 4
+
+
+def test_one_reading_gives_the_lines_of_small_and_large_files(spark):
+    texts = ["value\n1\n", "value\n" + "2\n" * 40_000, "", "\n" * 80_000]
+    rows = [(number, text.encode()) for number, text in enumerate(texts)]
+    files = spark.createDataFrame([*rows, (9, None)], "file int, content binary")
+    with staging_area(spark, "lines") as keep:
+        lines = staged_file_lines(files, SERIES_COLUMNS, keep)
+        assert_rows(lines.groupBy("file", "value").count(), [(0, 1.0, 1), (1, 2.0, 40_000)])

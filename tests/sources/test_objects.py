@@ -1,11 +1,14 @@
 """Objects come back exactly as written, and every write is announced."""
 
 import hashlib
+import os
 
 import pytest
 from pyspark import TaskContext
 
 from serieslake.folders import Folder
+from serieslake.operators.staging import staging_area
+from serieslake.plans.ingest.transfers import export_tree
 from serieslake.sources.files import FileTree
 from serieslake.sources.objects import OBJECT_KEY, ObjectStore
 from tests.support.compare import assert_rows
@@ -40,6 +43,44 @@ def test_keys_that_cannot_be_paths_are_kept_inside_the_tree(tmp_path, keys):
     assert all(root in path.parents for path in tmp_path.rglob("*") if path.is_file())
 
 
+def test_an_object_is_exported_at_its_exact_key_or_rejected(spark, store, tmp_path):
+    bucket = tmp_path / "store" / "objects" / "1"
+    room = os.pathconf(tmp_path, "PC_PATH_MAX") - len(os.fsencode(bucket)) - 2
+    longest = (("d" * 199 + "/") * 30)[: room - 1] + "f"
+    exported = export_tree(objects(spark, {longest: b"fits", f"e{longest}": b"does not"}), store)
+    assert_rows(exported.select("outcome", "size_bytes"), [("written", 4), ("rejected", None)])
+    assert (bucket / longest).read_bytes() == b"fits"
+    assert not (tmp_path / "store" / "escaped").exists()
+
+
+def test_refused_keys_are_reported(spark, store):
+    store.put(objects(spark, dict.fromkeys(PLAIN_KEYS + IMPOSSIBLE_KEYS, b"x")))
+    assert_rows(store.escaped_keys(), [(1, key) for key in IMPOSSIBLE_KEYS])
+
+
+def test_an_object_is_read_for_its_digest_only_after_its_file_has_changed(spark, store, tmp_path):
+    path = tmp_path / "store" / "objects" / "1" / "a"
+
+    def described_as(content):
+        keys = objects(spark, {"a": b""}).select(*OBJECT_KEY)
+        with staging_area(spark, "described") as keep:
+            found = store.describe_and_remember(keys, keep).first()
+        return found.stored_md5 == hashlib.md5(content).hexdigest()
+
+    def swap_bytes_unnoticeably():
+        before = path.stat()
+        path.write_bytes(b"???")
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    store.put(objects(spark, {"a": b"own"}))
+    swap_bytes_unnoticeably()
+    assert described_as(b"own")
+    path.write_bytes(b"new")
+    assert described_as(b"new")
+    swap_bytes_unnoticeably()
+    assert described_as(b"new")
+
+
 def test_a_store_that_cannot_be_read_is_not_taken_for_empty(tmp_path):
     (tmp_path / "objects").symlink_to(tmp_path / "objects")
     with pytest.raises(OSError):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from serieslake.sources import tables
-from serieslake.sources.tables import GroupTable, MergeTable, Table, publish
+from serieslake.sources.tables import BucketedTable, GroupTable, MergeTable, Table, publish
 from tests.support.compare import assert_rows
 
 SCHEMA = "key string, version int, value string"
@@ -80,3 +80,20 @@ def test_groups_are_replaced_whole_and_others_stay(spark, rows, tmp_path):
     assert_rows(table.read(), expected)
     table.compact()
     assert_rows(table.read(), expected)
+
+
+def test_a_small_batch_reads_and_compacts_only_its_bucket(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGES", 2)
+    table = BucketedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], ["key"], buckets=4)
+    others = [(f"key {number}", 1, "first") for number in range(20)]
+    table.merge(rows(("a", 1, "first"), *others))
+    for version in (3, 2):
+        touched = table.merge(rows(("a", version, "revised"))).select("key")
+        found = table.matching(touched)
+        assert_rows(found, [("a", 3, "revised")])
+        assert len({file.split("/")[-2] for file in found.inputFiles()}) == 1
+    assert len(list(tmp_path.glob("*-full/bucket=*"))) == 1
+    assert len(table.superseded()) == 0
+    with pytest.raises(Exception, match="the write failed"):
+        table.merge(failing(rows(("a", 9, "lost"))))
+    assert_rows(table.read(), [("a", 3, "revised"), *others])

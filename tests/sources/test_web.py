@@ -1,9 +1,16 @@
 """Fetching keeps every request, with its body or its error. No request leaves the machine."""
 
+import gzip
 import io
+import time
+import zlib
 from collections import Counter
 from urllib.error import HTTPError, URLError
+from urllib.response import addinfourl
 
+from pyspark.sql import functions as F
+
+from serieslake.operators.staging import staging_area
 from serieslake.sources.web import LiveFetcher, RecordedFetcher
 from tests.support.compare import assert_rows
 from tests.support.tables import frame, march
@@ -26,7 +33,8 @@ def scripted_server():
             raise URLError("no route")
         if status != "200":
             raise HTTPError(url, int(status), "refused", None, None)
-        return io.BytesIO(f"{url} {request.get_header('User-agent')} {timeout}".encode())
+        body = f"{url} {request.get_header('User-agent')} {timeout}".encode()
+        return addinfourl(io.BytesIO(body), {}, url)
 
     return answer
 
@@ -51,6 +59,62 @@ def test_only_passing_failures_are_retried_and_none_stops_the_others(spark):
     assert all((answer.content is None) == bool(answer.error) for answer in answers.values())
 
 
+def test_bodies_are_decoded_by_their_announced_encoding_or_not_at_all(spark):
+    packed = gzip.compress(b"\xff padded    ")
+    cases = {
+        "gzip": ("GZIP", packed, b"\xff padded    "),
+        "deflate": ("deflate", zlib.compress(b""), b""),
+        "twice": ("gzip, deflate", zlib.compress(packed), b"\xff padded    "),
+        "archive.gz": (None, packed, packed),
+        "cut": ("gzip", packed[:-9], None),
+        "hollow": ("gzip", b"", None),
+        "unknown": ("br", b"?", None),
+    }
+
+    def answer(request, timeout):
+        assert request.get_header("Accept-encoding") == "gzip, deflate"
+        encoding, body, _ = cases[request.selector[1:]]
+        return addinfourl(io.BytesIO(body), {"Content-Encoding": encoding}, request.full_url)
+
+    fetcher = LiveFetcher(first_pause_seconds=0, tasks=1, opener=answer)
+    answers = fetch(spark, fetcher, [f"http://a.example/{name}" for name in cases])
+    for name, (_, body, content) in cases.items():
+        found = answers[f"http://a.example/{name}"]
+        assert (found.content, found.wire_bytes) == (content, len(body))
+        assert (found.error is None) == (content is not None)
+
+
+def test_the_number_of_tasks_follows_the_number_of_requests(spark):
+    requests = spark.range(1000).select(F.col("id").cast("string").alias("url"))
+    assert LiveFetcher(requests_per_task=2).fetch(requests).rdd.getNumPartitions() == 500
+
+
+def test_requests_to_one_host_keep_to_its_rate(spark):
+    def tell_time(request, timeout):
+        return addinfourl(io.BytesIO(str(time.time()).encode()), {}, request.full_url)
+
+    fetcher = LiveFetcher(tasks=1, host_rate=20, opener=tell_time)
+    answers = fetch(spark, fetcher, [f"http://a.example/{number}" for number in range(11)])
+    times = [float(answer.content) for answer in answers.values()]
+    assert max(times) - min(times) > 0.4
+
+
+def test_nothing_of_a_group_is_requested_after_its_failure(spark, tmp_path):
+    def answer(request, timeout):
+        (tmp_path / request.selector[1:]).touch()
+        if request.selector == "/0-1":
+            raise HTTPError(request.full_url, 404, "refused", None, None)
+        return addinfourl(io.BytesIO(b"x"), {}, request.full_url)
+
+    rows = [(site, pos, f"http://a.example/{site}-{pos}") for site in (0, 1) for pos in range(10)]
+    requests = spark.createDataFrame(rows, "site int, pos int, url string")
+    fetcher = LiveFetcher(tasks=2, requests_per_task=3, opener=answer)
+    with staging_area(spark, "waves") as keep:
+        good = fetcher.fetch_in_order(requests, "site", "pos", keep).where("error is null")
+        assert_rows(good.select("site", "pos"), [(0, 0), *((1, pos) for pos in range(10))])
+    assert sorted(path.name for path in tmp_path.glob("0-*")) == ["0-0", "0-1"]
+
+
 def test_a_folder_of_files_is_read_as_a_static_site(spark, tmp_path):
     (tmp_path / "site").mkdir()
     for name, content in {"site/index.html": b"page", "site/empty": b"", "outside": b"x"}.items():

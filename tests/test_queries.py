@@ -1,5 +1,7 @@
 """Every query with an exact result equals its SQL statement or its brute-force version."""
 
+import re
+
 import pytest
 
 from serieslake.catalog import QUERIES
@@ -12,7 +14,7 @@ from serieslake.plans.reports import sql as report_sql
 from serieslake.streaming import sql as stream_sql
 from tests.brute_force import ingest, listings, loading, reports
 from tests.support import tables
-from tests.support.compare import assert_rows, plan_of
+from tests.support.compare import assert_rows, plan_of, written_plans
 from tests.support.together import run_for_selected_names
 
 STATEMENTS = {
@@ -38,6 +40,7 @@ ESTIMATES = {
 }
 # A fitted line is extrapolated, which magnifies floating-point error.
 TOLERANCES = {"series_population_regression": 1e-6, "population_gap_fill": 1e-6}
+COSTLY_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +54,13 @@ def loaded_tables(data_dir):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_dir, data_set_name):
+def plans_of_writes(data_set_name):
+    with written_plans() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir, data_set_name, plans_of_writes):
     """For each selected query, a future of its DataFrame and its rows."""
 
     def run(name):
@@ -85,6 +94,8 @@ def test_query_equals_brute_force(outcomes, loaded_tables, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_needs_no_cross_join_and_no_python_per_row(outcomes, name):
     result, _ = outcomes[name].result()
-    plan = plan_of(result)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+    assert not re.search(COSTLY_OPERATORS, plan_of(result))
+
+
+def test_nor_does_anything_that_the_queries_stage_or_store(plans_of_writes):
+    assert not [plan for plan in plans_of_writes if re.search(COSTLY_OPERATORS, plan)]
