@@ -5,7 +5,7 @@ so neither texts nor ids are shuffled. A shard is two files:
 
 - `<shard>.npy`: the matrix of ids, one sequence per row, padded on the right with the end id.
 - `<shard>.npz`: one entry per segment, row after row. `cu_seqlens` are their cumulative lengths
-  from 0, `resets` the columns at which positions start again, and `doc_id`, `has_doc_id` and `piece`
+  from 0, `resets` the columns at which positions restart, and `doc_id`, `has_doc_id` and `piece`
   their origin. The segments of row `r` are those from `row_bounds[r]` to `row_bounds[r + 1]`.
 
 The Parquet table `manifest` lists the shards and is committed last. A shard is named after its
@@ -63,8 +63,8 @@ def write_shards(
             np.save(ids_file, ids)
             np.savez(index_file, **index)
             shard = _content_name(ids, *index.values())
-            write_whole(files, f"{path}/{shard}.npy", ids_file.getbuffer())
-            write_whole(files, f"{path}/{shard}.npz", index_file.getbuffer())
+            write_whole(files, f"{path}/{shard}.npy", ids_file.getbuffer(), drafts=path)
+            write_whole(files, f"{path}/{shard}.npz", index_file.getbuffer(), drafts=path)
             yield pa.record_batch(
                 {
                     "shard": [shard],
