@@ -18,11 +18,12 @@ from serieslake.plans.ingest.mirror import preview_sync, sync_mirror
 from serieslake.plans.ingest.snapshots import snapshot_apis
 from serieslake.plans.reports.standard import RANKINGS, write_reports
 from serieslake.session import build_session
-from serieslake.sources.lake import read_sites
+from serieslake.sources.lake import SCHEMAS, read_sites
 from serieslake.sources.objects import ObjectStore
 from serieslake.sources.observations import read_observation_files
 from serieslake.sources.population import read_population_files
 from serieslake.sources.web import LiveFetcher, Web
+from serieslake.streaming.refresh import StoreFollower
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -42,7 +43,9 @@ def _mirror(spark: SparkSession, options: argparse.Namespace) -> int:
         return 0
     if options.ledger:
         return _mirror_in_order(spark, options)
-    run = sync_mirror(*_ingestion(spark, options))
+    sites, web, store = _ingestion(spark, options)
+    run = sync_mirror(sites, web, store)
+    _report(store.escaped_keys(), "Keys that the file system refused, kept in escaped/", options)
     _show(run.files.groupBy("action").count().orderBy("action"), options)
     return _report_failures(run.failures, options)
 
@@ -50,7 +53,8 @@ def _mirror(spark: SparkSession, options: argparse.Namespace) -> int:
 def _mirror_in_order(spark: SparkSession, options: argparse.Namespace) -> int:
     sites, web, store = _ingestion(spark, options)
     today = F.lit(datetime.now(timezone.utc).date())
-    ledger = run_in_order(sites.withColumn("run_date", today), web, store, options.ledger)
+    due = sites.withColumn("run_date", today)
+    ledger = run_in_order(due, web, store, options.ledger, retry_failed=True)
     runs = ledger.where(F.col("run_date") == today)
     _show(runs.orderBy("site_id"), options)
     return _report_failures(runs.where(F.col("error").isNotNull()), options)
@@ -68,6 +72,14 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
     return _report_failures(run.failures, options)
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
+    job = StoreFollower(read_sites(spark, options.sites), options.store, options.out)
+    reader = spark.readStream.format(options.events_format).schema(SCHEMAS["object_events"])
+    job.start(reader.load(options.events), options.every).awaitTermination()
+    _show(job.reports.by_site().orderBy("site_id"), options)
+    return 0
+
+
 def _reports(spark: SparkSession, options: argparse.Namespace) -> int:
     observations = read_observation_files(spark, options.observations, options.infer_types)
     population = read_population_files(spark, options.population)
@@ -75,7 +87,7 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> int:
     _show(reports.best_years.orderBy("series_id"), options)
     _show(reports.population_statistics, options)
     _show(reports.with_population, options)
-    return 0
+    return _report(population.where("corrupt").select("file"), "Corrupt population files", options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -91,7 +103,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
 def _ingestion(
     spark: SparkSession, options: argparse.Namespace
 ) -> tuple[DataFrame, Web, ObjectStore]:
-    fetcher = LiveFetcher(options.user_agent, options.timeout, tasks=options.fetch_tasks)
+    fetcher = LiveFetcher(
+        options.user_agent, options.timeout, tasks=options.fetch_tasks, host_rate=options.host_rate
+    )
     return read_sites(spark, options.sites), Web.live(fetcher), ObjectStore(spark, options.store)
 
 
@@ -100,11 +114,16 @@ def _show(rows: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _report_failures(failures: DataFrame, options: argparse.Namespace) -> int:
-    count = failures.count()
+    return _report(failures, "Failed requests", options)
+
+
+def _report(problems: DataFrame, what: str, options: argparse.Namespace) -> int:
+    """Show the problems, if there are any, and give the exit status that they call for."""
+    count = problems.count()
     if not count:
         return 0
-    _show(failures, options)
-    print(f"Failed requests: {count}", file=sys.stderr)
+    _show(problems, options)
+    print(f"{what}: {count}", file=sys.stderr)
     return 1
 
 
@@ -112,12 +131,15 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--show", type=int, default=20, help="rows to print of each result")
 
-    ingestion = argparse.ArgumentParser(add_help=False, parents=[common])
-    ingestion.add_argument("--sites", required=True, help="the sites, as Parquet or a .json array")
-    ingestion.add_argument("--store", required=True, help="root of the object store")
+    stored = argparse.ArgumentParser(add_help=False, parents=[common])
+    stored.add_argument("--sites", required=True, help="the sites, as Parquet or a .json array")
+    stored.add_argument("--store", required=True, help="root of the object store")
+
+    ingestion = argparse.ArgumentParser(add_help=False, parents=[stored])
     ingestion.add_argument("--user-agent", default=LiveFetcher.user_agent, help="with a contact")
     ingestion.add_argument("--timeout", type=float, default=LiveFetcher.timeout_seconds)
-    ingestion.add_argument("--fetch-tasks", type=int, help="tasks that send requests at once")
+    ingestion.add_argument("--fetch-tasks", type=int, help="a fixed number of fetching tasks")
+    ingestion.add_argument("--host-rate", type=float, help="most requests a second to one host")
 
     parser = argparse.ArgumentParser(prog="serieslake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -135,6 +157,13 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--out", required=True, help="folder of the reports and their checkpoint")
     daily.set_defaults(run=_daily)
 
+    follow = commands.add_parser("follow", parents=[stored], help="refresh on others' writes")
+    follow.add_argument("--events", required=True, help="folder in which notifications arrive")
+    follow.add_argument("--events-format", choices=("parquet", "json"), default="parquet")
+    follow.add_argument("--out", required=True, help="folder of the reports and their checkpoint")
+    follow.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    follow.set_defaults(run=_follow)
+
     reports = commands.add_parser("reports", parents=[common], help="three reports from text files")
     reports.add_argument("--observations", required=True, help="tab-separated file or folder")
     reports.add_argument("--population", required=True, help="JSON snapshot")

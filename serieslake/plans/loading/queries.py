@@ -39,6 +39,12 @@ def load_series_files(spark: SparkSession, data_dir: str, out: str | None = None
     return series_files.load_all(objects, out or scratch_folder(spark, "series-lines"))
 
 
+def labelled_observations(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The lines of all mirrored series files, with titles and labels from their lookups."""
+    objects = read_table(spark, data_dir, "stored_objects")
+    return series_files.load_labelled(objects, out or scratch_folder(spark, "labelled-lines"))
+
+
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and inferred types of every mirrored tab-separated file."""
     return series_files.infer_schemas(read_table(spark, data_dir, "stored_objects"))

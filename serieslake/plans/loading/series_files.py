@@ -9,8 +9,8 @@ from serieslake.functions import cells, responses
 from serieslake.functions.content import has_changed
 from serieslake.operators.differences import both_versions, differences
 from serieslake.operators.ranking import latest_row
-from serieslake.operators.staging import staged
-from serieslake.sources.delimited import file_cells, series_lines
+from serieslake.operators.staging import staged, staging_area
+from serieslake.sources.delimited import file_cells, file_lines, series_lines
 from serieslake.sources.objects import OBJECT_KEY
 from serieslake.sources.observations import OBSERVATION_KEY
 from serieslake.sources.tables import GroupTable, publish
@@ -27,6 +27,37 @@ def load_all(stored_objects: DataFrame, path: str) -> DataFrame:
     return publish(series_lines(files), path)
 
 
+def load_labelled(stored_objects: DataFrame, path: str) -> DataFrame:
+    """Store every dated line with its series' `title` and its `period_label`.
+
+    They come from `<stem>.catalog.tsv` and `<stem>.periods.tsv` in the same bucket, where the stem
+    is the line's key before its last `.data.`. Of equal codes in a lookup the last counts.
+    `series_known` and `period_known` tell a missing code from one without a text.
+    """
+    objects = stored_objects.select(*OBJECT_KEY, "content")
+    stem = F.regexp_extract("object_key", r"(?s)\A(.*)\.data\.", 1)
+    lines = series_lines(objects.where(_is_series_file()).withColumn("stem", stem))
+    with staging_area(objects.sparkSession, "lookups") as keep:
+        titles = keep(_lookup(objects, ".catalog.tsv", "series_id", "title"))
+        labels = keep(_lookup(objects, ".periods.tsv", "period", "label"))
+        labelled = (
+            lines.dropna(subset=["series_id", "year"])
+            .join(titles, ["site_id", "stem", "series_id"], "left")
+            .join(labels, ["site_id", "stem", "period"], "left")
+            .select(
+                *OBJECT_KEY,
+                "line_no",
+                *OBSERVATION_KEY,
+                "value",
+                "title",
+                F.col("label").alias("period_label"),
+                F.isnotnull("title_line").alias("series_known"),
+                F.isnotnull("label_line").alias("period_known"),
+            )
+        )
+        return publish(labelled, path)
+
+
 def infer_schemas(stored_objects: DataFrame) -> DataFrame:
     """The name and narrowest type of each column of every tab-separated file, on all its lines."""
     files = stored_objects.where(_is_series_file() | F.col("object_key").endswith(".tsv"))
@@ -103,5 +134,14 @@ class SeriesTable:
         self._table.replace(files, rows.withColumn("reloaded", F.lit(reloaded)))
 
 
+def _lookup(objects: DataFrame, suffix: str, code: str, text: str) -> DataFrame:
+    """Per site, `stem` and code of the files with the suffix: the text and `<text>_line`."""
+    stem = F.left("object_key", F.length("object_key") - len(suffix)).alias("stem")
+    files = objects.where(F.col("object_key").endswith(suffix)).select("site_id", stem, "content")
+    lines = file_lines(files, {code: cells.text, text: cells.text}).dropna(subset=[code])
+    last = latest_row(lines, ["site_id", "stem", code], ["line_no"])
+    return last.withColumnRenamed("line_no", f"{text}_line")
+
+
 def _is_series_file() -> Column:
     return F.col("object_key").contains(".data.")

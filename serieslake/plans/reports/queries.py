@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from serieslake.folders import scratch_folder
 from serieslake.operators.staging import staged
-from serieslake.plans.reports import best_year, population, series, standard
+from serieslake.plans.reports import annual, best_year, population, series, standard
 from serieslake.plans.reports.sites import SiteReports, site_lines, site_records
 from serieslake.sources.lake import read_table, read_tables
 from serieslake.sources.objects import ObjectTable
@@ -108,6 +108,11 @@ def series_quarter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.missing_quarters(read_table(spark, data_dir, "observations"))
 
 
+def annual_figure_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each published whole-year figure beside the one that its quarters or months give."""
+    return annual.reconcile(read_table(spark, data_dir, "observations"))
+
+
 def site_best_years(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each site's best-year report, from its mirrored series file."""
     sites, objects = _sites_and_objects(spark, data_dir)

@@ -165,3 +165,20 @@ SELECT series_id, low // 4 AS from_year, 'Q0' || (low % 4 + 1) AS from_period,
 FROM stretches
 WHERE low <= high
 """
+
+ANNUAL_FIGURE_RECONCILIATION = f"""
+WITH {LATEST}, figures AS (
+    SELECT *, period IN ('Q05', 'M13', 'A01') AS is_whole,
+           CASE period[1] WHEN 'Q' THEN 'quarterly' WHEN 'M' THEN 'monthly' ELSE 'annual' END
+               AS cadence
+    FROM latest
+    WHERE regexp_full_match(period, 'Q0[1-5]|M0[1-9]|M1[0-3]|A01')
+)
+SELECT series_id, year, cadence, count(value) FILTER (NOT is_whole) AS parts,
+       CASE WHEN parts = CASE cadence WHEN 'quarterly' THEN 4 ELSE 12 END
+            THEN avg(value) FILTER (NOT is_whole) END AS derived,
+       max(value) FILTER (is_whole) AS published,
+       published - derived AS difference, coalesce(published, derived) AS annual_value
+FROM figures
+GROUP BY series_id, year, cadence
+"""

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from serieslake.functions import events
 from serieslake.operators.staging import staged
 from serieslake.plans.reports.sites import SiteReports
-from serieslake.sources.objects import Objects
-from serieslake.sources.tables import MergeTable
+from serieslake.sources.objects import Objects, ObjectStore
+from serieslake.sources.tables import GroupTable, MergeTable
 from serieslake.streaming.jobs import UpdateJob
 
 _TRIGGER = ["site_id", "event_id"]
+_HISTORY_SCHEMA = (
+    "site_id bigint, refresh_date date, series_id string, year int, value double,"
+    " joined_rows bigint, mean_population double, stddev_population double,"
+    " trigger struct<event_time: timestamp_ntz, event_id: bigint>"
+)
 
 
 class ReportRefresh(UpdateJob):
@@ -45,3 +50,41 @@ class ReportRefresh(UpdateJob):
         with staged(self._sites.join(triggered, "site_id"), "triggered-sites") as sites:
             if not sites.isEmpty():
                 self.reports.refresh(sites, self._objects)
+
+
+class StoreFollower(ReportRefresh):
+    """Follows a store that other programs write to, by their notifications, and keeps a history.
+
+    The history has each site's reports by series, per day of the newest trigger that they answer.
+    That trigger is committed with the day's rows, as one more row. Only a newer one writes history
+    again, so late, redelivered and replayed notifications never alter it.
+    """
+
+    def __init__(self, sites: DataFrame, store_root: str, folder: str):
+        super().__init__(sites, ObjectStore(sites.sparkSession, store_root), folder)
+        self._history = GroupTable(
+            self._spark, f"{folder}/history", _HISTORY_SCHEMA, ["site_id", "refresh_date"]
+        )
+
+    def result(self) -> DataFrame:
+        """One row per site, `refresh_date` and series of that day's best-year report."""
+        return self._history.read().where(F.isnull("trigger")).drop("trigger")
+
+    def _transform(self, source: DataFrame) -> DataFrame:
+        return source.where(events.is_trigger()).select("site_id", *events.EVENT_ORDER)
+
+    def _apply(self, batch: DataFrame) -> None:
+        super()._apply(batch.select(_TRIGGER))
+        answered = self._history.read().where(F.isnotnull("trigger"))
+        answered = answered.groupBy("site_id").agg(F.max("trigger").alias("answered"))
+        newer = (
+            batch.groupBy("site_id")
+            .agg(F.max(F.struct(*events.EVENT_ORDER)).alias("trigger"))
+            .join(answered, "site_id", "left")
+            .where("answered is null or trigger > answered")
+            .select("site_id", F.to_date("trigger.event_time").alias("refresh_date"), "trigger")
+        )
+        with staged(newer, "new-days") as days:
+            if not days.isEmpty():
+                rows = self.reports.by_series().join(days.drop("trigger"), "site_id")
+                self._history.replace(days, rows.unionByName(days, allowMissingColumns=True))

@@ -17,6 +17,23 @@ def load_series_files(tables):
                 yield site_id, key, line.line_no, *cells
 
 
+def labelled_observations(tables):
+    store = reading.buckets(tables)
+
+    def lookup(site_id, key, code, text):
+        rows = (row for _, row in reading.named_cells(store.get((site_id, key), b"")))
+        return {row[code]: row.get(text) for row in rows if row.get(code)}
+
+    for (site_id, key), content in store.items():
+        stem, is_series_file, _ = key.rpartition(".data.")
+        titles = lookup(site_id, f"{stem}.catalog.tsv", "series_id", "title")
+        labels = lookup(site_id, f"{stem}.periods.tsv", "period", "label")
+        for line in reading.dated_lines(content) if is_series_file else ():
+            cells = line.line_no, line.series_id, line.year, line.period, line.value
+            texts = titles.get(line.series_id), labels.get(line.period)
+            yield site_id, key, *cells, *texts, line.series_id in titles, line.period in labels
+
+
 def infer_file_schemas(tables):
     def is_integer(cell, bits):
         return re.fullmatch("[+-]?[0-9]+", cell) and reading.integer(int(cell), bits) is not None

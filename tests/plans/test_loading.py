@@ -1,10 +1,13 @@
 """What the loading jobs store beside their results. The bad input is made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from serieslake.plans.loading import queries
 from serieslake.plans.loading.batches import merge_backlog
 from serieslake.plans.loading.observations import CurrentObservations, validate
-from serieslake.plans.loading.population import PopulationFigures, unwrap_responses
-from serieslake.plans.loading.series_files import SeriesTable
+from serieslake.plans.loading.population import PopulationFigures, schema_drift, unwrap_responses
+from serieslake.plans.loading.series_files import SeriesTable, load_labelled
+from serieslake.sources.population import read_population_files
 from tests.brute_force import loading
 from tests.support import tables
 from tests.support.compare import assert_rows
@@ -47,6 +50,46 @@ def test_batches_cover_every_id_once_as_the_input_grows(spark):
     assert_rows([row for batch in target.values() for row in batch], ids)
 
 
+def test_rows_with_lower_ids_that_arrive_late_are_merged_too(spark, tmp_path):
+    def line(line_id, day, series_id, value):
+        return line_id, 1, march(day), series_id, 2013, "Q01", value, None
+
+    for arrivals in ([line(10, 1, "A", "1")], [line(5, 2, "A", "2"), line(6, 1, "B", "3")]):
+        tables.append_rows(tmp_path, "observations", arrivals)
+        current = queries.observation_upsert(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_rows(current.select("series_id", "value"), [("A", 2.0), ("B", 3.0)])
+
+
+def test_an_odd_element_costs_no_other_record_and_a_corrupt_file_shows(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[{"Year":"2013","Population":10},null,{"Population":20}]')
+    (tmp_path / "b.json").write_text('[{"Year":')
+    records = read_population_files(spark, str(tmp_path))
+    found = records.select(F.substring_index("file", "/", -1), "pos", "corrupt", "population")
+    expected = [("a.json", pos, False, figure) for pos, figure in enumerate([10, None, 20])]
+    assert_rows(found, [*expected, ("b.json", 0, True, None)])
+
+
+def test_a_number_beyond_any_double_is_still_no_string(spark):
+    response = (1, 1, march(3), 200, '{"data":[{"Nation":1e400}]}')
+    drift = schema_drift(frame(spark, "api_responses", [response])).where("member = 'Nation'")
+    assert_rows(drift.select("problem"), [("wrong_type",)])
+
+
+def test_a_lookup_serves_its_own_site_and_stem_by_its_last_line(spark, tmp_path):
+    lines = b"series_id\tyear\tperiod\nA\t2013\tQ01\nB\t2013\t\na\t2013\tQ02\n"
+    files = {
+        (1, "x.data.y.data.0"): lines,
+        (1, "x.data.y.catalog.tsv"): b"TITLE\tseries_id\nold\tA\nnew\t A \n\tB\n",
+        (1, "x.data.y.periods.tsv"): b"period\tlabel\nQ01\tfirst\n\tnameless\n",
+        (1, "x.periods.tsv"): b"period\tlabel\nQ02\tother stem\n",
+        (2, "x.data.y.catalog.tsv"): b"series_id\ttitle\na\tother site\n",
+    }
+    rows = [(*key, content, None, march(1)) for key, content in files.items()]
+    labelled = load_labelled(frame(spark, "stored_objects", rows), str(tmp_path))
+    expected = [("new", "first", True, True), (None, None, True, False), (None, None, False, False)]
+    assert_rows(labelled.select(labelled.columns[-4:]), expected)
+
+
 def test_a_stopped_load_resumes_with_only_the_rows_that_are_missing(spark, data_set, tmp_path):
     data_dir = data_set("awkward-4")
     with stopping_at(PopulationFigures, "merge", after_calls=2):

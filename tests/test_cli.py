@@ -8,9 +8,10 @@ import pytest
 from serieslake.catalog import QUERIES, STORING_QUERIES
 from serieslake.cli import main
 from serieslake.sources.tables import Table
+from serieslake.streaming.refresh import StoreFollower
 from tests.support.compare import assert_rows
-from tests.support.ingestion import Site, stored_files
-from tests.support.tables import column_names
+from tests.support.ingestion import Site, stored_files, table_of
+from tests.support.tables import append_rows, column_names, march
 
 SERIES = b"series_id \tyear\tperiod\t value\nA \t2013\tQ01\t   9.5\nA \t2014\tQ01\t100.25\n"
 
@@ -55,6 +56,33 @@ def test_a_failed_request_shows_in_the_status_after_the_work_is_done(
     assert_rows(Table(spark, str(tmp_path / "out" / "best_years")).read(), [(1, "A", 2014, 100.25)])
 
 
+@pytest.mark.parametrize(
+    "cells, shown",
+    [(["5", "40"], "5.0"), (["5", "(NA)"], "5"), ([2 * 10**23], "2.0E23"), (["0.0005"], "5.0E-4")],
+)
+def test_values_are_ranked_as_their_inferred_type_prints(spark, run, tmp_path, cells, shown):
+    lines = "".join(f"A\t2013\t  {cell}\n" for cell in cells)
+    (tmp_path / "series").write_text(f"series_id\tyear\tvalue\tperiod\n{lines}")
+    (tmp_path / "people").write_text("[]")
+    inputs = ["--observations", tmp_path / "series", "--population", tmp_path / "people"]
+    assert run("reports", *inputs, "--infer-types", "--out", tmp_path / "out") == 0
+    assert_rows(Table(spark, str(tmp_path / "out" / "best_years")).read(), [("A", "2013", shown)])
+
+
+def test_other_writers_set_off_refreshes_and_never_alter_a_past_day(spark, ingest, site, tmp_path):
+    bucket = tmp_path / "store" / "objects" / "1"
+    (bucket / "m").mkdir(parents=True)
+    folders = ["--events", tmp_path / "object_events.parquet", "--out", tmp_path / "out"]
+    writes = [(1, 3, "a.json"), (2, 4, "m/s.data.0"), (3, 3, "a.json"), (4, 5, "a.json")]
+    for value, day, key in writes:
+        (bucket / "m" / "s.data.0").write_text(f"series_id\tyear\tvalue\nA\t2013\t{value}\n")
+        event = day, 1, march(day), "ObjectCreated:Put", key, None, None
+        append_rows(tmp_path, "object_events", [event])
+        assert ingest("follow", *folders) == 0
+    job = StoreFollower(table_of(spark, site), str(tmp_path / "store"), str(tmp_path / "out"))
+    assert {row.refresh_date.day: row.value for row in job.result().collect()} == {3: 1, 5: 4}
+
+
 def test_with_a_ledger_the_mirror_stops_at_a_failed_file(ingest, site, tmp_path):
     site.publish({"first.txt": b"1", "gone.txt": None, "s.data.0": SERIES})
     assert ingest("mirror", "--ledger", tmp_path / "ledger") == 1
