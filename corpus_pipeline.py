@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the blocks that earlier documents have, and the documents that thus lose every word."""
+    """Delete the blocks that earlier documents have, and the documents that lose every word."""
     return LineDedup().deduplicate(docs, length_column=_length_column(docs))
 
 
