@@ -15,13 +15,17 @@ SLICE_BYTES = 1 << 20
 
 
 def text_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
-    """Make a column function of one that maps an array of texts to as many results."""
+    """Make a column function of one that maps an array of texts to as many results.
+
+    Bytes that are not UTF-8, which Spark lets into a string, arrive as replacement characters.
+    """
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part]) for part in _parts(texts, SLICE_BYTES)])
 
     # Spark would run a deterministic function a second time for a filter on its result.
-    return F.arrow_udf(apply, returns).asNondeterministic()
+    call = F.arrow_udf(apply, returns).asNondeterministic()
+    return lambda text: call(F.make_valid_utf8(text))
 
 
 def slices(

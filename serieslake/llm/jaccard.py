@@ -50,8 +50,9 @@ class JaccardJoin:
 
     A to Z are lower-cased. A text of fewer words is one shingle; a null text or one without words
     has none and links with nothing. Texts count whole, however long. Every row is a document, even
-    if its id is null or repeated, and an empty table gives an empty result. `max_holders` and
-    `tile_rows` shape the work and never change the result.
+    if its id is null or repeated. A pair exactly at the threshold links. Other columns may have any
+    name, and an empty table gives an empty result. `max_holders` and `tile_rows` shape the work and
+    never change the result.
     """
 
     width: int = 5

@@ -23,6 +23,7 @@ from serieslake.llm.gru import END, Network
 from serieslake.llm.word_counts import END_TOKEN, WordCounts, token_hashes
 from serieslake.llm.words import draws
 from serieslake.operators.staging import stage, staged
+from serieslake.operators.tasks import shuffle_task_count
 
 _OTHER_WORD, _FIRST_WORD = 1, 2
 # Added to every count, and the count of all unseen words together.
@@ -49,7 +50,8 @@ class LanguageModel:
 
         Both scores are log10 probabilities of the whole text: `base_score` by the counts alone,
         each raised by a half, and `score` by the network. A null or empty text is the end alone.
-        Every row is scored, even if it is repeated or has no id.
+        Every row is scored, however long, even if it is repeated or has no id. Other columns are
+        ignored, and an empty table gives an empty result.
         """
         with staged(self.encode(docs, F.lit(False)), "encoded-texts") as encoded:
             return self.score_encoded(encoded)
@@ -195,9 +197,10 @@ class Trainer:
             learnt = network.train(start, symbols, self.window, rates)
             return _replica_row(own, len(symbols), learnt)
 
-        # Replicas are few bytes and much work, so each gets a task of its own.
+        # Replicas are few bytes and much work, so Spark must not merge their tasks.
+        tasks = min(replicas, shuffle_task_count(texts.sparkSession))
         texts = texts.withColumn("replica", F.col("replica").cast("int"))
-        dealt = texts.repartitionById(replicas, "replica")
+        dealt = texts.repartitionById(tasks, "replica")
         learnt = dealt.groupBy("replica").applyInArrow(learn, _REPLICA)
         while replicas > 1:
             learnt = learnt.groupBy("replica").applyInArrow(_average, _REPLICA)

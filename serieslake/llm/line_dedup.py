@@ -32,7 +32,8 @@ class LineDedup:
 
     Earlier means of lesser id; null ids come last, and rows of one id are ordered by a hash of the
     text. Rows equal in id and text are one document, and each gets its result. Null and empty
-    texts stay as they are. An empty table gives an empty result.
+    texts stay as they are, and the longest are aligned whole. Other columns may have any name. An
+    empty table gives an empty result.
     """
 
     max_holders: int = 8
@@ -102,8 +103,8 @@ class LineDedup:
         rows = rows.join(self.deletions(docs), "document", "left")
         # Only the texts that change are sent to Python, and only once.
         shorten = F.arrow_udf(_without_lines, "string").asNondeterministic()
-        shortened = shorten(F.when(F.isnotnull("removed"), F.col("row.text")), "removed")
-        return rows.withColumn("shortened", shortened)
+        changing = F.when(F.isnotnull("removed"), F.make_valid_utf8("row.text"))
+        return rows.withColumn("shortened", shorten(changing, "removed"))
 
 
 def _outlines(docs: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ class Mixer:
 
     A null source is a source like any other. One without a positive weight gets nothing, and one
     listed twice the sum of its weights. Null and empty texts have no words, so the mix takes
-    nothing of them. Repeated rows each count. The result depends only on the rows and `seed`. An
+    nothing of them; one longer than the budget is cut to it. Repeated rows and rows without an id
+    each count. The result depends only on the rows and `seed`. Other columns may have any name. An
     empty table gives an empty result.
     """
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.llm.centroids import CentroidGraph, balanced_centroids
+from serieslake.llm.sampling import sample_values
 from serieslake.llm.tiles import TILE, tiled
 from serieslake.llm.vectors import (
     MATCH,
@@ -78,7 +80,7 @@ class VectorIndex:
 
     def recall(self, queries: DataFrame, k: int = 5, max_queries: int = 1024) -> float:
         """The share of the true neighbours that `search` finds, for a random sample of queries."""
-        sample = _sample(usable(queries), max_queries)
+        sample = _sample(usable(queries), max_queries, queries.count())
         rows, width = self.postings.where("is_first"), self.router.graph.centroids.shape[1]
         if not sample:
             return 1.0
@@ -96,7 +98,8 @@ class IndexBuilder:
     sample of at most `max_sample` rows. A vector is stored in up to `replicas` lists whose
     centroids are within `boundary_ratio` of its nearest. Pruning is set so that `trial_queries`
     sampled rows find `target_recall` of their `k` true neighbours. Shorter vectors are padded with
-    zeros. An empty table gives an index that finds nothing.
+    zeros, repeated rows are stored once, and other columns are ignored. An empty table gives an
+    index that finds nothing.
     """
 
     list_size: int = 256
@@ -112,16 +115,16 @@ class IndexBuilder:
     def build(self, embeddings: DataFrame) -> VectorIndex:
         """Fit the centroids, store every row in its lists and calibrate the search."""
         rows = usable(embeddings)
-        count, width = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
-        sample = _sample(rows, self.max_sample)
-        points = unit_vectors(sample, width) if count else np.ones((1, 1))
+        count, width = rows.agg(F.count_distinct("vec_id"), F.max(F.size("embedding"))).first()
+        sample = _sample(rows, self.max_sample, count)
+        points = unit_vectors(sample, width) if sample else np.eye(1, width or 1)
         points = np.unique(points.astype(np.float32), axis=0)
         lists = min(count // self.list_size + 1, self.max_lists, len(points))
         random = np.random.default_rng(self.seed)
         graph = CentroidGraph.over(balanced_centroids(points, lists, random))
 
-        postings = _listed(rows, points.shape[1], lambda vectors: self._homes(graph, vectors))
-        postings = stage(postings.distinct(), "postings")
+        postings = _listed(rows.distinct(), points.shape[1], partial(self._homes, graph))
+        postings = stage(postings, "postings")
         sizes = np.zeros(lists, np.int64)
         per_list = postings.where("is_first").groupBy("vec_id").agg(F.min("list").alias("list"))
         for number, size in per_list.groupBy("list").count().collect():
@@ -159,9 +162,9 @@ class IndexBuilder:
             beam *= 2
 
 
-def _sample(rows: DataFrame, size: int) -> pa.Table:
+def _sample(rows: DataFrame, size: int, out_of: int) -> pa.Table:
     """At most `size` distinct rows, in a random order that is always the same."""
-    ids = rows.select("vec_id").distinct().orderBy(F.xxhash64("vec_id")).limit(size)
+    ids = sample_values(rows, "vec_id", size, out_of)
     drawn = rows.join(F.broadcast(ids), "vec_id").groupBy("vec_id")
     drawn = drawn.agg(F.min("embedding").alias("embedding"), F.xxhash64("vec_id").alias("draw"))
     return drawn.toArrow().sort_by("draw").drop_columns("draw")

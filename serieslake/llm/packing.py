@@ -45,8 +45,9 @@ class GeneticPacker:
     def pack(self, docs: DataFrame, vocabulary: Vocabulary, with_ids: bool = True) -> DataFrame:
         """The `document_pieces`, each with its `sequence_id` and its gapless `offset` there.
 
-        Null and empty texts are the end id alone. Repeated rows and rows without an id are packed
-        like any other. An empty table gives an empty result.
+        Null and empty texts are the end id alone, and long ones are cut without loss. Repeated rows
+        and rows without an id are packed like any other; a hash orders pieces of equal length.
+        Other columns are ignored. An empty table gives an empty result.
         """
         pieces = stage(document_pieces(docs, vocabulary, self.capacity, with_ids), "pieces")
         return self.place(pieces).drop("draw")

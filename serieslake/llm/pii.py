@@ -23,6 +23,7 @@ from serieslake.llm.boosting import BoostedTrees
 from serieslake.llm.calibration import best_threshold
 from serieslake.llm.pii_candidates import HINT, KINDS, Span, base_spans, candidates, features
 from serieslake.llm.pii_examples import Example, planted_examples
+from serieslake.llm.sampling import sample_values
 
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "base": pa.bool_()})
@@ -36,8 +37,10 @@ _JUDGED_AT_ONCE = 4096
 class PiiModel:
     """Trees and a threshold per kind. It can be pickled and used on any corpus.
 
-    Results depend on the text alone, and all of it is searched. Null and empty texts have no spans
-    and are redacted to themselves.
+    Results depend on the text alone, so repeated rows agree and no other column matters. All of a
+    text is searched, however long. Null and empty texts have no spans and are redacted to
+    themselves. Of equally long and likely spans the first kind by name is taken. A model can be
+    fitted for an empty table too.
     """
 
     trees: BoostedTrees
@@ -72,8 +75,8 @@ class PiiModel:
         cls, docs: DataFrame, examples: int = 12_000, max_prose_rows: int = 500, seed: int = 0
     ) -> PiiModel:
         """Learn without labels, from made-up values set into a random sample of short texts."""
-        short = docs.where(F.octet_length("text") <= _MAX_PROSE_BYTES).select("text")
-        prose = short.orderBy(F.xxhash64(F.lit(seed), "text")).limit(max_prose_rows)
+        short = docs.where(F.octet_length("text") <= _MAX_PROSE_BYTES)
+        prose = sample_values(short, "text", max_prose_rows, docs.count())
         return cls.fit(planted_examples([text for (text,) in prose.collect()], examples, seed))
 
     def spans(self, text: Column) -> Column:

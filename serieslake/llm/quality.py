@@ -59,8 +59,9 @@ class QualityRules:
     Whatever its group, a document fails the base rule with fewer than `min_words` words or with
     more than `max_repeat_percent` of them in repeated runs; null and empty texts do. The others
     make the sketches, and pass if every signal lies within `reach` quartile distances of the
-    quartiles. A null language or source is a group like any other. Repeated rows each count, and
-    get the same verdict. An empty table gives an empty result.
+    quartiles, the fence included. Texts count whole, however long. A null language or source is a
+    group like any other, and a null id is kept. Repeated rows each count, and get the same verdict.
+    Other columns may have any name. An empty table gives an empty result.
     """
 
     signals: Sequence[Signal] = SIGNALS

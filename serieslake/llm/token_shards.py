@@ -47,8 +47,9 @@ def write_shards(
     """Pack all documents into shards of about `shard_tokens` in `out`, and give the manifest.
 
     Overlong documents are split, and no id is lost. Null and empty texts are the end id alone.
-    Repeated rows and rows without an id are packed like any other. An empty table gives an empty
-    manifest. A folder that already holds a manifest is refused.
+    Repeated rows and rows without an id are packed like any other, pieces of equal length in their
+    order. Other columns are ignored. An empty table gives an empty manifest. A folder that already
+    holds a manifest is refused.
     """
     folder = Folder(docs.sparkSession, out)
     if (folder / "manifest").is_complete():

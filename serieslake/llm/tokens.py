@@ -153,7 +153,8 @@ def document_pieces(
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """The columns that `cut_into_pieces` takes."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
+    columns = F.col("doc_id").cast("long"), F.make_valid_utf8("text")
+    return docs.select(*columns).toDF("doc_id", "text")
 
 
 def cut_into_pieces(

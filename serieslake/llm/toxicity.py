@@ -31,8 +31,8 @@ class ToxicityModel:
     """Trained dictionaries and their calibration. It can be pickled and used on any corpus.
 
     A score depends on the text alone, and all of it counts. Null and empty texts save no bytes and
-    score like any short text that saves none. Repeated rows each get their score, and an empty
-    table gives an empty result.
+    score like any text that saves none. Repeated rows and rows without an id each get their score.
+    Other columns may have any name. An empty table gives an empty result.
     """
 
     dictionaries: DictionaryPair

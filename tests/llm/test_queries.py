@@ -12,10 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from serieslake.llm import queries
+from serieslake.llm import queries, sql
 from serieslake.llm.tokens import Vocabulary
 from tests.llm import brute_force
 from tests.support.compare import assert_rows
+from tests.support.tables import run_sql
 
 QUERIES = {
     name: query
@@ -127,8 +128,10 @@ def test_base_spans_of_personal_data_are_exact_and_stay(rows, docs):
     assert not texts
 
 
-def test_components_equal_brute_force(rows, docs):
-    assert_rows(rows("near_duplicate_components"), brute_force.components(docs))
+def test_components_equal_their_sql_and_brute_force(rows, docs, data_dir):
+    _, expected = run_sql(data_dir, sql.NEAR_DUPLICATE_COMPONENTS)
+    assert_rows(rows("near_duplicate_components"), expected)
+    assert_rows(expected, brute_force.components(docs))
 
 
 def test_every_source_gives_its_target(rows):

@@ -38,6 +38,11 @@ def test_insults_count_at_the_end_of_a_very_long_text_and_in_any_dress(spark, mo
     assert list(found > 0.5) == [True, True, False]
 
 
+def test_bytes_that_are_not_utf8_hide_no_insult(spark, model):
+    corrupted = F.lit(b"\xff\xc3 " + insulting(2).encode()).cast("string")
+    assert spark.range(1).select(model.score(corrupted)).first()[0] > 0.5
+
+
 def test_odd_rows_are_ordinary_and_stay_unchanged(spark, model):
     docs = odd_documents(spark)
     assert model.keep_ordinary(docs).columns == docs.columns
