@@ -85,12 +85,19 @@ class SiteReports:
         joined = lookup_join(recent, dated, ["site_id", "year"], salt_by=["series_id", "value"])
         self.with_population.replace(sites, joined)
 
-    def by_series(self) -> DataFrame:
-        """Each best-year row, with its series' number of joined rows and its site's statistics."""
+    def by_series(self, sites: DataFrame | None = None) -> DataFrame:
+        """Each best-year row, with its series' number of joined rows and its site's statistics.
+
+        If `sites` are given, the rows of the others are left out before anything is counted.
+        """
+
+        def read(table: GroupTable) -> DataFrame:
+            return table.read() if sites is None else table.read().join(sites, "site_id", "semi")
+
         series = ["site_id", "series_id"]
-        joined = self.with_population.read().groupBy(series).agg(F.count("*").alias("joined_rows"))
-        best = self.best_years.read().join(joined, series, "left").fillna(0, ["joined_rows"])
-        of_site = self.population_statistics.read().drop("n")
+        joined = read(self.with_population).groupBy(series).agg(F.count("*").alias("joined_rows"))
+        best = read(self.best_years).join(joined, series, "left").fillna(0, ["joined_rows"])
+        of_site = read(self.population_statistics).drop("n")
         return lookup_join(best, of_site, ["site_id"], salt_by=["series_id"])
 
     def by_site(self) -> DataFrame:

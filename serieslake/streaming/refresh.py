@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.functions import events
+from serieslake.operators.joins import fits_broadcast
 from serieslake.operators.staging import staged
 from serieslake.plans.reports.sites import SiteReports
 from serieslake.sources.objects import Objects, ObjectStore
@@ -86,5 +87,7 @@ class StoreFollower(ReportRefresh):
         )
         with staged(newer, "new-days") as days:
             if not days.isEmpty():
-                rows = self.reports.by_series().join(days.drop("trigger"), "site_id")
+                dates = days.drop("trigger")
+                dates = F.broadcast(dates) if fits_broadcast(dates) else dates
+                rows = self.reports.by_series(dates).join(dates, "site_id")
                 self._history.replace(days, rows.unionByName(days, allowMissingColumns=True))
