@@ -1,9 +1,10 @@
 """Removing blocks of lines that an earlier document already has, by pairwise alignment.
 
 Documents that share a rare line are paired. The two are aligned by patience diff on their line
-hashes, and the aligned blocks are deleted from the later one. A frequent line would give too many
-pairs, so its holders are paired with its earliest holder alone; that way large groups of copies
-and widely shared passages go too. A line is never deleted from its earliest holder.
+hashes, and the aligned blocks are deleted from the later one, as are blocks that the alignment
+shows to have moved. A frequent line would give too many pairs, so its holders are paired with its
+earliest holder alone; that way large groups of copies and widely shared passages go too. A line is
+never deleted from its earliest holder.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.llm.columns import NOT_SPACE, document_key, whole_row, with_new_text
-from serieslake.llm.patience import common_blocks
+from serieslake.llm.patience import common_blocks, moved_blocks
 from serieslake.operators.joins import salted_join
 from serieslake.operators.staging import Stage, stage, staging_area
 
@@ -88,6 +89,7 @@ class LineDedup:
     def _aligned_lines(self) -> Column:
         def long_blocks(hashes: list[int], lengths: list[int], theirs: list[int]) -> list[int]:
             blocks = common_blocks(hashes, theirs)
+            blocks += moved_blocks(hashes, theirs, blocks)
             chars = (sum(lengths[block.start : block.stop]) for block in blocks)
             long = (block for block, size in zip(blocks, chars) if size >= self.min_block_chars)
             return [line for block in long for line in block]

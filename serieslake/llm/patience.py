@@ -45,6 +45,25 @@ def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[r
     return blocks
 
 
+def moved_blocks(
+    left: Sequence[Hashable], right: Sequence[Hashable], aligned: Sequence[range]
+) -> list[range]:
+    """The stretches between the `aligned` ones that `right` has at a place out of their order."""
+    first_places = {item: place for place, item in reversed(list(enumerate(right)))}
+    starts = [0, *(block.stop for block in aligned)]
+    stops = [*(block.start for block in aligned), len(left)]
+    blocks = []
+    for here, stop in zip(starts, stops):
+        while here < stop:
+            start, there = here, first_places.get(left[here], len(right))
+            while here < stop and there < len(right) and left[here] == right[there]:
+                here, there = here + 1, there + 1
+            if here > start:
+                blocks.append(range(start, here))
+            here = max(here, start + 1)
+    return blocks
+
+
 def _unique_places(items: Sequence[Hashable], places: range) -> dict[Hashable, int]:
     found: dict[Hashable, int | None] = {}
     for place in places:

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from serieslake.llm.line_dedup import LineDedup
-from serieslake.llm.patience import align, common_blocks
+from serieslake.llm.patience import align, common_blocks, moved_blocks
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support.compare import assert_rows
 
@@ -34,11 +34,19 @@ def test_without_repeats_the_alignment_is_the_longest_there_is(left, right):
 
 
 @pytest.mark.parametrize(
-    "left, right, blocks",
-    [("xa}b}y", "a}b}z", [(1, 4)]), ("a}b}", "a}c}b}", [(0, 2), (2, 4)]), ("abc", "xyz", [])],
+    "left, right, aligned, moved",
+    [
+        ("xa}b}y", "a}b}z", ["a}b}"], []),
+        ("a}b}", "a}c}b}", ["a}", "b}"], []),
+        ("defxab", "abcdef", ["def"], ["ab"]),
+        ("xabyabz", "ab", [], ["ab", "ab"]),
+        ("abc", "xyz", [], []),
+    ],
 )
-def test_repeated_items_align_only_beside_unique_ones(left, right, blocks):
-    assert [(own.start, min(own.stop, 4)) for own in common_blocks(left, right)] == blocks
+def test_blocks_are_aligned_in_order_and_found_when_moved(left, right, aligned, moved):
+    blocks = common_blocks(left, right)
+    assert [left[own.start : own.stop] for own in blocks] == aligned
+    assert [left[own.start : own.stop] for own in moved_blocks(left, right, blocks)] == moved
 
 
 def test_blocks_go_from_the_later_document_however_many_share_them(spark):

@@ -88,15 +88,15 @@ def test_quality_counts_are_exact_and_verdicts_follow_the_labels(rows, docs, tab
     assert np.mean([row.kept == labels[row.doc_id] for row in judged]) > 0.98
 
 
-def test_line_dedup_keeps_every_distinct_line_and_few_long_repeats(rows, docs):
+def test_line_dedup_keeps_every_distinct_line_and_each_long_one_once(rows, docs):
     def holders(texts):
         return Counter(line for text in texts for line in set(text.split("\n")) if line)
 
     before = holders(text for _, text in docs)
     after = holders(row.text for row in rows("deduplicated_lines"))
     assert before.keys() == after.keys()
-    repeats = [sum(n - 1 for line, n in own.items() if len(line) > 40) for own in (before, after)]
-    assert repeats[1] < 0.02 * repeats[0]
+    assert max(before[line] for line in before if len(line) > 40) > 20
+    assert max(after[line] for line in after if len(line) > 40) == 1
 
 
 def test_both_packings_hold_every_piece_and_waste_little(rows, docs):
