@@ -79,7 +79,7 @@ def test_statistics_compare_years_as_text(snapshot, years, expected):
 def test_a_mistyped_member_does_not_cost_the_record(snapshot):
     records = [{"Nation": "Ringøy", "ID Year": "x", "Population": 5, "Note": 1}, {"Year": "2013"}]
     expected = [(None, "Ringøy", None, None, 5, None), (None, None, None, "2013", None, None)]
-    assert_rows(snapshot(records), expected)
+    assert_rows(snapshot(records).drop("file", "pos", "corrupt"), expected)
 
 
 def test_the_best_of_the_best_periods_is_the_best_line(spark, data_set):
