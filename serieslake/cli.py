@@ -43,9 +43,7 @@ def _mirror(spark: SparkSession, options: argparse.Namespace) -> int:
         return 0
     if options.ledger:
         return _mirror_in_order(spark, options)
-    sites, web, store = _ingestion(spark, options)
-    run = sync_mirror(sites, web, store)
-    _report(store.escaped_keys(), "Keys that the file system refused, kept in escaped/", options)
+    run = sync_mirror(*_ingestion(spark, options))
     _show(run.files.groupBy("action").count().orderBy("action"), options)
     return _report_failures(run.failures, options)
 
@@ -114,6 +112,8 @@ def _show(rows: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _report_failures(failures: DataFrame, options: argparse.Namespace) -> int:
+    refused = ObjectStore(failures.sparkSession, options.store).escaped_keys()
+    _report(refused, "Keys that the file system refused, kept in escaped/", options)
     return _report(failures, "Failed requests", options)
 
 

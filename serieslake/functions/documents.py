@@ -104,7 +104,8 @@ def _records(document: Column, template: str, read_all: Callable[[Column], Colum
 
 
 def _marked(document: Column) -> Column:
-    return F.regexp_replace(document, _NEXT_FRAGILE_NUMBER, f'$1"<{_MARK}$2>{_MARK}"')
+    marked = F.regexp_replace(document, _NEXT_FRAGILE_NUMBER, f'$1"<{_MARK}$2>{_MARK}"')
+    return F.when(document.rlike("[0-9][.eE]|-0"), marked).otherwise(document)
 
 
 def _unmarked(text: Column) -> Column:
