@@ -117,11 +117,12 @@ class PiiModel:
 
 
 def _select(text: str, accepted: Sequence[Span]) -> list[tuple]:
-    """The base spans, and each accepted one in turn that covers something new."""
+    """The base spans, and each accepted one in turn that covers a new letter or digit."""
     covered, chosen = bytearray(len(text)), []
     for is_base, spans in ((True, base_spans(text)), (False, accepted)):
         for span in spans:
-            if is_base or not all(covered[span.start : span.end]):
+            new = (text[at] for at in range(span.start, span.end) if not covered[at])
+            if is_base or any(map(str.isalnum, new)):
                 covered[span.start : span.end] = b"\1" * (span.end - span.start)
                 chosen.append((*span, is_base))
     return sorted(chosen, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))

@@ -14,8 +14,8 @@ from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
 
-# Whatever a pattern below matches lies in a line with one of these. Both `re` and RE2 read it.
-HINT = r"[0-9@:=]|\[at\]|\(at\)| dot "
+# Personal data of every kind shows by one of these in its line. Both `re` and RE2 read it.
+HINT = r"[0-9@:=]|\[at\]|\(at\)| dot |[A-Z]{16}"
 
 _BASE = {
     # Matching addressless runs too keeps the search from starting anew at each of their letters.
