@@ -43,3 +43,13 @@ def with_new_text(rows: DataFrame, text: Column, length_column: str | None) -> D
     if length_column:
         row = row.withField(length_column, F.coalesce(F.length(text), f"row.{length_column}"))
     return rows.select(row.alias("row")).select("row.*")
+
+
+def texts_of(docs: DataFrame, *others: Column) -> DataFrame:
+    """`doc_id` as a long, `text` as valid UTF-8 and a `serial` number, for a task to work on."""
+    return docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.make_valid_utf8("text").alias("text"),
+        F.monotonically_increasing_id().alias("serial"),
+        *others,
+    )

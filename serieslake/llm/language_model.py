@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.llm.batches import lists, packed, slices, sums, unpacked
+from serieslake.llm.columns import texts_of
 from serieslake.llm.gru import END, Network
 from serieslake.llm.word_counts import END_TOKEN, WordCounts, token_hashes
 from serieslake.llm.words import draws
@@ -30,7 +31,7 @@ _OTHER_WORD, _FIRST_WORD = 1, 2
 _SMOOTHING = 0.5
 _AVERAGED_AT_ONCE = 16
 _ENCODED = (
-    "doc_id bigint, learn boolean, draw bigint, n_tokens bigint, symbols binary,"
+    "doc_id bigint, serial bigint, learn boolean, draw bigint, n_tokens bigint, symbols binary,"
     " head_known bigint, head_score double, tail array<bigint>"
 )
 _REPLICA = "replica bigint, tokens bigint, parameters binary"
@@ -74,8 +75,9 @@ class LanguageModel:
                 yield pa.record_batch(
                     {
                         "doc_id": part["doc_id"],
+                        "serial": part["serial"],
                         "learn": part["learn"],
-                        "draw": draws(part["doc_id"], np.add.reduceat(hashes, bounds[:-1])),
+                        "draw": draws(part["doc_id"], sums(hashes, bounds), part["serial"]),
                         "n_tokens": np.diff(bounds),
                         "symbols": packed(symbols[places], bounds),
                         "head_known": sums(counts[places] > 0, bounds),
@@ -84,13 +86,7 @@ class LanguageModel:
                     }
                 )
 
-        texts = docs.select(
-            F.col("doc_id").cast("long").alias("doc_id"),
-            learn.alias("learn"),
-            F.col("text").alias("text"),
-        )
-        encoded = texts.mapInArrow(run_task, _ENCODED)
-        return encoded.withColumn("serial", F.monotonically_increasing_id())
+        return texts_of(docs, learn.alias("learn")).mapInArrow(run_task, _ENCODED)
 
     def score_encoded(self, encoded: DataFrame) -> DataFrame:
         """`score` for the stored result of `encode`."""

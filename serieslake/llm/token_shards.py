@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from serieslake.folders import Folder
 from serieslake.llm.batches import bounds_of, lists, packed
 from serieslake.llm.best_fit import best_fit_decreasing, offsets_in_bins
-from serieslake.llm.tokens import Vocabulary, cut_into_pieces, texts_of
+from serieslake.llm.columns import texts_of
+from serieslake.llm.tokens import Vocabulary, cut_into_pieces
 from serieslake.operators.staging import stage_in
 from serieslake.operators.tasks import deal, shuffle_task_count
 from serieslake.sources.files import open_folder, write_whole

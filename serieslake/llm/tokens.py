@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from serieslake.llm.batches import bounds_of, packed, ranges, slices, sums
+from serieslake.llm.columns import texts_of
 from serieslake.llm.words import draws
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -151,16 +151,10 @@ def document_pieces(
     return texts_of(docs).mapInArrow(run_task, f"{_PIECE}, ids binary" if with_ids else _PIECE)
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """The columns that `cut_into_pieces` takes."""
-    columns = F.col("doc_id").cast("long"), F.make_valid_utf8("text")
-    return docs.select(*columns).toDF("doc_id", "text")
-
-
 def cut_into_pieces(
     batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, capacity: int
 ) -> Iterator[pa.RecordBatch]:
-    """The rows of `document_pieces` for the documents of one task."""
+    """The rows of `document_pieces` for the `texts_of` one task."""
     encoder, end = None, np.array([vocabulary.end_id], vocabulary.dtype)
     for docs in slices(batches, _SLICE_BYTES):
         encoder = encoder or Encoder(vocabulary)
@@ -182,7 +176,7 @@ def cut_into_pieces(
                 "start": ends - lengths,
                 "length": lengths,
                 "ids_crc32": digests,
-                "draw": draws(doc_ids, digests + (numbers << 32)),
+                "draw": draws(doc_ids, digests + (numbers << 32), docs["serial"].take(owners)),
                 "ids": packed(ids, bounds),
             }
         )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.llm.batches import slices
+from serieslake.llm.columns import texts_of
 from serieslake.llm.words import TextBlock
 from serieslake.operators.staging import stage
 
@@ -54,7 +55,7 @@ class WordCounts:
                 tokens, counts = np.unique(hashes, return_counts=True)
                 yield pa.record_batch({"token": tokens, "count": counts})
 
-        partial = docs.select("text").mapInArrow(count, "token bigint, count bigint")
+        partial = texts_of(docs).select("text").mapInArrow(count, "token bigint, count bigint")
         counts = stage(partial.groupBy("token").agg(F.sum("count").alias("count")), "word-counts")
 
         is_word = F.col("token") != END_TOKEN

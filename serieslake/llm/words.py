@@ -6,7 +6,6 @@ import string
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -28,6 +27,8 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # Spans up to this length are hashed all at once, eight bytes at a time; longer ones one by one.
 _SHORT_SPAN = 32
+# A row with more repeats than this in one batch floods it.
+_FLOOD = 8
 
 
 @dataclass(frozen=True)
@@ -118,8 +119,12 @@ def window_starts(words: Spans, width: int) -> np.ndarray:
     return ranges(words.bounds[:-1], np.maximum(words.counts - width + 1, 0))
 
 
-def draws(doc_ids: pa.Array, digests: np.ndarray) -> np.ndarray:
-    """A repeatable random number below 2**63 for each row, which differs between its repeats."""
+def draws(doc_ids: pa.Array, digests: np.ndarray, serials: pa.Array) -> np.ndarray:
+    """A random number below 2**63 for each row, which follows from its id and content.
+
+    Only a row that floods the batch draws by its `serials`, so that its repeats are spread out.
+    """
     keys = mix(mix(doc_ids.fill_null(-1).to_numpy()) ^ digests.astype(np.uint64))
-    repeats = pd.Series(keys).groupby(keys, sort=False).cumcount().to_numpy(np.uint64)
-    return (mix(keys + repeats) >> np.uint64(1)).view(np.int64)
+    _, places, repeats = np.unique(keys, return_inverse=True, return_counts=True)
+    salts = np.where(repeats[places] > _FLOOD, serials.to_numpy(), 0).astype(np.uint64)
+    return (mix(keys + salts) >> np.uint64(1)).view(np.int64)

@@ -42,6 +42,8 @@ def test_slices_are_bounded_and_lose_no_row():
     assert parts == [texts[:3], texts[3:4], texts[4:]]
 
 
-def test_repeats_of_a_row_draw_different_numbers():
-    drawn = draws(pa.array([7, 7, None, None]), np.zeros(4, np.int64))
-    assert len(set(drawn)) == 4 and drawn.min() >= 0
+def test_a_draw_depends_on_the_place_of_a_row_only_in_a_flood():
+    doc_ids, digests = pa.array([1, None] + [7] * 50), np.zeros(52, np.int64)
+    here, there = (draws(doc_ids, digests, pa.array(range(at, at + 52))) for at in (0, 100))
+    assert list(here[:2]) == list(there[:2])
+    assert len({*here, *there}) == 2 + 2 * 50 and here.min() >= 0
