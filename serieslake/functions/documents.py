@@ -28,8 +28,6 @@ _MARK = uuid.uuid4().hex
 _SAFE_TOKEN = r'[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]++(?![.eE])'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _NEXT_FRAGILE_NUMBER = rf"\G((?:{_SAFE_TOKEN})*+)({_NUMBER})(?=\s*+[,\]}}])"
-# How a value that is or holds such a number can begin once Spark has printed it.
-_LIKE_REPRINTED = r'\A(?:[\[{]|"-?Infinity|-?[0-9]++\.|0\z)'
 _SEPARATORS = re.compile(r"[\s:,]*")
 
 
@@ -55,10 +53,16 @@ def envelope_data(document: Column) -> Column:
     return cut(F.when(envelope_records(document).isNotNull(), document))
 
 
-def as_spelled(record: Column, name: str, text: Column) -> Column:
-    """The member that was read as `text`, with its numbers as the record spells them."""
-    spelled = _unmarked(parse(_marked(record), f"`{name}` string")[name])
-    return F.when(text.rlike(_LIKE_REPRINTED), spelled).otherwise(text)
+def has_fragile_number(document: Column) -> Column:
+    """Whether the text may hold a number that Spark would print otherwise than it is spelled."""
+    return document.rlike("[0-9][.eE]|-0")
+
+
+def spelled_texts(record: Column, *names: str) -> Column:
+    """An array of the named members as text, with numbers as the record spells them."""
+    parsed = parse(_marked(record), ", ".join(f"`{name}` string" for name in names))
+    texts = F.transform(F.array(parsed), lambda own: F.array(*(own[name] for name in names)))
+    return F.transform(texts[0], _unmarked)
 
 
 def members(record: Column, *names: str) -> Column:
@@ -105,7 +109,7 @@ def _records(document: Column, template: str, read_all: Callable[[Column], Colum
 
 def _marked(document: Column) -> Column:
     marked = F.regexp_replace(document, _NEXT_FRAGILE_NUMBER, f'$1"<{_MARK}$2>{_MARK}"')
-    return F.when(document.rlike("[0-9][.eE]|-0"), marked).otherwise(document)
+    return F.when(has_fragile_number(document), marked).otherwise(document)
 
 
 def _unmarked(text: Column) -> Column:

@@ -9,7 +9,6 @@ from __future__ import annotations
 import errno
 import hashlib
 import io
-import logging
 import posixpath
 import uuid
 from collections.abc import Callable
@@ -20,8 +19,6 @@ from urllib.parse import quote
 
 from pyarrow import fs
 
-_log = logging.getLogger(__name__)
-
 # Schemes that Hadoop and Arrow spell differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Stores in which a write is atomic and a key needs no folders.
@@ -115,7 +112,6 @@ class FileTree:
             except OSError as error:
                 if not self._is_refusal(error, path):
                     raise
-        _log.warning("The store cannot hold the key %r of site %s", key, site_id)
         return write_at(self._escaped_path(site_id, key)) if escape else None
 
     @cached_property

@@ -87,18 +87,19 @@ def typed_record(record: Column) -> Column:
     A string member that holds another value gives that value's JSON text. An integer member that
     holds anything but an integer in range gives null, as does a missing member.
     """
-
-    def column(parsed: Column, member: Member) -> Column:
-        value = parsed[member.name]
-        if member.data_type == "string":
-            value = documents.as_spelled(record, member.name, value)
-        return value.alias(member.column)
-
-    # Passing through a lambda names the parsed record, so that it is parsed only once.
-    return F.transform(
-        F.array(documents.parse(record, _RECORD_SCHEMA)),
-        lambda parsed: F.struct(*(column(parsed, member) for member in MEMBERS)),
-    )[0]
+    texts = [member.name for member in MEMBERS if member.data_type == "string"]
+
+    def respelled(plain: Column, spelled: Column) -> Column:
+        for place, name in enumerate(texts):
+            plain = plain.withField(f"`{name}`", spelled[place])
+        return plain
+
+    parsed = documents.parse(record, _RECORD_SCHEMA)
+    # Passing through a lambda names the two readings, so that each is made only once.
+    exact = F.zip_with(F.array(parsed), F.array(documents.spelled_texts(record, *texts)), respelled)
+    columns = ", ".join(f"{member.column}: {member.data_type}" for member in MEMBERS)
+    either = F.when(documents.has_fragile_number(record), exact[0]).otherwise(parsed)
+    return either.cast(f"struct<{columns}>")
 
 
 def figures(rows: DataFrame, integer_nations: bool = True) -> DataFrame:
