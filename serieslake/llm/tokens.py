@@ -17,7 +17,7 @@ import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame
 
-from serieslake.llm.batches import bounds_of, packed, ranges, slices, sums
+from serieslake.llm.batches import bounds_of, lists, packed, ranges, slices
 from serieslake.llm.columns import texts_of
 from serieslake.llm.words import draws
 
@@ -41,20 +41,17 @@ class Vocabulary:
     """The text of a `tokenizers` file, which travels with the tasks, and the id that ends texts."""
 
     definition: str
-    end_id: int = 0
+    end_id: int
+    # The narrowest little-endian type that holds every id.
+    dtype: np.dtype
 
     @classmethod
     def load(cls, path: str | None = None, end_id: int = 0) -> Vocabulary:
         """Read a local file, by default `DEFAULT_TOKENIZER` in the folder `TOKENIZER_DIR`."""
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-        return cls(Path(path).read_text(encoding="utf-8"), end_id)
-
-    @cached_property
-    def dtype(self) -> np.dtype:
-        """The narrowest little-endian type that holds every id."""
-        ids = tokenizers.Tokenizer.from_str(self.definition).get_vocab().values()
-        largest = max(self.end_id, *ids)
-        return np.dtype("<u2" if largest < 1 << 16 else "<u4")
+        definition = Path(path).read_text(encoding="utf-8")
+        ids = tokenizers.Tokenizer.from_str(definition).get_vocab().values()
+        return cls(definition, end_id, np.dtype("<u2" if max(end_id, *ids) < 1 << 16 else "<u4"))
 
 
 class Encoder:
@@ -66,10 +63,7 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._dtype = vocabulary.dtype
-        self._tokenizer = tokenizers.Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition, self._dtype = vocabulary.definition, vocabulary.dtype
         settings = json.loads(vocabulary.definition)
         self._added = [token["content"] for token in settings["added_tokens"]]
         self._merger = None
@@ -91,6 +85,13 @@ class Encoder:
                 encoded[row] = self._whole(texts[row].as_py())
         return encoded
 
+    @cached_property
+    def _tokenizer(self) -> tokenizers.Tokenizer:
+        tokenizer = tokenizers.Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self._dtype)
 
@@ -112,9 +113,9 @@ class Encoder:
         is_plain &= ~np.asarray(pc.match_substring_regex(words, _ENDS_IN_SPACE))
         plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
 
-        calls = np.split(plain, range(_WORDS_PER_CALL, len(plain), _WORDS_PER_CALL))
-        strung = ("".join(words.take(call).to_pylist()) for call in calls)
-        plain_ids = np.concatenate([self._merged(text) for text in strung])
+        calls = np.array([0, *range(_WORDS_PER_CALL, len(plain), _WORDS_PER_CALL), len(plain)])
+        strung = pc.binary_join(lists(words.take(plain), calls), "")
+        plain_ids = np.concatenate([self._merged(text.as_py()) for text in strung])
         plain_bounds = np.searchsorted(
             bounds_of(self._token_bytes[plain_ids]), bounds_of(sizes[plain])
         )
@@ -129,7 +130,7 @@ class Encoder:
         return np.concatenate([plain_ids, *other_ids]), starts, lengths
 
     def _merged(self, text: str) -> np.ndarray:
-        return np.array(self._merger.encode_ordinary(text), self._dtype)
+        return self._merger.encode_to_numpy(text, disallowed_special=()).astype(self._dtype)
 
 
 def document_pieces(
