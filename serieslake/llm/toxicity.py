@@ -13,13 +13,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.llm.batches import slices, text_function
 from serieslake.llm.calibration import fit_logistic, logistic
 from serieslake.llm.columns import whole_row
 from serieslake.llm.compression import DictionaryPair, word_codes
+from serieslake.llm.sampling import sample_values
+from serieslake.operators.ranking import top_row
+from serieslake.operators.staging import staged
 
 _STRETCH_WINDOWS = 3
 _CALIBRATION_FOLDS = 4
@@ -56,7 +59,13 @@ class ToxicityModel:
         labels = labels.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
         labels = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         totals = dict(labels.groupBy("toxic").count().collect())
-        sample = _sample(docs, labels, max_rows_per_class, max_bytes_per_class)
+
+        def drawn_ids(label: bool) -> DataFrame:
+            own = labels.where(F.col("toxic") == label)
+            ids = sample_values(own, "doc_id", max_rows_per_class, totals.get(label, 0))
+            return ids.withColumn("toxic", F.lit(label))
+
+        sample = _sample(docs, drawn_ids(True).union(drawn_ids(False)), max_bytes_per_class)
         texts = [text for part in slices(sample.to_batches()) for text in word_codes(part["text"])]
         toxic = np.array(sample["toxic"].to_pylist(), bool)
 
@@ -89,17 +98,20 @@ class ToxicityModel:
         return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    toxic, ordinary = (
-        labels.where(F.col("toxic") == wanted).orderBy(F.xxhash64("doc_id")).limit(max_rows)
-        for wanted in (True, False)
-    )
+def _sample(docs: DataFrame, ids: DataFrame, max_bytes: int) -> pa.Table:
+    """Distinct texts of the few `ids`, by class and then at random, up to `max_bytes` a class."""
     texts = docs.select("doc_id", "text").where(F.octet_length("text") <= max_bytes)
-    texts = texts.join(F.broadcast(toxic.union(ordinary)), "doc_id")
-    texts = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    reached = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("draw"))
-    drawn = texts.withColumn("draw", F.xxhash64("text")).withColumn("reached", reached)
-    sample = drawn.where(F.col("reached") <= max_bytes).select("text", "toxic", "draw").toArrow()
+    one_per_id = top_row(texts.join(F.broadcast(ids), "doc_id"), ["doc_id"], [F.col("text")])
+    distinct = one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    with staged(distinct.withColumn("draw", F.xxhash64("text")), "labelled-texts") as drawn:
+        room, last_draws = {True: max_bytes, False: max_bytes}, {}
+        sizes = drawn.select("draw", "toxic", F.octet_length("text"))
+        for draw, toxic, size in sorted(sizes.collect()):
+            room[toxic] -= size
+            if room[toxic] >= 0:
+                last_draws[toxic] = draw
+        last = F.when(F.col("toxic"), last_draws.get(True)).otherwise(last_draws.get(False))
+        sample = drawn.where(F.col("draw") <= last).toArrow()
     return sample.sort_by([("toxic", "ascending"), ("draw", "ascending")])
 
 
