@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from serieslake.llm.batches import bounds_of, lists, packed, ranges, slices, unpacked
 from serieslake.llm.words import TextBlock, mix, window_hashes, window_starts
+from serieslake.operators.tasks import shuffle_task_count
 
 _MIN_FRAGMENTS = 128
 _SHINGLES_PER_FRAGMENT = 1 << 20
@@ -63,7 +64,11 @@ def fragment_findings(docs: DataFrame, width: int, max_holders: int) -> DataFram
     # What is marked depends on a text's neighbours, so a repeated task must see the same order.
     texts = texts.sortWithinPartitions("digest", "doc_id")
     messages = texts.mapInArrow(cut, from_arrow_schema(_MESSAGE))
-    return messages.groupBy("fragment").applyInArrow(count, from_arrow_schema(_FINDING))
+    # Fragments are few and of one size, so they are dealt in turn; hashing would pile some up.
+    messages = messages.withColumn("fragment", F.col("fragment").cast("int"))
+    tasks = min(fragments, shuffle_task_count(docs.sparkSession))
+    dealt = messages.repartitionById(tasks, "fragment")
+    return dealt.groupBy("fragment").applyInArrow(count, from_arrow_schema(_FINDING))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
