@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,20 +53,22 @@ def run_in_order(
     finished = ledger.read().where(F.isnull("error") if retry_failed else F.lit(True))
     due = runs.join(finished, _RUN, "left_anti").select(*_RUN, "base_url", "key_prefix")
     with staging_area(spark, "listings") as keep_listings:
-        all_listings = keep_listings(mirror.fetch_listings(due, web))
-        for (day,) in sorted(all_listings.select("run_date").distinct().collect()):
+        listings = keep_listings(mirror.fetch_listings(due, web))
+        for (day,) in sorted(listings.select("run_date").distinct().collect()):
             with staging_area(spark, "dated-run") as keep:
-                listings = all_listings.where(F.col("run_date") == day)
-                ledger.merge(_run_one_date(listings, web, store, visits, keep))
+                ledger.merge(_run_one_date(day, listings, web, store, visits, keep))
     return ledger.read()
 
 
 def _run_one_date(
-    listings: DataFrame, web: Web, store: ObjectStore, visits: MergeTable, keep: Stage
+    day: date, listings: DataFrame, web: Web, store: ObjectStore, visits: MergeTable, keep: Stage
 ) -> DataFrame:
     """Copy the files, and give the runs' rows for the ledger."""
+    is_due = F.col("run_date") == day
+    listings = listings.where(is_due)
     described = store.describe_and_remember(mirror.listed_files(listings), keep)
-    fetched = web.files.fetch_in_order(described, "site_id", "pos", keep)
+    # Said again after the staging, the date lets Spark pass over the recordings of other days.
+    fetched = web.files.fetch_in_order(described.where(is_due), "site_id", "pos", keep)
     fetched = fetched.withColumn("differs", has_changed(F.col("md5"), F.col("stored_md5")))
     fetched = keep(fetched.withColumn("content", F.when(F.col("differs"), F.col("content"))))
 
