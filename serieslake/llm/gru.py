@@ -8,7 +8,8 @@ numbers. States are columns: an array of them has one row per unit and one colum
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,7 +19,10 @@ import numpy as np
 END = 0
 
 _TEXTS_AT_ONCE = 512
-_OUTPUTS_AT_ONCE = 8192
+_OUTPUTS_AT_ONCE = 16384
+_ROWS_IN_CACHE = 768
+# Up to here, exponentials and their sums fit single precision without being shifted.
+_SAFE_LOGIT = 70
 _ADAM_DECAYS = 0.9, 0.99
 
 
@@ -91,7 +95,8 @@ class Network:
         """The gradient of the mean loss over a window of steps by lanes, and the state after it."""
         gradient = np.zeros_like(parameters)
         weights, slopes, size = self.weights(parameters), self.weights(gradient), self.state_size
-        embedded, goes_on = weights.embeddings[inputs], (inputs != END).astype(parameters.dtype)
+        embedded = weights.embeddings.take(inputs, 0)
+        goes_on = (inputs != END).astype(parameters.dtype, order="C")
         tape, states = [], np.empty((*inputs.shape, size), parameters.dtype)
         for step in range(len(inputs)):
             before = state * goes_on[step]
@@ -101,19 +106,23 @@ class Network:
         errors = self._output_errors(weights, slopes, states.reshape(-1, size), targets.ravel())
 
         errors, carried = errors.reshape(states.shape), 0
-        input_errors = np.empty_like(embedded)
+        input_errors, every_lane = np.empty_like(embedded), np.ones_like(goes_on[0])
+        at_gates = np.empty((3 * size, len(every_lane)), parameters.dtype)
+        at_reset, at_update, at_candidate = np.split(at_gates, 3)
         for step in reversed(range(len(inputs))):
             before, gates, recalled, candidate = tape[step]
-            error = np.ascontiguousarray(errors[step].T) + carried
+            error = errors[step].T.copy()
+            error += carried
             kept = error * gates[size:]
-            at_candidate = (error - kept) * (1 - candidate * candidate)
-            at_reset, at_update = at_candidate * recalled, error * (before - candidate)
-            at_gates = np.concatenate([at_reset, at_update, at_candidate])
-            at_gates[: 2 * size] *= gates * (1 - gates)
+            error -= kept
+            np.multiply(error, 1 - candidate * candidate, out=at_candidate)
+            np.multiply(error * gates[size:], before - candidate, out=at_update)
+            at_recalled = at_candidate * gates[:size]
+            np.multiply(at_recalled * recalled, 1 - gates[:size], out=at_reset)
             slopes.from_input[:] += at_gates @ embedded[step]
-            slopes.gate_bias[:, 0] += at_gates.sum(axis=1)
+            slopes.gate_bias[:, 0] += at_gates @ every_lane
             input_errors[step] = at_gates.T @ weights.from_input
-            at_gates[2 * size :] *= gates[:size]
+            at_candidate[:] = at_recalled
             slopes.from_state[:] += at_gates @ before.T
             carried = (kept + weights.from_state.T @ at_gates) * goes_on[step]
         read = inputs.ravel().astype(np.intp)
@@ -126,13 +135,14 @@ class Network:
     ) -> np.ndarray:
         """The natural logarithm of each text's probability, with one state from start to end."""
         weights, totals = self.weights(parameters), np.zeros(len(bounds) - 1)
-        longest_first = np.argsort(-np.diff(bounds), kind="stable")
+        layers, longest_first = _layers(weights), np.argsort(-np.diff(bounds), kind="stable")
         for first in range(0, len(totals), _TEXTS_AT_ONCE):
             texts = longest_first[first : first + _TEXTS_AT_ONCE]
             windows = self._read(weights, symbols, bounds[texts], bounds[texts + 1])
             for lanes, states, targets in windows:
-                logs = self._log_probabilities(weights, states, targets)
-                totals[texts] += np.bincount(lanes, logs, len(texts))
+                order = np.argsort(targets, kind="stable")
+                logs = self._log_probabilities(layers, states.take(order, 0), targets[order])
+                totals[texts] += np.bincount(lanes[order], logs, len(texts))
         return totals
 
     def _read(
@@ -144,9 +154,10 @@ class Network:
         state = np.zeros((self.state_size, len(lanes)), weights.embeddings.dtype)
         inputs, window, held = np.full(len(lanes), END), [], 0
         for step, count in enumerate(unfinished):
-            state = self._step(weights, weights.embeddings[inputs[:count]], state[:, :count])[0]
+            embedded = weights.embeddings.take(inputs[:count], 0)
+            state = self._step(weights, embedded, np.ascontiguousarray(state[:, :count]))[0]
             inputs = symbols[starts[:count] + step]
-            window.append((lanes[:count], state.T, inputs))
+            window.append((lanes[:count], state.T.copy(), inputs))
             held += count
             if held >= _OUTPUTS_AT_ONCE or step == len(unfinished) - 1:
                 yield [np.concatenate(parts) for parts in zip(*window)]
@@ -158,53 +169,63 @@ class Network:
         size = self.state_size
         driven, recalled = weights.from_input @ embedded.T, weights.from_state @ state
         driven += weights.gate_bias
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (driven[: 2 * size] + recalled[: 2 * size]))
-        candidate = np.tanh(driven[2 * size :] + gates[:size] * recalled[2 * size :])
-        after = candidate + gates[size:] * (state - candidate)
+        # Everything is computed in place; the logistic function by way of tanh, which is faster.
+        gates, candidate = driven[: 2 * size], driven[2 * size :]
+        gates += recalled[: 2 * size]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        candidate += gates[:size] * recalled[2 * size :]
+        np.tanh(candidate, out=candidate)
+        after = state - candidate
+        after *= gates[size:]
+        after += candidate
         return after, (gates, recalled[2 * size :], candidate)
 
     def _log_probabilities(
-        self, weights: Weights, states: np.ndarray, targets: np.ndarray
+        self, layers: Sequence[_Layer], states: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
+        """For states whose `targets` ascend."""
         logs = np.zeros(len(targets))
         for layer, units, rows, right in self._choices(targets):
-            matrix, bias = self._output_layers(weights)[layer]
-            scores = _scores(matrix[units], bias[units], states[rows])
-            logs[rows] += scores[right] - np.log(np.exp(scores).sum(axis=0))
+            odds, totals = layers[layer].odds(units, states[rows])
+            logs[rows] += np.log(np.maximum(odds.take(right) / totals, np.finfo(odds.dtype).tiny))
         return logs
 
     def _output_errors(
         self, weights: Weights, slopes: Weights, states: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """Fill in the slopes of the output layers, and give the loss's slope at each state."""
-        errors = np.zeros_like(states)
-        for layer, units, rows, right in self._choices(targets):
-            matrix, bias = self._output_layers(weights)[layer]
-            matrix_slope, bias_slope = self._output_layers(slopes)[layer]
-            own = states[rows]
-            wrong = np.exp(_scores(matrix[units], bias[units], own))
-            wrong /= wrong.sum(axis=0)
-            wrong[right] -= 1
-            matrix_slope[units], bias_slope[units, 0] = wrong @ own, wrong.sum(axis=1)
-            errors[rows] += wrong.T @ matrix[units]
-        return errors
-
-    def _choices(self, targets: np.ndarray) -> Iterator[tuple]:
-        """The softmaxes that lead to the targets: layer, units, rows and the right cells."""
-        sizes = np.diff(self.class_bounds)
-        classes = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)[targets]
-        columns = np.arange(len(targets))
-        yield 0, slice(None), slice(None), (classes, columns)
-        ends = np.cumsum(np.bincount(classes, minlength=len(sizes)))
-        by_class = np.split(np.argsort(classes, kind="stable"), ends)
-        for rows, first, size in zip(by_class, self.class_bounds.tolist(), sizes.tolist()):
-            if len(rows) and size > 1:
-                right = targets[rows] - first, columns[: len(rows)]
-                yield 1, slice(first, first + size), rows, right
-
-    @staticmethod
-    def _output_layers(weights: Weights) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
-        return (weights.to_class, weights.class_bias), (weights.to_symbol, weights.symbol_bias)
+        order = np.argsort(targets, kind="stable")
+        states, errors, layers = states.take(order, 0), np.zeros_like(states), _layers(weights)
+        own_slopes = (slopes.to_class, slopes.class_bias), (slopes.to_symbol, slopes.symbol_bias)
+        for layer, units, rows, right in self._choices(targets[order]):
+            wrong, totals = layers[layer].odds(units, states[rows])
+            wrong *= 1 / totals
+            wrong.ravel()[right] -= 1
+            own_slopes[layer][0][units] += wrong @ states[rows]
+            own_slopes[layer][1][units, 0] += wrong @ np.ones_like(totals)
+            errors[rows] += wrong.T @ layers[layer].matrix[units]
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return errors.take(places, 0)
+
+    def _choices(self, targets: np.ndarray) -> Iterator[tuple[int, slice, slice, np.ndarray]]:
+        """The softmaxes that lead to ascending targets: layer, units, rows and the right cells."""
+
+        def cells(right_units: np.ndarray) -> np.ndarray:
+            return right_units * len(right_units) + np.arange(len(right_units))
+
+        targets, bounds = targets.astype(np.intp), self.class_bounds.tolist()
+        cuts = np.searchsorted(targets, bounds).tolist()
+        classes = np.repeat(np.arange(len(bounds) - 1), np.diff(cuts))
+        for start in range(0, len(targets), _ROWS_IN_CACHE):
+            rows = slice(start, start + _ROWS_IN_CACHE)
+            yield 0, slice(None), rows, cells(classes[rows])
+        for first, last, start, end in zip(bounds, bounds[1:], cuts, cuts[1:]):
+            if end > start and last - first > 1:
+                yield 1, slice(first, last), slice(start, end), cells(targets[start:end] - first)
 
     def _shapes(self) -> list[tuple[int, int]]:
         symbols, classes = int(self.class_bounds[-1]), len(self.class_bounds) - 1
@@ -214,9 +235,26 @@ class Network:
         return [(symbols, embedding), *gates, *outputs]
 
 
-def _scores(matrix: np.ndarray, bias: np.ndarray, states: np.ndarray) -> np.ndarray:
-    """One column of logits per state, shifted so that the greatest is zero."""
-    scores = matrix @ states.T
-    scores += bias
-    scores -= scores.max(axis=0)
-    return scores
+class _Layer:
+    """A softmax layer."""
+
+    def __init__(self, matrix: np.ndarray, bias: np.ndarray):
+        self.matrix = matrix
+        # Logits to the base 2, whose powers take half the time.
+        self._scaled, self._bias = matrix / math.log(2), bias / math.log(2)
+        # No unit of a state lies beyond 1, which bounds the logits.
+        self._may_overflow = np.abs(matrix).sum(axis=1).max() + np.abs(bias).max() > _SAFE_LOGIT
+
+    def odds(self, units: slice, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One column per state, in proportion to the units' probabilities, and its sum."""
+        odds = self._scaled[units] @ states.T
+        odds += self._bias[units]
+        if self._may_overflow:
+            odds -= odds.max(axis=0)
+        np.exp2(odds, out=odds)
+        return odds, np.ones(len(odds), odds.dtype) @ odds
+
+
+def _layers(weights: Weights) -> tuple[_Layer, _Layer]:
+    of_classes = _Layer(weights.to_class, weights.class_bias)
+    return of_classes, _Layer(weights.to_symbol, weights.symbol_bias)
