@@ -2,8 +2,8 @@
 
 On plain bytes, chance matches of syllables make the two lengths of a window differ by more than
 one insult does. So each word is first replaced by a code of eight bytes, which lets only whole
-words match, and a dictionary is trained on its class's texts without the words that both classes
-use alike.
+words match, or forms of a stem that is typical of the positive class. A dictionary is trained on
+its class's texts without the words that both classes use alike.
 """
 
 from __future__ import annotations
@@ -13,21 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 
-from serieslake.llm.words import NOT_SPACE_OR_PUNCTUATION, TextBlock, window_hashes
+from serieslake.llm.leaning import independent_uses, leaning_words, typical_words
+from serieslake.llm.stems import Stems
 
 WINDOW_WORDS = 64
 DICTIONARY_BYTES = 64 << 10
 
 _CODE_BYTES = 8
-# A word leans to a class that uses it this many times as often as the other class does.
-_MIN_RATIO = 4
-# Of the words that are at least as frequent as a given one, this many may lean as far by chance.
-_CHANCE_WORDS = 0.2
-_FALLBACK_WORDS = 8
 # The trainer refuses fewer samples.
 _MIN_SAMPLES = 16
 # Two lengths can differ by this many bytes from rounding bits alone.
@@ -36,37 +30,34 @@ _ROUNDING_BYTES = 2
 _ENDING = bytes(64)
 
 
-def word_codes(texts: pa.Array) -> list[np.ndarray]:
-    """The codes of each text's words, regardless of case and ASCII punctuation."""
-    block = TextBlock(pc.utf8_lower(texts))
-    words = block.words(NOT_SPACE_OR_PUNCTUATION)
-    return np.split(block.hashes(words), words.bounds[1:])[:-1]
-
-
 @dataclass(frozen=True)
 class DictionaryPair:
-    """The dictionaries of the positive and of the negative class."""
+    """The dictionaries of the positive and of the negative class, and the stems they know."""
 
     positive: bytes
     negative: bytes
+    stems: Stems
 
     @classmethod
     def train(cls, texts: Sequence[np.ndarray], labels: np.ndarray) -> DictionaryPair:
-        """Train on coded texts. Unless both classes have words, both dictionaries are empty."""
+        """Train on split texts. Unless both classes have words, both dictionaries are empty."""
         positive, negative = (
             [text for text, label in zip(texts, labels) if label == wanted and len(text)]
             for wanted in (True, False)
         )
+        stems = Stems.learn(positive, negative)
         if not (positive and negative):
-            return cls(b"", b"")
-        ours, theirs = _independent_uses(positive), _independent_uses(negative)
+            return cls(b"", b"", stems)
+        positive, negative = (list(map(stems.encode, own)) for own in (positive, negative))
+        ours, theirs = independent_uses(positive), independent_uses(negative)
         return cls(
-            _dictionary(positive, _typical_words(positive, ours, theirs)),
-            _dictionary(negative, _leaning(theirs, ours, _FALLBACK_WORDS)),
+            _dictionary(positive, typical_words(positive, ours, theirs).union(stems.codes)),
+            _dictionary(negative, leaning_words(theirs, ours)),
+            stems,
         )
 
     def savings(self, texts: Sequence[np.ndarray]) -> list[np.ndarray]:
-        """Per window of each coded text, the bytes by which the positive dictionary does better."""
+        """Per window of each split text, the bytes by which the positive dictionary does better."""
         positive, negative = _compressor(self.positive), _compressor(self.negative)
         size = WINDOW_WORDS * _CODE_BYTES
 
@@ -75,52 +66,7 @@ class DictionaryPair:
             saved = np.array([len(negative(window)) - len(positive(window)) for window in windows])
             return saved * (np.abs(saved) > _ROUNDING_BYTES)
 
-        return [of_text(text.tobytes()) for text in texts]
-
-
-def _independent_uses(texts: Sequence[np.ndarray]) -> pd.Series:
-    """Per word, in how many texts or between how many pairs of neighbours it occurs, if fewer.
-
-    Thus neither repetition within a text nor near copies of one make a word look typical.
-    """
-    words = np.concatenate(texts)
-    settings = pd.Series(np.roll(window_hashes(words, 3), 1))
-    by_setting = pd.Series(words[~settings.duplicated().to_numpy()]).value_counts()
-    by_text = pd.Series(np.concatenate([pd.unique(text) for text in texts])).value_counts()
-    return by_text.clip(upper=by_setting.reindex(by_text.index, fill_value=1))
-
-
-def _typical_words(texts: Sequence[np.ndarray], ours: pd.Series, theirs: pd.Series) -> pd.Index:
-    """The words that lean to the texts, and then to those texts that hold none of these.
-
-    The second look finds the words of a small group, such as the insults of a rare language. They
-    must occur mostly in our class, or every word of that language would qualify.
-    """
-    words = _leaning(ours, theirs, _FALLBACK_WORDS)
-    unexplained = [text for text in texts if (words.get_indexer(text) < 0).all()]
-    if not unexplained:
-        return words
-    more = _leaning(_independent_uses(unexplained), theirs, fallback=0)
-    return words.union(more[ours.loc[more] > 2 * theirs.reindex(more, fill_value=0)])
-
-
-def _leaning(our_uses: pd.Series, their_uses: pd.Series, fallback: int) -> pd.Index:
-    """The words that our class uses more than chance explains, or else so many of the likeliest."""
-    uses = pd.concat([our_uses, their_uses], axis=1).fillna(0).sort_index()
-    ours, theirs = uses.to_numpy().T
-    share, total = ours.sum() / (ours.sum() + theirs.sum()), ours + theirs
-
-    def evidence(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
-        return seen * np.log(np.maximum(seen, 1) / expected)
-
-    # By the Chernoff bound, chance leans this far with a probability below exp(-surprise).
-    surprise = evidence(ours, total * share) + evidence(theirs, total * (1 - share))
-    _, count_class, rivals = np.unique(total, return_inverse=True, return_counts=True)
-    rivals = np.cumsum(rivals[::-1])[::-1][count_class]
-    leans = ours * (1 - share) >= _MIN_RATIO * theirs * share
-    margin = np.where(leans, surprise - np.log(rivals / _CHANCE_WORDS), -np.inf)
-    ranking = np.argsort(-margin, kind="stable")[: np.count_nonzero(margin > 0) or fallback]
-    return uses.index[ranking[np.isfinite(margin[ranking])]]
+        return [of_text(self.stems.encode(text).tobytes()) for text in texts]
 
 
 def _dictionary(texts: Sequence[np.ndarray], words: pd.Index) -> bytes:

@@ -8,7 +8,7 @@ the dictionaries at hand have not seen. Scoring needs no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from serieslake.llm.batches import slices, text_function
 from serieslake.llm.calibration import fit_logistic, logistic
 from serieslake.llm.columns import whole_row
-from serieslake.llm.compression import DictionaryPair, word_codes
+from serieslake.llm.compression import DictionaryPair
 from serieslake.llm.sampling import sample_values
+from serieslake.llm.stems import split_words
 from serieslake.operators.ranking import top_row
 from serieslake.operators.staging import staged
 
@@ -66,7 +67,12 @@ class ToxicityModel:
             return ids.withColumn("toxic", F.lit(label))
 
         sample = _sample(docs, drawn_ids(True).union(drawn_ids(False)), max_bytes_per_class)
-        texts = [text for part in slices(sample.to_batches()) for text in word_codes(part["text"])]
+        return cls.fit_sample(sample, totals)
+
+    @classmethod
+    def fit_sample(cls, sample: pa.Table, totals: Mapping[bool, int]) -> ToxicityModel:
+        """Learn from a `text` and `toxic` in memory, drawn from classes of these `totals`."""
+        texts = [text for part in slices(sample.to_batches()) for text in split_words(part["text"])]
         toxic = np.array(sample["toxic"].to_pylist(), bool)
 
         folds = np.arange(len(texts)) % _CALIBRATION_FOLDS
@@ -80,14 +86,14 @@ class ToxicityModel:
 
         # A text without words is ordinary, whatever the labels say.
         dictionaries = DictionaryPair.train(texts, toxic)
-        evidence = np.vstack([evidence, _evidence(dictionaries, word_codes(pa.array([""])))])
+        evidence = np.vstack([evidence, _evidence(dictionaries, split_words(pa.array([""])))])
         return cls(dictionaries, fit_logistic(evidence, np.append(toxic, 0), np.append(weights, 1)))
 
     def score(self, text: Column) -> Column:
         """The probability that the text is toxic."""
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            evidence = _evidence(self.dictionaries, word_codes(texts))
+            evidence = _evidence(self.dictionaries, split_words(texts))
             return pa.array(logistic((evidence * self.coefficients).sum(axis=1)))
 
         return text_function(probabilities, "double")(text)
@@ -116,7 +122,7 @@ def _sample(docs: DataFrame, ids: DataFrame, max_bytes: int) -> pa.Table:
 
 
 def _evidence(dictionaries: DictionaryPair, texts: Sequence[np.ndarray]) -> np.ndarray:
-    """The `_EVIDENCE` of each coded text, on a logarithmic scale."""
+    """The `_EVIDENCE` of each split text, on a logarithmic scale."""
     measures = np.zeros((len(texts), len(_EVIDENCE) - 1))
     stretch = np.ones(_STRETCH_WINDOWS)
     for row, saved in enumerate(dictionaries.savings(texts)):

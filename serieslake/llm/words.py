@@ -20,6 +20,7 @@ def byte_class(members: str, negated: bool = False) -> bytes:
 
 NOT_SPACE = byte_class(string.whitespace, negated=True)
 NOT_SPACE_OR_PUNCTUATION = byte_class(string.whitespace + string.punctuation, negated=True)
+HEAD_BYTES = 8
 
 # The increment and the multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -75,7 +76,7 @@ class TextBlock:
 
     def hashes(self, spans: Spans) -> np.ndarray:
         """A 64-bit hash of the bytes of each span."""
-        eights = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
+        eights = self._eights()
         starts, lengths = spans.starts, spans.ends - spans.starts
         hashes = eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
         hashes = mix(hashes ^ lengths.astype(np.uint64) * _GOLDEN)
@@ -90,6 +91,14 @@ class TextBlock:
         hashes[longer] = np.fromiter(digests, np.uint64, len(longer))
         return hashes
 
+    def heads(self, spans: Spans) -> np.ndarray:
+        """The first `HEAD_BYTES` of each span, padded with zeros, as numbers in the same order."""
+        lengths = np.minimum(spans.ends - spans.starts, HEAD_BYTES)
+        return (self._eights()[spans.starts] & _LOW_BYTES[lengths]).byteswap()
+
+    def _eights(self) -> np.ndarray:
+        return np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
+
     def _spans(self, starts: np.ndarray, ends: np.ndarray) -> Spans:
         return Spans(starts, ends, np.searchsorted(starts, self.bounds))
 

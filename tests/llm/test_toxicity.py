@@ -5,7 +5,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from serieslake.llm.compression import DictionaryPair, word_codes
+from serieslake.llm.compression import DictionaryPair
+from serieslake.llm.stems import Stems, split_words
 from serieslake.llm.toxicity import ToxicityModel
 from tests.llm.corpus import documents, edited, insulting, odd_documents, prose
 from tests.support.compare import assert_rows
@@ -60,5 +61,40 @@ def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic():
     copied = prose(7, syllables=4)
     texts = [text for _, text in TRAINING] + [f"{edited(copied, {at})} dunce" for at in range(40)]
     labels = np.array([number % 5 == 0 for number, _ in TRAINING] + [True] * 40)
-    pair = DictionaryPair.train(word_codes(pa.array(texts)), labels)
-    assert not pair.savings(word_codes(pa.array([copied])))[0].any()
+    pair = DictionaryPair.train(split_words(pa.array(texts)), labels)
+    assert not pair.savings(split_words(pa.array([copied])))[0].any()
+
+
+def with_endings(stem, seed):
+    """Prose with three made-up forms of a stem, which hardly any other seed has."""
+    return " ".join([prose(seed), *(stem + ending for ending in prose(-seed, 3).split())])
+
+
+def stems_of(toxic_texts):
+    ordinary = [prose(seed) for seed in range(1000, 1200)]
+    return Stems.learn(split_words(pa.array(toxic_texts)), split_words(pa.array(ordinary)))
+
+
+def has_stem(stems, text):
+    words = split_words(pa.array([text]))[0]
+    return np.isin(stems.encode(words), stems.codes).tolist()
+
+
+@pytest.mark.parametrize("stem", ["wrex", "жлоб", "nincompoop"])
+def test_unseen_forms_of_an_insult_are_found_from_few_labels(spark, stem):
+    texts = [prose(seed) if seed % 10 else with_endings(stem, seed) for seed in range(100, 300)]
+    sample = pa.table({"text": texts, "toxic": [stem in text for text in texts]})
+    taught = ToxicityModel.fit_sample(sample.sort_by("toxic"), {True: 20, False: 180})
+    unseen = [*(with_endings(stem, seed) for seed in range(20)), *map(prose, range(20))]
+    assert list(scores(spark, taught, unseen) > 0.5) == [True] * 20 + [False] * 20
+
+
+def test_a_stem_is_as_long_as_its_forms_agree():
+    stems = stems_of([with_endings("wrex", seed) for seed in range(20)])
+    assert has_stem(stems, "Wrexing wrex wreath wre") == [True, True, False, False]
+
+
+def test_neither_one_insult_nor_one_text_makes_a_stem():
+    serial_numbers = " ".join(f"part{number}" for number in range(500))
+    stems = stems_of([serial_numbers, *map(insulting, range(40))])
+    assert not any(has_stem(stems, "blockhead blockade nitrogen part7 party"))
