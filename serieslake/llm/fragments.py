@@ -8,10 +8,15 @@ hash of its shingles, so copies are one set from the start.
 A fragment pairs the holders of a *rare* shingle, one that at most `max_holders` sets have. A
 *common* shingle is handed back to its holders instead, whose common shingles together make the
 last fragment. A shingle that is seen to be common before the shuffle crosses it as one mark.
+
+A block of texts sends one packed row to each fragment. Where fragments are so many that such a row
+would hold only a few shingles, the order is first cut into *bands*, and each band is gathered and
+cut again. That takes a second shuffle, but keeps hundreds of shingles in a row at any size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,6 +34,8 @@ _MIN_FRAGMENTS = 128
 _SHINGLES_PER_FRAGMENT = 1 << 20
 _TEXT_BYTES_PER_FRAGMENT = 6 * _SHINGLES_PER_FRAGMENT
 _TEXT_BYTES_PER_BLOCK = 8 << 20
+# Cut into more parts than this, a block would leave fewer than some forty shingles to each.
+_MAX_FAN_OUT = 1 << 15
 
 # One table holds three kinds of findings, each of which leaves the other columns null:
 # a document (set, size, doc_id, digest), a partial overlap (set, other, overlap) and some common
@@ -48,10 +55,11 @@ def fragment_findings(docs: DataFrame, width: int, max_holders: int) -> DataFram
     """All findings about the documents' sets of `width`-word shingles. In a pair, set < other."""
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fragments = max(_MIN_FRAGMENTS, text_bytes // _TEXT_BYTES_PER_FRAGMENT)
+    bands = fragments if fragments <= _MAX_FAN_OUT else math.isqrt(fragments) + 1
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in slices(batches, _TEXT_BYTES_PER_BLOCK):
-            yield from _messages(block, width, max_holders, fragments)
+            yield from _messages(block, width, max_holders, bands)
 
     def count(messages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _count_fragment(messages, max_holders)
@@ -64,6 +72,8 @@ def fragment_findings(docs: DataFrame, width: int, max_holders: int) -> DataFram
     # What is marked depends on a text's neighbours, so a repeated task must see the same order.
     texts = texts.sortWithinPartitions("digest", "doc_id")
     messages = texts.mapInArrow(cut, from_arrow_schema(_MESSAGE))
+    if bands < fragments:
+        messages, fragments = _relayed(messages, bands), bands * bands
     # Fragments are few and of one size, so they are dealt in turn; hashing would pile some up.
     messages = messages.withColumn("fragment", F.col("fragment").cast("int"))
     tasks = min(fragments, shuffle_task_count(docs.sparkSession))
@@ -117,14 +127,42 @@ def _messages(
     marks = np.unique(ordered[max_holders:][ordered[max_holders:] == ordered[:-max_holders]])
     is_common = _is_in(shingles, marks)
     yield findings(**_by_holder(shingles[is_common], holders[is_common]))
+    yield _segments(shingles[~is_common], holders[~is_common], marks, fragments)
+
+
+def _relayed(messages: DataFrame, bands: int) -> DataFrame:
+    """Readdress the messages of each of so many bands to as many fragments within it.
 
-    shingles, holders = shingles[~is_common], holders[~is_common]
+    No state is kept, so any number of tasks may share a band.
+    """
+
+    def cut_again(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_segment = batch["shingles"].is_valid()
+            yield batch.filter(pc.invert(is_segment)).cast(_MESSAGE)
+            # So many rows hold about as many shingles as one block of texts.
+            for rows in pa.table(batch.filter(is_segment)).to_batches(bands):
+                shingles, holders, marks = (unpacked(rows[name], np.int64)[0] for name in _SEGMENT)
+                yield _segments(shingles, holders, np.unique(marks), bands * bands)
+
+    tasks = shuffle_task_count(messages.sparkSession)
+    within_band = F.pmod(F.xxhash64("set", "doc_id", "shingles"), F.lit(bands))
+    placed = messages.withColumn("fragment", F.col("fragment") * bands + within_band)
+    task = (F.col("fragment") * tasks / bands**2).cast("int")
+    gathered = placed.repartitionById(tasks, task).sortWithinPartitions("fragment")
+    return gathered.mapInArrow(cut_again, messages.schema)
+
+
+def _segments(
+    shingles: np.ndarray, holders: np.ndarray, marks: np.ndarray, fragments: int
+) -> pa.RecordBatch:
+    """One row per fragment with its part of the holdings and of the ascending marks."""
     homes = _fragment_of(shingles, fragments)
     order = np.argsort(homes, kind="stable")
     homes, mark_homes = homes[order], _fragment_of(marks, fragments)
     used = np.union1d(homes[_starts_run(homes)], mark_homes)
     bounds = np.append(np.searchsorted(homes, used), len(homes))
-    yield _rows(
+    return _rows(
         _MESSAGE,
         fragment=used.astype(np.int64),
         shingles=packed(shingles[order], bounds),

@@ -35,6 +35,15 @@ def test_components_equal_brute_force(spark, monkeypatch, join):
     assert_rows(join.components(documents(spark, rows)), brute_force.components(rows))
 
 
+@pytest.mark.parametrize("count", [2, 200])
+def test_fragments_reached_through_bands_give_the_same_components(spark, monkeypatch, count):
+    monkeypatch.setattr(fragments, "_MIN_FRAGMENTS", count)
+    monkeypatch.setattr(fragments, "_MAX_FAN_OUT", 1)
+    monkeypatch.setattr(fragments, "_TEXT_BYTES_PER_BLOCK", 10_000)
+    rows = tangled_corpus() + [row[:2] for row in ODD_ROWS]
+    assert_rows(JaccardJoin().components(documents(spark, rows)), brute_force.components(rows))
+
+
 def test_every_link_between_different_sets_is_listed(spark):
     rows, first_ids = [*tangled_corpus(), (1, ""), (2, None)], {}
     for doc_id, text in rows:
