@@ -34,6 +34,8 @@ def slices(
     """Cut batches so that the column `text` holds at most `max_bytes` and one more text."""
     for batch in batches:
         yield from (batch[part] for part in _parts(batch["text"], max_bytes) if batch.num_rows)
+        # Workers are reused, and what Arrow keeps in reserve is of no use to NumPy in a later job.
+        pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
