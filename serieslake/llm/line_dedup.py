@@ -3,8 +3,10 @@
 Documents that share a rare line are paired. The two are aligned by patience diff on their line
 hashes, and the aligned blocks are deleted from the later one, as are blocks that the alignment
 shows to have moved. A frequent line would give too many pairs, so its holders are paired with its
-earliest holder alone; that way large groups of copies and widely shared passages go too. A line is
-never deleted from its earliest holder.
+earliest holder alone, which settles every line that is long enough to be a block by itself. Shorter
+lines are matched as runs of lines, each with the run's earliest holder. So a line goes exactly if
+it lies in a long enough block that an earlier document has, however many documents share it, and
+never from its earliest holder.
 """
 
 from __future__ import annotations
@@ -13,11 +15,14 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from serieslake.llm.batches import bounds_of, lists
 from serieslake.llm.columns import NOT_SPACE, document_key, whole_row, with_new_text
+from serieslake.llm.line_runs import shortest_runs
 from serieslake.llm.patience import common_blocks, moved_blocks
 from serieslake.operators.joins import salted_join
 from serieslake.operators.staging import Stage, stage, staging_area
@@ -25,11 +30,12 @@ from serieslake.operators.staging import Stage, stage, staging_area
 
 @dataclass(frozen=True)
 class LineDedup:
-    """Deletes aligned blocks of at least `min_block_chars` from documents with `doc_id` and `text`.
+    """Deletes shared blocks of at least `min_block_chars` from documents with `doc_id` and `text`.
 
     Lines end at line feeds and are compared and measured without the white space around them.
     A line is rare if at most `max_holders` documents have it. Blank lines pair no documents, but
     may lie inside a block. Lines that repeat within one document are no concern of this operator.
+    `max_holders` bears on which documents `copied_from` names, but not on what is deleted.
 
     Earlier means of lesser id; null ids come last, and rows of one id are ordered by a hash of the
     text. Rows equal in id and text are one document, and each gets its result. Null and empty
@@ -67,6 +73,7 @@ class LineDedup:
             pairs = salted_join(pairs, earlier, ["earlier"], ["document"])
             aligned = F.explode(self._aligned_lines()).alias("line")
             lines = pairs.join(outlines, "document").select("document", "earlier", aligned)
+            lines = lines.union(self._lines_of_shared_runs(outlines, keep))
             deletions = lines.groupBy("document").agg(
                 F.sort_array(F.collect_set("line")).alias("removed"),
                 F.sort_array(F.collect_set("earlier.doc_id")).alias("copied_from"),
@@ -100,6 +107,34 @@ class LineDedup:
 
         return F.arrow_udf(align_pairs, "array<int>")("hashes", "lengths", "theirs")
 
+    def _lines_of_shared_runs(self, outlines: DataFrame, keep: Stage) -> DataFrame:
+        """Per `document`, each `line` of a run that it shares, and the run's earliest holder.
+
+        Runs need no alignment, which could cut a block in two where one of its lines repeats.
+        """
+        held = keep(outlines.select("document", F.inline(self._runs())))
+        runs = held.groupBy("run").agg(
+            F.count("*").alias("copies"), F.min("document").alias("earlier")
+        )
+        shared = salted_join(held, runs.where("copies > 1"), ["run"], ["document"])
+        line = F.explode(F.sequence("first", "last")).alias("line")
+        return shared.where("earlier < document").select("document", "earlier", line)
+
+    def _runs(self) -> Column:
+        def runs_of(hashes: list[int], lengths: list[int]) -> np.ndarray:
+            runs = shortest_runs(hashes, lengths, self.min_block_chars)
+            return np.array(runs, np.int64).reshape(-1, 3)
+
+        def find_runs(hashes: pa.Array, lengths: pa.Array) -> pa.Array:
+            found = list(map(runs_of, _as_lists(hashes), _as_lists(lengths)))
+            run, first, last = np.concatenate([np.empty((0, 3), np.int64), *found]).T
+            fields = run, first.astype(np.int32), last.astype(np.int32)
+            runs = pa.StructArray.from_arrays(fields, ["run", "first", "last"])
+            return lists(runs, bounds_of([len(own) for own in found]))
+
+        returns = "array<struct<run: bigint, first: int, last: int>>"
+        return F.arrow_udf(find_runs, returns)("hashes", "lengths")
+
     def _edited(self, docs: DataFrame) -> DataFrame:
         rows = docs.select(whole_row(), document_key())
         rows = rows.join(self.deletions(docs), "document", "left")

@@ -1,10 +1,13 @@
 """Aligned blocks leave the later document, and no line leaves the corpus."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from serieslake.llm.line_dedup import LineDedup
+from serieslake.llm.line_runs import shortest_runs
 from serieslake.llm.patience import align, common_blocks, moved_blocks
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support.compare import assert_rows
@@ -19,6 +22,17 @@ def longest_common_subsequence(left, right):
     return lengths[-1]
 
 
+def without_earlier_blocks(texts):
+    seen = set()
+    for text in texts:
+        lines = text.split("\n")
+        places = [range(start, stop) for stop in range(len(lines) + 1) for start in range(stop)]
+        blocks = {own: tuple(lines[own.start : own.stop]) for own in places}
+        removed = {at for own, block in blocks.items() if block in seen for at in own}
+        seen |= {block for block in blocks.values() if len("".join(block)) >= 40}
+        yield "\n".join(line for at, line in enumerate(lines) if at not in removed)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 6)), st.lists(st.integers(0, 6)))
 def test_an_alignment_pairs_equal_items_in_order(left, right):
@@ -71,6 +85,33 @@ def test_blocks_go_from_the_later_document_however_many_share_them(spark):
     assert (report[49].copied_from, report[4].copied_from) == ([7], [])
 
 
+@pytest.mark.parametrize("copies, is_rare", [(3, True), (20, False)])
+def test_a_block_goes_whose_short_lines_each_first_appear_elsewhere(spark, copies, is_rare):
+    lines = ["Share this page", "Print this page", "Back to the top"]
+    block = "\n".join(lines)
+    rows = [(number, f"{prose(number)}\n{own}") for number, own in enumerate([*lines, block])]
+    later = range(10, 10 + copies)
+    docs = documents(spark, rows + [(number, f"{prose(number)}\n{block}") for number in later])
+    expected = [(*row, 0, []) for row in rows]
+    expected += [(own, prose(own), 3, [3, *range(10, own)] if is_rare else [3]) for own in later]
+    assert sorted(map(tuple, LineDedup().report(docs).collect())) == expected
+
+
+@pytest.mark.parametrize("max_holders", [1, 8, 1000])
+def test_frequent_repeated_and_blank_lines_go_as_by_brute_force(spark, max_holders):
+    draw = random.Random(0)
+    lines = ["", "", *(mark * size for mark, size in zip("abcdefg", (1, 9, 15, 20, 20, 39, 40)))]
+    texts = ["\n".join(draw.choices(lines, k=draw.randint(1, 14))) for _ in range(150)]
+    report = LineDedup(max_holders).report(documents(spark, list(enumerate(texts))))
+    assert_rows(report.select("doc_id", "text"), enumerate(without_earlier_blocks(texts)))
+
+
+def test_runs_over_many_blank_lines_stand_for_few_lines():
+    lengths = [30, *[0] * 50_000, 30, 30]
+    runs = shortest_runs(lengths, lengths, 40)
+    assert sum(last - first + 1 for _, first, last in runs) < 3 * len(lengths)
+
+
 def test_of_the_odd_rows_only_the_copy_without_an_id_goes(spark):
     docs = odd_documents(spark)
     left = LineDedup().deduplicate(docs, "n_chars")
