@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from serieslake.llm.batches import text_function
 from serieslake.llm.boosting import BoostedTrees
 from serieslake.llm.calibration import best_threshold
-from serieslake.llm.pii_candidates import HINT, KINDS, Span, base_spans, candidates, features
+from serieslake.llm.pii_candidates import KINDS, RE2_HINT, Span, base_spans, candidates, features
 from serieslake.llm.pii_examples import Example, planted_examples
 from serieslake.llm.sampling import sample_values
 
@@ -101,7 +101,7 @@ class PiiModel:
         return text_function(replace, "string")(text)
 
     def _find(self, texts: pa.Array) -> list[list[tuple]]:
-        is_hinted = np.asarray(pc.match_substring_regex(texts, HINT).fill_null(False))
+        is_hinted = np.asarray(pc.match_substring_regex(texts, RE2_HINT).fill_null(False))
         hinted = {int(row): texts[row].as_py() for row in np.flatnonzero(is_hinted)}
         proposed = [(row, span) for row, text in hinted.items() for span in candidates(text)]
         accepted = {row: [] for row in hinted}

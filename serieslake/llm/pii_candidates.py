@@ -14,9 +14,6 @@ from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
 
-# Personal data of every kind shows by one of these in its line. Both `re` and RE2 read it.
-HINT = r"[0-9@:=]|\[at\]|\(at\)| dot |[A-Z]{16}"
-
 _BASE = {
     # Matching addressless runs too keeps the search from starting anew at each of their letters.
     "email": re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+)?"),
@@ -26,6 +23,10 @@ _BASE = {
 }
 _AT, _DOT = r"(?: ?@ ?| ?[\[(]at[\])] ?| at )", r"(?:\.| ?[\[(]dot[\])] ?| dot )"
 _LABEL = r"[\w-]{1,63}"
+# Every match of a base pattern or a generator has one of these in its line.
+HINT = rf"[\d@:=]|[\[(]at[\])]| at {_LABEL}{_DOT}|[A-Z][A-Z]"
+# The same for RE2, whose digits and letters are those of ASCII, so that it must pass other texts.
+RE2_HINT = rf"{HINT}|[^\x00-\x7f]"
 _GENERATORS = [
     (kind, re.compile(pattern))
     for kind, pattern in (

@@ -1,17 +1,20 @@
 """Personal data is found and look-alikes are not. Every value and credential here is made up."""
 
 import time
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from serieslake.llm import pii_candidates
 from serieslake.llm.boosting import BoostedTrees
 from serieslake.llm.calibration import best_threshold
 from serieslake.llm.pii import PiiModel
-from serieslake.llm.pii_candidates import base_spans, candidates
+from serieslake.llm.pii_candidates import RE2_HINT, base_spans, candidates
 from serieslake.llm.pii_examples import planted_examples
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_documents, prose
@@ -21,6 +24,10 @@ PARTS = [
     *"a@.-_+ ()\né😀019",
     *("b.c", "x@y.z", "255.", "256", "1.2.3", "4111 1111", "11111111", "+44 "),
 ]
+DISGUISED_PARTS = [
+    *"aZé٣７_/.- \n",
+    *(" at ", "[at]", "(at]", " dot ", " [dot] ", "(dot)", "jane", "QR", "abcdefghijklmn", "٣٣٣"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +41,32 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
     assert sorted(base_spans(text)) == sorted(brute_force.base_spans(text))
 
 
+# The addresses, the key and the number are made up for the test.
+@example("jane at example [dot] com")
+@example("jane at example (dot) com")
+@example("jane at exämple.com")
+@example("jane(at]example.com")
+@example("ghp_" + "aBCdeFgHIjkL" * 3)
+@example("２０２-５５５-０１４３")
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from(DISGUISED_PARTS), max_size=12).map("".join))
+def test_the_prefilters_lose_no_candidate(text):
+    with patch.object(pii_candidates, "_hinted_lines", return_value=[(0, len(text))]):
+        unfiltered = candidates(text)
+    assert candidates(text) == unfiltered
+    assert not unfiltered or pc.match_substring_regex(text, RE2_HINT).as_py()
+
+
+def test_values_without_a_digit_or_an_at_sign_are_redacted(spark, model):
+    # The addresses and the key are made up for the test.
+    redacted = {
+        "contact jane at example [dot] com today": "contact <EMAIL> today",
+        "contact jane at exämple (dot) com today": "contact <EMAIL> today",
+        "the token ghp_qWErtYuIOpaSdFGhjKlZXcvBnMQweRTyUioP here": "the token <SECRET> here",
+    }
+    assert_maps(spark, model.redact, redacted)
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "+1", "a at ", "=", "ab:"])
 def test_a_very_long_run_takes_linear_time(unit):
     text, started = unit * 100_000 + "@1", time.process_time()
