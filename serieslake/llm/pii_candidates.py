@@ -40,8 +40,8 @@ _GENERATORS = [
         ("phone", r"(?<!\d)(0\d(?:[ .]\d\d){4})(?!\d)"),
         ("national_id", r"(?<!\d)(\d{3}[ -]?\d{2}[ -]?\d{4})(?!\d)"),
         ("iban", r"\b([A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?)\b"),
-        ("secret", r"(?<![\w/+-])(?=[\w/+-]{0,511}?[\dA-Z]{2}|[\w/+-]{0,511}?\d)([\w/+-]{16,512})"),
-        ("secret", r"""[=:] ?["']?(\w[\w!@#$%^&*/+.-]{4,510}\w)"""),
+        ("secret", r"(?<![\w/+-])(?=[\w/+-]*?(?:\d|[A-Z]{2}))([\w/+-]{16,})"),
+        ("secret", r"""[=:] ?["']?(\w[\w!@#$%^&*/+.-]{4,}\w)"""),
     )
 ]
 # Words that tend to stand before a kind of personal data, and before harmless look-alikes.

@@ -1,5 +1,7 @@
 """Personal data is found and look-alikes are not. Every value and credential here is made up."""
 
+import random
+import string
 import time
 from unittest.mock import patch
 
@@ -96,6 +98,22 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
     assert_maps(spark, model.redact, redacted | {text: text for text in harmless})
 
 
+@pytest.mark.parametrize("length", [513, 2000, 100_000])
+def test_a_long_secret_is_redacted_to_its_end(spark, model, length):
+    # The keys are made up for the test.
+    key = "".join(random.Random(length).choices(string.ascii_letters + string.digits, k=length))
+    redacted = {
+        f"send Bearer {key} along": "send Bearer <SECRET> along",
+        f'set token = "{key}" here': 'set token = "<SECRET>" here',
+        f"set token={key}.{key}!end here": "set token=<SECRET> here",
+    }
+    assert_maps(spark, model.redact, redacted)
+
+
+def test_a_token_is_proposed_however_late_its_first_digit_comes():
+    assert candidates("a" * 600 + "1") == [("secret", 0, 601)]
+
+
 def test_spans_of_unseen_examples_are_found_exactly(spark, model):
     examples = planted_examples([prose(seed, syllables=3) for seed in range(9)], 1500, seed=99)
     docs = documents(spark, [(number, text) for number, (text, _) in enumerate(examples)])
