@@ -1,10 +1,14 @@
 """Quality rules whose thresholds adapt to each language and source.
 
-Long words are normal in German and symbols are normal in a source of code, so no signal has a
-fixed cutoff. Each is sketched per language and source, and a document fails where it lies far
-outside the quartiles of its own group. Fences, unlike percentiles, reject nothing in a group that
-holds no junk. A group of too few documents takes the fences of its language, and a rare language
-those of the whole corpus; both come from merging the groups' sketches.
+Long words are normal in German and symbols are normal in a source of code. So each signal is
+sketched per language and source, and a document fails where it lies far outside the quartiles of
+its own group. Fences, unlike percentiles, reject nothing in a group that holds no junk. A group of
+too few documents takes the fences of its language, and a rare language those of the whole corpus;
+both come from merging the groups' sketches.
+
+The quartiles always place a fence, but set its width only where they lie more than the signal's
+`min_spread` apart, which is rare in prose. Groups in which a signal is zero up to the upper
+quartile therefore all have the same cutoff for it.
 """
 
 from __future__ import annotations
