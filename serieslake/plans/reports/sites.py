@@ -22,6 +22,7 @@ _STATISTICS = "site_id bigint, n bigint, mean_population double, stddev_populati
 _WITH_POPULATION = (
     "site_id bigint, series_id string, year int, period string, value double, population bigint"
 )
+_STRETCH_LINES = 10_000
 
 
 def site_lines(sites: DataFrame, objects: Objects, keep: Stage | None = None) -> DataFrame:
@@ -29,7 +30,8 @@ def site_lines(sites: DataFrame, objects: Objects, keep: Stage | None = None) ->
     files = site_objects(sites, objects, "data_key")
     readers = {name: SERIES_COLUMNS[name] for name in (*OBSERVATION_KEY, "value")}
     lines = staged_file_lines(files, readers, keep) if keep else file_lines(files, readers)
-    return lines.dropna(subset=["series_id", "year"]).select("site_id", *OBSERVATION_KEY, "value")
+    usable = lines.dropna(subset=["series_id", "year"])
+    return usable.select("site_id", *OBSERVATION_KEY, "value", "line_no")
 
 
 def site_records(sites: DataFrame, objects: Objects) -> DataFrame:
@@ -78,11 +80,14 @@ class SiteReports:
     def write_with_population(self, sites: DataFrame, lines: DataFrame, records: DataFrame) -> None:
         """Store every recent line once per record of its year, or once with null if none.
 
-        Stage the `records`, since they are counted to decide whether to broadcast them.
+        `lines` are as `site_lines` gives them. Stage the `records`, since they are counted to
+        decide whether to broadcast them.
         """
-        recent = lines.where(F.col("year") >= FIRST_YEAR)
+        # Salted by stretches of its file, only a large site needs its records more than once.
+        stretch = F.floor(F.col("line_no") / _STRETCH_LINES)
+        recent = lines.where(F.col("year") >= FIRST_YEAR).withColumn("stretch", stretch)
         dated = records.withColumn("year", cells.four_digit_year("year"))
-        joined = lookup_join(recent, dated, ["site_id", "year"], salt_by=["series_id", "value"])
+        joined = lookup_join(recent, dated, ["site_id", "year"], salt_by=["stretch"])
         self.with_population.replace(sites, joined)
 
     def by_series(self, sites: DataFrame | None = None) -> DataFrame:
@@ -92,12 +97,17 @@ class SiteReports:
         """
 
         def read(table: GroupTable) -> DataFrame:
-            return table.read() if sites is None else table.read().join(sites, "site_id", "semi")
+            return table.read() if sites is None else table.matching(sites)
 
+        lines, best_years, of_site = concurrently(
+            self._spark,
+            lambda: read(self.with_population),
+            lambda: read(self.best_years),
+            lambda: read(self.population_statistics).drop("n"),
+        )
         series = ["site_id", "series_id"]
-        joined = read(self.with_population).groupBy(series).agg(F.count("*").alias("joined_rows"))
-        best = read(self.best_years).join(joined, series, "left").fillna(0, ["joined_rows"])
-        of_site = read(self.population_statistics).drop("n")
+        joined = lines.groupBy(series).agg(F.count("*").alias("joined_rows"))
+        best = best_years.join(joined, series, "left").fillna(0, ["joined_rows"])
         return lookup_join(best, of_site, ["site_id"], salt_by=["series_id"])
 
     def by_site(self) -> DataFrame:

@@ -81,14 +81,14 @@ class ObjectStore:
     they no longer do. One job of this library may write to a store at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, threads_per_task: int = 4):
+    def __init__(self, spark: SparkSession, root: str, threads_per_task: int | None = None):
         folder = Folder(spark, root)
         self._spark = spark
         self._tree = FileTree(folder.uri)
         self._events = folder / "events"
         self._pending = folder / "pending"
         self._manifest = MergeTable(spark, (folder / "manifest").uri, _MANIFEST_SCHEMA, OBJECT_KEY)
-        self._threads = threads_per_task
+        self._threads = threads_per_task or self._tree.threads
 
     def read(self, keys: DataFrame) -> DataFrame:
         """The rows of `keys` whose object exists, with its `content`."""

@@ -61,10 +61,7 @@ class Table:
         commits = self._live_commits()
         if not commits and self._schema is None:
             raise FileNotFoundError(f"No table has been written at {self._folder.uri}")
-        rows = self._scan(commits[:1], self._schema)
-        if len(commits) > 1:
-            rows = self._with_changes(rows, commits[1:])
-        return rows.select(self._schema.names) if self._schema else rows
+        return self._read(commits)
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace all rows."""
@@ -76,6 +73,12 @@ class Table:
         older = [commit for commit in self._commits() if commit.number < oldest_live]
         return [(self._folder / commit.name).uri for commit in older]
 
+    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
+        rows = self._scan(commits[:1], self._schema)
+        if len(commits) > 1:
+            rows = self._with_changes(rows, commits[1:])
+        return rows.select(self._schema.names) if self._schema else rows
+
     def _with_changes(self, base: DataFrame, changes: Sequence[_Commit]) -> DataFrame:
         raise ValueError(f"{self._folder.uri} has changes; read it as the table that wrote it.")
 
@@ -255,6 +258,25 @@ class GroupTable(_KeyedTable):
     and then by `order`.
     """
 
+    def matching(self, groups: DataFrame) -> DataFrame:
+        """The rows of the keys in the staged `groups`.
+
+        Commits that have since been replaced for all of these keys are not read.
+        """
+        commits = self._live_commits()
+        if len(commits) > 1:
+            replaced = self._scan(commits[1:], self._change_schema(), "groups")
+            newest = (
+                _numbered(groups.select(self._keys), commits[0])
+                .unionByName(replaced.select(*self._keys, "_commit"))
+                .groupBy(self._keys)
+                .agg(F.min("_commit").alias("first"), F.max("_commit").alias("last"))
+            )
+            wanted = newest.where(F.col("first") == commits[0].number)
+            oldest = wanted.agg(F.min("last")).first()[0] or commits[-1].number
+            commits = [commit for commit in commits if commit.number >= oldest]
+        return self._read(commits).join(groups, self._keys, "left_semi")
+
     def replace(self, groups: DataFrame, rows: DataFrame) -> None:
         """Replace the rows of the keys in `groups`, even by none. Other keys keep theirs."""
         commit = self._next_change()

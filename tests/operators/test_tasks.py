@@ -37,3 +37,11 @@ def test_large_results_of_calls_stay_with_their_rows(spark):
     rows = spark.range(12, numPartitions=1)
     called = call_per_row(rows, lambda n: (bytes(n << 20),), ["id"], "body binary", threads=3)
     assert_rows(called.select("id", F.length("body")), [(n, n << 20) for n in range(12)])
+
+
+def test_calls_one_at_a_time_stay_on_the_thread_of_their_task(spark):
+    def is_on_main_thread(_):
+        return (threading.current_thread() is threading.main_thread(),)
+
+    called = call_per_row(spark.range(3), is_on_main_thread, ["id"], "own boolean", threads=1)
+    assert_rows(called, [(n, True) for n in range(3)])

@@ -87,6 +87,21 @@ def test_a_store_that_cannot_be_read_is_not_taken_for_empty(tmp_path):
         FileTree(f"file:{tmp_path}").read(1, "a")
 
 
+def test_only_other_bytes_make_a_new_file_and_readers_keep_the_old(tmp_path):
+    tree, path = FileTree(f"file:{tmp_path}"), tmp_path / "objects" / "1" / "a"
+    tree.write(1, "a", b"old", None)
+    os.utime(path, ns=(0, 0))
+    with path.open("rb") as reader:
+        assert tree.write(1, "a", b"old", None).modified_ns > 0
+        assert path.stat().st_ino == os.fstat(reader.fileno()).st_ino
+        tree.write(1, "a", b"new", None)
+        assert (reader.read(), path.read_bytes()) == (b"old", b"new")
+
+
+def test_only_a_remote_store_gets_several_calls_at_once():
+    assert [FileTree(root).threads for root in ("file:/store", "s3a://bucket/store")] == [1, 4]
+
+
 def test_an_overwrite_is_an_event_of_its_own(spark, store, tmp_path):
     store.put(objects(spark, {"a.json": b"old"}))
     receipts = store.put(objects(spark, {"a.json": b"newer"}))

@@ -82,6 +82,22 @@ def test_groups_are_replaced_whole_and_others_stay(spark, rows, tmp_path):
     assert_rows(table.read(), expected)
 
 
+def test_a_look_up_of_groups_skips_the_commits_that_were_replaced(spark, rows, tmp_path):
+    def groups(keys):
+        return rows(*((key, 0, "") for key in keys)).select("key")
+
+    table = GroupTable(spark, str(tmp_path), SCHEMA, ["key"])
+    assert_rows(table.matching(groups("a")), [])
+    for version, (replaced, filled) in enumerate([("abcd", "abcd"), ("abc", "abc"), ("ab", "a")]):
+        table.replace(groups(replaced), rows(*((key, version, "x") for key in filled)))
+    versions = {"a": 2, "c": 1, "d": 0}
+    for keys, commits in {"ab": 1, "abc": 2, "abcd": 3, "z": 3}.items():
+        found = table.matching(groups(keys))
+        assert_rows(found, [(key, versions[key], "x") for key in keys if key in versions])
+        files = [name for name in found.inputFiles() if "/groups/" not in name]
+        assert len({name.rpartition("/")[0] for name in files}) == commits
+
+
 def test_a_small_batch_reads_and_compacts_only_its_bucket(spark, rows, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_CHANGES", 2)
     table = BucketedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], ["key"], buckets=4)
