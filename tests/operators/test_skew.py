@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from serieslake.operators import skew
 from serieslake.operators.skew import census, per_key
 from tests.support.compare import assert_rows, plan_of
 
@@ -45,3 +46,15 @@ def test_a_hot_key_is_not_brought_into_one_task(rows):
     placed = per_key(rows, ["key"], lambda part: part.withColumn("task", F.spark_partition_id()))
     assert placed.where("key IS NULL").select("task").distinct().count() > 1
     assert placed.count() == ROWS
+
+
+@pytest.mark.parametrize("total", [40_000, 160_000])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, monkeypatch, total):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 2000)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1000)
+    # The null key has a small share of all rows, and still too many for one task.
+    rows = spark.range(total).withColumn("key", F.when(F.col("id") % 25 > 0, F.col("id")))
+    placed = per_key(rows, ["key"], lambda part: part.withColumn("task", F.spark_partition_id()))
+    sizes = [size for _, size in placed.groupBy("task").count().collect()]
+    assert sum(sizes) == total
+    assert max(sizes) < 3000
