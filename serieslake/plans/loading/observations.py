@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from serieslake.functions import cells
 from serieslake.operators.ranking import latest_row, one_copy
+from serieslake.operators.skew import per_key
 from serieslake.operators.tasks import concurrently
 from serieslake.operators.timelines import Timeline, along_timelines
 from serieslake.sources.lake import SCHEMAS
@@ -54,10 +56,16 @@ def validate(observations: DataFrame, folder: str) -> Validated:
     failed = lines.where(problem.isNotNull()).withColumns(
         {"raw": F.struct(*_CELLS), "problem": problem}
     )
+
+    def distinct(own: DataFrame) -> DataFrame:
+        # Dropping copies ahead of the shuffle sorts a whole split, which pays only for a flood.
+        drop_copies = partial(one_copy, row_id="line_id")
+        return per_key(cleaned(own), ["line_id"], drop_copies, counted_on=observations)
+
     tables = concurrently(
         observations.sparkSession,
-        lambda: publish(one_copy(cleaned(passed), "line_id"), f"{folder}/clean"),
-        lambda: publish(one_copy(cleaned(failed), "line_id"), f"{folder}/quarantine"),
+        lambda: publish(distinct(passed), f"{folder}/clean"),
+        lambda: publish(distinct(failed), f"{folder}/quarantine"),
     )
     return Validated(*tables)
 

@@ -1,7 +1,9 @@
 """What the loading jobs store beside their results. The bad input is made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from serieslake.operators.skew import MIN_HOT_ROWS
 from serieslake.plans.loading import queries
 from serieslake.plans.loading.batches import merge_backlog
 from serieslake.plans.loading.observations import CurrentObservations, validate
@@ -10,7 +12,7 @@ from serieslake.plans.loading.series_files import SeriesTable, load_labelled
 from serieslake.sources.population import read_population_files
 from tests.brute_force import loading
 from tests.support import tables
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, written_plans
 from tests.support.failures import stopping_at
 from tests.support.tables import frame, march
 
@@ -23,6 +25,17 @@ def test_quarantine_keeps_the_raw_cells_once(spark, tmp_path):
     assert_rows(stored.quarantine.select("problem", "raw.*"), [("bad_value", *bad[3:])])
 
 
+@pytest.mark.parametrize("copies", [2, MIN_HOT_ROWS])
+def test_only_a_flood_of_copies_is_sorted_ahead_of_the_shuffle(spark, tmp_path, copies):
+    good = (1, 1, march(1), "A", 2013, "Q01", "1.5", None)
+    bad = (2, 1, march(1), "A", 2013, "Q02", "-", None)
+    with written_plans() as plans:
+        stored = validate(frame(spark, "observations", [good, bad] * copies), str(tmp_path))
+    sorted_early = ["Sort" in plan.rpartition("Exchange")[2] for plan in plans]
+    assert sorted_early == [copies == MIN_HOT_ROWS] * 2
+    assert_rows(stored.all_lines().select("line_id", "problem"), [(1, None), (2, "bad_value")])
+
+
 def test_a_late_or_repeated_batch_does_not_undo_a_revision(spark, tmp_path):
     revision = [(1, 1, march(9), "A", 2013, "Q01", "-", "R")]
     late = [(2, 1, march(1), "A", 2013, "Q01", "5", None), (3, 1, march(1), " ", 1, "Q01", "6", "")]
